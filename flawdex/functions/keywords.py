@@ -19,53 +19,66 @@ _REGEX_SYNTAX = r"[\\.\[\]{}()*+?^$|]"
 class Keyword:
     """The tests of one lower-cased keyword, which may be a literal or differ from row to row.
 
-    Plain keywords use string comparisons. Wildcards become a regular expression in which each
-    stretch between two ``%`` is an atomic group. Unlike ``LIKE``, it never backtracks over
-    earlier stretches, so no keyword can stall a task on a long description.
+    ``stretches`` is the keyword's `wildcard_stretches`. Where it is null, the phrase is compared
+    as plain text.
     """
 
-    def __init__(self, phrase: Column, literal: bool = False):
+    def __init__(self, phrase: Column, stretches: Column):
         self._phrase = phrase
-        self._is_plain = F.lit(True) if literal else ~(phrase.contains("%") | phrase.contains("_"))
-        quoted = F.regexp_replace(phrase, _REGEX_SYNTAX, r"\\$0")
-        self._stretches = F.replace(F.translate(quoted, "_", "."), F.lit("%"), F.lit(")(?>.*?"))
+        self._stretches = stretches
+
+    def occurs_in(self, text: Column) -> Column:
+        """Whether the text contains the keyword."""
+        return self._test(text, text.contains(self._phrase), self.pattern())
 
     def starts(self, text: Column) -> Column:
         """Whether the text starts with the keyword."""
-        return self._test(text, text.startswith(self._phrase), before="", after="")
+        return self._test(text, text.startswith(self._phrase), self.pattern(before=""))
 
     def ends(self, text: Column) -> Column:
         """Whether the text ends with the keyword."""
-        return self._test(text, text.endswith(self._phrase), before=".*?", after=r"\z")
-
-    def occurs_in(self, text: Column) -> Column:
-        """Whether the text contains the keyword."""
-        return self._test(text, text.contains(self._phrase), before=".*?", after="")
+        return self._test(text, text.endswith(self._phrase), self.pattern(after=r"\z"))
 
     def tiers(self, text: Column) -> Column:
         """The tiers met by a text that contains the keyword, best first.
 
         A null keyword stands for a search without one, whose matches meet the first tier only.
         """
-        at_start = F.array_repeat(F.lit(AT_START), self.starts(text).cast("int"))
-        at_end = F.array_repeat(F.lit(AT_END), self.ends(text).cast("int"))
-        met = F.concat(at_start, at_end, F.lit([ANYWHERE]))
-        return F.when(self._phrase.isNull(), F.lit([AT_START])).otherwise(met)
+        ends = self.ends(text)
+
+        def after(*tiers: int) -> Column:
+            return F.when(ends, F.lit([*tiers, AT_END, ANYWHERE])).otherwise(F.lit([*tiers, ANYWHERE]))
 
-    def _test(self, text: Column, plain_test: Column, before: str, after: str) -> Column:
-        pattern = F.concat(F.lit(rf"(?s)\A(?>{before}"), self._stretches, F.lit(f"{after})"))
-        return F.when(self._is_plain, plain_test).otherwise(F.regexp_like(text, pattern))
+        return (
+            F.when(self._phrase.isNull(), F.lit([AT_START]))
+            .when(self.starts(text), after(AT_START))
+            .otherwise(after())
+        )
+
+    def pattern(self, before: str = ".*?", after: str = "") -> Column:
+        """The regular expression of a keyword with wildcards; null for a plain one."""
+        return F.concat(F.lit(rf"(?s)\A(?>{before}"), self._stretches, F.lit(f"{after})"))
+
+    def _test(self, text: Column, plain_test: Column, pattern: Column) -> Column:
+        return F.when(self._stretches.isNull(), plain_test).otherwise(F.regexp_like(text, pattern))
+
+
+def wildcard_stretches(phrase: Column) -> Column:
+    """The inside of a keyword's regular expression, or null if it has no wildcard.
+
+    Each stretch between two ``%`` becomes an atomic group. Unlike ``LIKE``, that never backtracks
+    over earlier stretches, so no keyword can stall a task on a long description.
+    """
+    regex = F.translate(F.regexp_replace(phrase, _REGEX_SYNTAX, r"\\$0"), "_", ".")
+    return F.when(phrase.rlike(_WILDCARD), F.replace(regex, F.lit("%"), F.lit(")(?>.*?")))
 
 
-def longest_literal(phrase: Column) -> Column:
-    """The keyword's longest stretch without a wildcard. Every match has to contain it."""
-    stretches = F.transform(
-        F.split(phrase, _WILDCARD), lambda text: F.struct(F.length(text), text.alias("text"))
-    )
-    return F.array_max(stretches)["text"]
+def literal_parts(phrase: Column) -> Column:
+    """The parts of a keyword between its wildcards. Every match has to contain them all."""
+    return F.array_remove(F.split(phrase, _WILDCARD), "")
 
 
 def terms(text: ColumnOrName) -> Column:
     """The runs of ASCII letters and digits in a text, lower-cased, in order."""
-    spaced = F.lower(F.regexp_replace(text, "[^A-Za-z0-9 ]+", " "))
+    spaced = F.lower(F.regexp_replace(text, r"[^\p{Alnum} ]+", " "))
     return F.array_remove(F.split(spaced, " "), "")

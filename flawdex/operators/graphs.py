@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 
 from flawdex.operators.ordering import grouped
 from flawdex.operators.skew import HotKeys, find_hot_keys, salted_join
-from flawdex.sources.workspace import checkpoint
+from flawdex.sources.workspace import checkpoint, checkpoint_counting
+
+_ENDS = (("one", "other"), ("other", "one"))
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -19,22 +21,13 @@ def connected_components(edges: DataFrame) -> DataFrame:
     labels, until no edge is left. The labels are then followed back from the last pass.
     """
     passes = []
-    edges = checkpoint(edges)
-    size = edges.count()
+    edges, size = checkpoint_counting(edges, F.lit(True))
     while size or not passes:
-        both_ways = edges.select(
-            F.inline(
-                F.array(
-                    F.struct(F.col("one").alias("node"), F.col("other").alias("neighbour")),
-                    F.struct(F.col("other").alias("node"), F.col("one").alias("neighbour")),
-                )
-            )
-        )
-        hubs = find_hot_keys(both_ways, "node", row_count=2 * size)
-        labels = checkpoint(_merge_neighbours(both_ways, hubs, seed=len(passes)))
-        passes.append((labels, find_hot_keys(labels, "label", row_count=2 * size)))
-        edges = checkpoint(_relabel(edges, labels, hubs))
-        size = edges.count()
+        neighbours = _both_ways(edges)
+        hubs = find_hot_keys(neighbours, "node", row_count=size)
+        labels = checkpoint(_merge_neighbours(neighbours, hubs, seed=len(passes)))
+        passes.append((labels, find_hot_keys(labels, "label", row_count=size)))
+        edges, size = checkpoint_counting(_relabel(edges, labels, hubs), F.lit(True))
 
     components = passes.pop()[0].withColumnRenamed("label", "component")
     for labels, hot in reversed(passes):
@@ -58,11 +51,11 @@ def chain_ends(links: DataFrame) -> DataFrame:
         F.lit(1).cast("bigint").alias("hops"),
         F.lit(True).alias("is_open"),
     )
-    state = checkpoint(state)
-    open_before, open_now = None, state.count()
+    open_before = None
+    state, open_now = checkpoint_counting(state, F.col("is_open"))
     while open_now not in (0, open_before):
-        state = checkpoint(_jump(state, open_now))
-        open_before, open_now = open_now, state.where("is_open").count()
+        open_before = open_now
+        state, open_now = checkpoint_counting(_jump(state, open_before), F.col("is_open"))
     has_arrived = ~F.col("is_open")
     return state.select(
         "node",
@@ -72,14 +65,21 @@ def chain_ends(links: DataFrame) -> DataFrame:
     )
 
 
-def _merge_neighbours(both_ways: DataFrame, hubs: HotKeys, seed: int) -> DataFrame:
+def _both_ways(edges: DataFrame) -> DataFrame:
+    directions = (
+        F.struct(F.col(near).alias("node"), F.col(far).alias("neighbour")) for near, far in _ENDS
+    )
+    return edges.select(F.inline(F.array(*directions))).where(F.isnotnull("node"))
+
+
+def _merge_neighbours(neighbours: DataFrame, hubs: HotKeys, seed: int) -> DataFrame:
     """Every node picks a neighbour by lot, and takes the lower of its pick and its pick's pick.
 
     Two nodes that pick each other get the same label, so every component shrinks. A star collapses
     at once, and a path by a constant factor whatever the order of its names.
     """
     lot = F.struct(F.xxhash64("neighbour", F.lit(seed)), F.col("neighbour").alias("node"))
-    picks = grouped(both_ways, "node").agg(F.min(lot).alias("pick")).select("node", "pick")
+    picks = grouped(neighbours, "node").agg(F.min(lot).alias("pick")).select("node", "pick")
     onward = picks.select(F.col("node").alias("picked"), F.col("pick").alias("second_pick"))
     both = salted_join(
         picks.withColumn("picked", F.col("pick.node")), onward, ["picked"], spread_by="node", hot=hubs
@@ -88,7 +88,7 @@ def _merge_neighbours(both_ways: DataFrame, hubs: HotKeys, seed: int) -> DataFra
 
 
 def _relabel(edges: DataFrame, labels: DataFrame, hubs: HotKeys) -> DataFrame:
-    for end, far_end in (("one", "other"), ("other", "one")):
+    for end, far_end in _ENDS:
         of_end = labels.withColumnRenamed("node", end)
         joined = salted_join(edges, of_end, [end], spread_by=far_end, hot=hubs)
         edges = joined.withColumnRenamed("label", f"{end}_label")

@@ -55,30 +55,28 @@ def first_rows_per_group(
     return kept.withColumn("row_num", F.col("row_num").cast("bigint"))
 
 
-def number_rows(
-    rows: DataFrame, order: Sequence[ColumnOrName], groups: Sequence[str] = ()
-) -> DataFrame:
-    """Number all rows from 1 as ``row_num``, starting again in each group.
+def number_rows(rows: DataFrame, order: Sequence[ColumnOrName]) -> DataFrame:
+    """Number all rows from 1 as ``row_num``, in an order that leaves no ties.
 
-    ``order`` must leave no ties and ``groups`` must not be null. The rows are range-partitioned
-    on the full sort key, which splits even one large group, and counted within each partition.
-    The sizes of the partitions before it then shift a partition's numbers into place. The sorted
-    rows are checkpointed so that numbers and sizes stem from the same partitioning after a retry.
+    The rows are range-partitioned on the full sort key, which splits even one large group, and
+    counted within each partition. The sizes of the partitions before it then shift a partition's
+    numbers into place. The sorted rows are checkpointed, so that numbers and sizes stem from the
+    same partitioning even after a retry.
     """
     placed = checkpoint(
-        rows.repartitionByRange(*groups, *order)
-        .sortWithinPartitions(*groups, *order)
+        rows.repartitionByRange(*order)
+        .sortWithinPartitions(*order)
         .withColumns({"_slice": F.spark_partition_id(), "_place": F.monotonically_increasing_id()})
     )
-    through_slice = F.sum("rows").over(Window.partitionBy(*groups).orderBy("_slice"))
-    shifts = (
-        placed.groupBy(*groups, "_slice")
+    through_slice = F.sum("rows").over(Window.orderBy("_slice"))
+    shift_per_partition = (
+        placed.groupBy("_slice")
         .agg(F.count("*").alias("rows"), F.max("_place").alias("last_place"))
-        .select(*groups, "_slice", (through_slice - F.col("last_place")).alias("_shift"))
+        .select("_slice", (through_slice - F.col("last_place")).alias("_shift"))
+    )
+    return placed.join(F.broadcast(shift_per_partition), "_slice").select(
+        *rows.columns, (F.col("_place") + F.col("_shift")).alias("row_num")
     )
-    # Without groups there is one shift per partition, whatever the number of rows.
-    shifted = placed.join(shifts if groups else F.broadcast(shifts), [*groups, "_slice"])
-    return shifted.select(*rows.columns, (F.col("_place") + F.col("_shift")).alias("row_num"))
 
 
 def explode_range(rows: DataFrame, first: Column, last: Column, name: str) -> DataFrame:

@@ -1,14 +1,13 @@
 """Download runs, which page through the feed by offset.
 
 A run plans the page at its ``start_index`` and, if that page is usable, one more every
-``page_size`` items while below that page's total. Totals on later pages are ignored. A page's
-``step`` is its place in the plan, from 0.
+``page_size`` items while below that page's total. Totals on later pages are ignored.
 
 Everything here is a join or an aggregate on small per-page rows. No run is ever walked in one
 task, so a single run may hold most of the pages.
 """
 
-from typing import Literal, NamedTuple
+from typing import Literal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -25,53 +24,64 @@ Attempt = Literal["first", "last"]
 OFFSET_KEY = ["run_id", "start_index"]
 
 
-class ValidPrefix(NamedTuple):
-    """What runs keep: ``pages`` before the first failure, and a ``report`` row for each run."""
-
-    pages: DataFrame
-    report: DataFrame
-
-
 def coverage(runs: DataFrame, pages: DataFrame) -> DataFrame:
     """Every planned offset with the status of its last fetch, or 'missing' without one."""
     counted = _counted_fetches(pages, "last")
-    plans = _plans(runs, counted.where(F.col("status") == OK))
-    steps = explode_range(plans, F.lit(0), F.col("planned_pages") - 1, "step")
+    first, size, total = F.col("start_index"), F.col("page_size"), F.col("total_results")
+    last_step = F.when(total > first, quotient(total - first - 1, size)).otherwise(0)
+    steps = explode_range(_with_totals(runs, counted, "left"), F.lit(0), last_step, "step")
     return (
-        steps.select("run_id", _offset_of(F.col("step")).alias("start_index"))
+        steps.select("run_id", (first + F.col("step") * size).alias("start_index"))
         .join(counted, OFFSET_KEY, "left")
         .select(*OFFSET_KEY, F.coalesce("status", F.lit("missing")).alias("status"), "fetch_id")
     )
 
 
-def valid_prefix(runs: DataFrame, pages: DataFrame, attempt: Attempt = "last") -> ValidPrefix:
-    """Follow each run up to its first missing or unusable page, where it has to resume.
+def valid_prefix(runs: DataFrame, pages: DataFrame, attempt: Attempt = "last") -> DataFrame:
+    """The pages that runs keep: those planned before the first missing or unusable one.
 
-    ``attempt`` says which fetch of an offset counts. The report's ``outcome`` is 'no_data' if the
-    first page fails, 'stopped' if a later one does, and 'complete' otherwise.
+    ``attempt`` says which fetch of an offset counts. ``total_results`` is the run's, on every page.
     """
     usable = _counted_fetches(pages, attempt).where(F.col("status") == OK)
     hot = find_hot_keys(usable, "run_id")
-    plans = _plans(runs, usable)
-    planned = _planned_pages(usable, plans, hot)
-    kept = _join_runs(planned, _first_gaps(planned), hot).where(F.col("step") < F.col("first_gap"))
+    planned = _planned_pages(runs, usable, hot)
+    return (
+        _join_runs(planned, _first_gaps(planned).select("run_id", "first_gap"), hot)
+        .where(F.col("start_index") < F.col("first_gap"))
+        .select(*OFFSET_KEY, "fetch_id", "item_count", "total_results")
+    )
+
 
+def outcomes(runs: DataFrame, kept: DataFrame) -> DataFrame:
+    """For each run, what its `valid_prefix` amounts to and the offset to resume from.
+
+    ``outcome`` is 'no_data' if the first page fails, 'stopped' if a later one does, and 'complete'
+    otherwise.
+    """
     sizes = kept.groupBy("run_id").agg(
-        F.count("*").alias("pages"), F.sum("item_count").alias("items")
+        F.max("total_results").alias("total_results"),
+        F.count("*").alias("pages_kept"),
+        F.sum("item_count").alias("items_kept"),
     )
-    pages_kept = F.zeroifnull("pages")
-    has_failed = pages_kept < F.col("planned_pages")
-    outcome = F.when(pages_kept == 0, "no_data").when(has_failed, "stopped").otherwise("complete")
-    report = plans.join(sizes, "run_id", "left").select(
-        "run_id",
-        "page_size",
-        outcome.alias("outcome"),
-        F.when(has_failed, _offset_of(pages_kept)).alias("resume_index"),
-        "total_results",
-        pages_kept.alias("pages_kept"),
-        F.zeroifnull("items").alias("items_kept"),
+    resume_index = _if_planned(F.col("start_index") + F.col("pages_kept") * F.col("page_size"))
+    outcome = (
+        F.when(F.col("pages_kept") == 0, "no_data")
+        .when(resume_index.isNotNull(), "stopped")
+        .otherwise("complete")
+    )
+    return (
+        runs.join(sizes, "run_id", "left")
+        .fillna(0, ["pages_kept", "items_kept"])
+        .select(
+            "run_id",
+            "page_size",
+            outcome.alias("outcome"),
+            resume_index.alias("resume_index"),
+            "total_results",
+            "pages_kept",
+            "items_kept",
+        )
     )
-    return ValidPrefix(kept.select(*OFFSET_KEY, "fetch_id", "item_count"), report)
 
 
 def progress(runs: DataFrame, pages: DataFrame) -> DataFrame:
@@ -80,25 +90,23 @@ def progress(runs: DataFrame, pages: DataFrame) -> DataFrame:
     An offset is done once any fetch of it is usable. The total is that of the first such fetch at
     the run's start. ``pages`` is read several times, so it should be stored, not freshly parsed.
     """
-    hot = find_hot_keys(pages, "run_id")
     usable = (
         pages.where(F.col("status") == OK)
         .groupBy(*OFFSET_KEY)
         .agg(F.min_by("total_results", "fetch_id").alias("total_results"))
     )
-    plans = _plans(runs, usable)
+    gaps = _first_gaps(_planned_pages(runs, usable, find_hot_keys(pages, "run_id")))
     failures = pages.groupBy("run_id").agg(
         F.count_if(F.col("status") != OK).alias("failed_fetches")
     )
-    next_step = F.zeroifnull("first_gap")
     return (
-        plans.join(failures, "run_id")
-        .join(_first_gaps(_planned_pages(usable, plans, hot)), "run_id", "left")
+        runs.join(failures, "run_id")
+        .join(gaps, "run_id", "left")
         .select(
             "run_id",
             "total_results",
             F.zeroifnull("pages_done").alias("pages_done"),
-            F.when(next_step < F.col("planned_pages"), _offset_of(next_step)).alias("next_index"),
+            _if_planned(F.coalesce("first_gap", "start_index")).alias("next_index"),
             "failed_fetches",
         )
     )
@@ -153,50 +161,45 @@ def _counted_fetches(pages: DataFrame, attempt: Attempt) -> DataFrame:
     return checkpoint(best_per_key(summaries, OFFSET_KEY, [rank]))
 
 
-def _plans(runs: DataFrame, usable: DataFrame) -> DataFrame:
-    first, total = F.col("start_index"), F.col("total_results")
-    further_pages = F.when(total > first, quotient(total - first - 1, F.col("page_size")))
-    return runs.join(usable.select(*OFFSET_KEY, "total_results"), OFFSET_KEY, "left").select(
-        "run_id",
-        first.alias("first_index"),
-        "page_size",
-        "total_results",
-        (F.zeroifnull(further_pages) + 1).alias("planned_pages"),
-    )
+def _with_totals(runs: DataFrame, pages: DataFrame, how: str) -> DataFrame:
+    joined = runs.join(pages, OFFSET_KEY, how)
+    return joined.select(*OFFSET_KEY, "page_size", "total_results")
 
 
-def _planned_pages(usable: DataFrame, plans: DataFrame, hot: HotKeys) -> DataFrame:
+def _planned_pages(runs: DataFrame, usable: DataFrame, hot: HotKeys) -> DataFrame:
+    plans = _with_totals(runs, usable, "inner").withColumnRenamed("start_index", "first_index")
     distance = F.col("start_index") - F.col("first_index")
-    return (
-        _join_runs(usable.drop("total_results"), plans, hot)
-        .where((distance >= 0) & (distance % F.col("page_size") == 0))
-        .withColumn("step", quotient(distance, F.col("page_size")))
-        .where(F.col("step") < F.col("planned_pages"))
+    is_later_page = (distance > 0) & (distance % F.col("page_size") == 0)
+    return _join_runs(usable.drop("total_results"), plans, hot).where(
+        (distance == 0) | (is_later_page & (F.col("start_index") < F.col("total_results")))
     )
 
 
 def _first_gaps(planned: DataFrame) -> DataFrame:
-    """Per run, the number of steps present and the lowest step that follows one but is absent.
+    """Per run, the pages present and the lowest offset that follows a page but is absent.
 
-    A run has planned pages only if it has step 0, so that step is its first gap.
+    A run has planned pages only if it has its first, so that offset is its first gap.
     """
-    step = F.col("step")
-    itself_and_next = F.create_map(step, F.lit(True), step + 1, F.lit(False))
+    offset = F.col("start_index")
+    itself_and_next = F.create_map(offset, F.lit(True), offset + F.col("page_size"), F.lit(False))
     return (
-        planned.select("run_id", F.explode(itself_and_next).alias("step", "is_present"))
-        .groupBy("run_id", "step")
-        .agg(F.bool_or("is_present").alias("is_present"))
+        planned.select("run_id", "total_results", F.explode(itself_and_next).alias("offset", "is_here"))
+        .groupBy("run_id", "total_results", "offset")
+        .agg(F.bool_or("is_here").alias("is_here"))
         .groupBy("run_id")
         .agg(
-            F.count_if("is_present").alias("pages_done"),
-            F.min(F.when(~F.col("is_present"), step)).alias("first_gap"),
+            F.max("total_results").alias("total_results"),
+            F.count_if("is_here").alias("pages_done"),
+            F.min(F.when(~F.col("is_here"), F.col("offset"))).alias("first_gap"),
         )
     )
 
 
-def _join_runs(pages: DataFrame, per_run: DataFrame, hot: HotKeys) -> DataFrame:
-    return salted_join(pages, per_run, ["run_id"], spread_by="start_index", hot=hot)
+def _if_planned(offset: Column) -> Column:
+    """The first offset that a run lacks, or null if that lies beyond its plan."""
+    total = F.col("total_results")
+    return F.when(total.isNull() | (offset < total), offset)
 
 
-def _offset_of(step: Column) -> Column:
-    return F.col("first_index") + step * F.col("page_size")
+def _join_runs(pages: DataFrame, per_run: DataFrame, hot: HotKeys) -> DataFrame:
+    return salted_join(pages, per_run, ["run_id"], spread_by="start_index", hot=hot)

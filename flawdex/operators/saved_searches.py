@@ -4,18 +4,18 @@ Forms hold the six criteria as typed. They are data throughout: nothing typed in
 query text, and a form with a malformed bound matches nothing instead of failing the job.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from flawdex.functions.columns import all_of, empty_to_null, evaluated_once, spelled_like
-from flawdex.functions.keywords import Keyword, longest_literal
+from flawdex.functions.columns import all_of, empty_to_null, spelled_like
+from flawdex.functions.keywords import Keyword, literal_parts, wildcard_stretches
 from flawdex.functions.times import day_start, month_of
 from flawdex.operators.skew import salted_join
 
 CRITERIA = ("cve_id", "keyword", "start_date", "end_date", "start_score", "end_score")
 
 # Up to this many forms are broadcast. More than that are joined to the records by a shuffle.
-MAX_BROADCAST_FORMS = 1_000
+MAX_BROADCAST_FORMS = 500
 
 _GRAM = 5
 _SCORE = r"[0-9]+(?:\.[0-9]+)?"
@@ -54,26 +54,29 @@ class SavedSearches:
 
     def __init__(self, forms: DataFrame, literal: bool = False):
         self.forms = parse_forms(forms)
-        keyword = F.col("keyword")
-        anchor = F.coalesce(keyword if literal else longest_literal(keyword), F.lit(""))
-        anchored = self.forms.withColumn("anchor", anchor)
-        head = anchored.select("anchor").take(MAX_BROADCAST_FORMS + 1)
+        phrase = F.col("keyword")
+        prepared = self.forms.withColumns(
+            {
+                "stretches": F.lit(None) if literal else wildcard_stretches(phrase),
+                "parts": F.array(phrase) if literal else literal_parts(phrase),
+            }
+        )
+        self._valid_forms = prepared.where("is_valid")
+        self._keyword = Keyword(phrase, F.col("stretches"))
+        pattern = self._keyword.pattern().alias("pattern")
+        head = prepared.select("keyword", "parts", pattern).take(MAX_BROADCAST_FORMS + 1)
         self._are_few = len(head) <= MAX_BROADCAST_FORMS
-        self._anchors = sorted({form.anchor for form in head})
-        self._valid_forms = anchored.where("is_valid")
-        self._keyword = Keyword(keyword, literal)
+        self._keywords = {form.keyword: form for form in head if form.keyword}
 
     def matches(self, records: DataFrame, key: str = "id") -> DataFrame:
         """Each form's ``search_id`` beside every record it matches, with the ``tiers`` met.
 
         ``key`` names a column that is unique among the records.
         """
-        texts = records.withColumn(
-            "text", evaluated_once(F.lower(F.coalesce("description", F.lit(""))))
-        )
+        texts = records.withColumn("text", F.lower("description"))
         pairs = self._pair_by_broadcast(texts) if self._are_few else self._pair_by_shuffle(texts, key)
         tiers = self._keyword.tiers(F.col("text")).alias("tiers")
-        return pairs.where(self._meets_criteria()).select("search_id", tiers, *records.columns)
+        return pairs.where(_meets_id_and_bounds()).select("search_id", tiers, *records.columns)
 
     def attach(self, rows: DataFrame, per_form: DataFrame, spread_by: str) -> DataFrame:
         """Join one row per form to rows that may nearly all belong to the same form."""
@@ -81,36 +84,40 @@ class SavedSearches:
             return rows.join(F.broadcast(per_form), "search_id")
         return salted_join(rows, per_form, ["search_id"], spread_by=spread_by)
 
-    def _meets_criteria(self) -> Column:
-        published, score = F.col("published_date"), F.col("base_score")
-        tests = {
-            "cve_id": F.col("id") == F.col("cve_id"),
-            "start_date": published >= F.col("start_date"),
-            "end_date": published <= F.col("end_date"),
-            "start_score": (score >= F.col("start_score")) & ~F.isnan(score),
-            "end_score": score <= F.col("end_score"),
-            "keyword": F.isnotnull("description") & self._keyword.occurs_in(F.col("text")),
-        }
-        return all_of(F.isnull(criterion) | test for criterion, test in tests.items())
-
     def _pair_by_broadcast(self, records: DataFrame) -> DataFrame:
-        """Look for each distinct anchor once per record. The empty anchor is always found."""
-        anchors = F.lit(self._anchors).cast("array<string>")
-        found = F.filter(anchors, lambda anchor: F.col("text").contains(anchor))
-        return records.withColumn("anchor", F.explode(found)).join(
-            F.broadcast(self._valid_forms), "anchor"
+        """Pair a record with the forms that have no keyword, or one that the record contains.
+
+        Each distinct keyword is looked for once per record. Its pattern is a constant, compiled
+        once per task, and runs only on texts that have all its literal parts.
+        """
+        text = F.col("text")
+
+        def has_keyword(form: Row) -> Column:
+            if form.pattern is None:
+                return text.contains(form.keyword)
+            return all_of([*map(text.contains, form.parts), text.rlike(form.pattern)])
+
+        tests = [F.lit(True), *map(has_keyword, self._keywords.values())]
+        slots = F.posexplode(F.array(*tests)).alias("slot", "is_met")
+        keywords = F.lit(list(self._keywords)).cast("array<string>")
+        form_slot = F.zeroifnull(F.array_position(keywords, F.col("keyword")))
+        return (
+            records.select("*", slots)
+            .where("is_met")
+            .join(F.broadcast(self._valid_forms.withColumn("slot", form_slot)), "slot")
         )
 
     def _pair_by_shuffle(self, records: DataFrame, key: str) -> DataFrame:
-        """Route a form by its id, else by the start of its anchor, else by the months it admits.
+        """Route a form by its id, else by a few letters of its keyword, else by its months.
 
         A record takes every route that could lead to it. Only its key travels along; the text is
         fetched once the pairs are known.
         """
         month = month_of("published_date")
         first_month, last_month = records.agg(F.min(month), F.max(month)).first()
-        gram = F.substring("anchor", 1, _GRAM)
-        lengths = self._valid_forms.agg(F.collect_set(F.nullifzero(F.length(gram)))).first()[0]
+        longest_first = F.array_sort("parts", lambda one, other: F.length(other) - F.length(one))
+        gram = F.substring(F.get(longest_first, 0), 1, _GRAM)
+        lengths = self._valid_forms.agg(F.collect_set(F.length(gram))).first()[0]
 
         start = F.greatest(month_of("start_date"), F.lit(first_month))
         end = F.least(month_of("end_date"), F.lit(last_month))
@@ -118,7 +125,7 @@ class SavedSearches:
         undated = F.array_repeat(F.lit(None), F.isnull(F.coalesce("start_date", "end_date")).cast("int"))
         form_routes = (
             F.when(F.isnotnull("cve_id"), _routes("id", F.array("cve_id")))
-            .when(gram != "", _routes("text", F.array(gram)))
+            .when(gram.isNotNull(), _routes("text", F.array(gram)))
             .otherwise(_routes("month", F.concat(months.otherwise(F.array()), undated)))
         )
         record_routes = F.concat(
@@ -132,7 +139,20 @@ class SavedSearches:
             ["route"],
             spread_by=key,
         )
-        return routed.join(records, key)
+        has_keyword = F.isnull("keyword") | self._keyword.occurs_in(F.col("text"))
+        return routed.join(records, key).where(has_keyword)
+
+
+def _meets_id_and_bounds() -> Column:
+    published, score = F.col("published_date"), F.col("base_score")
+    tests = {
+        "cve_id": F.col("id") == F.col("cve_id"),
+        "start_date": published >= F.col("start_date"),
+        "end_date": published <= F.col("end_date"),
+        "start_score": (score >= F.col("start_score")) & ~F.isnan(score),
+        "end_score": score <= F.col("end_score"),
+    }
+    return all_of(F.isnull(criterion) | test for criterion, test in tests.items())
 
 
 def _routes(kind: str, values: Column) -> Column:
@@ -140,4 +160,5 @@ def _routes(kind: str, values: Column) -> Column:
 
 
 def _distinct_grams(text: Column, length: int) -> Column:
-    return F.array_distinct(F.regexp_extract_all(text, F.lit(f"(?s)(?=(.{{{length}}}))."), 1))
+    at_every_place = F.lit(f"(?s)(?=(.{{{length}}})).")
+    return F.array_distinct(F.regexp_extract_all(F.coalesce(text, F.lit("")), at_every_place, 1))

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from flawdex.functions.columns import all_of, quotient
-from flawdex.functions.keywords import AT_START, Keyword
+from flawdex.functions.keywords import AT_START, Keyword, wildcard_stretches
 from flawdex.functions.scores import list_score_label, rounded, score_statistics
 from flawdex.functions.times import Moment, day_of, moment
 from flawdex.operators.ordering import first_rows, number_rows
@@ -69,7 +69,8 @@ class Criteria:
         return F.slice(tiers, 1, 1) if self.best_tier_only else tiers
 
     def _keyword(self) -> Keyword:
-        return Keyword(F.lower(F.lit(self.keyword)), self.literal)
+        phrase = F.lower(F.lit(self.keyword))
+        return Keyword(phrase, F.lit(None) if self.literal else wildcard_stretches(phrase))
 
 
 class SearchResult(NamedTuple):

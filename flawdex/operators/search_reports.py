@@ -9,10 +9,12 @@ from flawdex.functions.times import month_of
 from flawdex.operators.ordering import explode_range, number_rows
 from flawdex.operators.saved_searches import SavedSearches
 from flawdex.operators.search import PER_PAGE, hit_order, page_figures
-from flawdex.operators.skew import salted_join
+from flawdex.operators.skew import find_hot_keys, salted_join
 
 FACETS = ["base_severity", "attack_vector", "attack_complexity"]
 
+_PAGE_KEY = ["search_id", "page", "per_page"]
+
 
 def summaries(forms: DataFrame, catalog: DataFrame) -> DataFrame:
     """Per form: whether it is valid, its hits, its matching records and its score statistics."""
@@ -88,7 +90,8 @@ def paging_figures(requests: DataFrame, forms: DataFrame, catalog: DataFrame) ->
     searches = SavedSearches(forms)
     counted = searches.matches(catalog).groupBy("search_id").agg(F.sum(F.size("tiers")).alias("total"))
     totals = searches.forms.select("search_id").join(counted, "search_id", "left").fillna(0, ["total"])
-    return searches.attach(_sound_requests(requests), totals, spread_by="request_id").select(
+    asked = _sound_requests(requests).distinct()
+    return searches.attach(asked, totals, spread_by="request_id").select(
         "request_id",
         "search_id",
         "total",
@@ -99,34 +102,30 @@ def paging_figures(requests: DataFrame, forms: DataFrame, catalog: DataFrame) ->
 def requested_pages(requests: DataFrame, forms: DataFrame, catalog: DataFrame) -> DataFrame:
     """The hits on the page that each sound request asks for.
 
-    Each form's hits are numbered once, and requests look their rows up by number. A deep page
-    therefore costs no more than the first, and a popular form no more than a rare one.
+    The hits of all forms are numbered in one run, and each distinct page looks its rows up by
+    number. A deep page therefore costs no more than the first, and a popular one is built once.
     """
     searches = SavedSearches(forms)
-    found = searches.matches(catalog).select(
-        "search_id",
-        F.explode("tiers").alias("tier"),
-        "id",
-        "published_date",
-        "base_score",
-        "base_severity",
+    shown = ["id", "published_date", "base_score", "base_severity"]
+    found = searches.matches(catalog).select("search_id", F.explode("tiers").alias("tier"), *shown)
+    placed = number_rows(found, ["search_id", *hit_order()]).withColumnRenamed("row_num", "place")
+    extents = placed.groupBy("search_id").agg(
+        (F.min("place") - 1).alias("offset"), F.count("*").alias("total")
     )
-    numbered = number_rows(found, hit_order(), groups=["search_id"])
-    totals = numbered.groupBy("search_id").agg(F.max("row_num").alias("total"))
 
-    pages = searches.attach(_sound_requests(requests), totals, spread_by="request_id").select(
-        "request_id", "search_id", *page_figures(F.col("total"), F.col("page"), F.col("per_page"))
+    asked = _sound_requests(requests)
+    pages = searches.attach(asked.select(*_PAGE_KEY).distinct(), extents, spread_by="page").select(
+        *_PAGE_KEY, "offset", *page_figures(F.col("total"), F.col("page"), F.col("per_page"))
     )
-    wanted = explode_range(pages, F.col("first_row"), F.col("last_row"), "row_num")
-    return salted_join(wanted, numbered, ["search_id", "row_num"], spread_by="request_id").select(
-        "request_id",
-        "row_num",
-        "tier",
-        "id",
-        "published_date",
-        rounded("base_score").alias("base_score"),
-        "base_severity",
+    page_rows = (
+        explode_range(pages, F.col("first_row"), F.col("last_row"), "row_num")
+        .withColumn("place", F.col("offset") + F.col("row_num"))
+        .join(placed.drop("search_id"), "place")
+        .withColumn("base_score", rounded("base_score"))
     )
+    hot = find_hot_keys(asked, *_PAGE_KEY)
+    answers = salted_join(asked.distinct(), page_rows, _PAGE_KEY, spread_by="request_id", hot=hot)
+    return answers.select("request_id", "row_num", "tier", *shown)
 
 
 def _sound_requests(requests: DataFrame) -> DataFrame:
@@ -134,5 +133,4 @@ def _sound_requests(requests: DataFrame) -> DataFrame:
         requests.select("request_id", "search_id", "page", "per_page")
         .fillna({"page": 1, "per_page": PER_PAGE})
         .where((F.col("page") >= 1) & (F.col("per_page") >= 1))
-        .distinct()
     )

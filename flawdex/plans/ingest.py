@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from flawdex.operators.items import flatten_items, published_since, rejected_items
 from flawdex.operators.pages import decode_pages, page_items, unusable_pages
-from flawdex.operators.runs import OFFSET_KEY, Attempt, valid_prefix
+from flawdex.operators.runs import OFFSET_KEY, Attempt, outcomes, valid_prefix
 from flawdex.operators.skew import salted_join
 from flawdex.plans.concurrency import run_together
 from flawdex.sources.csv_files import with_csv_names, with_flat_names
@@ -70,24 +70,26 @@ class Ingest:
         self, runs: DataFrame, fetches: DataFrame, attempt: Attempt, pass_number: int
     ) -> DataFrame:
         """Write the outputs of one pass and return its report. Each body is parsed once."""
-        decoded = stage(decode_pages(fetches))
-        prefix = valid_prefix(runs, decoded, attempt)
-        taken = stage(prefix.pages.withColumn("pass_number", F.lit(pass_number)))
-        items = page_items(decoded.join(taken, "fetch_id", "left_semi"), "run_id", "fetch_id")
-        records = published_since(flatten_items(items, "run_id", "fetch_id"))
+        part = f"pass-{pass_number}"
 
         def write(table: StoredTable, rows: DataFrame) -> None:
             publish = table.replace if pass_number == 1 else table.append
-            publish(rows, label=str(pass_number))
+            publish(rows, part)
+
+        decoded = stage(decode_pages(fetches))
+        kept = valid_prefix(runs, decoded, attempt).withColumn("pass_number", F.lit(pass_number))
+        write(self.pages, kept)
+        taken = self.pages.read([part])
+        items = page_items(decoded.join(taken, "fetch_id", "left_semi"), "run_id", "fetch_id")
+        records = published_since(flatten_items(items, "run_id", "fetch_id"))
 
         run_together(
             runs.sparkSession,
             lambda: write(self.shards, with_csv_names(records)),
-            lambda: write(self.pages, taken),
             lambda: write(self.unusable_pages, unusable_pages(decoded)),
             lambda: write(self.rejected_items, rejected_items(items)),
         )
-        return prefix.report.withColumn("pass_number", F.lit(pass_number))
+        return outcomes(runs, taken).withColumn("pass_number", F.lit(pass_number))
 
 
 def ingest(

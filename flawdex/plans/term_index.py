@@ -3,61 +3,39 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flawdex.functions.keywords import terms
-from flawdex.functions.times import moment
 from flawdex.operators.ordering import first_rows
+from flawdex.operators.words import term_counts, vocabulary
 from flawdex.sources.stored import StoredTable
 
-_INITIAL = "initial"
-
 
 class TermIndex:
-    """One row per term and record, partitioned by the term's first character and sorted by term.
+    """``postings`` with one row per term and record, and ``terms`` with one row per term.
 
-    A term's records are rows, not one list, so a word that every record has spreads over files.
+    As in most search engines, each slice of the records gets its own sorted file of postings.
+    Building them needs no shuffle, and a word that every record has makes no hot spot. A lookup
+    reads only the few Parquet pages of each file whose range holds the term's hash.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
-        self.postings = StoredTable(spark, path, partition_by=_INITIAL)
+    def __init__(self, spark: SparkSession, destination: str):
+        self.postings = StoredTable(spark, f"{destination}/postings")
+        self.terms = StoredTable(spark, f"{destination}/terms")
 
     def build(self, catalog: DataFrame) -> None:
-        """Index every description. One range shuffle serves both the count and the layout."""
-        order = [_INITIAL, "term", "id"]
-        self.postings.replace(
-            catalog.select("id", "published_date", F.explode(terms("description")).alias("term"))
-            .withColumn(_INITIAL, F.substring("term", 1, 1))
-            .repartitionByRange("term", "id")
-            .groupBy(*order, "published_date")
-            .agg(F.count("*").alias("occurrences"))
-            .sortWithinPartitions(*order)
-        )
+        """Index every description, replacing an earlier index."""
+        postings = term_counts(catalog).withColumn("term_hash", F.xxhash64("term"))
+        self.postings.replace(postings.sortWithinPartitions("term_hash"))
+        self.terms.replace(vocabulary(self.postings.read()).sortWithinPartitions("term"))
 
     def records_for(self, term: str) -> DataFrame:
         """The ids of the records that contain a word, with their dates and how often they do."""
-        term = term.lower()
-        found = self.postings.read([term[:1]]).where(F.col("term") == term)
-        return found.select("id", "published_date", "occurrences")
+        wanted = F.lit(term.lower())
+        return (
+            self.postings.read()
+            .where((F.col("term_hash") == F.xxhash64(wanted)) & (F.col("term") == wanted))
+            .select("id", "published_date", "occurrences")
+        )
 
     def suggest(self, prefix: str, count: int = 10) -> DataFrame:
         """The terms that start with a prefix and occur in the most records."""
-        prefix = prefix.lower()
-        completions = (
-            self.postings.read([prefix[:1]] if prefix else None)
-            .where(F.col("term").startswith(prefix))
-            .groupBy("term")
-            .agg(F.count("*").alias("record_count"))
-        )
+        completions = self.terms.read().where(F.col("term").startswith(prefix.lower()))
         return first_rows(completions, [F.desc("record_count"), "term"], count)
-
-    def summary(self) -> DataFrame:
-        """Per term: its records, its occurrences, and the newest record that contains it."""
-        age = moment("1970-01-01") - F.col("published_date")
-        return (
-            self.postings.read()
-            .groupBy("term")
-            .agg(
-                F.count("*").alias("record_count"),
-                F.sum("occurrences").alias("occurrence_count"),
-                F.min(F.struct(age.isNull(), age, "id"))["id"].alias("newest_id"),
-            )
-        )

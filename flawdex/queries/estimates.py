@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from flawdex.models.predictors import ATTACK_VECTOR, BASE_SCORE, SEVERITY, Predictor, Target
+from flawdex.models.topics import discover_topics
 from flawdex.operators import estimates
 from flawdex.sources.inputs import read_table
 from flawdex.sources.stored import StoredTable
@@ -42,6 +43,12 @@ def predict_attack_vector(spark: SparkSession, data_dir: str) -> DataFrame:
     return _predictions(spark, data_dir, ATTACK_VECTOR, "vector")
 
 
+def description_topics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every record's kind of flaw, as a topic found in the descriptions and its keywords."""
+    catalog = read_table(spark, data_dir, "cves")
+    return discover_topics(catalog).assign(catalog)
+
+
 def _predictions(spark: SparkSession, data_dir: str, target: Target, name: str) -> DataFrame:
     predictor = Predictor(spark, fresh_folder(spark, f"{name}-model"), target)
     predictor.train(read_table(spark, data_dir, "cves"))

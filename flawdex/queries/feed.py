@@ -46,10 +46,16 @@ def feed_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return runs.coverage(all_runs, pages.page_status(fetches))
 
 
+def feed_valid_prefix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The pages that an ingest would keep, without running it."""
+    all_runs, fetches = _runs_and_fetches(spark, data_dir)
+    return runs.valid_prefix(all_runs, pages.page_status(fetches))
+
+
 def feed_resume_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each run got without a failure, and the offset to resume from."""
-    all_runs, fetches = _runs_and_fetches(spark, data_dir)
-    return runs.valid_prefix(all_runs, pages.page_status(fetches)).report.drop("page_size")
+    all_runs = read_table(spark, data_dir, "feed_runs")
+    return runs.outcomes(all_runs, feed_valid_prefix(spark, data_dir)).drop("page_size")
 
 
 def feed_paging_drift(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -81,6 +81,11 @@ FROM fetches
 
 FEED_COVERAGE = f"WITH {_RUNS} SELECT run_id, start_index, status, fetch_id FROM last_plan"
 
+FEED_VALID_PREFIX = f"""
+WITH {_RUNS}
+SELECT run_id, start_index, fetch_id, item_count, run_total AS total_results FROM last_kept
+"""
+
 FEED_RESUME_OFFSETS = f"""
 WITH {_RUNS},
 kept AS (SELECT run_id, count(*) AS pages, sum(item_count) AS items FROM last_kept GROUP BY run_id)

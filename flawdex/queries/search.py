@@ -66,7 +66,7 @@ def search_term_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every term of a freshly stored word index, with its counts and its newest record."""
     index = TermIndex(spark, fresh_folder(spark, "terms"))
     index.build(read_table(spark, data_dir, "cves"))
-    return index.summary()
+    return index.terms.read()
 
 
 def _forms_and_catalog(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:

@@ -11,7 +11,8 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -35,6 +36,13 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def checkpoint_counting(rows: DataFrame, counted: Column) -> tuple[DataFrame, int]:
+    """`checkpoint`, and in the same pass count the rows for which ``counted`` is true."""
+    seen = Observation()
+    saved = checkpoint(rows.observe(seen, F.count_if(counted).alias("rows")))
+    return saved, seen.get["rows"]
+
+
 def stage(rows: DataFrame) -> DataFrame:
     """Like `checkpoint`, but as Parquet: for wide rows whose readers each need a few columns."""
     path = fresh_folder(rows.sparkSession, "stage")
