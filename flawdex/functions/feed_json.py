@@ -51,21 +51,21 @@ class PageBody:
             F.try_parse_json(self._sealed), "$.values[1].totalResults", "bigint"
         )
         is_json = F.when(fits_schema, True).otherwise(untyped_seal.eqNullSafe(self._seal))
-
-        def outcome(status: str, total: Column | None = None, items: Column | None = None) -> Column:
-            return F.struct(
-                F.lit(status).alias("status"),
-                F.lit(total).alias("total_results"),
-                F.lit(items).alias("items"),
-            )
-
         return (
-            F.when(~is_json, outcome(CORRUPT))
-            .when(total.isNull() | items.isNull(), outcome(BAD_ENVELOPE))
-            .otherwise(outcome(OK, total, items))
+            F.when(~is_json, _page(CORRUPT))
+            .when(total.isNull() | items.isNull(), _page(BAD_ENVELOPE))
+            .otherwise(_page(OK, total, items))
         )
 
 
+def _page(status: str, total: Column | None = None, items: Column | None = None) -> Column:
+    return F.struct(
+        F.lit(status).alias("status"),
+        F.lit(total).alias("total_results"),
+        F.lit(items).alias("items"),
+    )
+
+
 def outline(json_text: ColumnOrName) -> Column:
     """The keys and braces of a JSON value in order: its shape without its data."""
     return F.regexp_extract_all(json_text, F.lit(_NEXT_KEY_OR_BRACE), 1)

@@ -47,7 +47,8 @@ class Keyword:
         ends = self.ends(text)
 
         def after(*tiers: int) -> Column:
-            return F.when(ends, F.lit([*tiers, AT_END, ANYWHERE])).otherwise(F.lit([*tiers, ANYWHERE]))
+            with_end, without_end = [*tiers, AT_END, ANYWHERE], [*tiers, ANYWHERE]
+            return F.when(ends, F.lit(with_end)).otherwise(F.lit(without_end))
 
         return (
             F.when(self._phrase.isNull(), F.lit([AT_START]))

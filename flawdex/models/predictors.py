@@ -22,7 +22,7 @@ from flawdex.schemas import ATTACK_VECTORS, SEVERITIES
 from flawdex.sources.stored import StoredTable
 
 TRAIN_BEFORE = "2020-10-01"
-HASHED_WORDS = 2**14
+FEATURES = 2**14
 TRAINING_STEPS = 15
 
 
@@ -115,7 +115,7 @@ BASE_SCORE = Score("base_score")
 
 
 class Predictor:
-    """One trained model in its own folder, with its ``predictions`` and its held-out ``quality``."""
+    """One trained model in its own folder, with its ``predictions`` and held-out ``quality``."""
 
     def __init__(self, spark: SparkSession, destination: str, target: Target):
         self.predictions = StoredTable(spark, f"{destination}/predictions")
@@ -129,7 +129,7 @@ class Predictor:
         If there is nothing to learn from, no model is stored and every prediction is null.
         """
         target, actual = self._target, F.col("actual")
-        records = catalog.select("id", "description", "published_date", target.actual().alias("actual"))
+        records = catalog.withColumn("actual", target.actual())
         is_early = (F.col("published_date") < moment(before)).eqNullSafe(True)
         is_example = is_early & actual.isNotNull() & F.isnotnull("description")
         examples, others = records.where(is_example), records.where(~is_example)
@@ -158,7 +158,7 @@ class Predictor:
     def _fit(self, examples: DataFrame) -> PipelineModel:
         stages = [
             RegexTokenizer(inputCol="text", outputCol="words", pattern=r"\p{L}{2,}", gaps=False),
-            HashingTF(inputCol="words", outputCol="features", numFeatures=HASHED_WORDS, binary=True),
+            HashingTF(inputCol="words", outputCol="features", numFeatures=FEATURES, binary=True),
             self._target.learner(),
         ]
         return Pipeline(stages=stages).fit(_with_text(examples))

@@ -1,37 +1,42 @@
 """Recurring kinds of flaw, found by clustering the descriptions.
 
 Advisories are mostly stock phrases and product names, and clusters of plain word counts follow
-those. A word that names a flaw or its effect is different in one way: it says something about the
-record's severity. Words are weighted by how much they say, and records are then clustered by the
+those. A word that names a flaw or its effect differs in one way: it says something about the
+record's severity. So words are weighted by how much they say, and records are clustered by the
 direction of their weighted words.
 """
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct, StopWordsRemover
 from pyspark.ml.linalg import Vectors
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from flawdex.functions.columns import evaluated_once
+from flawdex.functions.columns import evaluated_once, spelled_like
 from flawdex.schemas import ATTACK_VECTORS, SEVERITIES
+from flawdex.sources.workspace import cached
 
 VOCABULARY_SIZE = 2_000
 KEYWORDS_PER_TOPIC = 8
 
-# Whole words of three letters or more, which leaves out versions, paths and function names.
-_WORD = r"(?<![^\s(])\p{L}[\p{L}-]{2,}+(?=[.,;:!?)]*+(?:\s|\z))"
+_METRICS = ["attack_vector", "base_severity"]
+_BETWEEN_WORDS = r"[\s.,;:!?()]+"
 
-# Stands for the record itself. Every record has it, so that none is left without a direction.
+# Leaves out versions, paths and function names.
+_PLAIN_WORD = r"\p{L}[\p{L}-]{2,}"
+
+# A faint stand-in word that every record has, so that none is left without a direction.
 _ANY_RECORD = ""
 _ANY_RECORD_WEIGHT = 1e-3
 
-# A word's evidence about severity, in nats, reaches this by chance about once in a hundred words.
+# Evidence about severity, in nats, that an unrelated word seldom exceeds by chance.
 _CHANCE_EVIDENCE = 12.0
 
-# What every word is credited with, so that clustering also works on unscored records.
+# The information that every word is credited with, so that unscored catalogs can be clustered too.
 _BASE_INFORMATION = 0.005
 
 
@@ -44,13 +49,15 @@ class Topics:
 
     def assign(self, records: DataFrame) -> DataFrame:
         """Each record's ``topic_id``, from 0, and that topic's ``keywords``."""
-        worded = _with_words(records)
-        placed = self.model.transform(worded) if self.model else worded.withColumn("topic_id", F.lit(0))
+        if self.model:
+            placed = self.model.transform(_with_words(records))
+        else:
+            placed = records.withColumn("topic_id", F.lit(0))
         labels = F.lit([", ".join(words) for words in self.keywords])
         return placed.select("id", "topic_id", F.get(labels, F.col("topic_id")).alias("keywords"))
 
 
-def discover_topics(catalog: DataFrame, count: int = 12, steps: int = 10) -> Topics:
+def discover_topics(catalog: DataFrame, count: int = 16, steps: int = 8) -> Topics:
     """Find up to ``count`` topics. A catalog in which no word recurs has one, without keywords."""
     worded = _with_words(catalog)
     weights = _word_weights(worded)
@@ -62,21 +69,17 @@ def discover_topics(catalog: DataFrame, count: int = 12, steps: int = 10) -> Top
         CountVectorizerModel.from_vocabulary(list(weights), "words", "present"),
         ElementwiseProduct(scalingVec=scale, inputCol="present", outputCol="features"),
     ]
-    clustering = KMeans(
+    learner = KMeans(
         k=count, maxIter=steps, distanceMeasure="cosine", predictionCol="topic_id", seed=0
-    ).fit(PipelineModel(encoding).transform(worded))
-
-    def keywords(centre) -> list[str]:
-        ranked = sorted(zip(centre, weights), reverse=True)
-        return [word for pull, word in ranked if pull > 0 and word != _ANY_RECORD][:KEYWORDS_PER_TOPIC]
-
-    return Topics(
-        PipelineModel([*encoding, clustering]), [keywords(centre) for centre in clustering.clusterCenters()]
     )
+    with cached(PipelineModel(encoding).transform(worded).select("features")) as features:
+        clustering = learner.fit(features)
+    keywords = [_keywords(centre, weights) for centre in clustering.clusterCenters()]
+    return Topics(PipelineModel([*encoding, clustering]), keywords)
 
 
 def _with_words(records: DataFrame) -> DataFrame:
-    found = F.regexp_extract_all(F.lower(F.coalesce("description", F.lit(""))), F.lit(_WORD), 0)
+    found = F.split(F.lower(F.coalesce("description", F.lit(""))), _BETWEEN_WORDS)
     return records.withColumn("words", evaluated_once(F.array_union(found, F.lit([_ANY_RECORD]))))
 
 
@@ -86,35 +89,36 @@ def _word_weights(worded: DataFrame) -> dict[str, float]:
     That is how far the severities of a word's records diverge from those expected for their attack
     vectors. Allowing for the vector discounts words that only say where the attacker is.
     """
-
-    def known(column: str, labels: tuple[str, ...]) -> Column:
-        return F.when(F.col(column).isin(*labels), F.col(column)).alias(column)
-
-    metrics = ["attack_vector", "base_severity"]
-    labelled = worded.select(
-        "words", known("attack_vector", ATTACK_VECTORS), known("base_severity", SEVERITIES)
-    )
     records = F.col("count")
-    expected = (
-        labelled.dropna(subset=metrics)
-        .groupBy(*metrics)
-        .count()
-        .select(*metrics, (records / F.sum(records).over(Window.partitionBy("attack_vector"))).alias("expected"))
-    )
     scored = F.when(F.isnotnull("expected"), records)
     observed = scored / F.sum(scored).over(Window.partitionBy("word", "attack_vector"))
     information = F.greatest((F.sum("evidence") - _CHANCE_EVIDENCE) / F.sum(records), F.lit(0.0))
+    weight = F.sqrt(information + _BASE_INFORMATION)
     commonest = (
-        labelled.select(*metrics, F.explode("words").alias("word"))
-        .groupBy("word", *metrics)
+        worded.select(*_METRICS, F.explode("words").alias("word"))
+        .groupBy("word", *_METRICS)
         .count()
-        .join(F.broadcast(expected), metrics, "left")
+        .join(F.broadcast(_severity_shares(worded)), _METRICS, "left")
         .withColumn("evidence", records * F.log(observed / F.col("expected")))
         .groupBy("word")
-        .agg(F.sum(records).alias("records"), F.sqrt(information + _BASE_INFORMATION).alias("weight"))
-        .where((F.col("records") > 1) & (F.col("word") != _ANY_RECORD))
+        .agg(F.sum(records).alias("records"), weight.alias("weight"))
+        .where((F.col("records") > 1) & spelled_like("word", _PLAIN_WORD))
         .orderBy(F.desc("records"), "word")
         .take(VOCABULARY_SIZE)
     )
     stop_words = set(StopWordsRemover.loadDefaultStopWords("english"))
     return {row.word: row.weight for row in commonest if row.word not in stop_words}
+
+
+def _severity_shares(catalog: DataFrame) -> DataFrame:
+    """The ``expected`` share of each valid severity for each valid vector: twenty rows at most."""
+    vector, severity = map(F.col, _METRICS)
+    is_valid = vector.isin(*ATTACK_VECTORS) & severity.isin(*SEVERITIES)
+    share = F.col("count") / F.sum("count").over(Window.partitionBy(vector))
+    counts = catalog.where(is_valid).groupBy(*_METRICS).count()
+    return counts.select(*_METRICS, share.alias("expected"))
+
+
+def _keywords(centre: Iterable[float], words: Iterable[str]) -> list[str]:
+    ranked = sorted(zip(centre, words), reverse=True)
+    return [word for pull, word in ranked if pull > 0 and word != _ANY_RECORD][:KEYWORDS_PER_TOPIC]

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from flawdex.operators.ordering import grouped
 from flawdex.operators.skew import HotKeys, find_hot_keys, salted_join
-from flawdex.sources.workspace import checkpoint, checkpoint_counting
+from flawdex.sources.workspace import checkpoint
 
 _ENDS = (("one", "other"), ("other", "one"))
 
@@ -21,13 +21,13 @@ def connected_components(edges: DataFrame) -> DataFrame:
     labels, until no edge is left. The labels are then followed back from the last pass.
     """
     passes = []
-    edges, size = checkpoint_counting(edges, F.lit(True))
-    while size or not passes:
+    edges = checkpoint(edges)
+    while (size := edges.count()) or not passes:
         neighbours = _both_ways(edges)
         hubs = find_hot_keys(neighbours, "node", row_count=size)
         labels = checkpoint(_merge_neighbours(neighbours, hubs, seed=len(passes)))
         passes.append((labels, find_hot_keys(labels, "label", row_count=size)))
-        edges, size = checkpoint_counting(_relabel(edges, labels, hubs), F.lit(True))
+        edges = checkpoint(_relabel(edges, labels, hubs))
 
     components = passes.pop()[0].withColumnRenamed("label", "component")
     for labels, hot in reversed(passes):
@@ -51,11 +51,10 @@ def chain_ends(links: DataFrame) -> DataFrame:
         F.lit(1).cast("bigint").alias("hops"),
         F.lit(True).alias("is_open"),
     )
+    state = checkpoint(state)
     open_before = None
-    state, open_now = checkpoint_counting(state, F.col("is_open"))
-    while open_now not in (0, open_before):
-        open_before = open_now
-        state, open_now = checkpoint_counting(_jump(state, open_before), F.col("is_open"))
+    while (open_now := state.where("is_open").count()) not in (0, open_before):
+        state, open_before = checkpoint(_jump(state, open_now)), open_now
     has_arrived = ~F.col("is_open")
     return state.select(
         "node",
@@ -81,9 +80,8 @@ def _merge_neighbours(neighbours: DataFrame, hubs: HotKeys, seed: int) -> DataFr
     lot = F.struct(F.xxhash64("neighbour", F.lit(seed)), F.col("neighbour").alias("node"))
     picks = grouped(neighbours, "node").agg(F.min(lot).alias("pick")).select("node", "pick")
     onward = picks.select(F.col("node").alias("picked"), F.col("pick").alias("second_pick"))
-    both = salted_join(
-        picks.withColumn("picked", F.col("pick.node")), onward, ["picked"], spread_by="node", hot=hubs
-    )
+    choosers = picks.withColumn("picked", F.col("pick.node"))
+    both = salted_join(choosers, onward, ["picked"], spread_by="node", hot=hubs)
     return both.select("node", F.least("pick", "second_pick")["node"].alias("label"))
 
 

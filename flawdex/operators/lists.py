@@ -1,4 +1,4 @@
-"""Top lists of the catalog. Every order ends in the id, so that ties fall the same way each time."""
+"""Top lists of the catalog. Every order ends in the id, so ties fall the same way each time."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -32,13 +32,15 @@ def most_critical(
     return ranked.select(*_entry(), "published_date")
 
 
-def home_lists(catalog: DataFrame) -> DataFrame:
+def home_lists(catalog: DataFrame, after: Moment = RECENT_AFTER) -> DataFrame:
     """`most_recent` and `most_critical` in one frame, told apart by ``list_name``."""
     recent = most_recent(catalog).select(*_entry(), "published_date")
     both = recent.withColumn("list_name", F.lit("recent")).unionByName(
-        most_critical(catalog).withColumn("list_name", F.lit("critical"))
+        most_critical(catalog, after).withColumn("list_name", F.lit("critical"))
+    )
+    return both.select(
+        "list_name", "row_num", "id", "published_date", "base_score", "base_severity"
     )
-    return both.select("list_name", "row_num", "id", "published_date", "base_score", "base_severity")
 
 
 def most_critical_per_month(catalog: DataFrame, count: int = LIST_LENGTH) -> DataFrame:

@@ -105,7 +105,8 @@ def repeated_ids(flat: DataFrame) -> DataFrame:
 def shard_overlap(flat: DataFrame) -> DataFrame:
     """Per shard: its rows, its ids, the ids no other shard has, and the current rows it holds."""
     rank = F.when(is_loadable(), F.struct("lastmodified_date", "row_id"))
-    per_id = grouped(typed(flat).where(F.isnotnull("id")).select("id", "shard", rank.alias("rank")), "id").agg(
+    ranked = typed(flat).where(F.isnotnull("id")).select("id", "shard", rank.alias("rank"))
+    per_id = grouped(ranked, "id").agg(
         F.when(F.min("shard") == F.max("shard"), F.min("shard")).alias("only_shard"),
         F.max_by("shard", "rank").alias("current_shard"),
     )

@@ -22,7 +22,8 @@ REVISION_KEY = ["id", "lastmodified_date"]
 
 def history(flat: DataFrame) -> DataFrame:
     """Every revision with its number and period of validity; late rows fall into place."""
-    revisions = _in_order(typed(flat), [name for name in CATALOG_COLUMNS if name not in REVISION_KEY])
+    content = [name for name in CATALOG_COLUMNS if name not in REVISION_KEY]
+    revisions = _in_order(typed(flat), content)
     return revisions.select(
         *CATALOG_COLUMNS,
         F.col("position").alias("revision_number"),
@@ -90,8 +91,9 @@ def daily_backlog(flat: DataFrame) -> DataFrame:
         )
     )
     by_day = Window.orderBy("day")
+    last_quiet_day = F.coalesce(F.date_sub(F.lead("day").over(by_day), 1), "day")
     counts = changes.select(
-        F.sequence("day", F.coalesce(F.date_sub(F.lead("day").over(by_day), 1), "day")).alias("days"),
+        F.sequence("day", last_quiet_day).alias("days"),
         F.sum("known").over(by_day).alias("known_count"),
         F.sum("unscored").over(by_day).alias("unscored_count"),
     )

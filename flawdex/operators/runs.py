@@ -183,7 +183,7 @@ def _first_gaps(planned: DataFrame) -> DataFrame:
     offset = F.col("start_index")
     itself_and_next = F.create_map(offset, F.lit(True), offset + F.col("page_size"), F.lit(False))
     return (
-        planned.select("run_id", "total_results", F.explode(itself_and_next).alias("offset", "is_here"))
+        planned.select("*", F.explode(itself_and_next).alias("offset", "is_here"))
         .groupBy("run_id", "total_results", "offset")
         .agg(F.bool_or("is_here").alias("is_here"))
         .groupBy("run_id")

@@ -74,7 +74,10 @@ class SavedSearches:
         ``key`` names a column that is unique among the records.
         """
         texts = records.withColumn("text", F.lower("description"))
-        pairs = self._pair_by_broadcast(texts) if self._are_few else self._pair_by_shuffle(texts, key)
+        if self._are_few:
+            pairs = self._pair_by_broadcast(texts)
+        else:
+            pairs = self._pair_by_shuffle(texts, key)
         tiers = self._keyword.tiers(F.col("text")).alias("tiers")
         return pairs.where(_meets_id_and_bounds()).select("search_id", tiers, *records.columns)
 
@@ -100,7 +103,8 @@ class SavedSearches:
         tests = [F.lit(True), *map(has_keyword, self._keywords.values())]
         slots = F.posexplode(F.array(*tests)).alias("slot", "is_met")
         keywords = F.lit(list(self._keywords)).cast("array<string>")
-        form_slot = F.zeroifnull(F.array_position(keywords, F.col("keyword")))
+        keyword_slot = F.nullifzero(F.array_position(keywords, F.col("keyword")))
+        form_slot = F.when(F.isnull("keyword"), 0).otherwise(keyword_slot)
         return (
             records.select("*", slots)
             .where("is_met")
@@ -121,12 +125,14 @@ class SavedSearches:
 
         start = F.greatest(month_of("start_date"), F.lit(first_month))
         end = F.least(month_of("end_date"), F.lit(last_month))
-        months = F.when(start <= end, F.sequence(start, end, F.expr("INTERVAL 1 MONTH")))
-        undated = F.array_repeat(F.lit(None), F.isnull(F.coalesce("start_date", "end_date")).cast("int"))
+        monthly = F.sequence(start, end, F.expr("INTERVAL 1 MONTH"))
+        months = F.when(start <= end, monthly).otherwise(F.array())
+        has_no_dates = F.isnull("start_date") & F.isnull("end_date")
+        months = F.when(has_no_dates, F.concat(months, F.lit([None]))).otherwise(months)
         form_routes = (
             F.when(F.isnotnull("cve_id"), _routes("id", F.array("cve_id")))
             .when(gram.isNotNull(), _routes("text", F.array(gram)))
-            .otherwise(_routes("month", F.concat(months.otherwise(F.array()), undated)))
+            .otherwise(_routes("month", months))
         )
         record_routes = F.concat(
             _routes("id", F.array("id")),

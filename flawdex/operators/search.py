@@ -89,7 +89,8 @@ def search(
     catalog: DataFrame, criteria: Criteria, page: int = 1, per_page: int = PER_PAGE
 ) -> SearchResult:
     """Run a search. The summary covers all hits, even if the page lies past the end."""
-    return SearchResult(paginate(hits(catalog, criteria), page, per_page), summarize(catalog, criteria))
+    found = hits(catalog, criteria)
+    return SearchResult(paginate(found, page, per_page), summarize(catalog, criteria))
 
 
 def results_page(

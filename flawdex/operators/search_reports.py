@@ -86,10 +86,11 @@ def literal_matches(forms: DataFrame, catalog: DataFrame) -> DataFrame:
 
 
 def paging_figures(requests: DataFrame, forms: DataFrame, catalog: DataFrame) -> DataFrame:
-    """For each sound request: the total of hits, the page count and the page's first and last row."""
+    """For each sound request: the total of hits, the page count, and its first and last row."""
     searches = SavedSearches(forms)
-    counted = searches.matches(catalog).groupBy("search_id").agg(F.sum(F.size("tiers")).alias("total"))
-    totals = searches.forms.select("search_id").join(counted, "search_id", "left").fillna(0, ["total"])
+    total = F.sum(F.size("tiers")).alias("total")
+    counted = searches.matches(catalog).groupBy("search_id").agg(total)
+    totals = searches.forms.select("search_id").join(counted, "search_id", "left").fillna(0)
     asked = _sound_requests(requests).distinct()
     return searches.attach(asked, totals, spread_by="request_id").select(
         "request_id",

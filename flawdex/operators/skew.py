@@ -16,6 +16,7 @@ MAX_HOT_KEYS = 2_000
 MAX_WAYS = 4_096
 
 _PROBES_PER_HOT_KEY = 100
+_WAYS_PER_CORE = 4
 
 
 @dataclass(frozen=True)
@@ -54,9 +55,8 @@ def find_hot_keys(rows: DataFrame, *keys: str, row_count: int | None = None) ->
     )
     if not heaviest:
         return HotKeys()
-    wanted = max(
-        math.ceil(heaviest[0].rows / HOT_ROWS), 4 * rows.sparkSession.sparkContext.defaultParallelism
-    )
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    wanted = max(math.ceil(heaviest[0].rows / HOT_ROWS), _WAYS_PER_CORE * cores)
     return HotKeys(tuple(key.hash for key in heaviest), min(wanted, MAX_WAYS))
 
 

@@ -22,11 +22,12 @@ def severity_trend(catalog: DataFrame) -> DataFrame:
     )
     count = F.col("record_count")
     over_time = Window.partitionBy("severity").orderBy("published_month")
-    follows_directly = F.lag("published_month").over(over_time) == F.add_months("published_month", -1)
+    month = F.col("published_month")
+    follows_directly = F.lag(month).over(over_time) == F.add_months(month, -1)
     month_before = F.when(follows_directly, F.lag(count).over(over_time)).otherwise(0)
     return counts.withColumns(
         {
-            "month_share": count / F.sum(count).over(Window.partitionBy("published_month")),
+            "month_share": count / F.sum(count).over(Window.partitionBy(month)),
             "count_change": count - month_before,
             "running_count": F.sum(count).over(over_time),
         }

@@ -12,7 +12,7 @@ from flawdex.plans.concurrency import run_together
 from flawdex.schemas import CATALOG_COLUMNS
 from flawdex.sources.catalog import SOURCE_ROW, Catalog, as_stored, storage_month
 from flawdex.sources.stored import StoredTable
-from flawdex.sources.workspace import stage
+from flawdex.sources.workspace import cached
 
 
 class CatalogStore:
@@ -73,13 +73,12 @@ def merge(records: DataFrame, catalog: Catalog) -> None:
     time, stored_time = F.col("lastmodified_date"), F.col("stored_time")
     arrived_later = F.col(SOURCE_ROW) > F.col("stored_row")
     wins = stored_time.isNull() | (time > stored_time) | ((time == stored_time) & arrived_later)
-    winners = stage(as_stored(records).join(stored_keys, "id", "left").where(wins))
-
-    touched = winners.select(F.explode(F.array(storage_month(), "stored_month")).alias("month"))
-    months = touched.agg(F.collect_set("month")).first()[0]
-    if months:
-        unchanged = catalog.read(months).join(winners, "id", "left_anti")
-        catalog.replace_months(unchanged.unionByName(as_stored(winners)), months)
+    with cached(as_stored(records).join(stored_keys, "id", "left").where(wins)) as winners:
+        touched = winners.select(F.explode(F.array(storage_month(), "stored_month")).alias("month"))
+        months = touched.agg(F.collect_set("month")).first()[0]
+        if months:
+            unchanged = catalog.read(months).join(winners, "id", "left_anti")
+            catalog.replace_months(unchanged.unionByName(as_stored(winners)), months)
 
 
 def merge_actions(before: DataFrame, after: DataFrame) -> DataFrame:

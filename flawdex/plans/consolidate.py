@@ -9,7 +9,7 @@ from flawdex.operators.profiling import field_counts, profile
 from flawdex.operators.shards import EXCLUDED_NAMES, shard_records
 from flawdex.plans.concurrency import run_together
 from flawdex.schemas import FLAT_COLUMNS
-from flawdex.sources.csv_files import with_csv_names, with_flat_names
+from flawdex.sources.csv_files import from_shard, to_shard
 from flawdex.sources.folders import Folder
 from flawdex.sources.landing import read_shard_files
 from flawdex.sources.stored import StoredTable
@@ -18,7 +18,7 @@ COUNTED_FIELDS = ("attackComplexity", "baseSeverity")
 
 
 class Combined:
-    """The combined CSV data set, with its ``counts`` by label and the ``profile`` of its columns."""
+    """The combined CSV data set, with its ``counts`` by label and its columns' ``profile``."""
 
     def __init__(self, spark: SparkSession, destination: str):
         self.data = StoredTable(spark, f"{destination}/combined", "csv")
@@ -33,7 +33,7 @@ class Combined:
 
     def replace(self, records: DataFrame, label: str = "all") -> None:
         """Make the flat records the whole data set."""
-        self.data.replace(with_csv_names(records.select(*FLAT_COLUMNS)), label)
+        self.data.replace(to_shard(records.select(*FLAT_COLUMNS)), label)
 
     def report(self) -> None:
         """Store the counts and the profile of what the data set now holds."""
@@ -46,7 +46,7 @@ class Combined:
 
     def records(self) -> DataFrame:
         """The flat records, read back."""
-        return with_flat_names(self.data.read())
+        return from_shard(self.data.read())
 
 
 def consolidate(

@@ -8,10 +8,10 @@ from flawdex.operators.pages import decode_pages, page_items, unusable_pages
 from flawdex.operators.runs import OFFSET_KEY, Attempt, outcomes, valid_prefix
 from flawdex.operators.skew import salted_join
 from flawdex.plans.concurrency import run_together
-from flawdex.sources.csv_files import with_csv_names, with_flat_names
+from flawdex.sources.csv_files import from_shard, to_shard
 from flawdex.sources.landing import read_page_files
 from flawdex.sources.stored import StoredTable
-from flawdex.sources.workspace import stage
+from flawdex.sources.workspace import staged
 
 # The most items that the feed returns on one page.
 FULL_PAGE = 2_000
@@ -21,9 +21,9 @@ class Ingest:
     """The ingest of a set of runs into one destination, in one pass or several.
 
     ``shards`` holds one CSV shard per pass, whose records name their run and fetch. ``pages``
-    lists the pages taken, ``runs`` says where each run stopped, and the two quarantines keep what
-    could not be used. ``runs`` is written last: a pass that stops before that is simply run again,
-    and takes the place of whatever it had written.
+    lists the pages taken, ``runs`` says how each run's latest pass ended, and the two quarantines
+    keep what each pass could not use. ``runs`` is written last: a pass that stops before that is
+    simply run again, and takes the place of whatever it had written.
     """
 
     def __init__(self, spark: SparkSession, destination: str):
@@ -40,31 +40,29 @@ class Ingest:
         self.runs.replace(self._take(runs, fetches, attempt, pass_number=1), label)
 
     def resume(self, fetches: DataFrame) -> None:
-        """Go on with every stopped run from its stored offset, using the last fetch of each page."""
+        """Go on with every stopped run from its stored offset, using each page's last fetch."""
         before = self.runs.read()
         pass_number = before.agg(F.zeroifnull(F.max("pass_number"))).first()[0] + 1
         is_stopped = F.isnotnull("resume_index")
-        stopped = before.where(is_stopped).select(
-            "run_id", F.col("resume_index").alias("start_index"), "page_size"
+        stopped = before.where(is_stopped).select("run_id", "resume_index", "page_size")
+        still_needed = (
+            salted_join(fetches, stopped, ["run_id"], spread_by="fetch_id")
+            .where(F.col("start_index") >= F.col("resume_index"))
+            .select(*fetches.columns)
         )
-        retries = salted_join(
-            fetches, stopped.select("run_id"), ["run_id"], spread_by="fetch_id", how="left_semi"
-        )
-        report = self._take(stopped, retries, "last", pass_number)
+        restarted = stopped.withColumnRenamed("resume_index", "start_index")
+        report = self._take(restarted, still_needed, "last", pass_number)
         self.runs.replace(before.where(~is_stopped).unionByName(report))
 
     def records(self) -> DataFrame:
         """The flat records read back from all shards, with ``run_id`` and ``fetch_id``."""
-        return with_flat_names(self.shards.read())
+        return from_shard(self.shards.read())
 
     def pages_with_record_counts(self) -> DataFrame:
         """The pages taken, each with the number of its records that the shards hold."""
-        stored = self.shards.read().groupBy("fetch_id").agg(F.count("*").alias("records"))
-        return (
-            self.pages.read()
-            .join(stored, "fetch_id", "left")
-            .select(*OFFSET_KEY, "pass_number", "fetch_id", F.zeroifnull("records").alias("record_count"))
-        )
+        stored = self.shards.read().groupBy("fetch_id").agg(F.count("*").alias("record_count"))
+        counted = self.pages.read().join(stored, "fetch_id", "left").fillna(0, ["record_count"])
+        return counted.select(*OFFSET_KEY, "pass_number", "fetch_id", "record_count")
 
     def _take(
         self, runs: DataFrame, fetches: DataFrame, attempt: Attempt, pass_number: int
@@ -76,19 +74,22 @@ class Ingest:
             publish = table.replace if pass_number == 1 else table.append
             publish(rows, part)
 
-        decoded = stage(decode_pages(fetches))
-        kept = valid_prefix(runs, decoded, attempt).withColumn("pass_number", F.lit(pass_number))
-        write(self.pages, kept)
-        taken = self.pages.read([part])
-        items = page_items(decoded.join(taken, "fetch_id", "left_semi"), "run_id", "fetch_id")
-        records = published_since(flatten_items(items, "run_id", "fetch_id"))
-
-        run_together(
-            runs.sparkSession,
-            lambda: write(self.shards, with_csv_names(records)),
-            lambda: write(self.unusable_pages, unusable_pages(decoded)),
-            lambda: write(self.rejected_items, rejected_items(items)),
-        )
+        with staged(decode_pages(fetches)) as decoded:
+            kept = valid_prefix(runs, decoded, attempt)
+            write(self.pages, kept.withColumn("pass_number", F.lit(pass_number)))
+            taken = self.pages.read([part])
+
+            def on_taken_pages(rows: DataFrame) -> DataFrame:
+                return rows.join(taken.select("fetch_id"), "fetch_id").select(*rows.columns)
+
+            items = page_items(decoded, "run_id", "fetch_id")
+            records = published_since(flatten_items(items, "run_id", "fetch_id"))
+            run_together(
+                runs.sparkSession,
+                lambda: write(self.shards, to_shard(on_taken_pages(records))),
+                lambda: write(self.rejected_items, on_taken_pages(rejected_items(items))),
+                lambda: write(self.unusable_pages, unusable_pages(decoded)),
+            )
         return outcomes(runs, taken).withColumn("pass_number", F.lit(pass_number))
 
 
@@ -103,7 +104,7 @@ def ingest(
     """Ingest one run from a folder of ``page-<offset>-<attempt>.json`` files."""
     if start_index < 0 or page_size < 1:
         raise ValueError("start_index starts at 0 and page_size at 1")
-    run = spark.range(1).select(
+    run = spark.range(1, numPartitions=1).select(
         F.lit(run_id).cast("bigint").alias("run_id"),
         F.lit(start_index).cast("bigint").alias("start_index"),
         F.lit(page_size).alias("page_size"),

@@ -6,3 +6,24 @@ the job itself to keep its output somewhere else.
 
 Beside each module, ``<module>_sql`` states the same results in DuckDB's SQL, for the tests.
 """
+
+import inspect
+import pkgutil
+from collections.abc import Callable
+from importlib import import_module
+
+from pyspark.sql import DataFrame, SparkSession
+
+Query = Callable[[SparkSession, str], DataFrame]
+
+
+def by_name() -> dict[str, Query]:
+    """Every query of this package: the public functions of its modules."""
+    names = [found.name for found in pkgutil.iter_modules(__path__)]
+    modules = [import_module(f"{__name__}.{name}") for name in names if not name.endswith("_sql")]
+    return {
+        name: function
+        for module in modules
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__ and not name.startswith("_")
+    }

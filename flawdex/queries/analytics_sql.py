@@ -16,18 +16,21 @@ WITH counts AS (
            coalesce(base_severity, 'N/A') AS severity, count(*) AS record_count
     FROM cves WHERE published_date IS NOT NULL GROUP BY ALL
 )
-SELECT c.*, c.record_count / sum(c.record_count) OVER (PARTITION BY c.published_month) AS month_share,
+SELECT c.*,
+       c.record_count / sum(c.record_count) OVER (PARTITION BY c.published_month) AS month_share,
        c.record_count - coalesce(earlier.record_count, 0) AS count_change,
        (sum(c.record_count) OVER (PARTITION BY c.severity ORDER BY c.published_month))::BIGINT
          AS running_count
 FROM counts c LEFT JOIN counts earlier
-  ON earlier.severity = c.severity AND earlier.published_month + INTERVAL 1 MONTH = c.published_month
+  ON earlier.severity = c.severity
+  AND earlier.published_month + INTERVAL 1 MONTH = c.published_month
 """
 
 METRIC_BREAKDOWN = f"""
 WITH {CATALOG},
 labelled AS (
-    SELECT coalesce(attack_vector, 'N/A') AS vector, coalesce(attack_complexity, 'N/A') AS complexity,
+    SELECT coalesce(attack_vector, 'N/A') AS vector,
+           coalesce(attack_complexity, 'N/A') AS complexity,
            coalesce(base_severity, 'N/A') AS severity, base_score
     FROM catalog
 )
@@ -78,7 +81,9 @@ WITH RECURSIVE named AS (
 ),
 parents AS (
     SELECT id, arg_min(mention, place) AS parent_id
-    FROM (SELECT id, unnest(mentions) AS mention, generate_subscripts(mentions, 1) AS place FROM named)
+    FROM (
+        SELECT id, unnest(mentions) AS mention, generate_subscripts(mentions, 1) AS place FROM named
+    )
     WHERE mention <> id AND mention IN (SELECT id FROM cves) GROUP BY id
 ),
 walks AS (

@@ -26,7 +26,9 @@ def rolling_most_critical(spark: SparkSession, data_dir: str) -> DataFrame:
     return lists.most_critical_per_day(read_table(spark, data_dir, "cves"))
 
 
-def record_detail(spark: SparkSession, data_dir: str, cve_id: str = "CVE-2019-4000001") -> DataFrame:
+def record_detail(
+    spark: SparkSession, data_dir: str, cve_id: str = "CVE-2019-4000001"
+) -> DataFrame:
     """One record's detail view, with a row for each of its addresses."""
     return details.detail(read_table(spark, data_dir, "cves"), cve_id)
 

@@ -71,7 +71,8 @@ deliveries AS (
            cve.description.description_data[1].value AS description,
            cve."references".reference_data AS reference_list,
            (v3.basescore IS NOT NULL)::INT + (v3.baseseverity IS NOT NULL)::INT
-             + (v3.attackvector IS NOT NULL)::INT + (v3.attackcomplexity IS NOT NULL)::INT AS metrics
+             + (v3.attackvector IS NOT NULL)::INT + (v3.attackcomplexity IS NOT NULL)::INT
+             AS metrics
     FROM (SELECT *, impact.basemetricv3.cvssv3 AS v3 FROM feed_items)
 ),
 delivered AS (

@@ -52,11 +52,12 @@ UNSCORED_BACKLOG = f"""
 WITH {_REVISIONS},
 periods AS (
     SELECT base_score, lastmodified_date::DATE AS first_day,
-           lead(lastmodified_date::DATE) OVER (PARTITION BY id ORDER BY lastmodified_date) AS end_day
+           lead(first_day) OVER (PARTITION BY id ORDER BY lastmodified_date) AS end_day
     FROM revisions
 ),
 calendar AS (
-    SELECT unnest(generate_series(min(first_day), max(first_day), INTERVAL 1 DAY))::DATE AS state_day
+    SELECT unnest(generate_series(min(first_day), max(first_day), INTERVAL 1 DAY))::DATE
+             AS state_day
     FROM periods
 )
 SELECT state_day, count(*) AS known_count, count(*) FILTER (base_score IS NULL) AS unscored_count

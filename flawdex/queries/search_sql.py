@@ -98,7 +98,8 @@ totals AS (
 )
 SELECT request_id, search_id, total, ceil(total / page_size)::BIGINT AS page_count,
        CASE WHEN page_number <= page_count THEN (page_number - 1) * page_size + 1 END AS first_row,
-       CASE WHEN page_number <= page_count THEN least(page_number * page_size, total) END AS last_row
+       CASE WHEN page_number <= page_count THEN least(page_number * page_size, total) END
+         AS last_row
 FROM requests JOIN totals USING (search_id)
 """
 

@@ -18,7 +18,8 @@ def stream_feed_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_run_progress(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each download run's pages done, failed fetches and next offset."""
-    job = RunProgress(read_table(spark, data_dir, "feed_runs"), fresh_folder(spark, "run-progress"))
+    runs = read_table(spark, data_dir, "feed_runs")
+    job = RunProgress(spark, fresh_folder(spark, "run-progress"), runs)
     job.catch_up(stream_table(spark, data_dir, "feed_pages"))
     return job.progress.read()
 
@@ -61,13 +62,15 @@ def stream_home_lists(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_search_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """One alert per saved search and id among the arriving flat records."""
-    job = SearchAlerts(read_table(spark, data_dir, "search_forms"), fresh_folder(spark, "alerts"))
+    forms = read_table(spark, data_dir, "search_forms")
+    job = SearchAlerts(spark, fresh_folder(spark, "alerts"), forms)
     job.catch_up(stream_table(spark, data_dir, "flat_records"))
     return job.alerts.read()
 
 
 def stream_lookup_misses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per hour, the lookups that found nothing: a sign of a stale catalog."""
-    job = LookupMisses(read_table(spark, data_dir, "cves"), fresh_folder(spark, "lookup-misses"))
+    catalog = read_table(spark, data_dir, "cves")
+    job = LookupMisses(spark, fresh_folder(spark, "lookup-misses"), catalog)
     job.catch_up(stream_table(spark, data_dir, "detail_requests"))
     return job.counts.read()

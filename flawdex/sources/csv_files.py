@@ -1,12 +1,18 @@
-"""CSV data sets in the dialect of the shards: a header, doubled quotes and no index column."""
+"""CSV data sets in the dialect of the shards: a header, doubled quotes and no index column.
+
+Every value reads back as it was written. Null is an empty field, and empty text is ``""``.
+"""
+
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from flawdex.functions.columns import empty_to_null
 from flawdex.schemas import RECORD_FIELDS
 
 # Spark's defaults would escape with backslashes, trim values and end a record at any line break.
-CSV_OPTIONS = {
+_DIALECT = {
     "header": "true",
     "escape": '"',
     "multiLine": "true",
@@ -14,23 +20,34 @@ CSV_OPTIONS = {
     "ignoreTrailingWhiteSpace": "false",
 }
 
+# A file with quoted line breaks is read by one task, so none may grow without limit.
+WRITE_OPTIONS = _DIALECT | {"maxRecordsPerFile": "500000"}
+
+READ_OPTIONS = _DIALECT | {
+    # An empty field is always null. With a null marker that no text equals, nothing else is.
+    "nullValue": uuid.uuid4().hex,
+    # The default is the NUL character, which the parser would then drop from quoted fields.
+    "charToEscapeQuoteEscaping": '"',
+}
+
 
 def write_csv(rows: DataFrame, path: str) -> None:
-    """Write a new CSV data set. Text reads back unchanged, except that empty text becomes null."""
-    rows.write.options(**CSV_OPTIONS).csv(path)
+    """Write a new CSV data set."""
+    rows.write.options(**WRITE_OPTIONS).csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame:
     """Read CSV files that share one header. Without a schema, an extra pass infers the types."""
-    reader = spark.read.options(**CSV_OPTIONS)
-    return reader.csv(path, schema=schema, inferSchema=schema is None)
+    return spark.read.options(**READ_OPTIONS).csv(path, schema=schema, inferSchema=schema is None)
 
 
-def with_csv_names(records: DataFrame) -> DataFrame:
-    """Flat records under the column names of a shard's header."""
-    return records.withColumnsRenamed({field.flat: field.csv for field in RECORD_FIELDS})
+def to_shard(records: DataFrame) -> DataFrame:
+    """Flat records as a shard holds them: under the feed's names, and with no empty text."""
+    texts = [name for name, data_type in records.dtypes if data_type == "string"]
+    filled = records.withColumns({name: empty_to_null(name) for name in texts})
+    return filled.withColumnsRenamed({field.flat: field.csv for field in RECORD_FIELDS})
 
 
-def with_flat_names(records: DataFrame) -> DataFrame:
-    """The reverse of `with_csv_names`."""
-    return records.withColumnsRenamed({field.csv: field.flat for field in RECORD_FIELDS})
+def from_shard(rows: DataFrame) -> DataFrame:
+    """The rows of a shard under the names of flat records."""
+    return rows.withColumnsRenamed({field.csv: field.flat for field in RECORD_FIELDS})

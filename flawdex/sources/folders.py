@@ -1,5 +1,9 @@
 """Folders on any file system that Spark can write to."""
 
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
 
@@ -45,5 +49,15 @@ class Folder:
         if not self._files.rename(draft, self._child(name)):
             raise OSError(f"could not create {self.path}/{name}")
 
+    @contextmanager
+    def scratch(self) -> Iterator[str]:
+        """Make a new subfolder for the length of a block, then remove that subfolder."""
+        name = f"scratch-{uuid.uuid4().hex}"
+        self._files.mkdirs(self._child(name))
+        try:
+            yield f"{self.path}/{name}"
+        finally:
+            self._files.delete(self._child(name), True)
+
     def _child(self, name: str):
         return self._to_path(f"{self.path}/{name}")

@@ -6,6 +6,8 @@ Each file becomes one row, so a file has to fit in a task's memory. Empty files
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from flawdex.functions.times import moment
+
 _FILE = "path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY"
 _PAGE_NAME = r"/page-([0-9]{1,12})-([0-9]{1,6})\.json\z"
 _OFFSETS_PER_ATTEMPT = 10**12
@@ -55,6 +57,6 @@ def _files(spark: SparkSession, folder: str, streaming: bool) -> DataFrame:
     text = F.make_valid_utf8(F.col("content").cast("string"))
     return files.select(
         "path",
-        F.timestamp_add("SECOND", since_epoch, F.expr("TIMESTAMP_NTZ '1970-01-01'")).alias("modified_at"),
+        F.timestamp_add("SECOND", since_epoch, moment("1970-01-01")).alias("modified_at"),
         F.ltrim(text, F.lit("\N{BYTE ORDER MARK}")).alias("text"),
     )

@@ -15,16 +15,13 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from flawdex.sources.csv_files import CSV_OPTIONS
+from flawdex.sources import csv_files
 from flawdex.sources.folders import Folder
 
 _VERSION = "version"
 _MANIFEST = "_manifest.json"
-_OPTIONS = {
-    "parquet": {},
-    # A CSV file with quoted line breaks is read by one task, so none may grow without limit.
-    "csv": {**CSV_OPTIONS, "maxRecordsPerFile": "500000"},
-}
+_READ_OPTIONS = {"parquet": {}, "csv": csv_files.READ_OPTIONS}
+_WRITE_OPTIONS = {"parquet": {}, "csv": csv_files.WRITE_OPTIONS}
 
 
 class _Manifest(NamedTuple):
@@ -74,7 +71,7 @@ class StoredTable:
             if parts is None or name in parts
         ]
         schema = StructType.fromJson(manifest.schema)
-        reader = self._spark.read.options(**_OPTIONS[self._format], basePath=self.path)
+        reader = self._spark.read.options(**_READ_OPTIONS[self._format], basePath=self.path)
         return reader.load(paths, self._format, schema).select(*schema.names)
 
     def replace(self, rows: DataFrame, label: str = "all") -> None:
@@ -96,12 +93,13 @@ class StoredTable:
         """The version folders that the table no longer uses, for a retention job to remove."""
         used = {folder.split("/")[0] for folder in self.parts().values()}
         current = self._current_version() or ""
-        return [f"{self.path}/{name}" for name in self._versions() if name < current and name not in used]
+        older = [name for name in self._versions() if name < current]
+        return [f"{self.path}/{name}" for name in older if name not in used]
 
     def _publish(self, rows: DataFrame, label: str, kept: dict[str, str]) -> None:
         numbers = [int(name.split("=")[1]) for name in self._versions()]
         version = f"{_VERSION}={max(numbers, default=0) + 1:09d}"
-        writer = rows.write.options(**_OPTIONS[self._format])
+        writer = rows.write.options(**_WRITE_OPTIONS[self._format])
         writer.save(f"{self.path}/{version}", self._format, partitionBy=self._partition_by)
         if self._partition_by:
             names = self._folder.names(f"{version}/{self._partition_by}=*")
@@ -116,7 +114,8 @@ class StoredTable:
 
     def _current_version(self) -> str | None:
         newest_first = reversed(self._versions())
-        return next((name for name in newest_first if self._folder.has(f"{name}/{_MANIFEST}")), None)
+        published = (name for name in newest_first if self._folder.has(f"{name}/{_MANIFEST}"))
+        return next(published, None)
 
     def _manifest(self) -> _Manifest | None:
         version = self._current_version()

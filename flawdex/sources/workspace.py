@@ -11,8 +11,9 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
+
+from flawdex.sources.folders import Folder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -36,18 +37,16 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def checkpoint_counting(rows: DataFrame, counted: Column) -> tuple[DataFrame, int]:
-    """`checkpoint`, and in the same pass count the rows for which ``counted`` is true."""
-    seen = Observation()
-    saved = checkpoint(rows.observe(seen, F.count_if(counted).alias("rows")))
-    return saved, seen.get["rows"]
-
-
-def stage(rows: DataFrame) -> DataFrame:
-    """Like `checkpoint`, but as Parquet: for wide rows whose readers each need a few columns."""
-    path = fresh_folder(rows.sparkSession, "stage")
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+@contextmanager
+def staged(rows: DataFrame) -> Iterator[DataFrame]:
+    """Hold rows as Parquet for several actions: for wide rows of which each needs a few columns.
+
+    The scratch folder is made here under a random name, and removed when the block ends.
+    """
+    spark = rows.sparkSession
+    with Folder(spark, shared_folder(spark)).scratch() as scratch:
+        rows.write.parquet(f"{scratch}/rows")
+        yield spark.read.schema(rows.schema).parquet(f"{scratch}/rows")
 
 
 @contextmanager

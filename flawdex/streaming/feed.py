@@ -41,11 +41,11 @@ class RunProgress(StreamJob):
     Each fetch is parsed once into a few numbers. Only runs with new fetches are worked out again.
     """
 
-    def __init__(self, runs: DataFrame, destination: str):
+    def __init__(self, spark: SparkSession, destination: str, runs: DataFrame):
         super().__init__(destination)
         self._runs = runs
-        self.fetches = StoredTable(runs.sparkSession, f"{destination}/fetches")
-        self.progress = StoredTable(runs.sparkSession, f"{destination}/progress")
+        self.fetches = StoredTable(spark, f"{destination}/fetches")
+        self.progress = StoredTable(spark, f"{destination}/progress")
 
     def apply(self, batch: DataFrame, label: str) -> None:
         landed = append_once(self.fetches, page_status(batch).drop("failed_body"), label)

@@ -49,7 +49,9 @@ def append_once(table: StoredTable, rows: DataFrame, label: str) -> DataFrame:
     return table.read([label])
 
 
-def append_unseen(table: StoredTable, rows: DataFrame, keys: Sequence[str], label: str) -> DataFrame:
+def append_unseen(
+    table: StoredTable, rows: DataFrame, keys: Sequence[str], label: str
+) -> DataFrame:
     """`append_once` for the rows, one per key, whose key the table does not hold yet.
 
     Only the stored keys are read, and only files within the batch's range of the first key. They
@@ -62,7 +64,8 @@ def append_unseen(table: StoredTable, rows: DataFrame, keys: Sequence[str], labe
         low, high = (F.lit(end).cast(rows.schema[keys[0]].dataType) for end in span)
         nearby = table.read().select(*keys).where(F.col(keys[0]).between(low, high))
         seen = nearby.join(rows.select(*keys), list(keys), "left_semi")
-        return append_once(table, rows.join(seen, list(keys), "left_anti").select(*rows.columns), label)
+        unseen = rows.join(seen, list(keys), "left_anti").select(*rows.columns)
+        return append_once(table, unseen, label)
 
 
 def add_to_totals(

@@ -5,7 +5,8 @@ from collections.abc import Collection
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flawdex.operators.lists import home_lists
+from flawdex.functions.times import Moment
+from flawdex.operators.lists import RECENT_AFTER, home_lists
 from flawdex.operators.profiling import daily_changes, field_counts
 from flawdex.operators.records import current_records, unloadable
 from flawdex.operators.shards import EXCLUDED_NAMES
@@ -13,7 +14,7 @@ from flawdex.plans.catalog import CatalogStore, merge
 from flawdex.plans.concurrency import run_together
 from flawdex.plans.consolidate import COUNTED_FIELDS, Combined
 from flawdex.sources.catalog import Catalog
-from flawdex.sources.csv_files import with_csv_names
+from flawdex.sources.csv_files import to_shard
 from flawdex.sources.stored import StoredTable
 from flawdex.streaming.job import StreamJob, add_to_totals, append_once
 
@@ -29,7 +30,7 @@ class ShardConsolidation(StreamJob):
         self._excluded = excluded
 
     def apply(self, batch: DataFrame, label: str) -> None:
-        records = with_csv_names(self.combined.records_of(batch, self._excluded))
+        records = to_shard(self.combined.records_of(batch, self._excluded))
         added = append_once(self.combined.data, records, label)
         counts = field_counts(added, COUNTED_FIELDS)
         add_to_totals(self.combined.counts, counts, {"row_count": F.sum}, label)
@@ -69,8 +70,9 @@ class HomeLists(StreamJob):
     id's current record, though without its long texts.
     """
 
-    def __init__(self, spark: SparkSession, destination: str):
+    def __init__(self, spark: SparkSession, destination: str, recent_after: Moment = RECENT_AFTER):
         super().__init__(destination)
+        self._recent_after = recent_after
         self.lists = StoredTable(spark, f"{destination}/home_lists")
         self._candidates = Catalog(spark, f"{destination}/list_candidates")
 
@@ -78,4 +80,4 @@ class HomeLists(StreamJob):
         blank = F.when(F.isnotnull("description"), "")
         slim = batch.withColumns({"description": blank, "reference_urls": blank})
         merge(current_records(slim), self._candidates)
-        self.lists.replace(home_lists(self._candidates.read()), label)
+        self.lists.replace(home_lists(self._candidates.read(), self._recent_after), label)

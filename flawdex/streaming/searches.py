@@ -1,6 +1,6 @@
 """Streaming jobs on behalf of the catalog's users: alerts, and lookups that find nothing."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flawdex.operators.details import hourly_outcomes
@@ -13,13 +13,13 @@ from flawdex.streaming.job import StreamJob, add_to_totals, append_unseen
 class SearchAlerts(StreamJob):
     """Raises one alert per saved search and id, when the first matching flat record arrives."""
 
-    def __init__(self, forms: DataFrame, destination: str):
+    def __init__(self, spark: SparkSession, destination: str, forms: DataFrame):
         super().__init__(destination)
-        self.alerts = StoredTable(forms.sparkSession, f"{destination}/alerts")
-        self._searches = SavedSearches(forms)
+        self.alerts = StoredTable(spark, f"{destination}/alerts")
+        self._forms = forms
 
     def apply(self, batch: DataFrame, label: str) -> None:
-        matches = self._searches.matches(loadable(batch), key="row_id")
+        matches = SavedSearches(self._forms).matches(loadable(batch), key="row_id")
         earliest = matches.groupBy("search_id", "id").agg(F.min("row_id").alias("row_id"))
         append_unseen(self.alerts, earliest, ["id", "search_id"], label)
 
@@ -27,10 +27,10 @@ class SearchAlerts(StreamJob):
 class LookupMisses(StreamJob):
     """Counts id lookups per hour by what they find. A repeated request counts once."""
 
-    def __init__(self, catalog: DataFrame, destination: str):
+    def __init__(self, spark: SparkSession, destination: str, catalog: DataFrame):
         super().__init__(destination)
-        self.counts = StoredTable(catalog.sparkSession, f"{destination}/hourly_lookups")
-        self._counted = StoredTable(catalog.sparkSession, f"{destination}/counted_lookups")
+        self.counts = StoredTable(spark, f"{destination}/hourly_lookups")
+        self._counted = StoredTable(spark, f"{destination}/counted_lookups")
         self._catalog = catalog
 
     def apply(self, batch: DataFrame, label: str) -> None:

@@ -1,35 +1,28 @@
 """Comparing the ready-made queries with the SQL that states their results."""
 
-import importlib
-import inspect
 import math
-import pkgutil
-from collections.abc import Callable
+from collections.abc import Iterable
+from concurrent.futures import Future, ThreadPoolExecutor
+from importlib import import_module
+from importlib.util import find_spec
 from pathlib import Path
 
 import duckdb
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
-import flawdex.queries
+from flawdex.queries import Query, by_name
 from flawdex.schemas import TABLES
 
 _SPARK_TYPES = {"INTEGER": "int", "VARCHAR": "string", "TIMESTAMP": "timestamp_ntz"}
 
 
-def _discover() -> tuple[dict[str, Callable], dict[str, str]]:
-    queries, constants = {}, {}
-    for found in pkgutil.iter_modules(flawdex.queries.__path__):
-        module = importlib.import_module(f"flawdex.queries.{found.name}")
-        if found.name.endswith("_sql"):
-            constants |= vars(module)
-            continue
-        for name, function in inspect.getmembers(module, inspect.isfunction):
-            if function.__module__ == module.__name__ and not name.startswith("_"):
-                queries[name] = function
-    return queries, {name: constants[name.upper()] for name in queries if name.upper() in constants}
+def _statement(query: Query) -> str | None:
+    module = f"{query.__module__}_sql"
+    return getattr(import_module(module), query.__name__.upper()) if find_spec(module) else None
 
 
-QUERIES, STATEMENTS = _discover()
+QUERIES = by_name()
+STATEMENTS = {name: sql for name, query in QUERIES.items() if (sql := _statement(query))}
 
 
 def run_sql(statement: str, data_dir: Path) -> tuple[list[tuple[str, str]], list[tuple]]:
@@ -51,6 +44,17 @@ def assert_matches_sql(result: DataFrame, statement: str, data_dir: Path) -> Non
     assert_same_rows(result.collect(), expected)
 
 
+def compare_all(spark: SparkSession, names: Iterable[str], data_dir: Path) -> dict[str, Future]:
+    """Compare several queries side by side; on small tables one alone leaves most cores idle."""
+
+    def compare(name: str) -> None:
+        result = QUERIES[name](spark.newSession(), str(data_dir))
+        assert_matches_sql(result, STATEMENTS[name], data_dir)
+
+    with ThreadPoolExecutor(6) as pool:
+        return {name: pool.submit(compare, name) for name in names}
+
+
 def assert_same_rows(actual, expected) -> None:
     """Equal as bags of rows, allowing for the last bits of a floating-point sum."""
     actual, expected = (sorted(map(tuple, rows), key=_sort_key) for rows in (actual, expected))

@@ -3,8 +3,9 @@ from pathlib import Path
 
 import pytest
 
-from flawdex.operators import skew
+from flawdex.operators import ordering, saved_searches, search, skew
 from flawdex.session import build_session
+from tests.awkward_tables import write_awkward_tables, write_empty_tables
 
 
 @pytest.fixture(scope="session")
@@ -31,8 +32,29 @@ def data_root() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])
 
 
-@pytest.fixture
-def everything_is_hot(monkeypatch):
-    """Treat any key with three rows as hot, so that small inputs take the paths for skew."""
-    monkeypatch.setattr(skew, "HOT_ROWS", 2)
-    monkeypatch.setattr(skew, "MAX_HOT_KEYS", 25)
+@pytest.fixture(scope="session")
+def awkward_dir(spark, tmp_path_factory) -> Path:
+    """A folder of small tables full of odd rows."""
+    folder = tmp_path_factory.mktemp("awkward")
+    write_awkward_tables(spark, folder)
+    return folder
+
+
+@pytest.fixture(scope="session")
+def empty_dir(spark, tmp_path_factory) -> Path:
+    """A folder of tables without rows."""
+    folder = tmp_path_factory.mktemp("empty")
+    write_empty_tables(spark, folder)
+    return folder
+
+
+@pytest.fixture(scope="class")
+def large_scale_paths():
+    """Lower every size threshold, so that small inputs take the paths meant for large ones."""
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(skew, "HOT_ROWS", 4)
+        patch.setattr(skew, "MAX_HOT_KEYS", 8)
+        patch.setattr(ordering, "RANGE_BLOCK", 3)
+        patch.setattr(search, "SHALLOW_ROWS", 10)
+        patch.setattr(saved_searches, "MAX_BROADCAST_FORMS", 3)
+        yield

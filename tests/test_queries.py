@@ -1,11 +1,76 @@
-"""Every query whose result SQL can state, against that SQL on the sample tables."""
+"""Every query whose result SQL can state, against that SQL."""
 
 import pytest
 
-from tests.comparing import QUERIES, STATEMENTS, assert_matches_sql
+from tests.comparing import STATEMENTS, compare_all
 
+SIZE_DEPENDENT = [
+    "catalog_change_log",
+    "catalog_revision_history",
+    "detail_batch_lookup",
+    "feed_coverage",
+    "feed_ingest_resume",
+    "feed_paging_drift",
+    "mention_chain_roots",
+    "related_record_groups",
+    "search_batch_pages",
+    "search_batch_summaries",
+    "search_browse_deep_page",
+    "search_literal_best_tier",
+    "search_page_info",
+    "severity_transitions",
+    "stream_run_progress",
+    "stream_search_alerts",
+    "unscored_backlog",
+]
 
-@pytest.mark.parametrize("name", STATEMENTS)
-def test_query_matches_its_sql(spark, data_root, name):
-    data_dir = data_root / "sf0.01"
-    assert_matches_sql(QUERIES[name](spark, str(data_dir)), STATEMENTS[name], data_dir)
+
+@pytest.fixture(scope="class")
+def comparisons(request, spark, data_dir):
+    """The outcome for each query that the selected tests of a class ask about."""
+    selected = [test for test in request.session.items if test.cls is request.cls]
+    return compare_all(spark, [test.callspec.params["name"] for test in selected], data_dir)
+
+
+class TestOnSampleTables:
+    @pytest.fixture(scope="class")
+    @classmethod
+    def data_dir(cls, data_root):
+        return data_root / "sf0.01"
+
+    @pytest.mark.parametrize("name", STATEMENTS)
+    def test_matches_sql(self, comparisons, name):
+        comparisons[name].result()
+
+
+class TestOnAwkwardTables:
+    @pytest.fixture(scope="class")
+    @classmethod
+    def data_dir(cls, awkward_dir):
+        return awkward_dir
+
+    @pytest.mark.parametrize("name", STATEMENTS)
+    def test_matches_sql(self, comparisons, name):
+        comparisons[name].result()
+
+
+class TestOnEmptyTables:
+    @pytest.fixture(scope="class")
+    @classmethod
+    def data_dir(cls, empty_dir):
+        return empty_dir
+
+    @pytest.mark.parametrize("name", STATEMENTS)
+    def test_matches_sql(self, comparisons, name):
+        comparisons[name].result()
+
+
+class TestOnLargeScalePaths:
+    @pytest.fixture(scope="class")
+    @classmethod
+    def data_dir(cls, awkward_dir, large_scale_paths):
+        return awkward_dir
+
+    @pytest.mark.parametrize("name", SIZE_DEPENDENT)
+    def test_matches_sql(self, comparisons, name):
+        comparisons[name].result()
