@@ -11,14 +11,21 @@ Moment = datetime | date | str
 
 _DAY = "(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
 _FEED_TIME = _DAY + "T[0-9]{2}:[0-9]{2}Z"
+_MINUTE_LENGTH = len("2021-03-05T10:15")
 
 
 def feed_time(text: ColumnOrName) -> Column:
     """The minute that text like ``2021-03-05T10:15Z`` names; null for any other text."""
-    minute = F.substring(text, 1, len("2021-03-05T10:15"))
+    minute = F.substring(text, 1, _MINUTE_LENGTH)
     return F.when(spelled_like(text, _FEED_TIME), minute.try_cast("timestamp_ntz"))
 
 
+def as_feed_time(timestamp: ColumnOrName) -> Column:
+    """The timestamp's minute, spelled like ``2021-03-05T10:15Z``."""
+    minute = F.substring(as_column(timestamp).cast("string"), 1, _MINUTE_LENGTH)
+    return F.concat(F.replace(minute, F.lit(" "), F.lit("T")), F.lit("Z"))
+
+
 def day_start(text: ColumnOrName) -> Column:
     """The midnight that starts a day spelled like ``2020-01-31``; null for any other text."""
     return F.when(spelled_like(text, _DAY), as_column(text).try_cast("timestamp_ntz"))

@@ -90,6 +90,20 @@ def hourly_outcomes(requests: DataFrame, catalog: DataFrame) -> DataFrame:
     )
 
 
+def near_misses(requests: DataFrame, catalog: DataFrame) -> DataFrame:
+    """The typed ids that find nothing, but would in capitals and without outer white space."""
+    stored = catalog.select("id")
+    tidied = F.upper(F.regexp_replace("cve_id", r"\A\s+|(?<!\s)\s+\z", ""))
+    return (
+        requests.select("request_id", "cve_id", tidied.alias("id"))
+        .where(F.col("id") != F.col("cve_id"))
+        .groupBy("cve_id", "id")
+        .agg(F.count_distinct("request_id").alias("request_count"))
+        .join(stored, "id", "left_semi")
+        .join(stored.toDF("cve_id"), "cve_id", "left_anti")
+    )
+
+
 def _requests_per_id(requests: DataFrame, period: Column) -> DataFrame:
     """Counting before the join leaves even the most popular id one row per period."""
     distinct = requests.select("request_id", "requested_at", "cve_id").distinct()

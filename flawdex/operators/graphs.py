@@ -7,7 +7,7 @@ checkpoint every pass, so losing an executor costs one pass at most.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flawdex.operators.ordering import grouped
+from flawdex.operators.ordering import group_by_text
 from flawdex.operators.skew import HotKeys, find_hot_keys, salted_join
 from flawdex.sources.workspace import checkpoint
 
@@ -78,7 +78,7 @@ def _merge_neighbours(neighbours: DataFrame, hubs: HotKeys, seed: int) -> DataFr
     at once, and a path by a constant factor whatever the order of its names.
     """
     lot = F.struct(F.xxhash64("neighbour", F.lit(seed)), F.col("neighbour").alias("node"))
-    picks = grouped(neighbours, "node").agg(F.min(lot).alias("pick")).select("node", "pick")
+    picks = group_by_text(neighbours, "node").agg(F.min(lot).alias("pick")).select("node", "pick")
     onward = picks.select(F.col("node").alias("picked"), F.col("pick").alias("second_pick"))
     choosers = picks.withColumn("picked", F.col("pick.node"))
     both = salted_join(choosers, onward, ["picked"], spread_by="node", hot=hubs)

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from flawdex.functions.addresses import distinct_urls
 from flawdex.operators.graphs import chain_ends, connected_components
-from flawdex.operators.ordering import grouped
+from flawdex.operators.ordering import group_by_text
 from flawdex.operators.skew import salted_join
 from flawdex.schemas import RECORD_ID
 from flawdex.sources.workspace import checkpoint
@@ -19,7 +19,7 @@ def related_groups(catalog: DataFrame) -> DataFrame:
     """
     citations = catalog.select("id", F.explode(distinct_urls("reference_urls")).alias("url"))
     shared = (
-        grouped(citations, "url")
+        group_by_text(citations, "url")
         .agg(F.min("id").alias("other"), F.count("*").alias("citations"))
         .where(F.col("citations") > 1)
         .select("url", "other")
@@ -30,7 +30,7 @@ def related_groups(catalog: DataFrame) -> DataFrame:
         .select(F.col("id").alias("one"), "other")
     )
     members = checkpoint(connected_components(edges).withColumnRenamed("node", "id"))
-    groups = grouped(members, "component").agg(
+    groups = group_by_text(members, "component").agg(
         F.min("id").alias("group_id"), F.count("*").alias("group_size")
     )
     linked = salted_join(members, groups, ["component"], spread_by="id")
@@ -49,7 +49,7 @@ def mention_roots(catalog: DataFrame) -> DataFrame:
     ).where(F.col("node") != F.col("parent"))
     stored_ids = catalog.select(F.col("id").alias("parent"))
     known = salted_join(mentions, stored_ids, ["parent"], spread_by="node", how="left_semi")
-    ends = chain_ends(grouped(known, "node").agg(F.min_by("parent", "place").alias("parent")))
+    ends = chain_ends(group_by_text(known, "node").agg(F.min_by("parent", "place").alias("parent")))
 
     has_parent = F.isnotnull("parent")
     return catalog.join(ends.withColumnRenamed("node", "id"), "id", "left").select(

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from flawdex.functions.columns import digest, or_not_available
 from flawdex.functions.scores import nan_to_null
 from flawdex.functions.times import day_of
-from flawdex.operators.ordering import first_rows, grouped, number_rows
+from flawdex.operators.ordering import first_rows, group_by_text, number_rows
 from flawdex.operators.records import is_loadable, typed
 from flawdex.schemas import FLAT_COLUMNS
 
@@ -106,7 +106,7 @@ def shard_overlap(flat: DataFrame) -> DataFrame:
     """Per shard: its rows, its ids, the ids no other shard has, and the current rows it holds."""
     rank = F.when(is_loadable(), F.struct("lastmodified_date", "row_id"))
     ranked = typed(flat).where(F.isnotnull("id")).select("id", "shard", rank.alias("rank"))
-    per_id = grouped(ranked, "id").agg(
+    per_id = group_by_text(ranked, "id").agg(
         F.when(F.min("shard") == F.max("shard"), F.min("shard")).alias("only_shard"),
         F.max_by("shard", "rank").alias("current_shard"),
     )

@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from flawdex.functions.columns import all_of
 from flawdex.functions.scores import nan_to_null
-from flawdex.functions.times import Moment, feed_time, moment
-from flawdex.operators.ordering import best_per_key, grouped
-from flawdex.schemas import CATALOG_COLUMNS, RECORD_FIELDS
+from flawdex.functions.times import Moment, as_feed_time, feed_time, moment
+from flawdex.operators.ordering import best_per_key
+from flawdex.schemas import CATALOG_COLUMNS, RECORD_FIELDS, SOURCE_ROW
 
 _REQUIRED = ("id", "description", "published_date", "lastmodified_date")
 
@@ -29,6 +29,13 @@ def typed(flat: DataFrame) -> DataFrame:
     return converted.withColumnsRenamed({field.flat: field.catalog for field in RECORD_FIELDS})
 
 
+def untyped(records: DataFrame) -> DataFrame:
+    """The reverse of `typed`: flat records with their dates spelled as the feed spells them."""
+    dates = {name: as_feed_time(name) for name in ("published_date", "lastmodified_date")}
+    spelled = without_nan(records).withColumns(dates)
+    return spelled.withColumnsRenamed({field.catalog: field.flat for field in RECORD_FIELDS})
+
+
 def without_nan(records: DataFrame) -> DataFrame:
     """Typed records in which null is the only way to have no score."""
     return records.withColumn("base_score", nan_to_null("base_score"))
@@ -70,9 +77,15 @@ def latest_by_id(records: DataFrame, tie_break: Sequence[str]) -> DataFrame:
 
 
 def current_records(flat: DataFrame) -> DataFrame:
-    """Each id's latest loadable row, ties to the later arrival, with its ``source_row_id``."""
-    rows = loadable(flat).select(*CATALOG_COLUMNS, F.col("row_id").alias("source_row_id"))
-    return latest_by_id(rows, ["source_row_id"])
+    """Each id's latest loadable row, with its ``source_row_id``.
+
+    Ties go to the highest ``row_id``. Records read from CSV have none, so there the greatest record
+    wins. Either way the result does not depend on the order of the input.
+    """
+    has_row_ids = "row_id" in flat.columns
+    source = F.col("row_id") if has_row_ids else F.lit(None).cast("bigint")
+    rows = loadable(flat).select(*CATALOG_COLUMNS, source.alias(SOURCE_ROW))
+    return latest_by_id(rows, [SOURCE_ROW] if has_row_ids else CATALOG_COLUMNS)
 
 
 def records_as_of(flat: DataFrame, when: Moment) -> DataFrame:
@@ -83,7 +96,9 @@ def records_as_of(flat: DataFrame, when: Moment) -> DataFrame:
     has_arrived = F.col("loaded_at") <= moment(when)
     rank = F.when(has_arrived, F.struct("lastmodified_date", "row_id"))
     return (
-        grouped(loadable(flat).where(F.col("lastmodified_date") <= moment(when)), "id")
+        loadable(flat)
+        .where(F.col("lastmodified_date") <= moment(when))
+        .groupBy("id")
         .agg(
             F.max_by(F.struct(*CATALOG_COLUMNS), rank).alias("known"),
             F.max("lastmodified_date").alias("newest"),

@@ -17,7 +17,7 @@ from flawdex.operators.records import typed
 from flawdex.operators.skew import find_hot_keys
 from flawdex.schemas import CATALOG_COLUMNS
 
-REVISION_KEY = ["id", "lastmodified_date"]
+REVISION_KEY = ["lastmodified_date", "id"]
 
 
 def history(flat: DataFrame) -> DataFrame:

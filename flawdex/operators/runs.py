@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from flawdex.functions.columns import quotient
 from flawdex.functions.feed_json import OK
+from flawdex.functions.times import minutes_between
 from flawdex.operators.ordering import best_per_key, explode_range
 from flawdex.operators.pages import ID_ONLY, decode_pages
 from flawdex.operators.skew import HotKeys, find_hot_keys, salted_join
@@ -112,6 +113,28 @@ def progress(runs: DataFrame, pages: DataFrame) -> DataFrame:
     )
 
 
+def retry_outcomes(pages: DataFrame) -> DataFrame:
+    """By how an offset's first fetch failed: how often it was retried, and to what effect."""
+    first_fetch = F.min_by(F.struct("status", "http_status"), "fetch_id")
+    first_success = F.min(F.when(F.col("status") == OK, F.col("fetched_at")))
+    return (
+        pages.groupBy(*OFFSET_KEY)
+        .agg(
+            first_fetch.alias("first"),
+            F.count("*").alias("fetches"),
+            minutes_between(F.min("fetched_at"), first_success).alias("minutes_to_recover"),
+        )
+        .where(F.col("first.status") != OK)
+        .groupBy("first.status", "first.http_status")
+        .agg(
+            F.count("*").alias("failed_pages"),
+            F.count_if(F.col("fetches") > 1).alias("retried_pages"),
+            F.count("minutes_to_recover").alias("recovered_pages"),
+            F.avg("minutes_to_recover").alias("avg_minutes_to_recover"),
+        )
+    )
+
+
 def paging_drift(runs: DataFrame, fetches: DataFrame) -> DataFrame:
     """Per run, the signs of a feed that shifted: moving totals, repeated ids and short pages."""
     decoded = decode_pages(fetches, ID_ONLY).select(

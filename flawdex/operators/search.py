@@ -74,10 +74,11 @@ class Criteria:
 
 
 class SearchResult(NamedTuple):
-    """One ``page`` of hits, and a one-row ``summary`` of all hits."""
+    """One ``page`` of hits, a one-row ``summary`` of all hits, and the page's `page_figures`."""
 
     page: DataFrame
     summary: DataFrame
+    paging: DataFrame
 
 
 def hit_order() -> list[Column]:
@@ -89,8 +90,10 @@ def search(
     catalog: DataFrame, criteria: Criteria, page: int = 1, per_page: int = PER_PAGE
 ) -> SearchResult:
     """Run a search. The summary covers all hits, even if the page lies past the end."""
-    found = hits(catalog, criteria)
-    return SearchResult(paginate(found, page, per_page), summarize(catalog, criteria))
+    rows = paginate(hits(catalog, criteria), page, per_page)
+    summary = summarize(catalog, criteria)
+    paging = summary.select(*page_figures(F.col("total"), F.lit(page), F.lit(per_page)))
+    return SearchResult(rows, summary, paging)
 
 
 def results_page(

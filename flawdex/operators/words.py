@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from flawdex.functions.columns import evaluated_once
 from flawdex.functions.keywords import terms
 from flawdex.functions.times import moment
-from flawdex.operators.ordering import grouped
+from flawdex.operators.ordering import group_by_text
 
 
 def term_counts(catalog: DataFrame) -> DataFrame:
@@ -37,7 +37,7 @@ def vocabulary(counts: DataFrame) -> DataFrame:
     """Per term of `term_counts`: its records, its occurrences and the newest record that has it."""
     age = moment("1970-01-01") - F.col("published_date")
     return (
-        grouped(counts, "term")
+        group_by_text(counts, "term")
         .agg(
             F.count("*").alias("record_count"),
             F.sum("occurrences").alias("occurrence_count"),

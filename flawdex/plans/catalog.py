@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 from flawdex.operators.items import flatten_items, rejected_items
 from flawdex.operators.records import current_records, latest_by_id, loadable, unloadable
 from flawdex.plans.concurrency import run_together
-from flawdex.schemas import CATALOG_COLUMNS
-from flawdex.sources.catalog import SOURCE_ROW, Catalog, as_stored, storage_month
+from flawdex.schemas import CATALOG_COLUMNS, SOURCE_ROW
+from flawdex.sources.catalog import Catalog, as_stored, storage_month
 from flawdex.sources.stored import StoredTable
 from flawdex.sources.workspace import cached
 
@@ -25,18 +25,11 @@ class CatalogStore:
 
 
 def load(source: DataFrame, destination: str, label: str = "all") -> CatalogStore:
-    """Replace the catalog with the latest loadable flat record of each id.
-
-    Ties go to the highest ``row_id``. Records from CSV have none, so there the greatest one wins.
-    """
+    """Replace the catalog with each id's latest loadable flat record, and quarantine the unfit."""
     store = CatalogStore(source.sparkSession, destination)
-    if "row_id" in source.columns:
-        current = current_records(source)
-    else:
-        current = latest_by_id(loadable(source), CATALOG_COLUMNS)
     run_together(
         source.sparkSession,
-        lambda: store.catalog.replace(current, label),
+        lambda: store.catalog.replace(current_records(source), label),
         lambda: store.unloadable_rows.replace(unloadable(source), label),
     )
     return store

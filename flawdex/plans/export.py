@@ -1,11 +1,19 @@
-"""Exporting all hits of a search, for consumers that want more than a page."""
+"""CSV exports, for consumers that want more than a page or do not read Parquet."""
 
 from pyspark.sql import DataFrame
 
+from flawdex.operators.records import untyped
 from flawdex.operators.search import Criteria, hits, rank_hits
+from flawdex.schemas import CATALOG_COLUMNS
+from flawdex.sources.csv_files import to_shard, write_csv
 from flawdex.sources.stored import StoredTable
 
 
+def export_catalog(catalog: DataFrame, path: str) -> None:
+    """Write the catalog as a new CSV shard, which a consolidation and a load can take in again."""
+    write_csv(to_shard(untyped(catalog.select(*CATALOG_COLUMNS))), path)
+
+
 def export_hits(catalog: DataFrame, criteria: Criteria, destination: str) -> DataFrame:
     """Write the numbered hits as CSV with a header, and return them as read back."""
     ranked = rank_hits(hits(catalog, criteria))

@@ -39,6 +39,12 @@ def detail_batch_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     return details.answer_lookups(requests, read_table(spark, data_dir, "cves"))
 
 
+def lookup_near_misses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lookups that fail only for their case or padding, with the record that was meant."""
+    requests = read_table(spark, data_dir, "detail_requests")
+    return details.near_misses(requests, read_table(spark, data_dir, "cves"))
+
+
 def most_viewed_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten records looked up most often on each day."""
     requests = read_table(spark, data_dir, "detail_requests")

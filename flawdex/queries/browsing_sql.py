@@ -72,6 +72,12 @@ SELECT DISTINCT request_id, cve_id, id IS NOT NULL AS is_found, description, pub
 FROM detail_requests LEFT JOIN views ON id = cve_id
 """
 
+LOOKUP_NEAR_MISSES = r"""
+SELECT cve_id, id, count(DISTINCT request_id) AS request_count
+FROM detail_requests JOIN cves ON id = upper(regexp_replace(cve_id, '^\s+|\s+$', '', 'g'))
+WHERE cve_id NOT IN (SELECT id FROM cves) GROUP BY ALL
+"""
+
 MOST_VIEWED_RECORDS = """
 WITH viewed AS (
     SELECT requested_at::DATE AS request_day, id, base_severity,

@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 
 from flawdex.operators import audits, records, sql
 from flawdex.plans.catalog import CatalogStore, backfill_year, load, merge_actions, upsert
-from flawdex.schemas import CATALOG_COLUMNS
-from flawdex.sources.catalog import SOURCE_ROW, Catalog
+from flawdex.plans.export import export_catalog
+from flawdex.schemas import CATALOG_COLUMNS, CSV_RECORD, SOURCE_ROW
+from flawdex.sources.catalog import Catalog
+from flawdex.sources.csv_files import from_shard, read_csv
 from flawdex.sources.inputs import read_table
 from flawdex.sources.stored import StoredTable
 from flawdex.sources.workspace import fresh_folder
@@ -82,6 +84,13 @@ def catalog_sql_view(spark: SparkSession, data_dir: str) -> DataFrame:
     return sql.ask(catalog, _SCORES_BY_VECTOR, {"since": datetime(2020, 1, 1)})
 
 
+def catalog_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The catalog exported as a CSV shard in the feed's spelling, read back."""
+    path = fresh_folder(spark, "export")
+    export_catalog(read_table(spark, data_dir, "cves"), path)
+    return from_shard(read_csv(spark, path, CSV_RECORD))
+
+
 def catalog_quality_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records that break what search, the top lists and the detail view assume."""
     return audits.broken_rules(read_table(spark, data_dir, "cves"))

@@ -87,6 +87,17 @@ SELECT attack_vector, count(*) AS record_count, avg(score) AS avg_score,
 FROM scored GROUP BY attack_vector
 """
 
+CATALOG_CSV_EXPORT = f"""
+WITH {CATALOG}
+SELECT nullif(id, '') AS id, nullif(description, '') AS description,
+       nullif(reference_urls, '') AS reference_urls,
+       strftime(published_date, '%Y-%m-%dT%H:%MZ') AS publisheddate,
+       strftime(lastmodified_date, '%Y-%m-%dT%H:%MZ') AS lastmodifieddate,
+       nullif(attack_vector, '') AS attackvector, nullif(attack_complexity, '') AS attackcomplexity,
+       base_score AS basescore, nullif(base_severity, '') AS baseseverity
+FROM catalog
+"""
+
 CATALOG_QUALITY_AUDIT = f"""
 WITH {CATALOG}
 SELECT id, 'id_format' AS rule_name FROM catalog

@@ -58,6 +58,12 @@ def feed_resume_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
     return runs.outcomes(all_runs, feed_valid_prefix(spark, data_dir)).drop("page_size")
 
 
+def feed_retry_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which kinds of failed fetch a retry cures, and how soon, to tune the downloader by."""
+    fetches = read_table(spark, data_dir, "feed_pages")
+    return runs.retry_outcomes(pages.decode_pages(fetches, pages.NO_FIELDS))
+
+
 def feed_paging_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per run, the signs that the feed shifted while it was being paged through."""
     return runs.paging_drift(*_runs_and_fetches(spark, data_dir))

@@ -97,6 +97,22 @@ SELECT DISTINCT run_id,
 FROM last_plan LEFT JOIN kept USING (run_id)
 """
 
+FEED_RETRY_OUTCOMES = f"""
+WITH {FETCHES},
+first_fetches AS (
+    SELECT status, http_status, count(*) OVER same_page AS attempts,
+           min(fetched_at) FILTER (status = 'ok') OVER same_page - min(fetched_at) OVER same_page
+             AS recovery
+    FROM fetches
+    WINDOW same_page AS (PARTITION BY run_id, start_index)
+    QUALIFY fetch_id = min(fetch_id) OVER same_page
+)
+SELECT status, http_status, count(*) AS failed_pages,
+       count(*) FILTER (attempts > 1) AS retried_pages, count(recovery) AS recovered_pages,
+       avg(floor(epoch(recovery) / 60)) AS avg_minutes_to_recover
+FROM first_fetches WHERE status <> 'ok' GROUP BY ALL
+"""
+
 FEED_PAGING_DRIFT = f"""
 WITH {_RUNS},
 usable AS (SELECT * FROM last_fetches WHERE status = 'ok'),

@@ -30,6 +30,9 @@ CSV_COLUMNS = tuple(field.csv for field in RECORD_FIELDS)
 FLAT_COLUMNS = tuple(field.flat for field in RECORD_FIELDS)
 CATALOG_COLUMNS = tuple(field.catalog for field in RECORD_FIELDS)
 
+# In a stored catalog, the flat row that a record came from; null if it came any other way.
+SOURCE_ROW = "source_row_id"
+
 # Labels of the CVSS v3 metrics.
 SEVERITIES = ("NONE", "LOW", "MEDIUM", "HIGH", "CRITICAL")
 ATTACK_VECTORS = ("NETWORK", "ADJACENT_NETWORK", "LOCAL", "PHYSICAL")
@@ -55,6 +58,12 @@ JSON_ITEM = """
 """
 ITEM = JSON_ITEM.lower()
 
+CSV_RECORD = """
+    id STRING, description STRING, `references` STRING,
+    publishedDate STRING, lastModifiedDate STRING,
+    attackVector STRING, attackComplexity STRING, baseScore DOUBLE, baseSeverity STRING
+"""
+
 FLAT_RECORD = """
     id STRING, description STRING, reference_urls STRING,
     publisheddate STRING, lastmodifieddate STRING,

@@ -7,12 +7,9 @@ from pyspark.sql import functions as F
 
 from flawdex.functions.scores import nan_to_null
 from flawdex.functions.times import Moment, to_datetime
-from flawdex.schemas import CATALOG_COLUMNS
+from flawdex.schemas import CATALOG_COLUMNS, SOURCE_ROW
 from flawdex.sources.stored import StoredTable
 
-# The flat row that a record was loaded from; null for a record that came any other way.
-SOURCE_ROW = "source_row_id"
-
 _MONTH = "published_month"
 _UNDATED = "undated"
 

@@ -89,6 +89,13 @@ class StoredTable:
         kept = {name: folder for name, folder in self.parts().items() if name not in values}
         self._publish(rows, "partitions", kept)
 
+    def compact(self) -> None:
+        """Merge the small files of many appends. The last append stays a part of its own."""
+        last, parts = self.label(), self.parts()
+        if last in parts and len(parts) > 2:
+            earlier = self.read(parts.keys() - {last}).hint("rebalance")
+            self._publish(earlier, last, kept={last: parts[last]}, part="compacted")
+
     def superseded(self) -> list[str]:
         """The version folders that the table no longer uses, for a retention job to remove."""
         used = {folder.split("/")[0] for folder in self.parts().values()}
@@ -96,7 +103,9 @@ class StoredTable:
         older = [name for name in self._versions() if name < current]
         return [f"{self.path}/{name}" for name in older if name not in used]
 
-    def _publish(self, rows: DataFrame, label: str, kept: dict[str, str]) -> None:
+    def _publish(
+        self, rows: DataFrame, label: str, kept: dict[str, str], part: str | None = None
+    ) -> None:
         numbers = [int(name.split("=")[1]) for name in self._versions()]
         version = f"{_VERSION}={max(numbers, default=0) + 1:09d}"
         writer = rows.write.options(**_WRITE_OPTIONS[self._format])
@@ -105,7 +114,7 @@ class StoredTable:
             names = self._folder.names(f"{version}/{self._partition_by}=*")
             written = {name.split("=")[1]: f"{version}/{name}" for name in names}
         else:
-            written = {label: version}
+            written = {part or label: version}
         manifest = _Manifest(label, rows.schema.jsonValue(), kept | written)
         self._folder.create_text(f"{version}/{_MANIFEST}", json.dumps(manifest._asdict()))
 

@@ -6,13 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flawdex.functions.times import Moment
-from flawdex.operators.lists import RECENT_AFTER, home_lists
+from flawdex.operators.lists import LIST_LENGTH, RECENT_AFTER, home_lists
 from flawdex.operators.profiling import daily_changes, field_counts
-from flawdex.operators.records import current_records, unloadable
+from flawdex.operators.records import current_records, latest_by_id, loadable, unloadable
 from flawdex.operators.shards import EXCLUDED_NAMES
 from flawdex.plans.catalog import CatalogStore, merge
 from flawdex.plans.concurrency import run_together
 from flawdex.plans.consolidate import COUNTED_FIELDS, Combined
+from flawdex.schemas import SOURCE_ROW
 from flawdex.sources.catalog import Catalog
 from flawdex.sources.csv_files import to_shard
 from flawdex.sources.stored import StoredTable
@@ -77,7 +78,11 @@ class HomeLists(StreamJob):
         self._candidates = Catalog(spark, f"{destination}/list_candidates")
 
     def apply(self, batch: DataFrame, label: str) -> None:
-        blank = F.when(F.isnotnull("description"), "")
-        slim = batch.withColumns({"description": blank, "reference_urls": blank})
-        merge(current_records(slim), self._candidates)
-        self.lists.replace(home_lists(self._candidates.read(), self._recent_after), label)
+        texts = dict.fromkeys(["description", "reference_urls"], F.lit(None).cast("string"))
+        arrived = loadable(batch).withColumns(texts).withColumnRenamed("row_id", SOURCE_ROW)
+        merge(latest_by_id(arrived, [SOURCE_ROW]), self._candidates)
+
+        candidates = self._candidates.read_covering(self._recent_after, None)
+        if candidates.limit(LIST_LENGTH).count() < LIST_LENGTH:
+            candidates = self._candidates.read()
+        self.lists.replace(home_lists(candidates, self._recent_after), label)

@@ -1,6 +1,7 @@
 """Comparing the ready-made queries with the SQL that states their results."""
 
 import math
+import re
 from collections.abc import Iterable
 from concurrent.futures import Future, ThreadPoolExecutor
 from importlib import import_module
@@ -49,12 +50,18 @@ def compare_all(spark: SparkSession, names: Iterable[str], data_dir: Path) -> di
 
     def compare(name: str) -> None:
         result = QUERIES[name](spark.newSession(), str(data_dir))
+        assert not re.search("Cartesian|NestedLoop|Python|Pandas", plan_of(result))
         assert_matches_sql(result, STATEMENTS[name], data_dir)
 
     with ThreadPoolExecutor(6) as pool:
         return {name: pool.submit(compare, name) for name in names}
 
 
+def plan_of(rows: DataFrame) -> str:
+    """The physical plan, as text."""
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
 def assert_same_rows(actual, expected) -> None:
     """Equal as bags of rows, allowing for the last bits of a floating-point sum."""
     actual, expected = (sorted(map(tuple, rows), key=_sort_key) for rows in (actual, expected))

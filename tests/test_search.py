@@ -75,6 +75,13 @@ def test_an_empty_page_still_delivers_the_figures(catalog):
     assert figures("overflow", 2)[-1] == (8, "E3", 8, 7.1)
 
 
+def test_paging_figures(catalog):
+    def figures(page):
+        return tuple(search(catalog, Criteria(), page, per_page=4).paging.first())
+
+    assert [figures(page) for page in (1, 2, 3)] == [(2, 1, 4), (2, 5, 6), (2, None, None)]
+
+
 @pytest.mark.parametrize(
     "arguments",
     [(Criteria(start_date="2020-02-30"),), (Criteria(end_score="high"),), (Criteria(), 0)],

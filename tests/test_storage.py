@@ -34,6 +34,15 @@ def test_an_append_with_a_used_label_replaces_that_part(spark, tmp_path):
     assert table.superseded() == [f"{tmp_path}/version=000000002"]
 
 
+def test_compaction_keeps_the_rows_and_the_last_append(spark, tmp_path):
+    table = StoredTable(spark, str(tmp_path))
+    for value in range(4):
+        table.append(spark.range(value, value + 1), f"batch-{value}")
+    table.compact()
+    assert (values(table.read(), "id"), len(table.parts())) == ([0, 1, 2, 3], 2)
+    assert values(table.read([table.label()]), "id") == [3]
+
+
 def test_staged_rows_lie_in_the_configured_folder_until_the_block_ends(spark):
     with workspace.staged(spark.range(3)) as rows:
         assert values(rows, "id") == [0, 1, 2]
