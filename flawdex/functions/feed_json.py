@@ -17,7 +17,7 @@ _NEXT_KEY_OR_BRACE = rf'\G(?:[^"{{}}]+|{_STRING}(?!\s*:))*+([{{}}]|{_STRING})'
 
 
 class PageBody:
-    """Expressions over one raw answer of the feed.
+    """Expressions over one raw answer of the feed, whose items are decoded as ``item_type``.
 
     Spark's JSON functions stop after the first value and would accept a page with anything
     behind it. The body is therefore parsed as the first element of an array whose second element
@@ -25,7 +25,8 @@ class PageBody:
     exactly one complete value.
     """
 
-    def __init__(self, body: Column):
+    def __init__(self, body: Column, item_type: str):
+        self._items_type = f"ARRAY<{item_type}>"
         self._seal = F.xxhash64(body)
         self._sealed = F.concat(
             F.lit('{"values":['),
@@ -35,27 +36,31 @@ class PageBody:
             F.lit("}]}"),
         )
 
-    def parse(self, item_type: str) -> Column:
-        """Parse the body, decoding its items as ``item_type``. Hand the result to `page`."""
-        envelope = f"STRUCT<totalResults BIGINT, result STRUCT<CVE_Items ARRAY<{item_type}>>>"
+    def parse(self) -> Column:
+        """Parse the body by the declared schema. Hand the result to `page`."""
+        envelope = f"STRUCT<totalResults BIGINT, result STRUCT<CVE_Items {self._items_type}>>"
         return F.from_json(self._sealed, f"`values` ARRAY<{envelope}>, error STRING", _STRICT)
 
     def page(self, parsed: Column) -> Column:
         """A struct of ``status``, ``total_results`` and ``items``; the last two only if ok."""
-        values = parsed["values"]
-        total = F.get(values, 0)["totalResults"]
-        items = F.get(values, 0)["result"]["CVE_Items"]
-        fits_schema = parsed["error"].isNull() & (F.get(values, 1)["totalResults"] == self._seal)
-        # Only bodies that miss the schema are parsed again, to tell odd JSON from broken JSON.
-        untyped_seal = F.try_variant_get(
-            F.try_parse_json(self._sealed), "$.values[1].totalResults", "bigint"
-        )
-        is_json = F.when(fits_schema, True).otherwise(untyped_seal.eqNullSafe(self._seal))
-        return (
-            F.when(~is_json, _page(CORRUPT))
-            .when(total.isNull() | items.isNull(), _page(BAD_ENVELOPE))
-            .otherwise(_page(OK, total, items))
-        )
+        envelope, seal = F.get(parsed["values"], 0), F.get(parsed["values"], 1)
+        fits_schema = parsed["error"].isNull() & (seal["totalResults"] == self._seal)
+        typed = _json_page(envelope["totalResults"], envelope["result"]["CVE_Items"])
+        return F.when(fits_schema, typed).otherwise(self._untyped_page())
+
+    def _untyped_page(self) -> Column:
+        """Parse a body that misses the schema once more, to tell odd JSON from broken JSON."""
+        document = F.try_parse_json(self._sealed)
+        seal = F.try_variant_get(document, "$.values[1].totalResults", "bigint")
+        total = F.try_variant_get(document, "$.values[0].totalResults", "variant")
+        whole_total = F.when(F.schema_of_variant(total) == "BIGINT", total.try_cast("bigint"))
+        items = F.try_variant_get(document, "$.values[0].result.CVE_Items", self._items_type)
+        return F.when(seal == self._seal, _json_page(whole_total, items)).otherwise(_page(CORRUPT))
+
+
+def _json_page(total: Column, items: Column) -> Column:
+    lacks_envelope = total.isNull() | items.isNull()
+    return F.when(lacks_envelope, _page(BAD_ENVELOPE)).otherwise(_page(OK, total, items))
 
 
 def _page(status: str, total: Column | None = None, items: Column | None = None) -> Column:

@@ -74,7 +74,9 @@ def discover_topics(catalog: DataFrame, count: int = 16, steps: int = 8) -> Topi
     )
     with cached(PipelineModel(encoding).transform(worded).select("features")) as features:
         clustering = learner.fit(features)
-    keywords = [_keywords(centre, weights) for centre in clustering.clusterCenters()]
+    centres = clustering.clusterCenters()
+    others = [(sum(centres) - centre) / max(len(centres) - 1, 1) for centre in centres]
+    keywords = [_keywords(own - other, weights) for own, other in zip(centres, others)]
     return Topics(PipelineModel([*encoding, clustering]), keywords)
 
 
@@ -119,6 +121,7 @@ def _severity_shares(catalog: DataFrame) -> DataFrame:
     return counts.select(*_METRICS, share.alias("expected"))
 
 
-def _keywords(centre: Iterable[float], words: Iterable[str]) -> list[str]:
-    ranked = sorted(zip(centre, words), reverse=True)
-    return [word for pull, word in ranked if pull > 0 and word != _ANY_RECORD][:KEYWORDS_PER_TOPIC]
+def _keywords(leads: Iterable[float], words: Iterable[str]) -> list[str]:
+    """The words in which a topic's centre leads the other centres by most."""
+    ranked = sorted(zip(leads, words), reverse=True)
+    return [word for lead, word in ranked if lead > 0 and word != _ANY_RECORD][:KEYWORDS_PER_TOPIC]

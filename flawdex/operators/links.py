@@ -1,35 +1,20 @@
 """Records that belong together, because they share addresses or name one another."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from flawdex.functions.addresses import distinct_urls
 from flawdex.operators.graphs import chain_ends, connected_components
 from flawdex.operators.ordering import group_by_text
-from flawdex.operators.skew import salted_join
+from flawdex.operators.skew import find_hot_keys, salted_join
 from flawdex.schemas import RECORD_ID
 from flawdex.sources.workspace import checkpoint
 
 
 def related_groups(catalog: DataFrame) -> DataFrame:
-    """Each record's group of records tied by shared addresses, named after its smallest id.
-
-    The records citing an address are linked to the smallest of them, not to each other, so a
-    bulletin with a million citations makes a million edges.
-    """
-    citations = catalog.select("id", F.explode(distinct_urls("reference_urls")).alias("url"))
-    shared = (
-        group_by_text(citations, "url")
-        .agg(F.min("id").alias("other"), F.count("*").alias("citations"))
-        .where(F.col("citations") > 1)
-        .select("url", "other")
-    )
-    edges = (
-        salted_join(citations, shared, ["url"], spread_by="id")
-        .where(F.col("id") != F.col("other"))
-        .select(F.col("id").alias("one"), "other")
-    )
-    members = checkpoint(connected_components(edges).withColumnRenamed("node", "id"))
+    """Each record's group of records tied by shared addresses, named after its smallest id."""
+    components = connected_components(_shared_address_edges(catalog))
+    members = checkpoint(components.withColumnRenamed("node", "id"))
     groups = group_by_text(members, "component").agg(
         F.min("id").alias("group_id"), F.count("*").alias("group_size")
     )
@@ -59,3 +44,23 @@ def mention_roots(catalog: DataFrame) -> DataFrame:
         F.when(has_parent, F.col("hops")).otherwise(0).alias("hops"),
         (has_parent & F.isnull("root")).alias("is_loop"),
     )
+
+
+def _shared_address_edges(catalog: DataFrame) -> DataFrame:
+    """Link the records citing an address to the smallest of them, not to each other.
+
+    A bulletin with a million citations thus makes a million edges. Its records are linked share by
+    share, and the smallest of each share are then linked in the same way.
+    """
+    citations = catalog.select(
+        F.col("id").alias("one"), F.explode(distinct_urls("reference_urls")).alias("url")
+    )
+    hot = find_hot_keys(citations, "url")
+    share = hot.salt("url", spread_by="one")
+
+    def to_smallest(rows: DataFrame, *within: Column) -> DataFrame:
+        smallest = F.min("one").over(Window.partitionBy(F.xxhash64("url"), "url", *within))
+        return rows.select("one", smallest.alias("other")).where(F.col("one") != F.col("other"))
+
+    heads = citations.where(hot.include("url")).groupBy("url", share).agg(F.min("one").alias("one"))
+    return to_smallest(citations, share).union(to_smallest(heads))

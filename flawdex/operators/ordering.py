@@ -82,14 +82,15 @@ def number_rows(rows: DataFrame, order: Sequence[ColumnOrName]) -> DataFrame:
 def explode_range(rows: DataFrame, first: Column, last: Column, name: str) -> DataFrame:
     """One row for each whole number from ``first`` to ``last``, in the column ``name``.
 
-    A range is cut into blocks that are spread over tasks before they are filled in.
+    A range is cut into blocks that are spread over all cores before they are filled in. The number
+    of partitions is given, or adaptive execution would merge these few rows back into one.
     """
     starts = F.sequence(first.cast("bigint"), last.cast("bigint"), F.lit(RANGE_BLOCK))
     start = F.col("_block")
     return (
         rows.where(first <= last)
         .withColumn("_block", F.explode(starts))
-        .repartition(*rows.columns, start)
+        .repartition(rows.sparkSession.sparkContext.defaultParallelism, *rows.columns, start)
         .withColumn(name, F.explode(F.sequence(start, F.least(start + (RANGE_BLOCK - 1), last))))
         .drop("_block")
     )

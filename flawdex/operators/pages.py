@@ -22,9 +22,9 @@ def decode_pages(fetches: DataFrame, item_type: str = ALL_FIELDS) -> DataFrame:
     total and a list of items, and 'bad_envelope' otherwise. Pages that are ok get
     ``total_results``, ``item_count`` and ``items``; the others keep their ``failed_body``.
     """
-    body = PageBody(F.col("body"))
+    body = PageBody(F.col("body"), item_type)
     return (
-        fetches.withColumn("_parsed", evaluated_once(body.parse(item_type)))
+        fetches.withColumn("_parsed", evaluated_once(body.parse()))
         .withColumn("_page", evaluated_once(body.page(F.col("_parsed"))))
         .select(
             *(name for name in fetches.columns if name != "body"),

@@ -19,6 +19,11 @@ from flawdex.schemas import CATALOG_COLUMNS
 
 REVISION_KEY = ["lastmodified_date", "id"]
 
+_DAY_MINUTES = 24 * 60
+
+# The wait of a record that was never scored. Unlike null, it can be joined on.
+_NEVER = -1
+
 
 def history(flat: DataFrame) -> DataFrame:
     """Every revision with its number and period of validity; late rows fall into place."""
@@ -103,35 +108,55 @@ def daily_backlog(flat: DataFrame) -> DataFrame:
 def waits_for_score(flat: DataFrame) -> DataFrame:
     """Per publication month, the exact median, 90th percentile and longest wait for a score.
 
-    Percentiles are read off a count per minute of waiting. Its length is set by the time span of
-    the data, not by the number of records.
+    No month is sorted as a whole. Counts per whole day of waiting tell which day each percentile
+    falls in, and only that day's counts per minute, 1,440 at most, are put in order.
     """
-    dated = typed(flat).dropna(subset=["id", "published_date", "lastmodified_date"])
-    per_id = dated.groupBy("id").agg(
-        F.min("published_date").alias("published"),
-        F.min(F.when(F.isnotnull("base_score"), F.col("lastmodified_date"))).alias("scored"),
-    )
-    minutes = minutes_between("published", "scored")
-    histogram = per_id.groupBy(
-        month_of("published").alias("published_month"),
-        F.when(minutes < 0, 0).otherwise(minutes).alias("wait"),
-    ).agg(F.count("*").alias("records"), F.count("scored").alias("scored"))
+    per_minute = _waits_per_minute(flat).withColumn("days", F.floor(F.col("wait") / _DAY_MINUTES))
+    wait = F.nullif("wait", F.lit(_NEVER))
+    scored = F.when(wait.isNull(), 0).otherwise(F.col("records"))
 
     month = Window.partitionBy("published_month")
-    cumulative = histogram.withColumns(
-        {"so_far": F.sum("scored").over(month.orderBy("wait")), "all": F.sum("scored").over(month)}
+    per_day = per_minute.groupBy("published_month", "days").agg(
+        F.sum(scored).alias("in_day"),
+        F.sum(F.sum(scored)).over(month.orderBy("days")).alias("through_day"),
+        F.sum(F.sum("records")).over(month).alias("record_count"),
+        F.sum(F.sum(scored)).over(month).alias("scored_count"),
+        F.max(F.max(wait)).over(month).alias("longest"),
+    )
+    before_day = F.col("through_day") - F.col("in_day")
+
+    def reaches(count: Column, percent: int) -> Column:
+        return count * 100 >= F.col("scored_count") * percent
+
+    def day_holds(percent: int) -> Column:
+        return reaches(F.col("through_day"), percent) & ~reaches(before_day, percent)
+
+    telling_days = per_day.where(day_holds(50) | day_holds(90) | (F.col("scored_count") == 0))
+    within_day = Window.partitionBy("published_month", "days").orderBy("wait")
+    return (
+        per_minute.join(telling_days, ["published_month", "days"])
+        .withColumn("so_far", before_day + F.sum(scored).over(within_day))
+        .groupBy("published_month", "record_count", "scored_count")
+        .agg(
+            F.min(F.when(reaches(F.col("so_far"), 50), wait)).alias("median_minutes"),
+            F.min(F.when(reaches(F.col("so_far"), 90), wait)).alias("p90_minutes"),
+            F.max("longest").alias("max_minutes"),
+        )
     )
 
-    def percentile(percent: int) -> Column:
-        return F.min(F.when(F.col("so_far") * 100 >= F.col("all") * percent, F.col("wait")))
 
-    return cumulative.groupBy("published_month").agg(
-        F.sum("records").alias("record_count"),
-        F.sum("scored").alias("scored_count"),
-        percentile(50).alias("median_minutes"),
-        percentile(90).alias("p90_minutes"),
-        F.max("wait").alias("max_minutes"),
+def _waits_per_minute(flat: DataFrame) -> DataFrame:
+    """The ``records`` per publication month and ``wait`` in minutes, which may be `_NEVER`."""
+    dated = typed(flat).dropna(subset=["id", "published_date", "lastmodified_date"])
+    per_id = dated.groupBy("id").agg(
+        F.min("published_date").alias("published"),
+        F.min(F.when(F.isnotnull("base_score"), F.col("lastmodified_date"))).alias("scored"),
     )
+    minutes = F.greatest(minutes_between("published", "scored"), F.lit(0))
+    return per_id.groupBy(
+        month_of("published").alias("published_month"),
+        F.when(F.isnull("scored"), _NEVER).otherwise(minutes).alias("wait"),
+    ).agg(F.count("*").alias("records"))
 
 
 def _in_order(records: DataFrame, columns: Sequence[str]) -> DataFrame:

@@ -33,6 +33,14 @@ class HotKeys:
         """Whether a row's key is hot. A null key can be hot like any other."""
         return F.xxhash64(*keys).isin(*self.hashes)
 
+    def shares(self, *keys: str) -> Column:
+        """Into how many shares a row's key is split."""
+        return F.when(self.include(*keys), self.ways).otherwise(1)
+
+    def salt(self, *keys: str, spread_by: str) -> Column:
+        """The share of its key that a row falls in, from 0; the same whenever a task is retried."""
+        return F.pmod(F.xxhash64(spread_by), self.shares(*keys)).cast("int")
+
 
 def find_hot_keys(rows: DataFrame, *keys: str, row_count: int | None = None) -> HotKeys:
     """Estimate which keys have more than `HOT_ROWS` rows, from a sample of the key columns.
@@ -81,7 +89,6 @@ def salted_join(
         hot = find_hot_keys(many, *keys)
     if not hot:
         return many.join(few, list(keys), how)
-    ways = F.when(hot.include(*keys), hot.ways).otherwise(1)
-    spread = many.withColumn("_salt", F.pmod(F.xxhash64(spread_by), ways).cast("int"))
-    repeated = few.withColumn("_salt", F.explode(F.sequence(F.lit(0), ways - 1)))
+    spread = many.withColumn("_salt", hot.salt(*keys, spread_by=spread_by))
+    repeated = few.withColumn("_salt", F.explode(F.sequence(F.lit(0), hot.shares(*keys) - 1)))
     return spread.join(repeated, [*keys, "_salt"], how).drop("_salt")

@@ -11,7 +11,7 @@ from flawdex.operators.records import current_records, latest_by_id, loadable, u
 from flawdex.plans.concurrency import run_together
 from flawdex.schemas import CATALOG_COLUMNS, SOURCE_ROW
 from flawdex.sources.catalog import Catalog, as_stored, storage_month
-from flawdex.sources.stored import StoredTable
+from flawdex.sources.stored import Quarantine
 from flawdex.sources.workspace import cached
 
 
@@ -20,8 +20,8 @@ class CatalogStore:
 
     def __init__(self, spark: SparkSession, destination: str):
         self.catalog = Catalog(spark, f"{destination}/catalog")
-        self.unloadable_rows = StoredTable(spark, f"{destination}/quarantine/rows")
-        self.invalid_items = StoredTable(spark, f"{destination}/quarantine/deliveries")
+        self.unloadable_rows = Quarantine(spark, f"{destination}/quarantine/rows")
+        self.invalid_items = Quarantine(spark, f"{destination}/quarantine/deliveries")
 
 
 def load(source: DataFrame, destination: str, label: str = "all") -> CatalogStore:
@@ -35,8 +35,11 @@ def load(source: DataFrame, destination: str, label: str = "all") -> CatalogStor
     return store
 
 
-def upsert(deliveries: DataFrame, destination: str, label: str = "deliveries") -> CatalogStore:
-    """Merge delivered feed items into the catalog; invalid ones are quarantined under ``label``."""
+def upsert(deliveries: DataFrame, destination: str, label: str) -> CatalogStore:
+    """Merge delivered feed items into the catalog, and add the invalid ones to its quarantine.
+
+    ``label`` names this set of deliveries, so that a rerun does not quarantine it twice.
+    """
     store = CatalogStore(deliveries.sparkSession, destination)
     newest = latest_by_id(loadable(flatten_items(deliveries, "delivery_id")), ["delivery_id"])
     run_together(

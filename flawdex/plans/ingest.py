@@ -10,7 +10,7 @@ from flawdex.operators.skew import salted_join
 from flawdex.plans.concurrency import run_together
 from flawdex.sources.csv_files import from_shard, to_shard
 from flawdex.sources.landing import read_page_files
-from flawdex.sources.stored import StoredTable
+from flawdex.sources.stored import Quarantine, StoredTable
 from flawdex.sources.workspace import staged
 
 # The most items that the feed returns on one page.
@@ -30,8 +30,8 @@ class Ingest:
         self.shards = StoredTable(spark, f"{destination}/shards", "csv")
         self.pages = StoredTable(spark, f"{destination}/pages")
         self.runs = StoredTable(spark, f"{destination}/runs")
-        self.unusable_pages = StoredTable(spark, f"{destination}/quarantine/pages")
-        self.rejected_items = StoredTable(spark, f"{destination}/quarantine/items")
+        self.unusable_pages = Quarantine(spark, f"{destination}/quarantine/pages")
+        self.rejected_items = Quarantine(spark, f"{destination}/quarantine/items")
 
     def start(
         self, runs: DataFrame, fetches: DataFrame, attempt: Attempt = "last", label: str = "all"

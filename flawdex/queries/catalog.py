@@ -12,7 +12,7 @@ from flawdex.schemas import CATALOG_COLUMNS, CSV_RECORD, SOURCE_ROW
 from flawdex.sources.catalog import Catalog
 from flawdex.sources.csv_files import from_shard, read_csv
 from flawdex.sources.inputs import read_table
-from flawdex.sources.stored import StoredTable
+from flawdex.sources.stored import Quarantine
 from flawdex.sources.workspace import fresh_folder
 
 # Scores are counted in whole tenths, so that the comparison with their mean is exact.
@@ -49,7 +49,7 @@ def catalog_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def catalog_load_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each field that keeps a flat record out of the catalog, read back from the quarantine."""
-    quarantine = StoredTable(spark, fresh_folder(spark, "unloadable-rows"))
+    quarantine = Quarantine(spark, fresh_folder(spark, "unloadable-rows"))
     quarantine.replace(records.unloadable(read_table(spark, data_dir, "flat_records")))
     return quarantine.read().select("row_id", F.inline("faults"), "shard", "id")
 
@@ -60,7 +60,7 @@ def catalog_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     catalog = CatalogStore(spark, destination).catalog
     catalog.replace(read_table(spark, data_dir, "cves"))
     before = catalog.read()
-    upsert(read_table(spark, data_dir, "feed_items"), destination)
+    upsert(read_table(spark, data_dir, "feed_items"), destination, label="feed_items")
     return merge_actions(before, catalog.read())
 
 

@@ -9,7 +9,7 @@ from flawdex.plans.chain import build_catalog
 from flawdex.plans.ingest import Ingest
 from flawdex.schemas import CATALOG_COLUMNS, FLAT_COLUMNS
 from flawdex.sources.inputs import read_table
-from flawdex.sources.stored import StoredTable
+from flawdex.sources.stored import Quarantine
 from flawdex.sources.workspace import fresh_folder
 
 
@@ -81,15 +81,15 @@ def feed_flatten_items(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feed_rejected_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each reason for which a delivery cannot be flattened, read back from the quarantine."""
-    rejected = items.rejected_items(read_table(spark, data_dir, "feed_items"))
-    quarantine = StoredTable(spark, fresh_folder(spark, "rejected-items"))
-    quarantine.replace(rejected.dropDuplicates(["delivery_id"]))
-    return quarantine.read().select(
+    quarantine = Quarantine(spark, fresh_folder(spark, "rejected-items"))
+    quarantine.replace(items.rejected_items(read_table(spark, data_dir, "feed_items")))
+    reasons = quarantine.read().select(
         "delivery_id",
         F.explode("reasons").alias("reason"),
         F.col(items.ITEM_ID).alias("id"),
         "received_at",
     )
+    return reasons.distinct()
 
 
 def feed_metric_gaps(spark: SparkSession, data_dir: str) -> DataFrame:

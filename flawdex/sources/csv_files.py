@@ -21,7 +21,7 @@ _DIALECT = {
 }
 
 # A file with quoted line breaks is read by one task, so none may grow without limit.
-WRITE_OPTIONS = _DIALECT | {"maxRecordsPerFile": "500000"}
+WRITE_OPTIONS = _DIALECT | {"maxRecordsPerFile": "100000"}
 
 READ_OPTIONS = _DIALECT | {
     # An empty field is always null. With a null marker that no text equals, nothing else is.

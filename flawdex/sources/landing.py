@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flawdex.functions.times import moment
+from flawdex.sources.inputs import file_stream
 
 _FILE = "path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY"
 _PAGE_NAME = r"/page-([0-9]{1,12})-([0-9]{1,6})\.json\z"
@@ -51,7 +52,7 @@ def read_shard_files(spark: SparkSession, folder: str, streaming: bool = False)
 
 
 def _files(spark: SparkSession, folder: str, streaming: bool) -> DataFrame:
-    reader = spark.readStream if streaming else spark.read
+    reader = file_stream(spark) if streaming else spark.read
     files = reader.option("recursiveFileLookup", True).load(folder, "binaryFile", _FILE)
     since_epoch = F.unix_seconds("modificationTime")
     text = F.make_valid_utf8(F.col("content").cast("string"))

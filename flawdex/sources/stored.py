@@ -108,7 +108,7 @@ class StoredTable:
     ) -> None:
         numbers = [int(name.split("=")[1]) for name in self._versions()]
         version = f"{_VERSION}={max(numbers, default=0) + 1:09d}"
-        writer = rows.write.options(**_WRITE_OPTIONS[self._format])
+        writer = self._arranged(rows).write.options(**_WRITE_OPTIONS[self._format])
         writer.save(f"{self.path}/{version}", self._format, partitionBy=self._partition_by)
         if self._partition_by:
             names = self._folder.names(f"{version}/{self._partition_by}=*")
@@ -118,6 +118,9 @@ class StoredTable:
         manifest = _Manifest(label, rows.schema.jsonValue(), kept | written)
         self._folder.create_text(f"{version}/{_MANIFEST}", json.dumps(manifest._asdict()))
 
+    def _arranged(self, rows: DataFrame) -> DataFrame:
+        return rows
+
     def _versions(self) -> list[str]:
         return self._folder.names(f"{_VERSION}=*")
 
@@ -131,3 +134,10 @@ class StoredTable:
         if version is None:
             return None
         return _Manifest(**json.loads(self._folder.read_text(f"{version}/{_MANIFEST}")))
+
+
+class Quarantine(StoredTable):
+    """Rows that a job set aside. Each task finds a few, which are gathered into full files."""
+
+    def _arranged(self, rows: DataFrame) -> DataFrame:
+        return rows.hint("rebalance")

@@ -9,7 +9,7 @@ from flawdex.operators.pages import decode_pages, page_items, page_status, unusa
 from flawdex.operators.runs import progress
 from flawdex.operators.skew import salted_join
 from flawdex.plans.concurrency import run_together
-from flawdex.sources.stored import StoredTable
+from flawdex.sources.stored import Quarantine, StoredTable
 from flawdex.sources.workspace import cached
 from flawdex.streaming.job import StreamJob, append_once, append_unseen
 
@@ -20,16 +20,15 @@ class PageIngest(StreamJob):
     def __init__(self, spark: SparkSession, destination: str):
         super().__init__(destination)
         self.records = StoredTable(spark, f"{destination}/records")
-        self.unusable_pages = StoredTable(spark, f"{destination}/quarantine/pages")
-        self.rejected_items = StoredTable(spark, f"{destination}/quarantine/items")
+        self.unusable_pages = Quarantine(spark, f"{destination}/quarantine/pages")
+        self.rejected_items = Quarantine(spark, f"{destination}/quarantine/items")
 
     def apply(self, batch: DataFrame, label: str) -> None:
         with cached(decode_pages(batch)) as pages:
             items = page_items(pages, "fetch_id")
-            records = flatten_items(items, "fetch_id", "item_position")
+            append_once(self.records, flatten_items(items, "fetch_id", "item_position"), label)
             run_together(
                 batch.sparkSession,
-                lambda: append_once(self.records, records, label),
                 lambda: append_once(self.unusable_pages, unusable_pages(pages), label),
                 lambda: append_once(self.rejected_items, rejected_items(items), label),
             )

@@ -43,7 +43,7 @@ def test_a_merge_rewrites_only_the_months_that_change(spark, store, tmp_path):
     same_time = item("A", published=JULY_2020)
     new, invalid = item("D", published=JULY_2020), item("C", modified="x")
     items = deliveries(spark, moved, same_time, new, invalid)
-    upsert(items, str(tmp_path))
+    upsert(items, str(tmp_path), "monday")
 
     actions = dict(values(merge_actions(before, store.catalog.read()), "id", "merge_action"))
     assert actions == {"A": "kept", "B": "updated", "C": "kept", "D": "inserted"}
@@ -51,7 +51,7 @@ def test_a_merge_rewrites_only_the_months_that_change(spark, store, tmp_path):
     assert sorted(months) == ["2019-06", "2020-07", "2021-03"]
     assert all(months[month] == months_before[month] for month in ("2019-06", "2021-03"))
 
-    upsert(items, str(tmp_path))
+    upsert(items, str(tmp_path), "monday")
     assert store.catalog.table.parts() == months
     assert values(store.invalid_items.read(), "reasons") == [["bad_modified_date"]]
 
@@ -59,9 +59,9 @@ def test_a_merge_rewrites_only_the_months_that_change(spark, store, tmp_path):
 def test_a_stopped_merge_leaves_a_whole_table_and_can_be_rerun(spark, store, tmp_path):
     items = deliveries(spark, item("D"))
     with stopping_before(store.catalog.table), pytest.raises(Stopped):
-        upsert(items, str(tmp_path))
+        upsert(items, str(tmp_path), "monday")
     assert values(store.catalog.read(), "id") == ["A", "B", "C"]
-    upsert(items, str(tmp_path))
+    upsert(items, str(tmp_path), "monday")
     assert values(store.catalog.read(), "id") == ["A", "B", "C", "D"]
 
 

@@ -15,6 +15,8 @@ STATUS_OF_BODY = {
     GOOD: "ok",
     f"\n {GOOD}\r\n": "ok",
     '{"result": {"x": 1, "CVE_Items": [null]}, "totalResults": 0, "error": 5}': "ok",
+    '{"result": {"CVE_Items": [7]}, "totalResults": 1}': "ok",
+    GOOD.replace("9.8", '"high"'): "ok",
     None: "corrupt",
     "": "corrupt",
     " \n": "corrupt",

@@ -1,6 +1,8 @@
 """Streaming jobs give the batch answer, whatever the batches, their order and the restarts."""
 
+import os
 import shutil
+import time
 from collections.abc import Callable
 from operator import attrgetter
 from typing import NamedTuple
@@ -86,10 +88,12 @@ def test_page_files_are_taken_while_the_job_runs(spark, tmp_path):
     assert values(job.rejected_items.read(), "reasons") == [["no_id"]]
 
 
-def test_a_shard_stream_does_not_feed_on_its_own_output(spark, tmp_path):
+def test_a_shard_stream_takes_old_files_but_not_its_own_output(spark, tmp_path):
     job = ShardConsolidation(spark, str(tmp_path / "out"))
-    for name in ("a", "b"):
-        (tmp_path / f"{name}.csv").write_text(f"id,baseSeverity\n{name},LOW\n")
+    for name, days_old in [("a", 0), ("b", 400)]:
+        shard = tmp_path / f"{name}.csv"
+        shard.write_text(f"id,baseSeverity\n{name},LOW\n")
+        os.utime(shard, (time.time() - days_old * 86_400,) * 2)
         job.catch_up(read_shard_files(spark, str(tmp_path), streaming=True))
     assert values(job.combined.records(), "id") == ["a", "b"]
     assert values(job.combined.counts.read(), "field_value", "row_count") == [("LOW", 2)]
