@@ -39,8 +39,12 @@ Arguments = argparse.Namespace
 
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
     """Run one command, and print its result or save it as Parquet."""
-    args = _parser().parse_args(argv)
-    result = args.command(spark or build_session(), args)
+    parser = _parser()
+    args = parser.parse_args(argv)
+    try:
+        result = args.command(spark or build_session(), args)
+    except (ValueError, FileNotFoundError) as problem:
+        parser.error(str(problem))
     if result is None:
         return
     if args.save:

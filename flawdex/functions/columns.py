@@ -1,5 +1,6 @@
 """Small helpers for building expressions."""
 
+import json
 from collections.abc import Iterable, Mapping
 from functools import reduce
 from operator import and_
@@ -17,6 +18,11 @@ def as_column(value: ColumnOrName) -> Column:
     return F.col(value) if isinstance(value, str) else value
 
 
+def constant_array(values: Iterable, element_type: str) -> Column:
+    """An array constant that reaches the JVM in one call; ``lit`` makes several per element."""
+    return F.from_json(F.lit(json.dumps(list(values))), f"array<{element_type}>")
+
+
 def all_of(conditions: Iterable[Column]) -> Column:
     """True where every condition holds, and everywhere if there is none."""
     return reduce(and_, conditions, F.lit(True))

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
-from flawdex.functions.columns import ColumnOrName
+from flawdex.functions.columns import ColumnOrName, constant_array
 from flawdex.functions.times import month_of
 from flawdex.operators.skew import HotKeys
 from flawdex.sources.workspace import checkpoint
@@ -37,10 +37,11 @@ def first_rows(
 ) -> DataFrame:
     """The ``count`` rows after the first ``skip``, with their place from 1 as ``row_num``.
 
-    Each task keeps only its best ``skip + count`` rows, and only the result is numbered.
+    Each task keeps only its best ``skip + count`` rows. The result is one sorted partition, in
+    which Spark's row ids count up from 0.
     """
-    place = F.row_number().over(Window.orderBy(*order)).cast("bigint") + skip
-    return rows.orderBy(*order).offset(skip).limit(count).select(place.alias("row_num"), "*")
+    kept = rows.orderBy(*order).offset(skip).limit(count).coalesce(1).sortWithinPartitions(*order)
+    return kept.select((F.monotonically_increasing_id() + (skip + 1)).alias("row_num"), "*")
 
 
 def first_rows_per_group(
@@ -68,15 +69,14 @@ def number_rows(rows: DataFrame, order: Sequence[ColumnOrName]) -> DataFrame:
         .sortWithinPartitions(*order)
         .withColumns({"_slice": F.spark_partition_id(), "_place": F.monotonically_increasing_id()})
     )
-    through_slice = F.sum("rows").over(Window.orderBy("_slice"))
-    shift_per_partition = (
-        placed.groupBy("_slice")
-        .agg(F.count("*").alias("rows"), F.max("_place").alias("last_place"))
-        .select("_slice", (through_slice - F.col("last_place")).alias("_shift"))
-    )
-    return placed.join(F.broadcast(shift_per_partition), "_slice").select(
-        *rows.columns, (F.col("_place") + F.col("_shift")).alias("row_num")
-    )
+    one_per_partition = placed.groupBy("_slice").agg(F.count("*"), F.min("_place")).collect()
+    shifts, next_number = {}, 1
+    for partition, size, first_place in sorted(one_per_partition):
+        shifts[partition] = next_number - first_place
+        next_number += size
+    by_partition = [shifts.get(partition, 0) for partition in range(max(shifts, default=0) + 1)]
+    shift = F.get(constant_array(by_partition, "bigint"), F.col("_slice"))
+    return placed.select(*rows.columns, (F.col("_place") + shift).alias("row_num"))
 
 
 def explode_range(rows: DataFrame, first: Column, last: Column, name: str) -> DataFrame:

@@ -7,7 +7,7 @@ query text, and a form with a malformed bound matches nothing instead of failing
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from flawdex.functions.columns import all_of, empty_to_null, spelled_like
+from flawdex.functions.columns import all_of, constant_array, empty_to_null, spelled_like
 from flawdex.functions.keywords import Keyword, literal_parts, wildcard_stretches
 from flawdex.functions.times import day_start, month_of
 from flawdex.operators.skew import salted_join
@@ -102,7 +102,7 @@ class SavedSearches:
 
         tests = [F.lit(True), *map(has_keyword, self._keywords.values())]
         slots = F.posexplode(F.array(*tests)).alias("slot", "is_met")
-        keywords = F.lit(list(self._keywords)).cast("array<string>")
+        keywords = constant_array(self._keywords, "string")
         keyword_slot = F.nullifzero(F.array_position(keywords, F.col("keyword")))
         form_slot = F.when(F.isnull("keyword"), 0).otherwise(keyword_slot)
         return (

@@ -59,5 +59,5 @@ def _files(spark: SparkSession, folder: str, streaming: bool) -> DataFrame:
     return files.select(
         "path",
         F.timestamp_add("SECOND", since_epoch, moment("1970-01-01")).alias("modified_at"),
-        F.ltrim(text, F.lit("\N{BYTE ORDER MARK}")).alias("text"),
+        F.regexp_replace(text, "\\A\N{BYTE ORDER MARK}", "").alias("text"),
     )

@@ -44,3 +44,9 @@ def test_commands_on_a_data_folder(spark, run, awkward_dir, tmp_path):
 
     run("--save", tmp_path / "saved", "query", awkward_dir, "records_preview")
     assert values(spark.read.parquet(str(tmp_path / "saved")), "row_num") == [1, 2, 3, 4, 5]
+
+
+def test_a_missing_catalog_is_reported_without_a_traceback(run, tmp_path, capsys):
+    with pytest.raises(SystemExit):
+        run("home", tmp_path)
+    assert "no table has been published" in capsys.readouterr().err
