@@ -1,7 +1,9 @@
 """Graph algorithms as repeated joins.
 
-Both need a number of passes that grows with the logarithm of the longest path, and both
-checkpoint every pass, so losing an executor costs one pass at most.
+Both need a number of passes that grows with the logarithm of the longest path. Every pass is saved
+in the shared folder, so losing an executor costs one pass at most. It is saved as a table and not
+as a checkpoint, which would inherit the planner's size estimate: self-joins multiply that estimate
+by itself, and after ten passes the planner spends minutes on the arithmetic alone.
 """
 
 from pyspark.sql import DataFrame
@@ -9,9 +11,10 @@ from pyspark.sql import functions as F
 
 from flawdex.operators.ordering import group_by_text
 from flawdex.operators.skew import HotKeys, find_hot_keys, salted_join
-from flawdex.sources.workspace import checkpoint
+from flawdex.sources.workspace import checkpoint, staging
 
 _ENDS = (("one", "other"), ("other", "one"))
+_JUMPS_PER_PASS = 3
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -20,29 +23,30 @@ def connected_components(edges: DataFrame) -> DataFrame:
     Each pass merges neighbouring nodes under one label and goes on with the smaller graph of the
     labels, until no edge is left. The labels are then followed back from the last pass.
     """
-    passes = []
-    edges = checkpoint(edges)
-    while (size := edges.count()) or not passes:
-        neighbours = _both_ways(edges)
-        hubs = find_hot_keys(neighbours, "node", row_count=size)
-        labels = checkpoint(_merge_neighbours(neighbours, hubs, seed=len(passes)))
-        passes.append((labels, find_hot_keys(labels, "label", row_count=size)))
-        edges = checkpoint(_relabel(edges, labels, hubs))
-
-    components = passes.pop()[0].withColumnRenamed("label", "component")
-    for labels, hot in reversed(passes):
-        later = components.withColumnRenamed("node", "label")
-        followed = salted_join(labels, later, ["label"], spread_by="node", how="left", hot=hot)
-        components = followed.select("node", F.coalesce("component", "label").alias("component"))
-    return components
+    with staging(edges.sparkSession) as stage:
+        passes = []
+        edges = stage(edges)
+        while (size := edges.count()) or not passes:
+            neighbours = _both_ways(edges)
+            hubs = find_hot_keys(neighbours, "node", row_count=size)
+            labels = stage(_merge_neighbours(neighbours, hubs, seed=len(passes)))
+            passes.append((labels, find_hot_keys(labels, "label", row_count=size)))
+            edges = stage(_relabel(edges, labels, hubs))
+
+        components = passes.pop()[0].withColumnRenamed("label", "component")
+        for labels, hot in reversed(passes):
+            later = components.withColumnRenamed("node", "label")
+            joined = salted_join(labels, later, ["label"], spread_by="node", how="left", hot=hot)
+            components = joined.select("node", F.coalesce("component", "label").alias("component"))
+        return checkpoint(components)
 
 
 def chain_ends(links: DataFrame) -> DataFrame:
     """Follow each ``node`` by its one ``parent`` to the ``root`` that has none, counting ``hops``.
 
-    Both are null for a node that is on a loop or leads into one. Every pass doubles the distance
-    that an open node has covered. The open node nearest to a root always arrives, so once a pass
-    closes no node, those left never will.
+    Both are null for a node that is on a loop or leads into one. Every pass multiplies the
+    distance that an open node has covered. The open node nearest to a root always arrives, so once
+    a pass closes no node, those left never will.
     """
     state = links.select(
         "node",
@@ -51,17 +55,13 @@ def chain_ends(links: DataFrame) -> DataFrame:
         F.lit(1).cast("bigint").alias("hops"),
         F.lit(True).alias("is_open"),
     )
-    state = checkpoint(state)
-    open_before = None
-    while (open_now := state.where("is_open").count()) not in (0, open_before):
-        state, open_before = checkpoint(_jump(state, open_now)), open_now
-    has_arrived = ~F.col("is_open")
-    return state.select(
-        "node",
-        "parent",
-        F.when(has_arrived, F.col("reached")).alias("root"),
-        F.when(has_arrived, F.col("hops")).alias("hops"),
-    )
+    with staging(links.sparkSession) as stage:
+        state, open_before = stage(state), None
+        while (open_now := state.where("is_open").count()) not in (0, open_before):
+            state, open_before = stage(_jump(state, open_now)), open_now
+        root = F.when(~F.col("is_open"), F.col("reached"))
+        hops = F.when(~F.col("is_open"), F.col("hops"))
+        return checkpoint(state.select("node", "parent", root.alias("root"), hops.alias("hops")))
 
 
 def _both_ways(edges: DataFrame) -> DataFrame:
@@ -99,16 +99,19 @@ def _relabel(edges: DataFrame, labels: DataFrame, hubs: HotKeys) -> DataFrame:
 
 
 def _jump(state: DataFrame, open_count: int) -> DataFrame:
-    travelling = state.where("is_open")
+    """Move each open node on to where the node it has reached had got, several times over."""
     onward = state.select(
         F.col("node").alias("reached"), F.struct("reached", "hops", "is_open").alias("onward")
     )
-    hot = find_hot_keys(travelling, "reached", row_count=open_count)
-    moved = salted_join(travelling, onward, ["reached"], spread_by="node", how="left", hot=hot)
-    return moved.select(
-        "node",
-        "parent",
-        F.coalesce("onward.reached", "reached").alias("reached"),
-        (F.col("hops") + F.zeroifnull("onward.hops")).alias("hops"),
-        F.coalesce("onward.is_open", F.lit(False)).alias("is_open"),
-    ).unionByName(state.where(~F.col("is_open")))
+    moving = state.where("is_open")
+    for _ in range(_JUMPS_PER_PASS):
+        hot = find_hot_keys(moving, "reached", row_count=open_count)
+        joined = salted_join(moving, onward, ["reached"], spread_by="node", how="left", hot=hot)
+        moving = joined.select(
+            "node",
+            "parent",
+            F.coalesce("onward.reached", "reached").alias("reached"),
+            (F.col("hops") + F.zeroifnull("onward.hops")).alias("hops"),
+            F.coalesce("onward.is_open", F.lit(False)).alias("is_open"),
+        )
+    return moving.unionByName(state.where(~F.col("is_open")))

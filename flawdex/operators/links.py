@@ -8,13 +8,11 @@ from flawdex.operators.graphs import chain_ends, connected_components
 from flawdex.operators.ordering import group_by_text
 from flawdex.operators.skew import find_hot_keys, salted_join
 from flawdex.schemas import RECORD_ID
-from flawdex.sources.workspace import checkpoint
 
 
 def related_groups(catalog: DataFrame) -> DataFrame:
     """Each record's group of records tied by shared addresses, named after its smallest id."""
-    components = connected_components(_shared_address_edges(catalog))
-    members = checkpoint(components.withColumnRenamed("node", "id"))
+    members = connected_components(_shared_address_edges(catalog)).withColumnRenamed("node", "id")
     groups = group_by_text(members, "component").agg(
         F.min("id").alias("group_id"), F.count("*").alias("group_size")
     )

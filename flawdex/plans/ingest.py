@@ -11,7 +11,7 @@ from flawdex.plans.concurrency import run_together
 from flawdex.sources.csv_files import from_shard, to_shard
 from flawdex.sources.landing import read_page_files
 from flawdex.sources.stored import Quarantine, StoredTable
-from flawdex.sources.workspace import staged
+from flawdex.sources.workspace import staging
 
 # The most items that the feed returns on one page.
 FULL_PAGE = 2_000
@@ -74,7 +74,8 @@ class Ingest:
             publish = table.replace if pass_number == 1 else table.append
             publish(rows, part)
 
-        with staged(decode_pages(fetches)) as decoded:
+        with staging(runs.sparkSession) as stage:
+            decoded = stage(decode_pages(fetches))
             kept = valid_prefix(runs, decoded, attempt)
             write(self.pages, kept.withColumn("pass_number", F.lit(pass_number)))
             taken = self.pages.read([part])

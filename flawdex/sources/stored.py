@@ -97,11 +97,13 @@ class StoredTable:
             self._publish(earlier, last, kept={last: parts[last]}, part="compacted")
 
     def superseded(self) -> list[str]:
-        """The version folders that the table no longer uses, for a retention job to remove."""
-        used = {folder.split("/")[0] for folder in self.parts().values()}
-        current = self._current_version() or ""
-        older = [name for name in self._versions() if name < current]
-        return [f"{self.path}/{name}" for name in older if name not in used]
+        """The data folders that the table no longer uses, for a retention job to remove."""
+        current, used = self._current_version() or "", set(self.parts().values())
+        unused = []
+        for version in filter(lambda name: name < current, self._versions()):
+            folders = set(self._partitions(version).values()) or {version}
+            unused += sorted(folders - used) if folders & used else [version]
+        return [f"{self.path}/{folder}" for folder in unused]
 
     def _publish(
         self, rows: DataFrame, label: str, kept: dict[str, str], part: str | None = None
@@ -110,17 +112,17 @@ class StoredTable:
         version = f"{_VERSION}={max(numbers, default=0) + 1:09d}"
         writer = self._arranged(rows).write.options(**_WRITE_OPTIONS[self._format])
         writer.save(f"{self.path}/{version}", self._format, partitionBy=self._partition_by)
-        if self._partition_by:
-            names = self._folder.names(f"{version}/{self._partition_by}=*")
-            written = {name.split("=")[1]: f"{version}/{name}" for name in names}
-        else:
-            written = {part or label: version}
+        written = self._partitions(version) if self._partition_by else {part or label: version}
         manifest = _Manifest(label, rows.schema.jsonValue(), kept | written)
         self._folder.create_text(f"{version}/{_MANIFEST}", json.dumps(manifest._asdict()))
 
     def _arranged(self, rows: DataFrame) -> DataFrame:
         return rows
 
+    def _partitions(self, version: str) -> dict[str, str]:
+        names = self._folder.names(f"{version}/*=*")
+        return {name.split("=")[1]: f"{version}/{name}" for name in names}
+
     def _versions(self) -> list[str]:
         return self._folder.names(f"{_VERSION}=*")
 

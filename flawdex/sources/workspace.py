@@ -8,7 +8,7 @@ import atexit
 import shutil
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -38,15 +38,20 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def staged(rows: DataFrame) -> Iterator[DataFrame]:
-    """Hold rows as Parquet for several actions: for wide rows of which each needs a few columns.
+def staging(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Gives a function that saves rows as Parquet and reads them back, for the length of a block.
 
+    Unlike a checkpoint, such a table is read column by column, and the planner knows its true size.
     The scratch folder is made here under a random name, and removed when the block ends.
     """
-    spark = rows.sparkSession
     with Folder(spark, shared_folder(spark)).scratch() as scratch:
-        rows.write.parquet(f"{scratch}/rows")
-        yield spark.read.schema(rows.schema).parquet(f"{scratch}/rows")
+
+        def stage(rows: DataFrame) -> DataFrame:
+            path = f"{scratch}/{uuid.uuid4().hex}"
+            rows.write.parquet(path)
+            return spark.read.schema(rows.schema).parquet(path)
+
+        yield stage
 
 
 @contextmanager

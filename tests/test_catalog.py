@@ -50,6 +50,7 @@ def test_a_merge_rewrites_only_the_months_that_change(spark, store, tmp_path):
     months = store.catalog.table.parts()
     assert sorted(months) == ["2019-06", "2020-07", "2021-03"]
     assert all(months[month] == months_before[month] for month in ("2019-06", "2021-03"))
+    assert store.catalog.table.superseded() == [f"{tmp_path}/catalog/{months_before['2020-05']}"]
 
     upsert(items, str(tmp_path), "monday")
     assert store.catalog.table.parts() == months

@@ -58,6 +58,11 @@ def test_a_long_range_is_filled_in_by_several_tasks(spark):
     assert largest_share(numbers) < 1 / spark.sparkContext.defaultParallelism + 0.2
 
 
+def test_a_path_that_takes_many_passes_is_one_component(spark):
+    path = spark.range(300_000).selectExpr("id AS one", "id + 1 AS other")
+    assert values(connected_components(path).groupBy("component").count(), "count") == [300_001]
+
+
 def test_frequent_addresses_are_exact_among_many_rare_ones(spark):
     cited = {"a://third": 1000, "a://just-enough": 60, "a://just-short": 59}
     urls = [url for url, count in cited.items() for _ in range(count)]

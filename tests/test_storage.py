@@ -44,7 +44,8 @@ def test_compaction_keeps_the_rows_and_the_last_append(spark, tmp_path):
 
 
 def test_staged_rows_lie_in_the_configured_folder_until_the_block_ends(spark):
-    with workspace.staged(spark.range(3)) as rows:
+    with workspace.staging(spark) as stage:
+        rows = stage(spark.range(3))
         assert values(rows, "id") == [0, 1, 2]
         file = Path(urlparse(rows.inputFiles()[0]).path)
         assert file.is_relative_to(spark.conf.get("spark.checkpoint.dir")) and file.exists()
