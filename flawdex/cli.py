@@ -78,7 +78,7 @@ def _load(spark: SparkSession, args: Arguments) -> None:
 
 def _backfill(spark: SparkSession, args: Arguments) -> None:
     """rebuild one publication year of the catalog, from the same sources as load"""
-    backfill_year(_flat_records(spark, args.source), _catalog(spark, args.destination), args.year)
+    backfill_year(_flat_records(spark, args.source), args.destination, args.year)
 
 
 def _build(spark: SparkSession, args: Arguments) -> None:
@@ -107,7 +107,7 @@ def _stream(spark: SparkSession, args: Arguments) -> None:
 def _search(spark: SparkSession, args: Arguments) -> DataFrame:
     """show one page of a search, with figures over all its hits"""
     criteria = search.Criteria(**{name: getattr(args, name) for name in CRITERIA})
-    records = _catalog(spark, args.catalog).read_covering(criteria.start_date, criteria.end_date)
+    records = _catalog(spark, args.catalog).read(criteria.start_date, criteria.end_date)
     return search.results_page(records, criteria, args.page, args.per_page)
 
 

@@ -1,4 +1,4 @@
-"""Checks of the catalog, against its own rules and against the records that were delivered."""
+"""Checks of the catalog: against its own rules, the delivered records and its earlier self."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,7 +13,7 @@ from flawdex.functions.columns import (
 from flawdex.functions.scores import nan_to_null, severity_band, tenths
 from flawdex.functions.times import moment
 from flawdex.operators.records import latest_by_id, loadable
-from flawdex.schemas import PUBLICATION_FLOOR, RECORD_ID
+from flawdex.schemas import CATALOG_COLUMNS, PUBLICATION_FLOOR, RECORD_ID
 
 _LABELS = ("attack_vector", "attack_complexity", "base_severity")
 
@@ -64,6 +64,17 @@ def reconcile(catalog: DataFrame, flat: DataFrame) -> DataFrame:
     )
 
 
+def merge_actions(before: DataFrame, after: DataFrame) -> DataFrame:
+    """The records after a merge, each marked 'inserted', 'updated' or 'kept'."""
+    earlier = before.select("id", F.struct("lastmodified_date").alias("earlier"))
+    action = (
+        F.when(F.isnull("earlier"), "inserted")
+        .when(F.equal_null("earlier.lastmodified_date", "lastmodified_date"), "kept")
+        .otherwise("updated")
+    )
+    return after.join(earlier, "id", "left").select(*CATALOG_COLUMNS, action.alias("merge_action"))
+
+
 def _content() -> Column:
     texts = (empty_to_null(name) for name in ("description", "reference_urls", *_LABELS))
     published = F.col("published_date").cast("string")

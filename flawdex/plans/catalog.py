@@ -1,18 +1,15 @@
 """Jobs that fill and maintain the stored catalog.
 
-Each changes the catalog in one atomic write, and changes nothing when it is run a second time.
+Each leaves a whole catalog if it stops, and changes no record when it is run a second time.
 """
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from flawdex.operators.items import flatten_items, rejected_items
 from flawdex.operators.records import current_records, latest_by_id, loadable, unloadable
 from flawdex.plans.concurrency import run_together
-from flawdex.schemas import CATALOG_COLUMNS, SOURCE_ROW
-from flawdex.sources.catalog import Catalog, as_stored, storage_month
+from flawdex.sources.catalog import Catalog
 from flawdex.sources.stored import Quarantine
-from flawdex.sources.workspace import cached
 
 
 class CatalogStore:
@@ -44,56 +41,17 @@ def upsert(deliveries: DataFrame, destination: str, label: str) -> CatalogStore:
     newest = latest_by_id(loadable(flatten_items(deliveries, "delivery_id")), ["delivery_id"])
     run_together(
         deliveries.sparkSession,
-        lambda: merge(newest, store.catalog),
+        lambda: store.catalog.merge(newest),
         lambda: store.invalid_items.append(rejected_items(deliveries, check_dates=True), label),
     )
     return store
 
 
-def merge(records: DataFrame, catalog: Catalog) -> None:
-    """Add records with new ids and replace outdated ones. ``records`` has one row per id.
+def backfill_year(source: DataFrame, destination: str, year: int) -> CatalogStore:
+    """Rebuild one publication year from flat records, and leave the other years as they are.
 
-    A stored record is outdated if its modification time is null or earlier. At equal times it
-    stays, unless both came from flat rows and its row arrived first. Deciding this reads only the
-    catalog's keys, and only the months that gain or lose a record are rewritten.
+    A revision can move a record to another year, so the year is chosen after each id's latest row.
     """
-    if not catalog.table.exists():
-        catalog.replace(records)
-        return
-    stored_keys = catalog.read().select(
-        "id",
-        F.col("lastmodified_date").alias("stored_time"),
-        F.col(SOURCE_ROW).alias("stored_row"),
-        storage_month().alias("stored_month"),
-    )
-    time, stored_time = F.col("lastmodified_date"), F.col("stored_time")
-    arrived_later = F.col(SOURCE_ROW) > F.col("stored_row")
-    wins = stored_time.isNull() | (time > stored_time) | ((time == stored_time) & arrived_later)
-    with cached(as_stored(records).join(stored_keys, "id", "left").where(wins)) as winners:
-        touched = winners.select(F.explode(F.array(storage_month(), "stored_month")).alias("month"))
-        months = touched.agg(F.collect_set("month")).first()[0]
-        if months:
-            unchanged = catalog.read(months).join(winners, "id", "left_anti")
-            catalog.replace_months(unchanged.unionByName(as_stored(winners)), months)
-
-
-def merge_actions(before: DataFrame, after: DataFrame) -> DataFrame:
-    """The records after a merge, each marked 'inserted', 'updated' or 'kept'."""
-    earlier = before.select("id", F.struct("lastmodified_date").alias("earlier"))
-    action = (
-        F.when(F.isnull("earlier"), "inserted")
-        .when(F.equal_null("earlier.lastmodified_date", "lastmodified_date"), "kept")
-        .otherwise("updated")
-    )
-    return after.join(earlier, "id", "left").select(*CATALOG_COLUMNS, action.alias("merge_action"))
-
-
-def backfill_year(source: DataFrame, catalog: Catalog, year: int) -> None:
-    """Rebuild one publication year from flat records, without touching the files of other years.
-
-    An id that the catalog holds under another year stays there.
-    """
-    months = [f"{year:04d}-{month:02d}" for month in range(1, 13)]
-    other_years = catalog.read([month for month in catalog.table.parts() if month not in months])
-    in_year = current_records(source).where(F.year("published_date") == year)
-    catalog.replace_months(in_year.join(other_years, "id", "left_anti"), months)
+    store = CatalogStore(source.sparkSession, destination)
+    store.catalog.replace_year(current_records(source), year)
+    return store

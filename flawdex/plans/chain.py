@@ -30,7 +30,7 @@ def build_catalog(
         combined.replace(ingest.records(), fingerprint)
 
     store = CatalogStore(spark, destination)
-    if {store.catalog.table.label(), store.unloadable_rows.label()} != {fingerprint}:
+    if {store.catalog.months.label(), store.unloadable_rows.label()} != {fingerprint}:
         load(combined.records(), destination, fingerprint)
 
     register(store.catalog.read(), table_name)

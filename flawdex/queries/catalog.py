@@ -6,10 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flawdex.operators import audits, records, sql
-from flawdex.plans.catalog import CatalogStore, backfill_year, load, merge_actions, upsert
+from flawdex.plans.catalog import CatalogStore, backfill_year, load, upsert
 from flawdex.plans.export import export_catalog
 from flawdex.schemas import CATALOG_COLUMNS, CSV_RECORD, SOURCE_ROW
-from flawdex.sources.catalog import Catalog
 from flawdex.sources.csv_files import from_shard, read_csv
 from flawdex.sources.inputs import read_table
 from flawdex.sources.stored import Quarantine
@@ -61,14 +60,15 @@ def catalog_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     catalog.replace(read_table(spark, data_dir, "cves"))
     before = catalog.read()
     upsert(read_table(spark, data_dir, "feed_items"), destination, label="feed_items")
-    return merge_actions(before, catalog.read())
+    return audits.merge_actions(before, catalog.read())
 
 
 def catalog_backfill_year(spark: SparkSession, data_dir: str, year: int = 2020) -> DataFrame:
     """A stored copy of the catalog after one year is rebuilt from the flat records."""
-    catalog = Catalog(spark, fresh_folder(spark, "backfill"))
+    destination = fresh_folder(spark, "backfill")
+    catalog = CatalogStore(spark, destination).catalog
     catalog.replace(read_table(spark, data_dir, "cves"))
-    backfill_year(read_table(spark, data_dir, "flat_records"), catalog, year)
+    backfill_year(read_table(spark, data_dir, "flat_records"), destination, year)
     origin = F.when(F.isnull(SOURCE_ROW), "kept").otherwise("rebuilt")
     return catalog.read().select(*CATALOG_COLUMNS, origin.alias("origin"))
 

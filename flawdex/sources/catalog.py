@@ -1,64 +1,145 @@
 """The stored catalog: one row per id, in Parquet."""
 
+import uuid
 from collections.abc import Collection
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flawdex.functions.scores import nan_to_null
 from flawdex.functions.times import Moment, to_datetime
+from flawdex.operators.records import latest_by_id, without_nan
 from flawdex.schemas import CATALOG_COLUMNS, SOURCE_ROW
 from flawdex.sources.stored import StoredTable
+from flawdex.sources.workspace import cached
+
+# Changes wait beside the months until they amount to this share of the records.
+MAX_PENDING_SHARE = 0.05
 
 _MONTH = "published_month"
 _UNDATED = "undated"
 
 
-def storage_month() -> Column:
-    """The partition that a record belongs in, spelled like '2020-07'."""
-    month = F.substring_index(F.col("published_date").cast("date").cast("string"), "-", 2)
-    return F.coalesce(month, F.lit(_UNDATED))
-
-
-def as_stored(records: DataFrame) -> DataFrame:
-    """Typed records with exactly the stored columns."""
-    source = F.col(SOURCE_ROW) if SOURCE_ROW in records.columns else F.lit(None).cast("bigint")
-    stored = records.select(*CATALOG_COLUMNS, source.alias(SOURCE_ROW))
-    return stored.withColumn("base_score", nan_to_null("base_score"))
-
-
 class Catalog:
     """A catalog partitioned by publication month and sorted by id.
 
-    Searches by date open only their months, lookups skip row groups by their range of ids, and a
-    change rewrites only the months it touches.
+    Searches by date open only their months, and lookups skip row groups by their range of ids.
+
+    Even a few revisions touch most months, so rewriting those on every merge would rewrite the
+    catalog. Small merges are appended to a table of pending changes instead, which readers see in
+    place of the records they replace. Once enough have gathered they are folded into the months.
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        self.table = StoredTable(spark, path, partition_by=_MONTH)
-
-    def read(self, months: Collection[str] | None = None) -> DataFrame:
-        """All records, or those of some values of `storage_month`."""
-        return self.table.read(months).drop(_MONTH)
-
-    def read_covering(self, start: Moment | None, end: Moment | None) -> DataFrame:
-        """The months that can hold records published from ``start`` to ``end``."""
-        if not start and not end:
-            return self.read()
-        first = to_datetime(start).isoformat()[:7] if start else "0001-01"
-        last = to_datetime(end).isoformat()[:7] if end else "9999-12"
-        return self.read([month for month in self.table.parts() if first <= month <= last])
+        self.path = path
+        self.months = StoredTable(spark, f"{path}/months", partition_by=_MONTH)
+        self._spark = spark
+
+    def read(self, start: Moment | None = None, end: Moment | None = None) -> DataFrame:
+        """All records, or those of the whole months that cover ``start`` to ``end``."""
+        if start or end:
+            first, last = _month_name(start or "0001-01-01"), _month_name(end or "9999-12-31")
+            months = [name for name in self.months.parts() if first <= name <= last]
+            is_wanted = _month().between(first, last)
+        else:
+            months, is_wanted = None, F.lit(True)
+        stored, pending = self._read_months(months), self._pending()
+        if not pending.exists():
+            return stored
+        return _overlay(stored, latest_by_id(pending.read(), [SOURCE_ROW])).where(is_wanted)
 
     def replace(self, records: DataFrame, label: str = "all") -> None:
-        """Make the records the whole catalog."""
-        self.table.replace(_laid_out(records), label)
-
-    def replace_months(self, records: DataFrame, months: Collection[str]) -> None:
-        """Make the records the content of those months, and leave all other files as they are."""
-        self.table.replace_partitions(_laid_out(records), months)
+        """Make the records, one per id, the whole catalog."""
+        self.months.replace(_laid_out(records), label)
+
+    def replace_year(self, records: DataFrame, year: int) -> None:
+        """Make the records of that year its whole content, and leave other years' files alone.
+
+        An id that the catalog holds under another year stays there.
+        """
+        self.fold_pending()
+        months = [f"{year:04d}-{month:02d}" for month in range(1, 13)]
+        other_years = self._read_months(self.months.parts().keys() - months)
+        added = records.where(_month().isin(months)).join(other_years, "id", "left_anti")
+        self.months.replace_partitions(_laid_out(added), months)
+
+    def merge(self, records: DataFrame) -> None:
+        """Add the records with new ids and replace outdated ones. ``records`` has one row per id.
+
+        A stored record is outdated if its modification time is null or earlier. At equal times it
+        stays, unless both came from flat rows and its row arrived first. So merging the same
+        records again changes nothing.
+        """
+        if not self.months.exists():
+            self.replace(records)
+            return
+        with cached(_changes(self.read(), records)) as changes:
+            count, pending = changes.count(), self._pending()
+            if count == 0:
+                return
+            waiting = pending.read().count() if pending.exists() else 0
+            if waiting + count <= MAX_PENDING_SHARE * self.months.read().count():
+                pending.append(changes.hint("rebalance"), uuid.uuid4().hex)
+            elif waiting:
+                self._fold(changes.unionByName(pending.read()))
+            else:
+                self._fold(changes, are_distinct=True)
+
+    def fold_pending(self) -> None:
+        """Rewrite the months that pending changes touch, so that reading needs no join."""
+        pending = self._pending()
+        if pending.exists():
+            self._fold(pending.read())
+
+    def _fold(self, changes: DataFrame, are_distinct: bool = False) -> None:
+        touched = changes.select(F.explode(F.array(_month(), "replaced_month")).alias("month"))
+        months = touched.agg(F.collect_set("month")).first()[0]
+        latest = changes if are_distinct else latest_by_id(changes, [SOURCE_ROW])
+        merged = _overlay(self._read_months(months), latest)
+        self.months.replace_partitions(_laid_out(merged), months)
+
+    def _pending(self) -> StoredTable:
+        """Each version of the months has its own, so publishing a new one also clears them."""
+        return StoredTable(self._spark, f"{self.path}/pending/after-{self.months.version()}")
+
+    def _read_months(self, months: Collection[str] | None = None) -> DataFrame:
+        return self.months.read(months).drop(_MONTH)
+
+
+def _changes(stored: DataFrame, records: DataFrame) -> DataFrame:
+    """The records that win a merge, with their ``replaced_month``. Reads only the stored keys."""
+    keys = stored.select(
+        "id",
+        F.col("lastmodified_date").alias("stored_time"),
+        F.col(SOURCE_ROW).alias("stored_row"),
+        _month().alias("replaced_month"),
+    )
+    time, stored_time = F.col("lastmodified_date"), F.col("stored_time")
+    arrived_later = F.col(SOURCE_ROW) > F.col("stored_row")
+    wins = stored_time.isNull() | (time > stored_time) | ((time == stored_time) & arrived_later)
+    winners = _as_stored(records).join(keys, "id", "left").where(wins)
+    return winners.drop("stored_time", "stored_row")
+
+
+def _overlay(stored: DataFrame, changes: DataFrame) -> DataFrame:
+    return stored.join(changes, "id", "left_anti").unionByName(_as_stored(changes))
+
+
+def _as_stored(records: DataFrame) -> DataFrame:
+    source = F.col(SOURCE_ROW) if SOURCE_ROW in records.columns else F.lit(None).cast("bigint")
+    return without_nan(records).select(*CATALOG_COLUMNS, source.alias(SOURCE_ROW))
 
 
 def _laid_out(records: DataFrame) -> DataFrame:
     # Unlike a repartition, a rebalance splits a large month over many tasks.
-    monthly = as_stored(records).withColumn(_MONTH, storage_month())
+    monthly = _as_stored(records).withColumn(_MONTH, _month())
     return monthly.hint("rebalance", _MONTH).sortWithinPartitions(_MONTH, "id")
+
+
+def _month() -> Column:
+    """The partition that a record belongs in, spelled like '2020-07'."""
+    month = F.substring_index(F.col("published_date").cast("date").cast("string"), "-", 2)
+    return F.coalesce(month, F.lit(_UNDATED))
+
+
+def _month_name(when: Moment) -> str:
+    return to_datetime(when).date().isoformat().rsplit("-", 1)[0]

@@ -18,7 +18,6 @@ from pyspark.sql.types import StructType
 from flawdex.sources import csv_files
 from flawdex.sources.folders import Folder
 
-_VERSION = "version"
 _MANIFEST = "_manifest.json"
 _READ_OPTIONS = {"parquet": {}, "csv": csv_files.READ_OPTIONS}
 _WRITE_OPTIONS = {"parquet": {}, "csv": csv_files.WRITE_OPTIONS}
@@ -46,6 +45,12 @@ class StoredTable:
         self._format = file_format
         self._partition_by = partition_by
 
+    def version(self) -> int:
+        """The number of the current version; 0 before anything is published."""
+        newest_first = reversed(self._versions())
+        published = (n for n in newest_first if self._folder.has(f"{_folder_of(n)}/{_MANIFEST}"))
+        return next(published, 0)
+
     def label(self) -> str | None:
         """The label of the last write, by which a restarted job sees what is done already."""
         manifest = self._manifest()
@@ -53,7 +58,7 @@ class StoredTable:
 
     def exists(self) -> bool:
         """Whether anything has been published."""
-        return self._manifest() is not None
+        return self.version() > 0
 
     def parts(self) -> dict[str, str]:
         """The name of each current part, with its folder relative to the table's path."""
@@ -98,9 +103,9 @@ class StoredTable:
 
     def superseded(self) -> list[str]:
         """The data folders that the table no longer uses, for a retention job to remove."""
-        current, used = self._current_version() or "", set(self.parts().values())
+        current, used = self.version(), set(self.parts().values())
         unused = []
-        for version in filter(lambda name: name < current, self._versions()):
+        for version in (_folder_of(number) for number in self._versions() if number < current):
             folders = set(self._partitions(version).values()) or {version}
             unused += sorted(folders - used) if folders & used else [version]
         return [f"{self.path}/{folder}" for folder in unused]
@@ -108,8 +113,7 @@ class StoredTable:
     def _publish(
         self, rows: DataFrame, label: str, kept: dict[str, str], part: str | None = None
     ) -> None:
-        numbers = [int(name.split("=")[1]) for name in self._versions()]
-        version = f"{_VERSION}={max(numbers, default=0) + 1:09d}"
+        version = _folder_of(max(self._versions(), default=0) + 1)
         writer = self._arranged(rows).write.options(**_WRITE_OPTIONS[self._format])
         writer.save(f"{self.path}/{version}", self._format, partitionBy=self._partition_by)
         written = self._partitions(version) if self._partition_by else {part or label: version}
@@ -123,19 +127,13 @@ class StoredTable:
         names = self._folder.names(f"{version}/*=*")
         return {name.split("=")[1]: f"{version}/{name}" for name in names}
 
-    def _versions(self) -> list[str]:
-        return self._folder.names(f"{_VERSION}=*")
-
-    def _current_version(self) -> str | None:
-        newest_first = reversed(self._versions())
-        published = (name for name in newest_first if self._folder.has(f"{name}/{_MANIFEST}"))
-        return next(published, None)
+    def _versions(self) -> list[int]:
+        return [int(name.split("=")[1]) for name in self._folder.names("version=*")]
 
     def _manifest(self) -> _Manifest | None:
-        version = self._current_version()
-        if version is None:
+        if not (version := self.version()):
             return None
-        return _Manifest(**json.loads(self._folder.read_text(f"{version}/{_MANIFEST}")))
+        return _Manifest(**json.loads(self._folder.read_text(f"{_folder_of(version)}/{_MANIFEST}")))
 
 
 class Quarantine(StoredTable):
@@ -143,3 +141,7 @@ class Quarantine(StoredTable):
 
     def _arranged(self, rows: DataFrame) -> DataFrame:
         return rows.hint("rebalance")
+
+
+def _folder_of(version: int) -> str:
+    return f"version={version:09d}"

@@ -10,7 +10,7 @@ from flawdex.operators.lists import LIST_LENGTH, RECENT_AFTER, home_lists
 from flawdex.operators.profiling import daily_changes, field_counts
 from flawdex.operators.records import current_records, latest_by_id, loadable, unloadable
 from flawdex.operators.shards import EXCLUDED_NAMES
-from flawdex.plans.catalog import CatalogStore, merge
+from flawdex.plans.catalog import CatalogStore
 from flawdex.plans.concurrency import run_together
 from flawdex.plans.consolidate import COUNTED_FIELDS, Combined
 from flawdex.schemas import SOURCE_ROW
@@ -47,7 +47,7 @@ class CatalogUpdates(StreamJob):
     def apply(self, batch: DataFrame, label: str) -> None:
         run_together(
             batch.sparkSession,
-            lambda: merge(current_records(batch), self.store.catalog),
+            lambda: self.store.catalog.merge(current_records(batch)),
             lambda: append_once(self.store.unloadable_rows, unloadable(batch), label),
         )
 
@@ -80,9 +80,9 @@ class HomeLists(StreamJob):
     def apply(self, batch: DataFrame, label: str) -> None:
         texts = dict.fromkeys(["description", "reference_urls"], F.lit(None).cast("string"))
         arrived = loadable(batch).withColumns(texts).withColumnRenamed("row_id", SOURCE_ROW)
-        merge(latest_by_id(arrived, [SOURCE_ROW]), self._candidates)
+        self._candidates.merge(latest_by_id(arrived, [SOURCE_ROW]))
 
-        candidates = self._candidates.read_covering(self._recent_after, None)
+        candidates = self._candidates.read(start=self._recent_after)
         if candidates.limit(LIST_LENGTH).count() < LIST_LENGTH:
             candidates = self._candidates.read()
         self.lists.replace(home_lists(candidates, self._recent_after), label)

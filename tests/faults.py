@@ -6,6 +6,7 @@ from pathlib import Path
 
 import pytest
 
+from flawdex.sources.catalog import Catalog
 from flawdex.sources.folders import Folder
 from flawdex.sources.stored import StoredTable
 
@@ -15,12 +16,12 @@ class Stopped(Exception):
 
 
 @contextmanager
-def stopping_before(table: StoredTable) -> Iterator[None]:
+def stopping_before(table: StoredTable | Catalog) -> Iterator[None]:
     """Crash at the worst time: when the table's new files are written but not yet published."""
     create_text = Folder.create_text
 
     def create_or_stop(folder: Folder, name: str, text: str) -> None:
-        if folder.path == table.path:
+        if Path(folder.path).is_relative_to(table.path):
             raise Stopped(table.path)
         create_text(folder, name, text)
 

@@ -2,7 +2,12 @@
 
 import pytest
 
-from flawdex.plans.catalog import backfill_year, load, merge_actions, upsert
+from flawdex.operators.audits import merge_actions
+from flawdex.operators.records import current_records
+from flawdex.plans.catalog import backfill_year, load, upsert
+from flawdex.sources import catalog as storage
+from flawdex.sources.inputs import read_table
+from tests.comparing import assert_same_rows
 from tests.faults import Stopped, stopping_before
 from tests.rows import flat_row, item, table, values
 
@@ -32,13 +37,13 @@ def test_unloadable_rows_are_set_aside_before_ids_are_compared(store):
 
 
 def test_a_range_of_dates_opens_only_its_months(store):
-    assert values(store.catalog.read_covering("2019-07-01", "2020-05-01"), "id") == ["B"]
-    assert values(store.catalog.read_covering("2020-05-01", None), "id") == ["B", "C"]
-    assert store.catalog.read_covering(None, "2001-01-01").isEmpty()
+    assert values(store.catalog.read("2019-07-01", "2020-05-01"), "id") == ["B"]
+    assert values(store.catalog.read("2020-05-01", None), "id") == ["B", "C"]
+    assert store.catalog.read(None, "2001-01-01").isEmpty()
 
 
 def test_a_merge_rewrites_only_the_months_that_change(spark, store, tmp_path):
-    before, months_before = store.catalog.read(), store.catalog.table.parts()
+    before, months_before = store.catalog.read(), store.catalog.months.parts()
     moved = item("B", published=JULY_2020, modified=LATER)
     same_time = item("A", published=JULY_2020)
     new, invalid = item("D", published=JULY_2020), item("C", modified="x")
@@ -47,27 +52,28 @@ def test_a_merge_rewrites_only_the_months_that_change(spark, store, tmp_path):
 
     actions = dict(values(merge_actions(before, store.catalog.read()), "id", "merge_action"))
     assert actions == {"A": "kept", "B": "updated", "C": "kept", "D": "inserted"}
-    months = store.catalog.table.parts()
+    months = store.catalog.months.parts()
     assert sorted(months) == ["2019-06", "2020-07", "2021-03"]
     assert all(months[month] == months_before[month] for month in ("2019-06", "2021-03"))
-    assert store.catalog.table.superseded() == [f"{tmp_path}/catalog/{months_before['2020-05']}"]
+    emptied = f"{store.catalog.months.path}/{months_before['2020-05']}"
+    assert store.catalog.months.superseded() == [emptied]
 
     upsert(items, str(tmp_path), "monday")
-    assert store.catalog.table.parts() == months
+    assert store.catalog.months.parts() == months
     assert values(store.invalid_items.read(), "reasons") == [["bad_modified_date"]]
 
 
 def test_a_stopped_merge_leaves_a_whole_table_and_can_be_rerun(spark, store, tmp_path):
     items = deliveries(spark, item("D"))
-    with stopping_before(store.catalog.table), pytest.raises(Stopped):
+    with stopping_before(store.catalog), pytest.raises(Stopped):
         upsert(items, str(tmp_path), "monday")
     assert values(store.catalog.read(), "id") == ["A", "B", "C"]
     upsert(items, str(tmp_path), "monday")
     assert values(store.catalog.read(), "id") == ["A", "B", "C", "D"]
 
 
-def test_a_backfill_leaves_the_files_of_other_years_alone(spark, store):
-    months_before = store.catalog.table.parts()
+def test_a_backfill_leaves_the_files_of_other_years_alone(spark, store, tmp_path):
+    months_before = store.catalog.months.parts()
     rows = [
         flat_row(1, "A", publisheddate=JULY_2020),
         flat_row(2, "D", publisheddate=JULY_2020),
@@ -75,7 +81,50 @@ def test_a_backfill_leaves_the_files_of_other_years_alone(spark, store):
         flat_row(4, "E", publisheddate=JUNE_2019, lastmodifieddate=LATER),
     ]
     for _ in range(2):
-        backfill_year(table(spark, "flat_records", rows), store.catalog, 2020)
+        backfill_year(table(spark, "flat_records", rows), str(tmp_path), 2020)
         assert values(store.catalog.read(), "id") == ["A", "C", "D"]
-    months = store.catalog.table.parts()
+    months = store.catalog.months.parts()
     assert all(months[month] == months_before[month] for month in ("2019-06", "2021-03"))
+
+
+def test_small_merges_stay_pending_until_enough_gather(spark, store, tmp_path, monkeypatch):
+    monkeypatch.setattr(storage, "MAX_PENDING_SHARE", 2 / 3)
+    catalog, months_before = store.catalog, store.catalog.months.parts()
+
+    def deliver(*items):
+        upsert(deliveries(spark, *items), str(tmp_path), "monday")
+
+    deliver(item("B", published=JULY_2020, modified=LATER))
+    deliver(item("B", published=JUNE_2019, modified="2021-05-01T00:00Z"))
+    assert catalog.months.parts() == months_before
+    assert values(catalog.read(end="2019-12-31"), "id") == ["A", "B"]
+    assert values(catalog.read(start="2020-01-01"), "id") == ["C"]
+
+    deliver(item("B", modified=LATER), item("D"))
+    assert values(catalog.months.read(), "id", "published_month") == [
+        ("A", "2019-06"),
+        ("B", "2019-06"),
+        ("C", "2021-03"),
+        ("D", "2021-03"),
+    ]
+
+
+def test_pending_changes_survive_a_backfill_but_not_a_load(spark, store, tmp_path, monkeypatch):
+    monkeypatch.setattr(storage, "MAX_PENDING_SHARE", 1)
+    rows = table(spark, "flat_records", [flat_row(1, "E", publisheddate=JULY_2020)])
+    upsert(deliveries(spark, item("D")), str(tmp_path), "monday")
+    backfill_year(rows, str(tmp_path), 2020)
+    assert values(store.catalog.read(), "id") == ["A", "C", "D", "E"]
+    upsert(deliveries(spark, item("F")), str(tmp_path), "tuesday")
+    load(rows, str(tmp_path))
+    assert values(store.catalog.read(), "id") == ["E"]
+
+
+def test_many_merges_in_any_order_equal_one_load(spark, awkward_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(storage, "MAX_PENDING_SHARE", 1.5)
+    flat = read_table(spark, str(awkward_dir), "flat_records")
+    catalog = storage.Catalog(spark, str(tmp_path))
+    for batch in (3, 0, 4, 0, 1, 2):
+        catalog.merge(current_records(flat.where(flat.row_id % 5 == batch)))
+    assert catalog.months.version() == 2
+    assert_same_rows(catalog.read().collect(), current_records(flat).collect())

@@ -108,7 +108,7 @@ def test_the_chain_redoes_only_what_is_unfinished_or_outdated(spark, tmp_path, m
 
     tied = fetch(1, item("A", ["b"]), item("A", ["c"], urls=[]), item("A", ["a"]), item(""))
     store = chain.CatalogStore(spark, str(tmp_path))
-    with stopping_before(store.catalog.table), pytest.raises(Stopped):
+    with stopping_before(store.catalog), pytest.raises(Stopped):
         chain.build_catalog(runs, tied, str(tmp_path))
 
     with monkeypatch.context() as finished:

@@ -32,7 +32,7 @@ CASES = {
     "run-progress": Case(attrgetter("progress"), sql.STREAM_RUN_PROGRESS),
     "revisions": Case(attrgetter("revisions"), sql.STREAM_DISTINCT_REVISIONS, "delivery_id"),
     "consolidate": Case(attrgetter("combined.counts"), sql.STREAM_SHARD_CONSOLIDATE),
-    "upsert": Case(attrgetter("store.catalog.table"), sql.STREAM_CATALOG_UPSERT),
+    "upsert": Case(attrgetter("store.catalog"), sql.STREAM_CATALOG_UPSERT),
     "daily-changes": Case(attrgetter("counts"), sql.STREAM_DAILY_SEVERITY_COUNTS),
     "home-lists": Case(attrgetter("lists"), sql.STREAM_HOME_LISTS),
     "alerts": Case(attrgetter("alerts"), sql.STREAM_SEARCH_ALERTS, "row_id"),
