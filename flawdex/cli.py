@@ -1,6 +1,7 @@
 """Ingest, catalog, search and analyse software vulnerability records."""
 
 import argparse
+import logging
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -41,6 +42,8 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     """Run one command, and print its result or save it as Parquet."""
     parser = _parser()
     args = parser.parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger("flawdex").setLevel(logging.INFO)
     try:
         result = args.command(spark or build_session(), args)
     except (ValueError, FileNotFoundError) as problem:

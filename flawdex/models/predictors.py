@@ -9,7 +9,7 @@ from abc import ABC, abstractmethod
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.ml import Estimator, Pipeline, PipelineModel
+from pyspark.ml import Estimator, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import HashingTF, RegexTokenizer
 from pyspark.ml.regression import LinearRegression
@@ -20,6 +20,7 @@ from flawdex.functions.scores import nan_to_null
 from flawdex.functions.times import Moment, moment
 from flawdex.schemas import ATTACK_VECTORS, SEVERITIES
 from flawdex.sources.stored import StoredTable
+from flawdex.sources.workspace import cached
 
 TRAIN_BEFORE = "2020-10-01"
 FEATURES = 2**14
@@ -156,12 +157,13 @@ class Predictor:
         return model.transform(_with_text(records)).select(*records.columns, predicted)
 
     def _fit(self, examples: DataFrame) -> PipelineModel:
-        stages = [
+        encoding = [
             RegexTokenizer(inputCol="text", outputCol="words", pattern=r"\p{L}{2,}", gaps=False),
             HashingTF(inputCol="words", outputCol="features", numFeatures=FEATURES, binary=True),
-            self._target.learner(),
         ]
-        return Pipeline(stages=stages).fit(_with_text(examples))
+        encoded = PipelineModel(encoding).transform(_with_text(examples))
+        with cached(encoded.select("label", "features")) as training:
+            return PipelineModel([*encoding, self._target.learner().fit(training)])
 
 
 def _with_text(records: DataFrame) -> DataFrame:

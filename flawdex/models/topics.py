@@ -1,9 +1,9 @@
 """Recurring kinds of flaw, found by clustering the descriptions.
 
 Advisories are mostly stock phrases and product names, and clusters of plain word counts follow
-those. A word that names a flaw or its effect differs in one way: it says something about the
-record's severity. So words are weighted by how much they say, and records are clustered by the
-direction of their weighted words.
+those. So words are weighted first: by how much they say about a record's severity, which singles
+out flaws and their effects, and more still if they are common terms for a weakness. Records are
+then clustered by the direction of their weighted words.
 """
 
 from collections.abc import Iterable
@@ -21,7 +21,15 @@ from flawdex.schemas import ATTACK_VECTORS, SEVERITIES
 from flawdex.sources.workspace import cached
 
 VOCABULARY_SIZE = 2_000
-KEYWORDS_PER_TOPIC = 8
+KEYWORDS_PER_TOPIC = 6
+
+# Words that the customary names of software weaknesses are built around.
+WEAKNESS_TERMS = """
+    authentication authorization bypass clear-text cleartext confusion corruption dereference
+    deserialization disclosure escalation exhaustion exposure fixation forgery free hard-coded
+    injection leak loop out-of-bounds over-read overflow permission pointer race recursion scripting
+    smuggling traversal underflow uninitialised uninitialized upload validation
+""".split()
 
 _METRICS = ["attack_vector", "base_severity"]
 _BETWEEN_WORDS = r"[\s.,;:!?()]+"
@@ -36,8 +44,9 @@ _ANY_RECORD_WEIGHT = 1e-3
 # Evidence about severity, in nats, that an unrelated word seldom exceeds by chance.
 _CHANCE_EVIDENCE = 12.0
 
-# The information that every word is credited with, so that unscored catalogs can be clustered too.
-_BASE_INFORMATION = 0.005
+# The information that a word is credited with before any severity is looked at.
+_WEAKNESS_CREDIT = 5.0
+_OTHER_CREDIT = 0.005
 
 
 @dataclass(frozen=True)
@@ -57,7 +66,7 @@ class Topics:
         return placed.select("id", "topic_id", F.get(labels, F.col("topic_id")).alias("keywords"))
 
 
-def discover_topics(catalog: DataFrame, count: int = 16, steps: int = 8) -> Topics:
+def discover_topics(catalog: DataFrame, count: int = 24, steps: int = 6) -> Topics:
     """Find up to ``count`` topics. A catalog in which no word recurs has one, without keywords."""
     worded = _with_words(catalog)
     weights = _word_weights(worded)
@@ -95,7 +104,8 @@ def _word_weights(worded: DataFrame) -> dict[str, float]:
     scored = F.when(F.isnotnull("expected"), records)
     observed = scored / F.sum(scored).over(Window.partitionBy("word", "attack_vector"))
     information = F.greatest((F.sum("evidence") - _CHANCE_EVIDENCE) / F.sum(records), F.lit(0.0))
-    weight = F.sqrt(information + _BASE_INFORMATION)
+    credit = F.when(F.col("word").isin(WEAKNESS_TERMS), _WEAKNESS_CREDIT).otherwise(_OTHER_CREDIT)
+    weight = F.sqrt(information + credit)
     commonest = (
         worded.select(*_METRICS, F.explode("words").alias("word"))
         .groupBy("word", *_METRICS)

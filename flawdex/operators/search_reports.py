@@ -10,6 +10,7 @@ from flawdex.operators.ordering import explode_range, number_rows
 from flawdex.operators.saved_searches import SavedSearches
 from flawdex.operators.search import PER_PAGE, hit_order, page_figures
 from flawdex.operators.skew import find_hot_keys, salted_join
+from flawdex.sources.workspace import cached
 
 FACETS = ["base_severity", "attack_vector", "attack_complexity"]
 
@@ -109,7 +110,10 @@ def requested_pages(requests: DataFrame, forms: DataFrame, catalog: DataFrame) -
     searches = SavedSearches(forms)
     shown = ["id", "published_date", "base_score", "base_severity"]
     found = searches.matches(catalog).select("search_id", F.explode("tiers").alias("tier"), *shown)
-    placed = number_rows(found, ["search_id", *hit_order()]).withColumnRenamed("row_num", "place")
+    # A range sort reads its input twice, and matching costs more than keeping the hits.
+    with cached(found):
+        numbered = number_rows(found, ["search_id", *hit_order()])
+    placed = numbered.withColumnRenamed("row_num", "place")
     extents = placed.groupBy("search_id").agg(
         (F.min("place") - 1).alias("offset"), F.count("*").alias("total")
     )

@@ -9,6 +9,7 @@ A table has one writer at a time.
 """
 
 import json
+import logging
 from collections.abc import Collection
 from typing import NamedTuple
 
@@ -18,6 +19,8 @@ from pyspark.sql.types import StructType
 from flawdex.sources import csv_files
 from flawdex.sources.folders import Folder
 
+_LOG = logging.getLogger(__name__)
+
 _MANIFEST = "_manifest.json"
 _READ_OPTIONS = {"parquet": {}, "csv": csv_files.READ_OPTIONS}
 _WRITE_OPTIONS = {"parquet": {}, "csv": csv_files.WRITE_OPTIONS}
@@ -119,6 +122,7 @@ class StoredTable:
         written = self._partitions(version) if self._partition_by else {part or label: version}
         manifest = _Manifest(label, rows.schema.jsonValue(), kept | written)
         self._folder.create_text(f"{version}/{_MANIFEST}", json.dumps(manifest._asdict()))
+        _LOG.info("published %s/%s", self.path, version)
 
     def _arranged(self, rows: DataFrame) -> DataFrame:
         return rows

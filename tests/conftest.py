@@ -16,6 +16,8 @@ def spark(tmp_path_factory):
             "spark.driver.memory": "4g",
             "spark.log.level": "ERROR",
             "spark.sql.shuffle.partitions": "8",
+            # One test takes shuffle output away far more often than a real cluster would.
+            "spark.stage.maxConsecutiveAttempts": "100",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
             # A zone with daylight saving time shows that no result depends on the session's zone.

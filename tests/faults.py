@@ -1,10 +1,12 @@
-"""Stopping a job half way, and seeing which files it has touched."""
+"""Stopping or disturbing a job half way, and seeing which files it has touched."""
 
+import threading
 from collections.abc import Iterator
 from contextlib import contextmanager
 from pathlib import Path
 
 import pytest
+from pyspark.sql import SparkSession
 
 from flawdex.sources.catalog import Catalog
 from flawdex.sources.folders import Folder
@@ -30,6 +32,31 @@ def stopping_before(table: StoredTable | Catalog) -> Iterator[None]:
         yield
 
 
+@contextmanager
+def losing_executor_state(spark: SparkSession) -> Iterator[None]:
+    """Again and again, drop what a lost executor takes with it: shuffle output and cached blocks.
+
+    The pauses grow, so that any job gets through in the end.
+    """
+    services = spark._jvm.org.apache.spark.SparkEnv.get()
+    has_ended = threading.Event()
+
+    def lose() -> None:
+        pause = 0.05
+        while not has_ended.wait(pause := pause * 1.01):
+            services.mapOutputTracker().removeOutputsOnExecutor(services.executorId())
+            for cached_id in list(spark.sparkContext._jsc.getPersistentRDDs().keys()):
+                services.blockManager().master().removeRdd(cached_id, False)
+
+    saboteur = threading.Thread(target=lose)
+    saboteur.start()
+    try:
+        yield
+    finally:
+        has_ended.set()
+        saboteur.join()
+
+
 def files_under(folder: Path) -> dict[Path, int]:
     """Every file below a folder, with the time of its last change."""
     return {path: path.stat().st_mtime_ns for path in folder.rglob("*") if path.is_file()}

@@ -3,8 +3,10 @@
 import pytest
 
 from flawdex.operators.audits import merge_actions
-from flawdex.operators.records import current_records
+from flawdex.operators.records import current_records, is_loadable, without_nan
 from flawdex.plans.catalog import backfill_year, load, upsert
+from flawdex.plans.consolidate import consolidate
+from flawdex.plans.export import export_catalog
 from flawdex.sources import catalog as storage
 from flawdex.sources.inputs import read_table
 from tests.comparing import assert_same_rows
@@ -128,3 +130,12 @@ def test_many_merges_in_any_order_equal_one_load(spark, awkward_dir, tmp_path, m
         catalog.merge(current_records(flat.where(flat.row_id % 5 == batch)))
     assert catalog.months.version() == 2
     assert_same_rows(catalog.read().collect(), current_records(flat).collect())
+
+
+def test_an_exported_catalog_loads_back_the_same(spark, data_root, tmp_path):
+    original = read_table(spark, str(data_root / "sf0.1"), "cves")
+    export_catalog(original, str(tmp_path / "landing" / "export.csv"))
+    combined = consolidate(spark, str(tmp_path / "landing"), str(tmp_path))
+    reloaded = load(combined.records(), str(tmp_path)).catalog.read().select(*original.columns)
+    expected = without_nan(original).replace("", None).where(is_loadable())
+    assert_same_rows(reloaded.collect(), expected.collect())

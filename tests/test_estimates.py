@@ -141,6 +141,7 @@ def test_one_example_or_none_is_no_failure(spark, tmp_path, target, only_value):
 def test_topics_follow_the_flaw_and_not_the_stock_phrases(spark):
     draw = random.Random(0)
     flaws = {"heap overflow": "CRITICAL", "cross-site scripting": "MEDIUM", "timing leak": "LOW"}
+    flaws["predictable nonce"] = "HIGH"
     phrases = [
         "An audit of Acme Portal 1.2 turned up {} in src/main.c.",
         "Globex Router mishandles saved settings, causing {}.",
@@ -152,10 +153,10 @@ def test_topics_follow_the_flaw_and_not_the_stock_phrases(spark):
         for number in range(100)
     ]
     catalog = table(spark, "cves", [*rows, record("wordless", None, None)])
-    assigned = discover_topics(catalog, count=3).assign(catalog)
+    assigned = discover_topics(catalog, count=4).assign(catalog)
     flaw = F.regexp_replace("id", " [0-9]+", "").alias("flaw")
     found = assigned.where(F.col("id") != "wordless").select(flaw, "keywords").distinct().collect()
-    assert assigned.count() == 301 and len(found) == 3
+    assert assigned.count() == 401 and len(found) == 4
     assert all(set(row.keywords.split(", ")[:2]) == set(row.flaw.split()) for row in found)
 
 

@@ -3,6 +3,7 @@
 import pytest
 
 from tests.comparing import STATEMENTS, compare_all
+from tests.faults import losing_executor_state
 
 SIZE_DEPENDENT = [
     "catalog_change_log",
@@ -74,3 +75,18 @@ class TestOnLargeScalePaths:
     @pytest.mark.parametrize("name", SIZE_DEPENDENT)
     def test_matches_sql(self, comparisons, name):
         comparisons[name].result()
+
+
+def test_results_survive_the_loss_of_executors(spark, data_root):
+    names = [
+        "feed_ingest",
+        "mention_chain_roots",
+        "records_dense_index",
+        "related_record_groups",
+        "search_batch_pages",
+        "stream_catalog_upsert",
+    ]
+    with losing_executor_state(spark):
+        comparisons = compare_all(spark, names, data_root / "sf0.01")
+    for comparison in comparisons.values():
+        comparison.result()
