@@ -53,9 +53,8 @@ def answer_lookups(requests: DataFrame, catalog: DataFrame) -> DataFrame:
 
 def most_viewed(requests: DataFrame, catalog: DataFrame, count: int = LIST_LENGTH) -> DataFrame:
     """Each day's most requested records, with their share of the day's successful lookups."""
-    views = _requests_per_id(requests, day_of("requested_at").alias("request_day")).join(
-        catalog.select("id", "base_severity"), "id"
-    )
+    per_day = _requests_per_id(requests.distinct(), day_of("requested_at").alias("request_day"))
+    views = per_day.join(catalog.select("id", "base_severity"), "id")
     day_totals = views.groupBy("request_day").agg(F.sum("requests").alias("day_total"))
     return (
         first_rows_per_group(views, ["request_day"], [F.desc("requests"), "id"], count)
@@ -72,7 +71,10 @@ def most_viewed(requests: DataFrame, catalog: DataFrame, count: int = LIST_LENGT
 
 
 def hourly_outcomes(requests: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Per hour: the lookups, those that found nothing, and those that found an unscored record."""
+    """Per hour: the lookups, those that found nothing, and those that found an unscored record.
+
+    Every row counts, so repeated requests have to be removed first.
+    """
     records = catalog.select("id", F.isnull("base_severity").alias("is_unscored"))
 
     def requests_where(condition: Column) -> Column:
@@ -106,8 +108,7 @@ def near_misses(requests: DataFrame, catalog: DataFrame) -> DataFrame:
 
 def _requests_per_id(requests: DataFrame, period: Column) -> DataFrame:
     """Counting before the join leaves even the most popular id one row per period."""
-    distinct = requests.select("request_id", "requested_at", "cve_id").distinct()
-    return distinct.groupBy(period, F.col("cve_id").alias("id")).agg(F.count("*").alias("requests"))
+    return requests.groupBy(period, F.col("cve_id").alias("id")).agg(F.count("*").alias("requests"))
 
 
 def _displayed() -> list[Column | str]:

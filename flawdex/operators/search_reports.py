@@ -3,18 +3,22 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flawdex.functions.columns import or_not_available
+from flawdex.functions.columns import or_not_available, quotient
 from flawdex.functions.scores import nan_to_null, rounded, score_statistics
 from flawdex.functions.times import month_of
 from flawdex.operators.ordering import explode_range, number_rows
-from flawdex.operators.saved_searches import SavedSearches
+from flawdex.operators.saved_searches import CRITERIA, SavedSearches
 from flawdex.operators.search import PER_PAGE, hit_order, page_figures
 from flawdex.operators.skew import find_hot_keys, salted_join
 from flawdex.sources.workspace import cached
 
 FACETS = ["base_severity", "attack_vector", "attack_complexity"]
 
+# A page with more rows than this meets its requests part by part, in separate tasks.
+PAGE_PART_ROWS = 100_000
+
 _PAGE_KEY = ["search_id", "page", "per_page"]
+_PART_KEY = [*_PAGE_KEY, "part"]
 
 
 def summaries(forms: DataFrame, catalog: DataFrame) -> DataFrame:
@@ -72,13 +76,10 @@ def monthly_matches(forms: DataFrame, catalog: DataFrame) -> DataFrame:
 
 def literal_matches(forms: DataFrame, catalog: DataFrame) -> DataFrame:
     """Every distinct keyword, taken literally, with each record that has it in its best tier."""
-    unset = {name: F.lit("") for name in forms.columns}
-    keyword = F.lower("keyword")
-    keyword_forms = (
-        forms.where(F.col("keyword") != "")
-        .withColumns(unset | {"search_id": keyword, "keyword": keyword})
-        .distinct()
-    )
+    keywords = forms.where(F.col("keyword") != "").select(F.lower("keyword").alias("keyword"))
+    # Each keyword becomes a form that is named after it and has no other criterion.
+    unset = (F.lit("").alias(name) for name in CRITERIA if name != "keyword")
+    keyword_forms = keywords.distinct().select(F.col("keyword").alias("search_id"), "*", *unset)
     return (
         SavedSearches(keyword_forms, literal=True)
         .matches(catalog)
@@ -127,9 +128,12 @@ def requested_pages(requests: DataFrame, forms: DataFrame, catalog: DataFrame) -
         .withColumn("place", F.col("offset") + F.col("row_num"))
         .join(placed.drop("search_id"), "place")
         .withColumn("base_score", rounded("base_score"))
+        .withColumn("part", quotient(F.col("row_num") - F.col("first_row"), PAGE_PART_ROWS))
     )
-    hot = find_hot_keys(asked, *_PAGE_KEY)
-    answers = salted_join(asked.distinct(), page_rows, _PAGE_KEY, spread_by="request_id", hot=hot)
+    parts = F.sequence(F.lit(0), quotient(F.col("per_page") - 1, PAGE_PART_ROWS))
+    hot = find_hot_keys(asked.withColumn("part", F.explode(parts)), *_PART_KEY)
+    wanted = asked.distinct().withColumn("part", F.explode(parts))
+    answers = salted_join(wanted, page_rows, _PART_KEY, spread_by="request_id", hot=hot)
     return answers.select("request_id", "row_num", "tier", *shown)
 
 

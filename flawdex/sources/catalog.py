@@ -22,7 +22,7 @@ _UNDATED = "undated"
 class Catalog:
     """A catalog partitioned by publication month and sorted by id.
 
-    Searches by date open only their months, and lookups skip row groups by their range of ids.
+    Searches by date open only their months, and lookups skip files by their range of ids.
 
     Even a few revisions touch most months, so rewriting those on every merge would rewrite the
     catalog. Small merges are appended to a table of pending changes instead, which readers see in
@@ -130,9 +130,9 @@ def _as_stored(records: DataFrame) -> DataFrame:
 
 
 def _laid_out(records: DataFrame) -> DataFrame:
-    # Unlike a repartition, a rebalance splits a large month over many tasks.
+    """Ranges of month and id split a large month over tasks, and give each file its own ids."""
     monthly = _as_stored(records).withColumn(_MONTH, _month())
-    return monthly.hint("rebalance", _MONTH).sortWithinPartitions(_MONTH, "id")
+    return monthly.repartitionByRange(_MONTH, "id").sortWithinPartitions(_MONTH, "id")
 
 
 def _month() -> Column:

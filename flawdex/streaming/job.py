@@ -20,7 +20,10 @@ from flawdex.sources.workspace import cached
 
 
 class StreamJob(ABC):
-    """A job that folds the batches of a stream into tables under its destination."""
+    """A job that folds the batches of a stream into tables under its destination.
+
+    Its progress is saved there too and belongs to those tables. To start over, take a new folder.
+    """
 
     def __init__(self, destination: str):
         self._progress = f"{destination}/_progress/{type(self).__name__}"

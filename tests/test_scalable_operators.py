@@ -11,6 +11,7 @@ from flawdex.operators import skew
 from flawdex.operators.citations import frequent_urls
 from flawdex.operators.graphs import chain_ends, connected_components
 from flawdex.operators.ordering import RANGE_BLOCK, explode_range, number_rows, with_neighbours
+from flawdex.sources.catalog import Catalog
 from tests.comparing import assert_same_rows
 from tests.rows import frame, table, values
 
@@ -49,6 +50,15 @@ def test_numbering_splits_a_large_tie_group(cluster):
     assert largest_share(numbered) < 1 / 4
 
 
+def test_a_month_with_most_records_is_written_as_files_with_their_own_ids(cluster, tmp_path):
+    records = [{"id": f"{n:04d}", "published_date": datetime(2020, 3, 1)} for n in range(4000)]
+    catalog = Catalog(cluster, str(tmp_path))
+    catalog.replace(table(cluster, "cves", records))
+    files = catalog.read().groupBy(F.input_file_name()).agg(F.min("id"), F.max("id"))
+    ends = [end for file in values(files, "min(id)", "max(id)") for end in file]
+    assert len(ends) == 2 * 8 and ends == sorted(ends)
+
+
 def test_a_long_range_is_filled_in_by_several_tasks(spark):
     last = 30 * RANGE_BLOCK
     ranges = frame(spark, "first BIGINT, last BIGINT", [(1, last), (0, 0), (5, 4), (None, 1)])

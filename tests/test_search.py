@@ -4,7 +4,7 @@ from datetime import datetime, timedelta
 
 import pytest
 
-from flawdex.operators import details, lists, sql
+from flawdex.operators import details, lists, search_reports, sql
 from flawdex.operators.search import Criteria, hits, paginate, results_page, search
 from flawdex.plans.term_index import TermIndex
 from tests.rows import table, values
@@ -110,6 +110,15 @@ class TestDeepPages:
         assert [len(page) for page in pages] == [7] * 8 + [1, 0]
 
 
+def test_a_page_in_several_parts_is_answered_whole(spark, catalog, monkeypatch):
+    monkeypatch.setattr(search_reports, "PAGE_PART_ROWS", 2)
+    forms = table(spark, "search_forms", [{"search_id": 1, "keyword": "overflow"}])
+    log = [{"request_id": page, "search_id": 1, "page": page, "per_page": 5} for page in (1, 2, 3)]
+    answers = search_reports.requested_pages(table(spark, "page_requests", log), forms, catalog)
+    assert listed(answers) == "E1 E3 E2 E3 E1 E2 E4 E3"
+    assert values(answers, "request_id") == [1] * 5 + [2] * 3
+
+
 def test_home_lists(catalog):
     assert listed(lists.most_recent(catalog, count=4)) == "E1 E2 E4 E5"
     assert listed(lists.most_critical(catalog)) == "E1 E5 E2"
