@@ -10,7 +10,7 @@ from flawdex.functions.times import Moment, to_datetime
 from flawdex.operators.records import latest_by_id, without_nan
 from flawdex.schemas import CATALOG_COLUMNS, SOURCE_ROW
 from flawdex.sources.stored import StoredTable
-from flawdex.sources.workspace import cached
+from flawdex.sources.workspace import staging
 
 # Changes wait beside the months until they amount to this share of the records.
 MAX_PENDING_SHARE = 0.05
@@ -72,7 +72,8 @@ class Catalog:
         if not self.months.exists():
             self.replace(records)
             return
-        with cached(_changes(self.read(), records)) as changes:
+        with staging(self._spark) as stage:
+            changes = stage(_changes(self.read(), records))
             count, pending = changes.count(), self._pending()
             if count == 0:
                 return

@@ -5,7 +5,7 @@ the job still reads it. So every write goes to a new ``version=N`` folder and is
 a small manifest, which lists the folders that now make up the table. Nothing is overwritten or
 deleted, and a DataFrame from `StoredTable.read` keeps showing the table as it was then.
 
-A table has one writer at a time.
+A table takes one writer at a time. A write that finds itself overtaken by another fails.
 """
 
 import json
@@ -116,11 +116,14 @@ class StoredTable:
     def _publish(
         self, rows: DataFrame, label: str, kept: dict[str, str], part: str | None = None
     ) -> None:
-        version = _folder_of(max(self._versions(), default=0) + 1)
+        started_from = self.version()
         writer = self._arranged(rows).write.options(**_WRITE_OPTIONS[self._format])
+        version = _folder_of(max(self._versions(), default=0) + 1)
         writer.save(f"{self.path}/{version}", self._format, partitionBy=self._partition_by)
         written = self._partitions(version) if self._partition_by else {part or label: version}
         manifest = _Manifest(label, rows.schema.jsonValue(), kept | written)
+        if self.version() != started_from:
+            raise RuntimeError(f"another job changed {self.path} during this write")
         self._folder.create_text(f"{version}/{_MANIFEST}", json.dumps(manifest._asdict()))
         _LOG.info("published %s/%s", self.path, version)
 

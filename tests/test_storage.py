@@ -34,6 +34,17 @@ def test_an_append_with_a_used_label_replaces_that_part(spark, tmp_path):
     assert table.superseded() == [f"{tmp_path}/version=000000002"]
 
 
+def test_a_write_that_another_overtakes_is_not_published(spark, tmp_path):
+    class Overtaken(StoredTable):
+        def _arranged(self, rows):
+            StoredTable(spark, self.path).append(spark.range(1), "faster")
+            return rows
+
+    with pytest.raises(RuntimeError, match="another job"):
+        Overtaken(spark, str(tmp_path)).append(spark.range(5, 6), "slower")
+    assert values(StoredTable(spark, str(tmp_path)).read(), "id") == [0]
+
+
 def test_compaction_keeps_the_rows_and_the_last_append(spark, tmp_path):
     table = StoredTable(spark, str(tmp_path))
     for value in range(4):
