@@ -17,6 +17,8 @@ from flawdex.sources.folders import Folder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+Stage = Callable[[DataFrame], DataFrame]
+
 
 def shared_folder(spark: SparkSession) -> str:
     """This application's own folder under the checkpoint folder."""
@@ -38,7 +40,7 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def staging(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+def staging(spark: SparkSession, compression: str = "snappy") -> Iterator[Stage]:
     """Gives a function that saves rows as Parquet and reads them back, for the length of a block.
 
     Unlike a checkpoint, such a table is read column by column, and the planner knows its true size.
@@ -48,7 +50,7 @@ def staging(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
 
         def stage(rows: DataFrame) -> DataFrame:
             path = f"{scratch}/{uuid.uuid4().hex}"
-            rows.write.parquet(path)
+            rows.write.parquet(path, compression=compression)
             return spark.read.schema(rows.schema).parquet(path)
 
         yield stage
