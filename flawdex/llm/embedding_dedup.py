@@ -43,7 +43,7 @@ def near_copy_vectors(
 
     Rows with the same label are linked if their cosine in double precision is ``threshold`` or
     more. No pair below it is linked. One right at it slips through the bands, or the bounds, with
-    odds of ``miss`` each, and a closer one more rarely. ``n_links`` counts the rows linked directly,
+    odds of ``miss`` each, and a closer one more rarely. ``n_links`` counts the direct links,
     ``component_id`` is the smallest id that links lead to, and ``kept`` marks the rows of that id.
 
     A row links with nothing if its label is null, or its vector is null, empty, zero or has a null
@@ -61,7 +61,8 @@ def near_copy_vectors(
 
     with staging(vectors.sparkSession) as stage:
         usable = rows.where(_is_usable()).withColumn("dimensions", F.array_size("embedding"))
-        nodes = stage(usable.groupBy("node", *_GROUP, "embedding").agg(F.count("*").alias("copies")))
+        copies = F.count("*").alias("copies")
+        nodes = stage(usable.groupBy("node", *_GROUP, "embedding").agg(copies))
         found = stage(search.links(nodes, stage))
         own_copies = nodes.select("node", (F.col("copies") - 1).alias("n_links"))
         gains = found.select("node", "n_links").union(own_copies).where(F.col("n_links") > 0)

@@ -25,14 +25,14 @@ def drop_repeated_lines(
     keep_first: bool = True,
     column: str = "line_counts",
 ) -> DataFrame:
-    """Every row with its ``text`` cleaned, and a struct of its former ``n_lines`` and ``n_dropped``.
+    """Every row with its ``text`` cleaned, and a struct of its ``n_lines`` and ``n_dropped``.
 
     Lines end at line feeds, and are compared without outer ASCII white space and with A-Z in lower
     case. One of at least ``min_length`` code points that occurs in at least ``min_documents``
     documents goes. With ``keep_first``, it stays wherever the smallest of their ids has it.
 
     A null or empty text is one empty line, and stays as it is. A text that loses all lines becomes
-    empty. Rows with the same id count as one document, as do those with a null id, which comes last.
+    empty. Rows with the same id count as one document, as do those with a null id; it comes last.
     """
     key, lines, dropped = (spare_name(docs, name) for name in ("key", "lines", "dropped"))
     losses = _dropped_positions(docs, min_documents, min_length, keep_first).toDF(key, dropped)

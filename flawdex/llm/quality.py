@@ -190,7 +190,7 @@ def _add_contexts(sums: np.ndarray, text: bytes) -> None:
 
 
 def _pooled(text: bytes, word_vectors: np.ndarray) -> np.ndarray:
-    """A text's mean word vector, and how its vectors vary, which shows repetition.
+    """The direction of a text's mean word vector, and how its vectors vary, to show repetition.
 
     That is their spread, the mean cosine of words a few places apart, and how many are distinct.
     """
@@ -204,7 +204,7 @@ def _pooled(text: bytes, word_vectors: np.ndarray) -> np.ndarray:
         seen[words] = True
     mean, likeness = total / (count + _PRIOR_WORDS), likeness / (count + _PRIOR_WORDS)
     variety = np.log(np.count_nonzero(seen) + _PRIOR_WORDS) / np.log(count + _PRIOR_WORDS)
-    return np.concatenate([mean, likeness, [1 - mean @ mean, variety]])
+    return np.concatenate([_unit(mean), likeness, [1 - mean @ mean, variety]])
 
 
 def _word_buckets(text: bytes) -> np.ndarray:

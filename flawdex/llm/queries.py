@@ -103,7 +103,7 @@ def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's secrets by a new ledger, with counts and a digest of the three base kinds."""
+    """Every document's secrets by a new ledger, with counts and a digest of the base kinds."""
     docs = read_corpus_table(spark, data_dir, "documents").select("doc_id", "text")
     base_kinds = [rule.kind for rule in BASE_RULES]
 

@@ -41,7 +41,7 @@ class Codes:
         return self._restored(0) @ others._restored(1).T
 
     def margins(self, others: "Codes", cosine: float, miss: float) -> np.ndarray:
-        """Per vector, how far an estimate may lie under a true ``cosine``, but for odds of ``miss``.
+        """How far each vector's estimates may lie under a true ``cosine``, but for odds ``miss``.
 
         The error has a near-normal term from either code and one from their product, whose heavier
         tail calls for Bernstein's bound.
@@ -87,7 +87,7 @@ def _code_bits(dimensions: int) -> int:
 
 @lru_cache(maxsize=8)
 def _rotations(dimensions: int) -> tuple[np.ndarray, ...]:
-    """Two uniformly random rotations of a vector that is filled up with zeros to the code's size."""
+    """Two uniformly random rotations of a vector, filled up with zeros to the code's size."""
     noise = np.random.RandomState(dimensions).normal(size=(2, _code_bits(dimensions), dimensions))
     factored = map(np.linalg.qr, noise)
     return tuple((q * np.sign(np.diag(r))).astype(np.float32) for q, r in factored)

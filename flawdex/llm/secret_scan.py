@@ -95,7 +95,7 @@ class SecretLedger:
         return addressed.join(self._spans(), "blob", "left").withColumn("spans", spans)
 
     def entries(self) -> DataFrame:
-        """One row for each time a ``blob`` was read: the versions of the ``rules``, and findings."""
+        """A row for each scan of a ``blob``: the versions of the ``rules``, and ``findings``."""
         if self.table.exists():
             return self.table.read()
         return self._spark.createDataFrame([], f"blob binary, rules array<bigint>, {_FINDINGS}")
