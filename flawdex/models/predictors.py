@@ -5,6 +5,8 @@ distributed aggregate of a fixed size. Records are split by publication date, no
 held-out figures show how a model does on records newer than any it has seen.
 """
 
+import logging
+import uuid
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -22,9 +24,14 @@ from flawdex.schemas import ATTACK_VECTORS, SEVERITIES
 from flawdex.sources.stored import StoredTable
 from flawdex.sources.workspace import cached
 
+_LOG = logging.getLogger(__name__)
+
 TRAIN_BEFORE = "2020-10-01"
 FEATURES = 2**14
-TRAINING_STEPS = 15
+
+# A fit runs until its loss has settled to this tolerance, and is reported if it runs out of steps.
+TOLERANCE = 1e-3
+MAX_STEPS = 200
 
 
 @dataclass(frozen=True)
@@ -68,9 +75,7 @@ class Label(Target):
         return F.when(F.col(self.column).isin(*self.labels), F.col(self.column))
 
     def learner(self) -> Estimator:
-        return LogisticRegression(
-            family="multinomial", maxIter=TRAINING_STEPS, regParam=0.003, standardization=False
-        )
+        return LogisticRegression(family="multinomial", regParam=0.003, standardization=False)
 
     def encode(self, value: Column) -> Column:
         return (F.array_position(F.lit(list(self.labels)), value) - 1).cast("double")
@@ -93,9 +98,7 @@ class Score(Target):
         return nan_to_null(self.column)
 
     def learner(self) -> Estimator:
-        return LinearRegression(
-            solver="l-bfgs", maxIter=TRAINING_STEPS, regParam=0.04, elasticNetParam=0.5
-        )
+        return LinearRegression(solver="l-bfgs", regParam=0.04, elasticNetParam=0.5)
 
     def encode(self, value: Column) -> Column:
         return value
@@ -116,12 +119,15 @@ BASE_SCORE = Score("base_score")
 
 
 class Predictor:
-    """One trained model in its own folder, with its ``predictions`` and held-out ``quality``."""
+    """A trained model in its own folder, with its ``predictions`` and held-out ``quality``.
+
+    Every training stores a model of its own. The one that made the current predictions is in use.
+    """
 
     def __init__(self, spark: SparkSession, destination: str, target: Target):
         self.predictions = StoredTable(spark, f"{destination}/predictions")
         self.quality = StoredTable(spark, f"{destination}/quality")
-        self._model_path = f"{destination}/model"
+        self._models = f"{destination}/models"
         self._target = target
 
     def train(self, catalog: DataFrame, before: Moment = TRAIN_BEFORE) -> None:
@@ -136,34 +142,44 @@ class Predictor:
         examples, others = records.where(is_example), records.where(~is_example)
 
         blind_guess = examples.agg(target.blind_guess(actual)).first()[0]
+        name, steps = uuid.uuid4().hex, 0
         if blind_guess is None:
             predicted = others.withColumn("predicted", target.decode(F.lit(None).cast("double")))
         else:
-            self._fit(examples.withColumn("label", target.encode(actual))).save(self._model_path)
-            predicted = self.predict(others)
-        self.predictions.replace(predicted.select("id", "actual", "predicted"))
+            model, steps = self._fit(examples.withColumn("label", target.encode(actual)))
+            model.save(f"{self._models}/{name}")
+            predicted = self._predict_with(name, others)
+        if steps >= MAX_STEPS:
+            _LOG.warning("the model of %s has not settled in %d steps", target.column, steps)
+        self.predictions.replace(predicted.select("id", "actual", "predicted"), name)
         self.quality.replace(
             self.predictions.read().agg(
                 F.count(actual).alias("held_out_records"),
                 F.avg(target.error(actual, F.col("predicted"))).alias("model_error"),
                 F.avg(target.error(actual, F.lit(blind_guess))).alias("baseline_error"),
+                F.lit(steps).alias("steps"),
+                F.lit(steps < MAX_STEPS).alias("has_converged"),
             )
         )
 
     def predict(self, records: DataFrame) -> DataFrame:
         """The records with what the stored model has ``predicted`` from their description."""
-        model = PipelineModel.load(self._model_path)
+        return self._predict_with(self.predictions.label(), records)
+
+    def _predict_with(self, name: str, records: DataFrame) -> DataFrame:
+        model = PipelineModel.load(f"{self._models}/{name}")
         predicted = self._target.decode(F.col("prediction")).alias("predicted")
         return model.transform(_with_text(records)).select(*records.columns, predicted)
 
-    def _fit(self, examples: DataFrame) -> PipelineModel:
+    def _fit(self, examples: DataFrame) -> tuple[PipelineModel, int]:
         encoding = [
             RegexTokenizer(inputCol="text", outputCol="words", pattern=r"\p{L}{2,}", gaps=False),
             HashingTF(inputCol="words", outputCol="features", numFeatures=FEATURES, binary=True),
         ]
         encoded = PipelineModel(encoding).transform(_with_text(examples))
         with cached(encoded.select("label", "features")) as training:
-            return PipelineModel([*encoding, self._target.learner().fit(training)])
+            fitted = self._target.learner().setMaxIter(MAX_STEPS).setTol(TOLERANCE).fit(training)
+            return PipelineModel([*encoding, fitted]), fitted.summary.totalIterations
 
 
 def _with_text(records: DataFrame) -> DataFrame:

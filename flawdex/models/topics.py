@@ -1,35 +1,37 @@
 """Recurring kinds of flaw, found by clustering the descriptions.
 
 Advisories are mostly stock phrases and product names, and clusters of plain word counts follow
-those. So words are weighted first: by how much they say about a record's severity, which singles
-out flaws and their effects, and more still if they are common terms for a weakness. Records are
-then clustered by the direction of their weighted words.
+those. So every recurring word is weighted first, from the data alone: by how much it says about a
+record's severity, by how rare it is, and by how early it comes, since a flaw is named before its
+effects. Records are then clustered by the direction of their weighted words.
+
+The words and their weights stay in a table. The clustering sees them hashed into a fixed number of
+features, so no word is left out, however large the vocabulary.
 """
 
-from collections.abc import Iterable
+import logging
+from collections.abc import Collection
 from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct, StopWordsRemover
 from pyspark.ml.linalg import Vectors
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from flawdex.functions.columns import evaluated_once, spelled_like
+from flawdex.operators.ordering import first_rows_per_group
 from flawdex.schemas import ATTACK_VECTORS, SEVERITIES
-from flawdex.sources.workspace import cached
+from flawdex.sources.workspace import cached, checkpoint
+
+_LOG = logging.getLogger(__name__)
 
-VOCABULARY_SIZE = 2_000
+FEATURES = 2**17
 KEYWORDS_PER_TOPIC = 6
 
-# Words that the customary names of software weaknesses are built around.
-WEAKNESS_TERMS = """
-    authentication authorization bypass clear-text cleartext confusion corruption dereference
-    deserialization disclosure escalation exhaustion exposure fixation forgery free hard-coded
-    injection leak loop out-of-bounds over-read overflow permission pointer race recursion scripting
-    smuggling traversal underflow uninitialised uninitialized upload validation
-""".split()
+# The topic of the records that have no recurring word.
+WORDLESS_TOPIC, WORDLESS_LABEL = -1, "(no recurring words)"
 
 _METRICS = ["attack_vector", "base_severity"]
 _BETWEEN_WORDS = r"[\s.,;:!?()]+"
@@ -37,16 +39,16 @@ _BETWEEN_WORDS = r"[\s.,;:!?()]+"
 # Leaves out versions, paths and function names.
 _PLAIN_WORD = r"\p{L}[\p{L}-]{2,}"
 
-# A faint stand-in word that every record has, so that none is left without a direction.
+# A faint stand-in feature that every record has, so that none is left without a direction.
 _ANY_RECORD = ""
-_ANY_RECORD_WEIGHT = 1e-3
+_ANY_RECORD_WEIGHT = 1e-9
 
 # Evidence about severity, in nats, that an unrelated word seldom exceeds by chance.
 _CHANCE_EVIDENCE = 12.0
 
 # The information that a word is credited with before any severity is looked at.
-_WEAKNESS_CREDIT = 5.0
-_OTHER_CREDIT = 0.005
+_SEED_CREDIT = 5.0
+_OTHER_CREDIT = 0.0005
 
 
 @dataclass(frozen=True)
@@ -55,71 +57,103 @@ class Topics:
 
     model: PipelineModel | None
     keywords: list[list[str]]
+    has_converged: bool = True
 
     def assign(self, records: DataFrame) -> DataFrame:
-        """Each record's ``topic_id``, from 0, and that topic's ``keywords``."""
+        """Each record's ``topic_id``, from 0 or `WORDLESS_TOPIC`, and that topic's ``keywords``."""
         if self.model:
-            placed = self.model.transform(_with_words(records))
+            placed = _placed(self.model, _with_words(records))
         else:
-            placed = records.withColumn("topic_id", F.lit(0))
-        labels = F.lit([", ".join(words) for words in self.keywords])
-        return placed.select("id", "topic_id", F.get(labels, F.col("topic_id")).alias("keywords"))
-
-
-def discover_topics(catalog: DataFrame, count: int = 24, steps: int = 6) -> Topics:
-    """Find up to ``count`` topics. A catalog in which no word recurs has one, without keywords."""
+            placed = records.withColumn("topic_id", F.lit(WORDLESS_TOPIC))
+        labels = F.lit([WORDLESS_LABEL, *(", ".join(words) for words in self.keywords)])
+        label = F.get(labels, F.col("topic_id") - WORDLESS_TOPIC)
+        return placed.select("id", "topic_id", label.alias("keywords"))
+
+
+def discover_topics(
+    catalog: DataFrame,
+    count: int = 24,
+    seed_words: Collection[str] = (),
+    tolerance: float = 1e-3,
+    max_steps: int = 100,
+) -> Topics:
+    """Find up to ``count`` topics, favouring any ``seed_words`` in lower case.
+
+    The fit runs until no topic moves by more than ``tolerance``, and says so if ``max_steps`` were
+    too few for that.
+    """
     worded = _with_words(catalog)
-    weights = _word_weights(worded)
-    if not weights:
-        return Topics(None, [[]])
-    weights[_ANY_RECORD] = _ANY_RECORD_WEIGHT
-    scale = Vectors.dense(list(weights.values()))
+    weights = checkpoint(_word_weights(catalog, seed_words))
+    mean_weight = F.sum(F.col("weight") * F.col("records")) / F.sum("records")
+    scales = dict(sorted(weights.groupBy(_feature(F.col("word"))).agg(mean_weight).collect()))
+    if not scales:
+        return Topics(None, [])
+    scales[_ANY_RECORD] = _ANY_RECORD_WEIGHT
+    scale = Vectors.dense(list(scales.values()))
     encoding = [
-        CountVectorizerModel.from_vocabulary(list(weights), "words", "present"),
+        CountVectorizerModel.from_vocabulary(list(scales), "hashed", "present"),
         ElementwiseProduct(scalingVec=scale, inputCol="present", outputCol="features"),
     ]
-    learner = KMeans(
-        k=count, maxIter=steps, distanceMeasure="cosine", predictionCol="topic_id", seed=0
-    )
+    learner = KMeans(k=count, maxIter=max_steps, tol=tolerance, distanceMeasure="cosine", seed=0)
     with cached(PipelineModel(encoding).transform(worded).select("features")) as features:
-        clustering = learner.fit(features)
-    centres = clustering.clusterCenters()
-    others = [(sum(centres) - centre) / max(len(centres) - 1, 1) for centre in centres]
-    keywords = [_keywords(own - other, weights) for own, other in zip(centres, others)]
-    return Topics(PipelineModel([*encoding, clustering]), keywords)
+        clustering = learner.fit(features.where(_has_words()))
+    has_converged = clustering.summary.numIter < max_steps
+    if not has_converged:
+        _LOG.warning("the topics have not settled in %d steps", max_steps)
+
+    model = PipelineModel([*encoding, clustering])
+    keywords = [[] for _ in range(count)]
+    for topic, _, word in sorted(_keywords(_placed(model, worded), weights).collect()):
+        keywords[topic].append(word)
+    return Topics(model, keywords, has_converged)
 
 
 def _with_words(records: DataFrame) -> DataFrame:
+    """Add the distinct ``words`` in their order, and the features that they are ``hashed`` to."""
     found = F.split(F.lower(F.coalesce("description", F.lit(""))), _BETWEEN_WORDS)
-    return records.withColumn("words", evaluated_once(F.array_union(found, F.lit([_ANY_RECORD]))))
+    words = F.filter(F.array_distinct(found), lambda word: spelled_like(word, _PLAIN_WORD))
+    hashed = F.array_append(F.transform("words", _feature), _ANY_RECORD)
+    return records.withColumn("words", evaluated_once(words)).withColumn("hashed", hashed)
 
 
-def _word_weights(worded: DataFrame) -> dict[str, float]:
-    """The commonest words, each weighted by the root of its information about severity.
+def _feature(word: Column) -> Column:
+    return F.pmod(F.hash(word), FEATURES).cast("string")
 
-    That is how far the severities of a word's records diverge from those expected for their attack
-    vectors. Allowing for the vector discounts words that only say where the attacker is.
+
+def _has_words() -> Column:
+    return F.array_size(F.unwrap_udt("features")["values"]) > 1
+
+
+def _placed(model: PipelineModel, worded: DataFrame) -> DataFrame:
+    topic = F.when(_has_words(), F.col("prediction")).otherwise(WORDLESS_TOPIC)
+    return model.transform(worded).withColumn("topic_id", evaluated_once(topic))
+
+
+def _word_weights(catalog: DataFrame, seed_words: Collection[str]) -> DataFrame:
+    """Every ``word`` that recurs and is no stop word, with its ``records`` and its ``weight``.
+
+    Its information is how far the severities of its records diverge from those expected for their
+    attack vectors. Allowing for the vector discounts words that only say where the attacker is.
     """
     records = F.col("count")
     scored = F.when(F.isnotnull("expected"), records)
     observed = scored / F.sum(scored).over(Window.partitionBy("word", "attack_vector"))
     information = F.greatest((F.sum("evidence") - _CHANCE_EVIDENCE) / F.sum(records), F.lit(0.0))
-    credit = F.when(F.col("word").isin(WEAKNESS_TERMS), _WEAKNESS_CREDIT).otherwise(_OTHER_CREDIT)
-    weight = F.sqrt(information + credit)
-    commonest = (
-        worded.select(*_METRICS, F.explode("words").alias("word"))
+    credit = F.when(F.col("word").isin(*seed_words), _SEED_CREDIT).otherwise(_OTHER_CREDIT)
+    rarity = F.log1p(catalog.agg(F.count("*")).scalar() / F.sum(records))
+    weight = F.sqrt(information + credit) * rarity * F.sum("earliness") / F.sum(records)
+    stop_words = StopWordsRemover.loadDefaultStopWords("english")
+    return (
+        _with_words(catalog)
+        .select(*_METRICS, F.posexplode("words").alias("place", "word"))
         .groupBy("word", *_METRICS)
-        .count()
-        .join(F.broadcast(_severity_shares(worded)), _METRICS, "left")
+        .agg(F.count("*").alias("count"), F.sum(1 / (F.col("place") + 1)).alias("earliness"))
+        .join(F.broadcast(_severity_shares(catalog)), _METRICS, "left")
         .withColumn("evidence", records * F.log(observed / F.col("expected")))
         .groupBy("word")
         .agg(F.sum(records).alias("records"), weight.alias("weight"))
-        .where((F.col("records") > 1) & spelled_like("word", _PLAIN_WORD))
-        .orderBy(F.desc("records"), "word")
-        .take(VOCABULARY_SIZE)
+        .where((F.col("records") > 1) & ~F.col("word").isin(stop_words))
     )
-    stop_words = set(StopWordsRemover.loadDefaultStopWords("english"))
-    return {row.word: row.weight for row in commonest if row.word not in stop_words}
 
 
 def _severity_shares(catalog: DataFrame) -> DataFrame:
@@ -131,7 +165,12 @@ def _severity_shares(catalog: DataFrame) -> DataFrame:
     return counts.select(*_METRICS, share.alias("expected"))
 
 
-def _keywords(leads: Iterable[float], words: Iterable[str]) -> list[str]:
-    """The words in which a topic's centre leads the other centres by most."""
-    ranked = sorted(zip(leads, words), reverse=True)
-    return [word for lead, word in ranked if lead > 0 and word != _ANY_RECORD][:KEYWORDS_PER_TOPIC]
+def _keywords(placed: DataFrame, weights: DataFrame) -> DataFrame:
+    """Per topic, the weighty words that many of its records have, and few others."""
+    in_topic = F.col("count")
+    telling = F.col("weight") * in_topic * F.sqrt(in_topic / F.col("records"))
+    counts = placed.select("topic_id", F.explode("words").alias("word")).groupBy("topic_id", "word")
+    ranked = first_rows_per_group(
+        counts.count().join(weights, "word"), ["topic_id"], [-telling, "word"], KEYWORDS_PER_TOPIC
+    )
+    return ranked.select("topic_id", "row_num", "word")

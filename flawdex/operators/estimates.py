@@ -4,9 +4,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flawdex.functions.addresses import pieces
-from flawdex.functions.columns import all_of, empty_to_null, or_not_available
+from flawdex.functions.columns import empty_to_null, or_not_available
 from flawdex.functions.times import minutes_between, month_of
-from flawdex.operators.saved_searches import CRITERIA, SavedSearches
+from flawdex.operators.saved_searches import SavedSearches
 
 QUANTILE_PERCENTS = [50, 90, 99]
 
@@ -16,10 +16,6 @@ QUANTILE_ACCURACY = 1_000
 # 2**14 registers give a standard error of 0.8%.
 SKETCH_BITS = 14
 
-# With this many records, an error of 5% of the count plus 0.2% of the catalog lies more than six
-# standard deviations out, whatever share of the catalog a form matches.
-SAMPLE_RECORDS = 100_000
-
 
 def monthly_sketches(flat: DataFrame) -> DataFrame:
     """Per month of arrival: its row count and HyperLogLog sketches of its ids and addresses."""
@@ -76,26 +72,16 @@ def update_lag_quantiles(catalog: DataFrame) -> DataFrame:
     )
 
 
-def match_counts(
-    forms: DataFrame, catalog: DataFrame, sample_records: int = SAMPLE_RECORDS
-) -> DataFrame:
-    """About how many records each form matches, judged on one random sample shared by all.
+def match_counts(forms: DataFrame, catalog: DataFrame) -> DataFrame:
+    """How many records each form matches, from one pass in which every record takes part.
 
-    A catalog no larger than the sample is counted exactly.
+    A sample would read just as much and miss rare matches. What makes this quick is that no tier is
+    worked out and each task sends on only one count per form.
     """
-    size = catalog.count()
-    fraction = min(1.0, sample_records / max(size, 1))
     searches = SavedSearches(forms)
-    seen = (
-        searches.matches(catalog.sample(fraction, seed=0))
-        .groupBy("search_id")
-        .agg(F.count("*").alias("seen"))
-    )
-    catalog_size = F.lit(size).cast("bigint")
-    scaled = F.least(F.round(F.zeroifnull("seen") / fraction).cast("bigint"), catalog_size)
-    matches_all = F.col("is_valid") & all_of(F.isnull(name) for name in CRITERIA)
-    return searches.forms.join(seen, "search_id", "left").select(
+    counts = searches.matches(catalog).groupBy("search_id").count()
+    return searches.forms.join(counts, "search_id", "left").select(
         "search_id",
-        catalog_size.alias("catalog_size"),
-        F.when(matches_all, catalog_size).otherwise(scaled).alias("estimated_records"),
+        catalog.agg(F.count("*")).scalar().alias("catalog_size"),
+        F.zeroifnull("count").alias("estimated_records"),
     )

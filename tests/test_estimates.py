@@ -4,13 +4,15 @@ import random
 from bisect import bisect_left, bisect_right
 from collections import Counter, defaultdict
 from datetime import datetime, timedelta
+from itertools import product
+from statistics import mean, mode
 
 import pytest
 from pyspark.sql import functions as F
 
-from flawdex.models.predictors import ATTACK_VECTOR, BASE_SCORE, SEVERITY, Predictor
-from flawdex.models.topics import discover_topics
-from flawdex.operators.estimates import SAMPLE_RECORDS, match_counts
+from flawdex.models.predictors import BASE_SCORE, SEVERITY, Predictor
+from flawdex.models.topics import WORDLESS_LABEL, WORDLESS_TOPIC, discover_topics
+from flawdex.operators.estimates import match_counts
 from flawdex.queries import estimates
 from flawdex.queries.search_sql import SEARCH_BATCH_SUMMARIES
 from flawdex.sources.inputs import read_table
@@ -65,8 +67,8 @@ def test_match_counts_of_a_small_catalog_are_exact(spark, data_dir):
     assert values(found, "search_id", "estimated_records") == run_sql(exact, data_dir)[1]
 
 
-def test_match_counts_of_a_large_catalog_stay_within_their_bound(spark):
-    size = 10 * SAMPLE_RECORDS
+def test_match_counts_of_a_large_catalog_miss_not_even_one_record(spark):
+    size = 2_000_000
     catalog = spark.range(size).selectExpr(
         "string(id) AS id",
         "if(id % 25 = 0, 'heap overflow', 'leak') AS description",
@@ -76,28 +78,36 @@ def test_match_counts_of_a_large_catalog_stay_within_their_bound(spark):
     shares = {"": 1, "overflow": 0.04, "OVERFLOW": 0.04, "leak": 0.96, "absent": 0}
     forms = [{"search_id": n, "keyword": keyword} for n, keyword in enumerate(shares)]
     forms += [{"search_id": 5, "end_score": "0.01"}, {"search_id": 6, "end_score": "high"}]
+    forms += [{"search_id": 7, "cve_id": "1234567"}]
     counts = match_counts(table(spark, "search_forms", forms), catalog)
     found = [count for _, count in values(counts, "search_id", "estimated_records")]
-    for count, share in zip(found, [*shares.values(), 0.001, 0], strict=True):
-        assert abs(count - share * size) <= 0.05 * share * size + 0.002 * size
-    assert (found[0], found[1], found[4], found[6]) == (size, found[2], 0, 0)
+    assert found == [*(share * size for share in shares.values()), 2_001, 0, 1]
 
 
 @pytest.mark.parametrize(
-    ("target", "is_good"),
+    ("query", "column", "is_good"),
     [
-        (SEVERITY, lambda error, baseline: error <= baseline - 0.08),
-        (ATTACK_VECTOR, lambda error, baseline: error <= baseline - 0.12),
-        (BASE_SCORE, lambda error, baseline: error <= baseline * 0.7),
+        (estimates.predict_severity, "base_severity", lambda own, blind: own <= blind - 0.08),
+        (estimates.predict_attack_vector, "attack_vector", lambda own, blind: own <= blind - 0.12),
+        (estimates.predict_base_score, "base_score", lambda own, blind: own <= blind * 0.7),
     ],
     ids=["severity", "attack_vector", "base_score"],
 )
-def test_models_beat_a_blind_guess_on_later_records(spark, data_root, tmp_path, target, is_good):
-    predictor = Predictor(spark, str(tmp_path), target)
-    predictor.train(read_table(spark, str(data_root / "sf0.01"), "cves"))
-    quality = predictor.quality.read().first()
-    assert quality.held_out_records >= 300
-    assert is_good(quality.model_error, quality.baseline_error)
+def test_models_beat_a_blind_guess_on_later_records(spark, data_root, query, column, is_good):
+    early = f"""
+        SELECT {column} FROM cves WHERE published_date < '2020-10-01' AND {column}::VARCHAR <> 'nan'
+    """
+    known = [value for (value,) in run_sql(early, data_root / "sf0.01")[1]]
+    is_score = column == "base_score"
+    blind_guess = mean(known) if is_score else mode(known)
+
+    def error(actual, guess):
+        return abs(actual - guess) if is_score else float(actual != guess)
+
+    rows = [row[1:] for row in query(spark, str(data_root / "sf0.01")).dropna().collect()]
+    assert len(rows) >= 300
+    blind_error = mean(error(actual, blind_guess) for actual, _ in rows)
+    assert is_good(mean(error(*row) for row in rows), blind_error)
 
 
 def record(cve_id, description, severity, year=2019):
@@ -126,6 +136,12 @@ def test_only_early_labelled_records_shape_a_model(spark, tmp_path):
     reloaded = Predictor(spark, str(tmp_path), SEVERITY)
     new = table(spark, "cves", [record("g", "a leak", None)])
     assert values(reloaded.predict(new), "predicted") == ["LOW"]
+    quality = predictor.quality.read().first()
+    assert (quality.held_out_records, quality.model_error, quality.has_converged) == (52, 1, True)
+
+    relabelled = [record(f"b{n}", "timing leak", "MEDIUM") for n in range(9)]
+    predictor.train(table(spark, "cves", early[:6] + relabelled))
+    assert values(reloaded.predict(new), "predicted") == ["MEDIUM"]
 
 
 @pytest.mark.parametrize(("target", "only_value"), [(SEVERITY, "NONE"), (BASE_SCORE, 0.0)])
@@ -153,13 +169,28 @@ def test_topics_follow_the_flaw_and_not_the_stock_phrases(spark):
         for number in range(100)
     ]
     catalog = table(spark, "cves", [*rows, record("wordless", None, None)])
-    assigned = discover_topics(catalog, count=4).assign(catalog)
+    topics = discover_topics(catalog, count=4)
+    assigned = topics.assign(catalog)
+    wordless = assigned.where(F.col("topic_id") == WORDLESS_TOPIC)
+    assert topics.has_converged
+    assert values(wordless, "id", "keywords") == [("wordless", WORDLESS_LABEL)]
     flaw = F.regexp_replace("id", " [0-9]+", "").alias("flaw")
     found = assigned.where(F.col("id") != "wordless").select(flaw, "keywords").distinct().collect()
     assert assigned.count() == 401 and len(found) == 4
     assert all(set(row.keywords.split(", ")[:2]) == set(row.flaw.split()) for row in found)
 
 
+def test_a_rare_flaw_is_named_among_thousands_of_commoner_words(spark):
+    draw = random.Random(0)
+    common = ["".join(letters) + "q" for letters in product("abcdefghijklmnoprs", repeat=3)]
+    rows = [record(f"a{n}", " ".join(draw.sample(common, 80)), "MEDIUM") for n in range(4_000)]
+    rows += [record(f"b{n}", f"Frobnication in {common[n]}", "HIGH") for n in range(30)]
+    catalog = table(spark, "cves", rows)
+    assigned = discover_topics(catalog, count=8).assign(catalog).where(F.col("id").startswith("b"))
+    assert len(common) > 5_000
+    assert {words.split(", ")[0] for words in values(assigned, "keywords")} == {"frobnication"}
+
+
 @pytest.mark.parametrize("folder", ["awkward_dir", "empty_dir"])
 def test_every_record_gets_one_topic(spark, request, folder):
     data_dir = str(request.getfixturevalue(folder))
