@@ -5,9 +5,11 @@ from pyspark.sql import functions as F
 
 from flawdex.functions.addresses import pieces
 from flawdex.functions.scores import detail_score_label, metric_label
-from flawdex.functions.times import day_of, hour_of
+from flawdex.functions.times import Moment, day_of, hour_of, moment
 from flawdex.operators.lists import LIST_LENGTH
-from flawdex.operators.ordering import first_rows_per_group
+from flawdex.operators.lookups import narrowing
+from flawdex.operators.ordering import first_rows_per_group, with_running_max
+from flawdex.operators.records import loadable
 from flawdex.operators.skew import find_hot_keys, salted_join
 
 
@@ -76,13 +78,14 @@ def hourly_outcomes(requests: DataFrame, catalog: DataFrame) -> DataFrame:
     Every row counts, so repeated requests have to be removed first.
     """
     records = catalog.select("id", F.isnull("base_severity").alias("is_unscored"))
+    narrow = narrowing(requests.select(F.col("cve_id").alias("id")), "id")
 
     def requests_where(condition: Column) -> Column:
         return F.sum(F.when(condition, F.col("requests")).otherwise(0))
 
     return (
         _requests_per_id(requests, hour_of("requested_at").alias("hour_start"))
-        .join(records, "id", "left")
+        .join(narrow(records), "id", "left")
         .groupBy("hour_start")
         .agg(
             F.sum("requests").alias("request_count"),
@@ -106,6 +109,47 @@ def near_misses(requests: DataFrame, catalog: DataFrame) -> DataFrame:
     )
 
 
+def snapshot_drift(requests: DataFrame, flat: DataFrame, snapshot_at: Moment) -> DataFrame:
+    """Each distinct lookup with the record it found then, and how that differs from a snapshot.
+
+    An id's record at a moment is its latest revision among the rows that had arrived by then.
+    """
+    record = F.struct("lastmodified_date", "row_id", "base_score", "base_severity").alias("live")
+    arrivals = loadable(flat).select(F.col("id").alias("cve_id"), F.col("loaded_at"), record)
+    asked = requests.select("request_id", "cve_id", "requested_at").distinct()
+    events = asked.unionByName(
+        arrivals.withColumnRenamed("loaded_at", "requested_at"), allowMissingColumns=True
+    )
+    hot = find_hot_keys(requests.select("cve_id").union(flat.select("id")), "cve_id")
+    answered = with_running_max(events, "cve_id", "requested_at", "live", hot)
+    snapshot = (
+        arrivals.where(F.col("loaded_at") <= moment(snapshot_at))
+        .groupBy("cve_id")
+        .agg(F.max("live").alias("snapshot"))
+    )
+
+    def differs(field: str) -> Column:
+        return ~F.col("live")[field].eqNullSafe(F.col("snapshot")[field])
+
+    status = (
+        F.when(F.isnull("live"), "not_found")
+        .when(F.isnull("snapshot"), "not_in_snapshot")
+        .when(differs("base_score") | differs("base_severity"), "rescored")
+        .when(differs("lastmodified_date"), "revised")
+        .otherwise("current")
+    )
+    lookups = answered.where(F.isnotnull("request_id"))
+    both = salted_join(lookups, snapshot, ["cve_id"], spread_by="request_id", how="left", hot=hot)
+    return both.select(
+        *asked.columns,
+        F.col("live.row_id").alias("live_row_id"),
+        "live.base_score",
+        "live.base_severity",
+        F.col("snapshot.row_id").alias("snapshot_row_id"),
+        status.alias("status"),
+    )
+
+
 def _requests_per_id(requests: DataFrame, period: Column) -> DataFrame:
     """Counting before the join leaves even the most popular id one row per period."""
     return requests.groupBy(period, F.col("cve_id").alias("id")).agg(F.count("*").alias("requests"))

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from flawdex.functions.columns import ColumnOrName, constant_array
-from flawdex.functions.times import month_of
+from flawdex.functions.times import hour_of, month_of
 from flawdex.operators.skew import HotKeys
 from flawdex.sources.workspace import checkpoint
 
@@ -96,6 +96,30 @@ def explode_range(rows: DataFrame, first: Column, last: Column, name: str) -> Da
     )
 
 
+def with_running_max(rows: DataFrame, key: str, time: str, value: str, hot: HotKeys) -> DataFrame:
+    """Replace ``value`` with the greatest that the row's key has had up to and at its time.
+
+    The rows of a hot key are ordered hour by hour in separate tasks, and each hour is then given
+    the greatest value of the hours before it.
+    """
+    span = F.struct(key, F.when(hot.include(key), hour_of(time)).alias("hour"))
+    spanned = rows.withColumn("_span", span)
+    so_far = spanned.withColumn(value, F.max(value).over(Window.partitionBy("_span").orderBy(time)))
+    if not hot:
+        return so_far.drop("_span")
+
+    by_hour = Window.partitionBy(F.col("_span")[key]).orderBy("_span.hour")
+    before = F.max("greatest").over(by_hour.rowsBetween(Window.unboundedPreceding, -1))
+    seams = (
+        spanned.where(hot.include(key))
+        .groupBy("_span")
+        .agg(F.max(value).alias("greatest"))
+        .select("_span", before.alias("_before"))
+    )
+    joined = so_far.join(seams, "_span", "left")
+    return joined.withColumn(value, F.greatest(value, "_before")).select(*rows.columns)
+
+
 def with_neighbours(
     rows: DataFrame, key: str, time: str, carried: Sequence[str], hot: HotKeys
 ) -> DataFrame:

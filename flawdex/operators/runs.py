@@ -53,11 +53,11 @@ def valid_prefix(runs: DataFrame, pages: DataFrame, attempt: Attempt = "last") -
     )
 
 
-def outcomes(runs: DataFrame, kept: DataFrame) -> DataFrame:
+def outcomes(runs: DataFrame, kept: DataFrame, *carried: str) -> DataFrame:
     """For each run, what its `valid_prefix` amounts to and the offset to resume from.
 
     ``outcome`` is 'no_data' if the first page fails, 'stopped' if a later one does, and 'complete'
-    otherwise.
+    otherwise. The ``carried`` columns of the runs come along.
     """
     sizes = kept.groupBy("run_id").agg(
         F.max("total_results").alias("total_results"),
@@ -81,6 +81,7 @@ def outcomes(runs: DataFrame, kept: DataFrame) -> DataFrame:
             "total_results",
             "pages_kept",
             "items_kept",
+            *carried,
         )
     )
 

@@ -1,6 +1,6 @@
 """CSV shards: one row per file, with its ``file_name`` and whole ``file_text``."""
 
-from collections.abc import Collection
+from collections.abc import Callable, Collection
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -23,20 +23,25 @@ def shard_records(files: DataFrame, excluded: Collection[str] = EXCLUDED_NAMES)
     Absent columns, missing fields and empty fields are null, as is a score that is not a decimal
     number. All other text is unchanged, and repeated records stay.
     """
-    values = (
-        empty_to_null(F.get("fields", F.array_position("header", field.csv) - 1)).alias(field.flat)
-        for field in RECORD_FIELDS
-    )
-    score = F.when(spelled_like("basescore", DECIMAL), F.col("basescore").cast("double"))
+
+    def field(name: str) -> Column:
+        return F.get("fields", F.array_position("header", name) - 1)
+
     return (
         _readable_shards(files, excluded)
         .select("header", F.explode("records").alias("record"))
         .select("header", evaluated_once(split_fields("record")).alias("fields"))
-        .select(*values)
-        .withColumn("basescore", score)
+        .select(*flat_columns(field))
     )
 
 
+def flat_columns(field: Callable[[str], Column]) -> list[Column]:
+    """A flat record's columns, from a function that gives the text under a header name."""
+    texts = {names.flat: empty_to_null(field(names.csv)) for names in RECORD_FIELDS}
+    score = F.when(spelled_like(texts["basescore"], DECIMAL), texts["basescore"].cast("double"))
+    return [value.alias(name) for name, value in (texts | {"basescore": score}).items()]
+
+
 def concatenate(*shards: DataFrame) -> DataFrame:
     """All rows of already parsed shards, aligned by column name and padded with nulls."""
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), shards)

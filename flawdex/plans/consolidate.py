@@ -11,7 +11,8 @@ from flawdex.plans.concurrency import run_together
 from flawdex.schemas import FLAT_COLUMNS
 from flawdex.sources.csv_files import from_shard, to_shard
 from flawdex.sources.folders import Folder
-from flawdex.sources.landing import read_shard_files
+from flawdex.sources.landing import list_files
+from flawdex.sources.shard_folders import Shards, choose_shards, current_files, read_shards
 from flawdex.sources.stored import StoredTable
 
 COUNTED_FIELDS = ("attackComplexity", "baseSeverity")
@@ -26,10 +27,10 @@ class Combined:
         self.profile = StoredTable(spark, f"{destination}/profile")
         self._own_folder = Folder(spark, self.data.path).uri()
 
-    def records_of(self, files: DataFrame, excluded: Collection[str]) -> DataFrame:
-        """The records of the shards among the files. This data set's own files are none of them."""
-        is_own = F.col("folder").startswith(f"{self._own_folder}/")
-        return shard_records(files.where(~is_own), excluded)
+    def shards_among(self, listed: DataFrame, excluded: Collection[str]) -> Shards:
+        """The shards among the listed files. This data set's own files are none of them."""
+        is_own = F.col("path").startswith(f"{self._own_folder}/")
+        return choose_shards(listed.where(~is_own), excluded)
 
     def replace(self, records: DataFrame, label: str = "all") -> None:
         """Make the flat records the whole data set."""
@@ -58,9 +59,14 @@ def consolidate(
     """Combine the shards in a folder, or in a table of files, and report on the result.
 
     Running it again replaces the output, even if ``destination`` lies inside the source folder.
+    Of an ingest or an export in that folder, only the current version counts.
     """
-    files = read_shard_files(spark, source) if isinstance(source, str) else source
     combined = Combined(spark, destination)
-    combined.replace(combined.records_of(files, excluded))
+    if isinstance(source, str):
+        files, tables = combined.shards_among(list_files(spark, source), excluded)
+        stored = [file for table in tables for file in current_files(spark, table)]
+        combined.replace(read_shards(spark, files + stored))
+    else:
+        combined.replace(shard_records(source, excluded))
     combined.report()
     return combined

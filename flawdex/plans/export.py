@@ -5,13 +5,15 @@ from pyspark.sql import DataFrame
 from flawdex.operators.records import untyped
 from flawdex.operators.search import Criteria, hits, rank_hits
 from flawdex.schemas import CATALOG_COLUMNS
-from flawdex.sources.csv_files import to_shard, write_csv
+from flawdex.sources.csv_files import from_shard, to_shard
 from flawdex.sources.stored import StoredTable
 
 
-def export_catalog(catalog: DataFrame, path: str) -> None:
-    """Write the catalog as a new CSV shard, which a consolidation and a load can take in again."""
-    write_csv(to_shard(untyped(catalog.select(*CATALOG_COLUMNS))), path)
+def export_catalog(catalog: DataFrame, destination: str) -> DataFrame:
+    """Write the catalog as a shard that can be consolidated and loaded, and read it back."""
+    export = StoredTable(catalog.sparkSession, destination, "csv")
+    export.replace(to_shard(untyped(catalog.select(*CATALOG_COLUMNS))))
+    return from_shard(export.read())
 
 
 def export_hits(catalog: DataFrame, criteria: Criteria, destination: str) -> DataFrame:

@@ -1,5 +1,10 @@
 """Ingest: from the landed pages of download runs to CSV shards of flat records."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+from functools import partial
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -8,14 +13,52 @@ from flawdex.operators.pages import decode_pages, page_items, unusable_pages
 from flawdex.operators.runs import OFFSET_KEY, Attempt, outcomes, valid_prefix
 from flawdex.operators.skew import salted_join
 from flawdex.plans.concurrency import run_together
+from flawdex.schemas import CSV_RECORD
 from flawdex.sources.csv_files import from_shard, to_shard
+from flawdex.sources.inputs import no_rows
 from flawdex.sources.landing import read_page_files
 from flawdex.sources.stored import Quarantine, StoredTable
-from flawdex.sources.workspace import staging
+from flawdex.sources.workspace import checkpoint, staging
 
 # The most items that the feed returns on one page.
 FULL_PAGE = 2_000
 
+SHARD_SCHEMA = f"run_id BIGINT, fetch_id BIGINT, {CSV_RECORD}"
+
+_PAGE_SCHEMA = "run_id BIGINT, start_index BIGINT, fetch_id BIGINT, pass_number INT"
+
+
+class Walk(NamedTuple):
+    """The ``pages`` that runs keep, what their items yield, and all ``unusable`` pages."""
+
+    pages: DataFrame
+    records: DataFrame
+    rejected: DataFrame
+    unusable: DataFrame
+
+
+@contextmanager
+def walking(runs: DataFrame, fetches: DataFrame, attempt: Attempt) -> Iterator[Walk]:
+    """Parse each body once and take each run to its first failure, for the length of a block.
+
+    The few pages that are not kept are dropped before any item is unpacked. The kept ``pages``
+    outlast the block.
+    """
+    with staging(runs.sparkSession) as stage:
+        decoded = stage(decode_pages(fetches))
+        kept = checkpoint(valid_prefix(runs, decoded, attempt))
+        usable = decoded.where(F.col("item_count") > 0)
+        dropped = stage(usable.select("fetch_id").join(kept, "fetch_id", "left_anti"))
+        items = page_items(usable.join(dropped, "fetch_id", "left_anti"), "run_id", "fetch_id")
+        records = published_since(flatten_items(items, "run_id", "fetch_id"))
+        yield Walk(kept, records, rejected_items(items), unusable_pages(decoded))
+
+
+def of_runs(rows: DataFrame, named: DataFrame, how: str = "left_semi") -> DataFrame:
+    """The pages or records whose ``run_id`` is named, or with 'left_anti' the others."""
+    run_ids = named.select("run_id").distinct()
+    return salted_join(rows, run_ids, ["run_id"], spread_by="fetch_id", how=how)
+
 
 class Ingest:
     """The ingest of a set of runs into one destination, in one pass or several.
@@ -24,9 +67,13 @@ class Ingest:
     lists the pages taken, ``runs`` says how each run's latest pass ended, and the two quarantines
     keep what each pass could not use. ``runs`` is written last: a pass that stops before that is
     simply run again, and takes the place of whatever it had written.
+
+    A run whose first page fails writes no record. What an earlier ingest stored for it stays until
+    it gets that page.
     """
 
     def __init__(self, spark: SparkSession, destination: str):
+        self._spark = spark
         self.shards = StoredTable(spark, f"{destination}/shards", "csv")
         self.pages = StoredTable(spark, f"{destination}/pages")
         self.runs = StoredTable(spark, f"{destination}/runs")
@@ -37,14 +84,17 @@ class Ingest:
         self, runs: DataFrame, fetches: DataFrame, attempt: Attempt = "last", label: str = "all"
     ) -> None:
         """Take each run from its ``start_index`` to its first failure, replacing earlier output."""
-        self.runs.replace(self._take(runs, fetches, attempt, pass_number=1), label)
+        fresh = runs.withColumn("has_begun", F.lit(False))
+        self.runs.replace(self._take(fresh, fetches, attempt, pass_number=1), label)
 
     def resume(self, fetches: DataFrame) -> None:
         """Go on with every stopped run from its stored offset, using each page's last fetch."""
         before = self.runs.read()
         pass_number = before.agg(F.zeroifnull(F.max("pass_number"))).first()[0] + 1
         is_stopped = F.isnotnull("resume_index")
-        stopped = before.where(is_stopped).select("run_id", "resume_index", "page_size")
+        stopped = before.where(is_stopped).select(
+            "run_id", "resume_index", "page_size", "has_begun"
+        )
         still_needed = (
             salted_join(fetches, stopped, ["run_id"], spread_by="fetch_id")
             .where(F.col("start_index") >= F.col("resume_index"))
@@ -56,42 +106,51 @@ class Ingest:
 
     def records(self) -> DataFrame:
         """The flat records read back from all shards, with ``run_id`` and ``fetch_id``."""
-        return from_shard(self.shards.read())
+        return from_shard(self._read(self.shards, SHARD_SCHEMA))
 
     def pages_with_record_counts(self) -> DataFrame:
         """The pages taken, each with the number of its records that the shards hold."""
-        stored = self.shards.read().groupBy("fetch_id").agg(F.count("*").alias("record_count"))
-        counted = self.pages.read().join(stored, "fetch_id", "left").fillna(0, ["record_count"])
-        return counted.select(*OFFSET_KEY, "pass_number", "fetch_id", "record_count")
+        stored = self.records().groupBy("fetch_id").agg(F.count("*").alias("record_count"))
+        counted = self._read(self.pages, _PAGE_SCHEMA).join(stored, "fetch_id", "left")
+        record_count = F.zeroifnull("record_count").alias("record_count")
+        return counted.select(*OFFSET_KEY, "pass_number", "fetch_id", record_count)
 
     def _take(
         self, runs: DataFrame, fetches: DataFrame, attempt: Attempt, pass_number: int
     ) -> DataFrame:
-        """Write the outputs of one pass and return its report. Each body is parsed once."""
-        part = f"pass-{pass_number}"
-
-        def write(table: StoredTable, rows: DataFrame) -> None:
-            publish = table.replace if pass_number == 1 else table.append
-            publish(rows, part)
-
-        with staging(runs.sparkSession) as stage:
-            decoded = stage(decode_pages(fetches))
-            kept = valid_prefix(runs, decoded, attempt)
-            write(self.pages, kept.withColumn("pass_number", F.lit(pass_number)))
-            taken = self.pages.read([part])
-
-            def on_taken_pages(rows: DataFrame) -> DataFrame:
-                return rows.join(taken.select("fetch_id"), "fetch_id").select(*rows.columns)
-
-            items = page_items(decoded, "run_id", "fetch_id")
-            records = published_since(flatten_items(items, "run_id", "fetch_id"))
-            run_together(
-                runs.sparkSession,
-                lambda: write(self.shards, to_shard(on_taken_pages(records))),
-                lambda: write(self.rejected_items, on_taken_pages(rejected_items(items))),
-                lambda: write(self.unusable_pages, unusable_pages(decoded)),
-            )
-        return outcomes(runs, taken).withColumn("pass_number", F.lit(pass_number))
+        """Write the outputs of one pass and return its report."""
+        part = f"after-{self.runs.version()}"
+        publish = StoredTable.replace if pass_number == 1 else StoredTable.append
+        with walking(runs, fetches, attempt) as walk:
+            outputs = {self.rejected_items: walk.rejected, self.unusable_pages: walk.unusable}
+            if not walk.pages.isEmpty():
+                outputs[self.shards] = to_shard(walk.records)
+                outputs[self.pages] = walk.pages.withColumn("pass_number", F.lit(pass_number))
+                if pass_number > 1:
+                    self._drop_replaced(runs, walk.pages, part)
+                else:
+                    failed = runs.join(walk.pages, OFFSET_KEY, "left_anti")
+                    for table in filter(StoredTable.exists, (self.shards, self.pages)):
+                        outputs[table] = outputs[table].unionByName(of_runs(table.read(), failed))
+            writes = (partial(publish, table, rows, part) for table, rows in outputs.items())
+            run_together(self._spark, *writes)
+        has_begun = F.col("has_begun") | (F.col("pages_kept") > 0)
+        report = outcomes(runs, walk.pages, "has_begun")
+        return report.withColumns({"has_begun": has_begun, "pass_number": F.lit(pass_number)})
+
+    def _drop_replaced(self, runs: DataFrame, taken: DataFrame, part: str) -> None:
+        """Take out what an earlier ingest stored for runs that only now get their first page."""
+        beginning = runs.where(~F.col("has_begun")).join(taken, OFFSET_KEY, "left_semi")
+
+        def earlier(table: StoredTable) -> DataFrame:
+            return table.read(table.parts().keys() - {part})
+
+        if self.pages.exists() and not of_runs(earlier(self.pages), beginning).isEmpty():
+            for table in (self.shards, self.pages):
+                table.replace(of_runs(earlier(table), beginning, "left_anti"), "earlier")
+
+    def _read(self, table: StoredTable, schema: str) -> DataFrame:
+        return table.read() if table.exists() else no_rows(self._spark, schema)
 
 
 def ingest(

@@ -45,6 +45,15 @@ def lookup_near_misses(spark: SparkSession, data_dir: str) -> DataFrame:
     return details.near_misses(requests, read_table(spark, data_dir, "cves"))
 
 
+def lookup_snapshot_drift(
+    spark: SparkSession, data_dir: str, snapshot_at: str = "2021-03-06"
+) -> DataFrame:
+    """Every lookup replayed on the catalog of its instant, and compared with a snapshot."""
+    requests = read_table(spark, data_dir, "detail_requests")
+    flat = read_table(spark, data_dir, "flat_records")
+    return details.snapshot_drift(requests, flat, snapshot_at)
+
+
 def most_viewed_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten records looked up most often on each day."""
     requests = read_table(spark, data_dir, "detail_requests")

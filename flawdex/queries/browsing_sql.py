@@ -1,6 +1,6 @@
 """The results of `flawdex.queries.browsing`, stated in DuckDB's SQL."""
 
-from flawdex.queries.common_sql import CATALOG, half_up, month
+from flawdex.queries.common_sql import CATALOG, TYPED_ROWS, half_up, month
 
 _ENTRY = f"id, {half_up('c.base_score', 2)}::DOUBLE AS base_score, base_severity"
 _BY_SCORE = "ORDER BY c.base_score DESC NULLS LAST, id"
@@ -78,6 +78,30 @@ FROM detail_requests JOIN cves ON id = upper(regexp_replace(cve_id, '^\s+|\s+$',
 WHERE cve_id NOT IN (SELECT id FROM cves) GROUP BY ALL
 """
 
+LOOKUP_SNAPSHOT_DRIFT = f"""
+WITH {TYPED_ROWS},
+latest_first AS (
+    SELECT *, row_number() OVER (ORDER BY lastmodified_date DESC, row_id DESC) AS age FROM loadable
+),
+lookups AS (
+    SELECT request_id, cve_id, requested_at,
+           min(age) FILTER (loaded_at <= requested_at) AS live_age,
+           min(age) FILTER (loaded_at <= '2021-03-06') AS snapshot_age
+    FROM detail_requests LEFT JOIN latest_first ON id = cve_id GROUP BY ALL
+)
+SELECT request_id, cve_id, requested_at, live.row_id AS live_row_id, live.base_score,
+       live.base_severity, frozen.row_id AS snapshot_row_id,
+       CASE WHEN live_age IS NULL THEN 'not_found'
+            WHEN snapshot_age IS NULL THEN 'not_in_snapshot'
+            WHEN live.base_score IS DISTINCT FROM frozen.base_score
+              OR live.base_severity IS DISTINCT FROM frozen.base_severity THEN 'rescored'
+            WHEN live.lastmodified_date <> frozen.lastmodified_date THEN 'revised'
+            ELSE 'current' END AS status
+FROM lookups
+LEFT JOIN latest_first live ON live.age = live_age
+LEFT JOIN latest_first frozen ON frozen.age = snapshot_age
+"""
+
 MOST_VIEWED_RECORDS = """
 WITH viewed AS (
     SELECT requested_at::DATE AS request_day, id, base_severity,

@@ -8,8 +8,7 @@ from pyspark.sql import functions as F
 from flawdex.operators import audits, records, sql
 from flawdex.plans.catalog import CatalogStore, backfill_year, load, upsert
 from flawdex.plans.export import export_catalog
-from flawdex.schemas import CATALOG_COLUMNS, CSV_RECORD, SOURCE_ROW
-from flawdex.sources.csv_files import from_shard, read_csv
+from flawdex.schemas import CATALOG_COLUMNS, SOURCE_ROW
 from flawdex.sources.inputs import read_table
 from flawdex.sources.stored import Quarantine
 from flawdex.sources.workspace import fresh_folder
@@ -86,9 +85,7 @@ def catalog_sql_view(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def catalog_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """The catalog exported as a CSV shard in the feed's spelling, read back."""
-    path = fresh_folder(spark, "export")
-    export_catalog(read_table(spark, data_dir, "cves"), path)
-    return from_shard(read_csv(spark, path, CSV_RECORD))
+    return export_catalog(read_table(spark, data_dir, "cves"), fresh_folder(spark, "export"))
 
 
 def catalog_quality_audit(spark: SparkSession, data_dir: str) -> DataFrame:

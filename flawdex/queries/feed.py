@@ -7,10 +7,12 @@ from flawdex.operators import items, pages, runs
 from flawdex.operators.records import typed
 from flawdex.plans.chain import build_catalog
 from flawdex.plans.ingest import Ingest
-from flawdex.schemas import CATALOG_COLUMNS, FLAT_COLUMNS
+from flawdex.plans.refresh import refresh
+from flawdex.schemas import CATALOG_COLUMNS, CSV_RECORD, FLAT_COLUMNS
+from flawdex.sources.csv_files import read_csv
 from flawdex.sources.inputs import read_table
 from flawdex.sources.stored import Quarantine
-from flawdex.sources.workspace import fresh_folder
+from flawdex.sources.workspace import checkpoint, fresh_folder
 
 
 def feed_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,6 +37,20 @@ def feed_to_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     return catalog.read().select(*CATALOG_COLUMNS)
 
 
+def combined_csv_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each id's rows in a plain combined CSV, after the first attempts and after a rerun."""
+    destination = fresh_folder(spark, "refresh")
+    shards, combined = f"{destination}/shards", f"{destination}/combined"
+
+    def counts_after(attempt: runs.Attempt, name: str) -> DataFrame:
+        refresh(*_runs_and_fetches(spark, data_dir), shards, combined, attempt)
+        ids = read_csv(spark, combined, CSV_RECORD).where(F.isnotnull("id"))
+        return checkpoint(ids.groupBy("id").agg(F.count("*").alias(name)))
+
+    before = counts_after("first", "rows_before")
+    return before.join(counts_after("last", "rows_after"), "id", "full").fillna(0)
+
+
 def feed_page_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each fetch is usable, with the body of those that are not."""
     return pages.page_status(read_table(spark, data_dir, "feed_pages"))

@@ -39,6 +39,18 @@ FROM page_records
 WHERE publisheddate >= '2019-01-01' AND fetch_id IN (SELECT fetch_id FROM last_kept)
 """
 
+COMBINED_CSV_REFRESH = f"""
+WITH {_RUNS}, {_walk("first", "feed_runs", "ASC")},
+counted AS (
+    SELECT fetch_id, 1 AS at_first, (run_id NOT IN (SELECT run_id FROM last_kept))::INT AS at_last
+    FROM first_kept
+    UNION ALL SELECT fetch_id, 0, 1 FROM last_kept
+)
+SELECT id, sum(at_first)::BIGINT AS rows_before, sum(at_last)::BIGINT AS rows_after
+FROM page_records JOIN counted USING (fetch_id)
+WHERE publisheddate >= '2019-01-01' AND id <> '' GROUP BY id
+"""
+
 FEED_INGEST_RESUME = f"""
 WITH {FETCHES}, {_walk("first", "feed_runs", "ASC")},
 stopped AS (

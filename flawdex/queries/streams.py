@@ -21,7 +21,7 @@ def stream_run_progress(spark: SparkSession, data_dir: str) -> DataFrame:
     runs = read_table(spark, data_dir, "feed_runs")
     job = RunProgress(spark, fresh_folder(spark, "run-progress"), runs)
     job.catch_up(stream_table(spark, data_dir, "feed_pages"))
-    return job.progress.read()
+    return job.progress.read().drop("revision")
 
 
 def stream_distinct_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,7 +65,7 @@ def stream_search_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     forms = read_table(spark, data_dir, "search_forms")
     job = SearchAlerts(spark, fresh_folder(spark, "alerts"), forms)
     job.catch_up(stream_table(spark, data_dir, "flat_records"))
-    return job.alerts.read()
+    return job.alerts.read().drop("key_bucket")
 
 
 def stream_lookup_misses(spark: SparkSession, data_dir: str) -> DataFrame:

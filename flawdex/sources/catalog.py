@@ -1,22 +1,24 @@
 """The stored catalog: one row per id, in Parquet."""
 
 import uuid
-from collections.abc import Collection
+from collections.abc import Callable, Collection
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flawdex.functions.times import Moment, to_datetime
+from flawdex.operators.lookups import narrowing
 from flawdex.operators.records import latest_by_id, without_nan
 from flawdex.schemas import CATALOG_COLUMNS, SOURCE_ROW
-from flawdex.sources.stored import StoredTable
-from flawdex.sources.workspace import staging
+from flawdex.sources.stored import MAX_PARTS, StoredTable
+from flawdex.sources.workspace import cached, staging
 
 # Changes wait beside the months until they amount to this share of the records.
 MAX_PENDING_SHARE = 0.05
 
 _MONTH = "published_month"
 _UNDATED = "undated"
+_CARRIED = "carried-"
 
 
 class Catalog:
@@ -42,10 +44,12 @@ class Catalog:
             is_wanted = _month().between(first, last)
         else:
             months, is_wanted = None, F.lit(True)
-        stored, pending = self._read_months(months), self._pending()
-        if not pending.exists():
-            return stored
-        return _overlay(stored, latest_by_id(pending.read(), [SOURCE_ROW])).where(is_wanted)
+        current = self._current(months)
+        return current.where(is_wanted) if self._pending().exists() else current
+
+    def around(self, batch: DataFrame) -> DataFrame:
+        """The records with a small batch's ids, without a shuffle. For a large batch, all."""
+        return self._current(narrow=narrowing(batch, "id"))
 
     def replace(self, records: DataFrame, label: str = "all") -> None:
         """Make the records, one per id, the whole catalog."""
@@ -54,13 +58,29 @@ class Catalog:
     def replace_year(self, records: DataFrame, year: int) -> None:
         """Make the records of that year its whole content, and leave other years' files alone.
 
-        An id that the catalog holds under another year stays there.
+        An id that the catalog holds under another year stays there. Changes that are pending for
+        other years stay pending.
         """
-        self.fold_pending()
         months = [f"{year:04d}-{month:02d}" for month in range(1, 13)]
-        other_years = self._read_months(self.months.parts().keys() - months)
-        added = records.where(_month().isin(months)).join(other_years, "id", "left_anti")
-        self.months.replace_partitions(_laid_out(added), months)
+        is_in_year = _month().isin(months)
+        other_months = self.months.parts().keys() - months
+        kept = self._current(other_months).where(~is_in_year)
+        added = _as_stored(records.where(is_in_year).join(kept, "id", "left_anti"))
+        if not self._pending().exists():
+            self.months.replace_partitions(_laid_out(added), months)
+            return
+
+        hidden = self._read_months(other_months).select("id", _month().alias("replaced_month"))
+        label = f"{_CARRIED}{uuid.uuid4().hex}"
+        with staging(self._spark) as stage:
+            added, changes = stage(added), _latest(self._pending().read()).drop("replaced_month")
+            changes = stage(changes.join(hidden, "id", "left"))
+            # A record that had moved into this year has left a row in another, which stays hidden.
+            moved_in = changes.where(is_in_year).select("id", "replaced_month").dropna()
+            successors = moved_in.join(added.withColumn("is_live", F.lit(True)), "id", "left")
+            carried = changes.where(~is_in_year).unionByName(successors.fillna(False, ["is_live"]))
+            StoredTable(self._spark, f"{self.path}/pending/{label}").replace(carried)
+            self.months.replace_partitions(_laid_out(added), months, label)
 
     def merge(self, records: DataFrame) -> None:
         """Add the records with new ids and replace outdated ones. ``records`` has one row per id.
@@ -73,13 +93,15 @@ class Catalog:
             self.replace(records)
             return
         with staging(self._spark) as stage:
-            changes = stage(_changes(self.read(), records))
+            with cached(records):
+                changes = stage(_changes(self.around(records), records))
             count, pending = changes.count(), self._pending()
             if count == 0:
                 return
             waiting = pending.read().count() if pending.exists() else 0
             if waiting + count <= MAX_PENDING_SHARE * self.months.read().count():
                 pending.append(changes.hint("rebalance"), uuid.uuid4().hex)
+                pending.compact(MAX_PARTS)
             elif waiting:
                 self._fold(changes.unionByName(pending.read()))
             else:
@@ -94,13 +116,27 @@ class Catalog:
     def _fold(self, changes: DataFrame, are_distinct: bool = False) -> None:
         touched = changes.select(F.explode(F.array(_month(), "replaced_month")).alias("month"))
         months = touched.agg(F.collect_set("month")).first()[0]
-        latest = changes if are_distinct else latest_by_id(changes, [SOURCE_ROW])
+        latest = changes if are_distinct else _latest(changes)
         merged = _overlay(self._read_months(months), latest)
         self.months.replace_partitions(_laid_out(merged), months)
 
+    def _current(
+        self,
+        months: Collection[str] | None = None,
+        narrow: Callable[[DataFrame], DataFrame] = lambda table: table,
+    ) -> DataFrame:
+        """The stored records of those months, overlaid with all pending changes."""
+        stored, pending = narrow(self._read_months(months)), self._pending()
+        return _overlay(stored, _latest(narrow(pending.read()))) if pending.exists() else stored
+
     def _pending(self) -> StoredTable:
-        """Each version of the months has its own, so publishing a new one also clears them."""
-        return StoredTable(self._spark, f"{self.path}/pending/after-{self.months.version()}")
+        """Each version of the months has its own, so publishing a new one also clears them.
+
+        A version that carries changes forward names their table in its label.
+        """
+        label = self.months.label() or ""
+        name = label if label.startswith(_CARRIED) else f"after-{self.months.version()}"
+        return StoredTable(self._spark, f"{self.path}/pending/{name}")
 
     def _read_months(self, months: Collection[str] | None = None) -> DataFrame:
         return self.months.read(months).drop(_MONTH)
@@ -118,11 +154,16 @@ def _changes(stored: DataFrame, records: DataFrame) -> DataFrame:
     arrived_later = F.col(SOURCE_ROW) > F.col("stored_row")
     wins = stored_time.isNull() | (time > stored_time) | ((time == stored_time) & arrived_later)
     winners = _as_stored(records).join(keys, "id", "left").where(wins)
-    return winners.drop("stored_time", "stored_row")
+    return winners.drop("stored_time", "stored_row").withColumn("is_live", F.lit(True))
+
+
+def _latest(changes: DataFrame) -> DataFrame:
+    return latest_by_id(changes, [SOURCE_ROW, "is_live"])
 
 
 def _overlay(stored: DataFrame, changes: DataFrame) -> DataFrame:
-    return stored.join(changes, "id", "left_anti").unionByName(_as_stored(changes))
+    """A change that is not live only hides the stored record."""
+    return stored.join(changes, "id", "left_anti").unionByName(_as_stored(changes.where("is_live")))
 
 
 def _as_stored(records: DataFrame) -> DataFrame:

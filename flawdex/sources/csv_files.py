@@ -5,7 +5,8 @@ Every value reads back as it was written. Null is an empty field, and empty text
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from flawdex.functions.columns import empty_to_null
@@ -30,10 +31,25 @@ READ_OPTIONS = _DIALECT | {
     "charToEscapeQuoteEscaping": '"',
 }
 
+_TINY = r"(-?)([0-9])\.([0-9]*?)0*E-([0-9]+)"
+
 
 def write_csv(rows: DataFrame, path: str) -> None:
     """Write a new CSV data set."""
-    rows.write.options(**WRITE_OPTIONS).csv(path)
+    with_plain_decimals(rows).write.options(**WRITE_OPTIONS).csv(path)
+
+
+def with_plain_decimals(rows: DataFrame) -> DataFrame:
+    """Doubles as text. Spark would spell 0.0005 as 5.0E-4, which is no score in a shard."""
+
+    def plain(name: str) -> Column:
+        text = F.col(name).cast("string")
+        sign, digit, digits, exponent = (F.regexp_extract(text, _TINY, n) for n in (1, 2, 3, 4))
+        zeros = F.repeat(F.lit("0"), exponent.try_cast("int") - 1)
+        spelled_out = F.concat(sign, F.lit("0."), zeros, digit, digits)
+        return F.when(text.contains("E-"), spelled_out).otherwise(text)
+
+    return rows.withColumns({name: plain(name) for name, kind in rows.dtypes if kind == "double"})
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame:

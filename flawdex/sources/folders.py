@@ -27,8 +27,24 @@ class Folder:
 
     def names(self, pattern: str) -> list[str]:
         """The last path element of every entry that matches a glob, in order."""
+        return sorted(self.names_backwards(pattern))
+
+    def names_backwards(self, pattern: str) -> Iterator[str]:
+        """`names` from the last, each fetched from the JVM only when it is asked for."""
         found = self._files.globStatus(self._child(pattern)) or []
-        return sorted(entry.getPath().getName() for entry in found)
+        return (found[place].getPath().getName() for place in reversed(range(len(found))))
+
+    def size(self, name: str) -> int:
+        """The bytes of all files in a subfolder."""
+        return self._files.getContentSummary(self._child(name)).getLength()
+
+    def read_start(self, name: str, size: int) -> bytes:
+        """The first bytes of a file, or all if it has fewer."""
+        stream = self._files.open(self._child(name))
+        try:
+            return bytes(stream.readNBytes(size))
+        finally:
+            stream.close()
 
     def read_text(self, name: str) -> str:
         """The content of a small UTF-8 file."""
@@ -44,14 +60,18 @@ class Folder:
 
     def create_bytes(self, name: str, content: bytes) -> None:
         """Create a small file that appears whole or not at all."""
-        draft = self._child(f"{name}.{uuid.uuid4().hex}.draft")
-        stream = self._files.create(draft, False)
+        draft = f"{name}.{uuid.uuid4().hex}.draft"
+        stream = self._files.create(self._child(draft), False)
         try:
             stream.write(content)
         finally:
             stream.close()
-        if not self._files.rename(draft, self._child(name)):
-            raise OSError(f"could not create {self.path}/{name}")
+        self.rename(draft, name)
+
+    def rename(self, name: str, new_name: str) -> None:
+        """Give a file or subfolder a name that is still free."""
+        if self.has(new_name) or not self._files.rename(self._child(name), self._child(new_name)):
+            raise OSError(f"could not create {self.path}/{new_name}")
 
     @contextmanager
     def scratch(self) -> Iterator[str]:

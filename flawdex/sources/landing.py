@@ -1,6 +1,6 @@
-"""Landing folders of raw files, read into the shapes of the input tables.
+"""Landing folders of raw files, in batch or as a stream.
 
-Each file becomes one row, so a file has to fit in a task's memory. Empty files yield no row.
+Each page becomes one row, so it has to fit in a task's memory. Empty files yield no row.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,9 +13,6 @@ _FILE = "path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY"
 _PAGE_NAME = r"/page-([0-9]{1,12})-([0-9]{1,6})\.json\z"
 _OFFSETS_PER_ATTEMPT = 10**12
 
-# Spark writes a CSV file as a folder of parts. Such a folder counts as the file.
-_SHARD_PATH = r"\A(.*?)/([^/]*\.csv[^/]*(?=/part-[^/]*\z)|[^/]*\z)"
-
 
 def read_page_files(
     spark: SparkSession, folder: str, run_id: int = 0, streaming: bool = False
@@ -26,6 +23,8 @@ def read_page_files(
     """
     start_index = F.regexp_extract("path", _PAGE_NAME, 1).try_cast("bigint")
     attempt = F.regexp_extract("path", _PAGE_NAME, 2).try_cast("int")
+    since_epoch = F.unix_seconds("modificationTime")
+    text = F.make_valid_utf8(F.col("content").cast("string"))
     return (
         _files(spark, folder, streaming)
         .where(F.col("path").rlike(_PAGE_NAME))
@@ -34,30 +33,17 @@ def read_page_files(
             F.lit(run_id).cast("bigint").alias("run_id"),
             start_index.alias("start_index"),
             attempt.alias("attempt"),
-            F.col("modified_at").alias("fetched_at"),
-            F.col("text").alias("body"),
+            F.timestamp_add("SECOND", since_epoch, moment("1970-01-01")).alias("fetched_at"),
+            F.regexp_replace(text, "\\A\N{BYTE ORDER MARK}", "").alias("body"),
         )
     )
 
 
-def read_shard_files(spark: SparkSession, folder: str, streaming: bool = False) -> DataFrame:
-    """Every file in a folder and below it, as a candidate shard."""
-    return _files(spark, folder, streaming).select(
-        F.xxhash64("path").alias("file_id"),
-        F.regexp_extract("path", _SHARD_PATH, 1).alias("folder"),
-        F.regexp_extract("path", _SHARD_PATH, 2).alias("file_name"),
-        "modified_at",
-        F.col("text").alias("file_text"),
-    )
+def list_files(spark: SparkSession, folder: str, streaming: bool = False) -> DataFrame:
+    """The ``path`` of every file in a folder and below it. None is opened."""
+    return _files(spark, folder, streaming).select("path")
 
 
 def _files(spark: SparkSession, folder: str, streaming: bool) -> DataFrame:
     reader = file_stream(spark) if streaming else spark.read
-    files = reader.option("recursiveFileLookup", True).load(folder, "binaryFile", _FILE)
-    since_epoch = F.unix_seconds("modificationTime")
-    text = F.make_valid_utf8(F.col("content").cast("string"))
-    return files.select(
-        "path",
-        F.timestamp_add("SECOND", since_epoch, moment("1970-01-01")).alias("modified_at"),
-        F.regexp_replace(text, "\\A\N{BYTE ORDER MARK}", "").alias("text"),
-    )
+    return reader.option("recursiveFileLookup", True).load(folder, "binaryFile", _FILE)

@@ -10,7 +10,8 @@ A table takes one writer at a time. A write that finds itself overtaken by anoth
 
 import json
 import logging
-from collections.abc import Collection
+from collections.abc import Collection, Iterator
+from itertools import accumulate
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,6 +20,9 @@ from pyspark.sql.types import StructType
 from flawdex.sources import csv_files
 from flawdex.sources.folders import Folder
 
+# A table that is appended to again and again is compacted beyond this many parts.
+MAX_PARTS = 12
+
 _LOG = logging.getLogger(__name__)
 
 _MANIFEST = "_manifest.json"
@@ -50,9 +54,8 @@ class StoredTable:
 
     def version(self) -> int:
         """The number of the current version; 0 before anything is published."""
-        newest_first = reversed(self._versions())
-        published = (n for n in newest_first if self._folder.has(f"{_folder_of(n)}/{_MANIFEST}"))
-        return next(published, 0)
+        versions = self._versions()
+        return next((n for n in versions if self._folder.has(f"{_folder_of(n)}/{_MANIFEST}")), 0)
 
     def label(self) -> str | None:
         """The label of the last write, by which a restarted job sees what is done already."""
@@ -86,29 +89,39 @@ class StoredTable:
         """Make the rows the whole table."""
         self._publish(rows, label, kept={})
 
-    def append(self, rows: DataFrame, label: str) -> None:
-        """Add the rows as the part ``label``. Repeating a label replaces that part."""
+    def append(self, rows: DataFrame, label: str, replacing: Collection[str] = ()) -> None:
+        """Add the rows as the part ``label``, in place of one of that name and of ``replacing``."""
         if self._partition_by:
             raise ValueError("a partitioned table changes through replace_partitions")
-        self._publish(rows, label, kept=self.parts())
+        self._publish(rows, label, self._parts_but(replacing))
 
-    def replace_partitions(self, rows: DataFrame, values: Collection[str]) -> None:
+    def replace_partitions(
+        self, rows: DataFrame, values: Collection[str], label: str = "partitions"
+    ) -> None:
         """Make the rows the content of those partitions, even of one that ends up empty."""
-        kept = {name: folder for name, folder in self.parts().items() if name not in values}
-        self._publish(rows, "partitions", kept)
-
-    def compact(self) -> None:
-        """Merge the small files of many appends. The last append stays a part of its own."""
-        last, parts = self.label(), self.parts()
-        if last in parts and len(parts) > 2:
-            earlier = self.read(parts.keys() - {last}).hint("rebalance")
-            self._publish(earlier, last, kept={last: parts[last]}, part="compacted")
+        self._publish(rows, label, self._parts_but(values))
+
+    def compact(self, max_parts: int = 2, spared: Collection[str] = ()) -> None:
+        """Merge the smallest parts, if there are too many. The last append is never among them.
+
+        A part is taken only if the smaller ones add up to half its size. So a row is rewritten a
+        logarithmic number of times, however many appends follow it.
+        """
+        last, parts = self.label(), self._parts_but(spared)
+        if last not in parts or len(parts) <= max(max_parts, 2):
+            return
+        sizes = sorted((self._folder.size(parts[name]), name) for name in parts.keys() - {last})
+        before = accumulate((size for size, _ in sizes), initial=0)
+        worthwhile = [n for n, (size, _) in enumerate(sizes, 1) if size <= 2 * next(before)]
+        merged = [name for _, name in sizes[: max([2, *worthwhile])]]
+        rows, part = self.read(merged).hint("rebalance"), f"compacted-{self.version()}"
+        self._publish(rows, last, self._parts_but(merged), part)
 
     def superseded(self) -> list[str]:
         """The data folders that the table no longer uses, for a retention job to remove."""
         current, used = self.version(), set(self.parts().values())
         unused = []
-        for version in (_folder_of(number) for number in self._versions() if number < current):
+        for version in sorted(_folder_of(n) for n in self._versions() if n < current):
             folders = set(self._partitions(version).values()) or {version}
             unused += sorted(folders - used) if folders & used else [version]
         return [f"{self.path}/{folder}" for folder in unused]
@@ -117,8 +130,9 @@ class StoredTable:
         self, rows: DataFrame, label: str, kept: dict[str, str], part: str | None = None
     ) -> None:
         started_from = self.version()
-        writer = self._arranged(rows).write.options(**_WRITE_OPTIONS[self._format])
-        version = _folder_of(max(self._versions(), default=0) + 1)
+        spelled = csv_files.with_plain_decimals(rows) if self._format == "csv" else rows
+        writer = self._arranged(spelled).write.options(**_WRITE_OPTIONS[self._format])
+        version = _folder_of(next(self._versions(), 0) + 1)
         writer.save(f"{self.path}/{version}", self._format, partitionBy=self._partition_by)
         written = self._partitions(version) if self._partition_by else {part or label: version}
         manifest = _Manifest(label, rows.schema.jsonValue(), kept | written)
@@ -130,12 +144,16 @@ class StoredTable:
     def _arranged(self, rows: DataFrame) -> DataFrame:
         return rows
 
+    def _parts_but(self, names: Collection[str]) -> dict[str, str]:
+        return {name: folder for name, folder in self.parts().items() if name not in names}
+
     def _partitions(self, version: str) -> dict[str, str]:
         names = self._folder.names(f"{version}/*=*")
         return {name.split("=")[1]: f"{version}/{name}" for name in names}
 
-    def _versions(self) -> list[int]:
-        return [int(name.split("=")[1]) for name in self._folder.names("version=*")]
+    def _versions(self) -> Iterator[int]:
+        """Newest first, published or not."""
+        return (int(name.split("=")[1]) for name in self._folder.names_backwards("version=*"))
 
     def _manifest(self) -> _Manifest | None:
         if not (version := self.version()):

@@ -36,7 +36,8 @@ def fresh_folder(spark: SparkSession, purpose: str) -> str:
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute the rows now, save them in the shared folder and cut their lineage."""
     shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    # Without columns of its own, a checkpoint can fail in a semi join with the rows it came from.
+    return rows.toDF(*rows.columns).checkpoint()
 
 
 @contextmanager

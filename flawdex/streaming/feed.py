@@ -7,11 +7,11 @@ from flawdex.operators.items import ITEM_ID, flatten_items, rejected_items
 from flawdex.operators.ordering import best_per_key
 from flawdex.operators.pages import decode_pages, page_items, page_status, unusable_pages
 from flawdex.operators.runs import progress
-from flawdex.operators.skew import salted_join
 from flawdex.plans.concurrency import run_together
+from flawdex.plans.ingest import of_runs
 from flawdex.sources.stored import Quarantine, StoredTable
 from flawdex.sources.workspace import cached
-from flawdex.streaming.job import StreamJob, append_once, append_unseen
+from flawdex.streaming.job import KeyedTable, LatestRows, StreamJob, append_once
 
 
 class PageIngest(StreamJob):
@@ -37,26 +37,21 @@ class PageIngest(StreamJob):
 class RunProgress(StreamJob):
     """Keeps how far each download run is, while its pages land in any order.
 
-    Each fetch is parsed once into a few numbers. Only runs with new fetches are worked out again.
+    Each fetch is parsed once into a few numbers. Only runs with new fetches are worked out again,
+    and only their rows are written.
     """
 
     def __init__(self, spark: SparkSession, destination: str, runs: DataFrame):
         super().__init__(destination)
         self._runs = runs
-        self.fetches = StoredTable(spark, f"{destination}/fetches")
-        self.progress = StoredTable(spark, f"{destination}/progress")
+        self.fetches = KeyedTable(spark, f"{destination}/fetches", ["run_id"])
+        self.progress = LatestRows(spark, f"{destination}/progress", ["run_id"])
 
     def apply(self, batch: DataFrame, label: str) -> None:
-        landed = append_once(self.fetches, page_status(batch).drop("failed_body"), label)
-        if not self.progress.exists():
-            self.progress.replace(progress(self._runs, landed), label)
-            return
-        active = landed.select("run_id").distinct()
-        of_active = salted_join(
-            self.fetches.read(), active, ["run_id"], spread_by="fetch_id", how="left_semi"
-        )
-        idle = self.progress.read().join(active, "run_id", "left_anti")
-        self.progress.replace(idle.unionByName(progress(self._runs, of_active)), label)
+        fetches = append_once(self.fetches, page_status(batch).drop("failed_body"), label)
+        if self.progress.exists():
+            fetches = of_runs(self.fetches.around(fetches), fetches)
+        append_once(self.progress, progress(self._runs, fetches), label)
 
 
 class DistinctRevisions(StreamJob):
@@ -64,10 +59,10 @@ class DistinctRevisions(StreamJob):
 
     def __init__(self, spark: SparkSession, destination: str):
         super().__init__(destination)
-        self.revisions = StoredTable(spark, f"{destination}/revisions")
+        self.revisions = KeyedTable(spark, f"{destination}/revisions", ["lastmodified_date", "id"])
 
     def apply(self, batch: DataFrame, label: str) -> None:
         key = {"lastmodified_date": feed_time("lastmodifieddate"), "id": batch[ITEM_ID]}
         items = batch.withColumns(key).dropna(subset=list(key))
         one_each = best_per_key(items, list(key), ["delivery_id"])
-        append_unseen(self.revisions, one_each, list(key), label)
+        self.revisions.append_unseen(one_each, label)

@@ -9,15 +9,19 @@ each batch pre-aggregate, where a stateful operator would send a hot key's rows
 """
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from flawdex.sources.stored import StoredTable
+from flawdex.operators.lookups import narrowing
+from flawdex.operators.ordering import best_per_key
+from flawdex.sources.stored import MAX_PARTS, StoredTable
 from flawdex.sources.workspace import cached
 
+KEY_BUCKETS = 4_096
+
 
 class StreamJob(ABC):
     """A job that folds the batches of a stream into tables under its destination.
@@ -45,30 +49,69 @@ class StreamJob(ABC):
         return writer.foreachBatch(lambda batch, number: self.apply(batch, f"batch-{number}"))
 
 
-def append_once(table: StoredTable, rows: DataFrame, label: str) -> DataFrame:
-    """Append a batch's rows unless that has happened, and return them as stored."""
-    if table.label() != label:
-        table.append(rows, label)
-    return table.read([label])
+class KeyedTable(StoredTable):
+    """A table that batches look their keys up in. Its files are sorted by ``key_bucket``."""
+
+    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str]):
+        super().__init__(spark, path)
+        self._keys = list(keys)
+        self._bucket = F.pmod(F.xxhash64(*keys), KEY_BUCKETS).cast("int")
+
+    def append(self, rows: DataFrame, label: str, replacing: Collection[str] = ()) -> None:
+        super().append(rows.withColumn("key_bucket", self._bucket), label, replacing)
+
+    def around(self, batch: DataFrame) -> DataFrame:
+        """At least the stored rows with the batch's keys.
+
+        Parquet skips what lies in other buckets, or outside the batch's range of the first key. The
+        rest is narrowed to the batch's keys where it lies, unless the batch is large.
+        """
+        first = self._keys[0]
+        ends = (end(first).cast("string") for end in (F.min, F.max))
+        buckets, *span = batch.agg(F.collect_set(self._bucket), *ends).first()
+        low, high = (F.lit(end).cast(batch.schema[first].dataType) for end in span)
+        # As text, the list reaches the JVM in one call.
+        is_touched = F.expr(f"key_bucket IN ({', '.join(map(str, buckets)) or 'NULL'})")
+        nearby = self.read().where(is_touched & F.col(first).between(low, high))
+        return narrowing(batch, *self._keys)(nearby)
+
+    def append_unseen(self, rows: DataFrame, label: str) -> DataFrame:
+        """`append_once` for the rows, one per key, whose key the table does not hold yet."""
+        if self.label() in (None, label):
+            return append_once(self, rows, label)
+        with cached(rows):
+            unseen = rows.join(self.around(rows), self._keys, "left_anti")
+            return append_once(self, unseen.select(*rows.columns), label)
 
+    def _arranged(self, rows: DataFrame) -> DataFrame:
+        return rows.hint("rebalance", "key_bucket").sortWithinPartitions("key_bucket")
 
-def append_unseen(
-    table: StoredTable, rows: DataFrame, keys: Sequence[str], label: str
+
+class LatestRows(StoredTable):
+    """One row per key. A change is appended with a higher ``revision``, and hides the earlier."""
+
+    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str]):
+        super().__init__(spark, path)
+        self._keys = keys
+
+    def append(self, rows: DataFrame, label: str, replacing: Collection[str] = ()) -> None:
+        super().append(rows.withColumn("revision", F.lit(self.version())), label, replacing)
+
+    def read(self, parts: Collection[str] | None = None) -> DataFrame:
+        return best_per_key(super().read(parts), self._keys, ["revision"])
+
+
+def append_once(
+    table: StoredTable, rows: DataFrame, label: str, spared: Collection[str] = ()
 ) -> DataFrame:
-    """`append_once` for the rows, one per key, whose key the table does not hold yet.
+    """Append a batch's rows unless that has happened, and return them as stored.
 
-    Only the stored keys are read, and only files within the batch's range of the first key. They
-    are narrowed to the batch's keys first, which spares them a shuffle when the batch is small.
+    The parts of earlier batches are compacted along the way; ``spared`` ones stay as they are.
     """
-    if table.label() in (None, label):
-        return append_once(table, rows, label)
-    with cached(rows):
-        span = rows.agg(F.min(keys[0]).cast("string"), F.max(keys[0]).cast("string")).first()
-        low, high = (F.lit(end).cast(rows.schema[keys[0]].dataType) for end in span)
-        nearby = table.read().select(*keys).where(F.col(keys[0]).between(low, high))
-        seen = nearby.join(rows.select(*keys), list(keys), "left_semi")
-        unseen = rows.join(seen, list(keys), "left_anti").select(*rows.columns)
-        return append_once(table, unseen, label)
+    if label not in table.parts():
+        table.append(rows, label)
+        table.compact(MAX_PARTS, spared)
+    return table.read([label])
 
 
 def add_to_totals(

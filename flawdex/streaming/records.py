@@ -9,32 +9,74 @@ from flawdex.functions.times import Moment
 from flawdex.operators.lists import LIST_LENGTH, RECENT_AFTER, home_lists
 from flawdex.operators.profiling import daily_changes, field_counts
 from flawdex.operators.records import current_records, latest_by_id, loadable, unloadable
-from flawdex.operators.shards import EXCLUDED_NAMES
+from flawdex.operators.shards import EXCLUDED_NAMES, shard_records
 from flawdex.plans.catalog import CatalogStore
 from flawdex.plans.concurrency import run_together
 from flawdex.plans.consolidate import COUNTED_FIELDS, Combined
 from flawdex.schemas import SOURCE_ROW
 from flawdex.sources.catalog import Catalog
 from flawdex.sources.csv_files import to_shard
+from flawdex.sources.shard_folders import current_files, read_shards
 from flawdex.sources.stored import StoredTable
 from flawdex.streaming.job import StreamJob, add_to_totals, append_once
 
 
 class ShardConsolidation(StreamJob):
-    """Adds shards to the combined data set as they land, and keeps its counts by label."""
+    """Adds shards to the combined data set as they land, and keeps its counts by label.
+
+    The stream is a table of files with their texts, or the `list_files` of a folder. There, an
+    ingest or an export is one part of the data set, which is replaced when its version changes.
+    """
 
     def __init__(
         self, spark: SparkSession, destination: str, excluded: Collection[str] = EXCLUDED_NAMES
     ):
         super().__init__(destination)
         self.combined = Combined(spark, destination)
+        self._spark = spark
         self._excluded = excluded
 
     def apply(self, batch: DataFrame, label: str) -> None:
-        records = to_shard(self.combined.records_of(batch, self._excluded))
-        added = append_once(self.combined.data, records, label)
-        counts = field_counts(added, COUNTED_FIELDS)
-        add_to_totals(self.combined.counts, counts, {"row_count": F.sum}, label)
+        data, counts = self.combined.data, self.combined.counts
+        if "file_text" in batch.columns:
+            records, tables = shard_records(batch, self._excluded), []
+        else:
+            files, tables = self.combined.shards_among(batch, self._excluded)
+            records = read_shards(self._spark, files)
+        table_parts = self._follow(tables)
+        were_current = self._counts_are_current()
+        is_new = label not in data.parts()
+        added = append_once(data, to_shard(records), label, spared=table_parts)
+        if were_current and is_new:
+            more = field_counts(added, COUNTED_FIELDS)
+            add_to_totals(counts, more, {"row_count": F.sum}, str(data.version()))
+        self._recount_if_behind()
+
+    def catch_up(self, stream: DataFrame) -> None:
+        super().catch_up(stream)
+        # A table may have been published only after the stream saw its files.
+        self._follow([])
+        self._recount_if_behind()
+
+    def _follow(self, new_tables: list[str]) -> list[str]:
+        """Bring the part of every stored table up to date, and return the names of those parts."""
+        data, parts = self.combined.data, []
+        taken = {part.split("@", 1)[1]: part for part in data.parts() if "@" in part}
+        for table in sorted({*taken, *new_tables}):
+            parts.append(f"{StoredTable(self._spark, table).version()}@{table}")
+            if parts[-1] != taken.get(table):
+                records = read_shards(self._spark, current_files(self._spark, table))
+                data.append(to_shard(records), parts[-1], replacing=[taken.get(table)])
+        return parts
+
+    def _counts_are_current(self) -> bool:
+        """The counts are labelled with the version of the data that they cover."""
+        return (self.combined.counts.label() or "0") == str(self.combined.data.version())
+
+    def _recount_if_behind(self) -> None:
+        if not self._counts_are_current():
+            counts = field_counts(self.combined.data.read(), COUNTED_FIELDS)
+            self.combined.counts.replace(counts, str(self.combined.data.version()))
 
 
 class CatalogUpdates(StreamJob):
@@ -68,7 +110,8 @@ class HomeLists(StreamJob):
     """Publishes the most-recent and most-critical lists after every batch.
 
     A revision can take a record off a list, and any other may then move up. So the job keeps every
-    id's current record, though without its long texts.
+    id's current record, though without its long texts. It looks at them all only after a batch
+    that names a listed id. Otherwise the new lists come from the old ones and the batch.
     """
 
     def __init__(self, spark: SparkSession, destination: str, recent_after: Moment = RECENT_AFTER):
@@ -81,8 +124,13 @@ class HomeLists(StreamJob):
         texts = dict.fromkeys(["description", "reference_urls"], F.lit(None).cast("string"))
         arrived = loadable(batch).withColumns(texts).withColumnRenamed("row_id", SOURCE_ROW)
         self._candidates.merge(latest_by_id(arrived, [SOURCE_ROW]))
-
-        candidates = self._candidates.read(start=self._recent_after)
-        if candidates.limit(LIST_LENGTH).count() < LIST_LENGTH:
-            candidates = self._candidates.read()
-        self.lists.replace(home_lists(candidates, self._recent_after), label)
+        self.lists.replace(home_lists(self._contenders(arrived), self._recent_after), label)
+
+    def _contenders(self, arrived: DataFrame) -> DataFrame:
+        if self.lists.exists():
+            listed, ids = self.lists.read().select("id"), arrived.select("id")
+            if ids.join(F.broadcast(listed), "id").isEmpty():
+                return self._candidates.around(ids.union(listed))
+        recent = self._candidates.read(start=self._recent_after)
+        are_enough = recent.limit(LIST_LENGTH).count() == LIST_LENGTH
+        return recent if are_enough else self._candidates.read()

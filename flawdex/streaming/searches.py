@@ -7,7 +7,7 @@ from flawdex.operators.details import hourly_outcomes
 from flawdex.operators.records import loadable
 from flawdex.operators.saved_searches import SavedSearches
 from flawdex.sources.stored import StoredTable
-from flawdex.streaming.job import StreamJob, add_to_totals, append_unseen
+from flawdex.streaming.job import KeyedTable, StreamJob, add_to_totals
 
 
 class SearchAlerts(StreamJob):
@@ -15,13 +15,13 @@ class SearchAlerts(StreamJob):
 
     def __init__(self, spark: SparkSession, destination: str, forms: DataFrame):
         super().__init__(destination)
-        self.alerts = StoredTable(spark, f"{destination}/alerts")
+        self.alerts = KeyedTable(spark, f"{destination}/alerts", ["id", "search_id"])
         self._forms = forms
 
     def apply(self, batch: DataFrame, label: str) -> None:
-        matches = SavedSearches(self._forms).matches(loadable(batch), key="row_id")
+        matches = SavedSearches(self._forms).matches(loadable(batch))
         earliest = matches.groupBy("search_id", "id").agg(F.min("row_id").alias("row_id"))
-        append_unseen(self.alerts, earliest, ["id", "search_id"], label)
+        self.alerts.append_unseen(earliest, label)
 
 
 class LookupMisses(StreamJob):
@@ -30,10 +30,10 @@ class LookupMisses(StreamJob):
     def __init__(self, spark: SparkSession, destination: str, catalog: DataFrame):
         super().__init__(destination)
         self.counts = StoredTable(spark, f"{destination}/hourly_lookups")
-        self._counted = StoredTable(spark, f"{destination}/counted_lookups")
+        self._counted = KeyedTable(spark, f"{destination}/counted_lookups", ["request_id"])
         self._catalog = catalog
 
     def apply(self, batch: DataFrame, label: str) -> None:
-        new = append_unseen(self._counted, batch.distinct(), ["request_id"], label)
+        new = self._counted.append_unseen(batch.distinct(), label)
         combine = {"request_count": F.sum, "miss_count": F.sum, "unscored_count": F.sum}
         add_to_totals(self.counts, hourly_outcomes(new, self._catalog), combine, label)

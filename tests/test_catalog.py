@@ -1,5 +1,7 @@
 """Loading and maintaining the stored catalog."""
 
+from datetime import datetime
+
 import pytest
 
 from flawdex.operators.audits import merge_actions
@@ -122,6 +124,44 @@ def test_pending_changes_survive_a_backfill_but_not_a_load(spark, store, tmp_pat
     assert values(store.catalog.read(), "id") == ["E"]
 
 
+def test_a_backfill_carries_the_pending_changes_of_other_years(spark, store, tmp_path, monkeypatch):
+    monkeypatch.setattr(storage, "MAX_PENDING_SHARE", 9)
+    catalog, months_before = store.catalog, store.catalog.months.parts()
+    moves = {"A": JULY_2020, "B": JUNE_2019, "C": JULY_2020, "D": JUNE_2019, "E": LATER}
+    items = [item(cve_id, published=to, modified=LATER) for cve_id, to in moves.items()]
+    upsert(deliveries(spark, *items, item("F", published=MAY_2020)), str(tmp_path), "monday")
+
+    def years():
+        return dict(values(catalog.read().selectExpr("id", "year(published_date) y"), "id", "y"))
+
+    before = years()
+    rebuilt = [flat_row(n, cve_id, publisheddate=MAY_2020) for n, cve_id in enumerate("ABG")]
+    with stopping_before(catalog.months), pytest.raises(Stopped):
+        backfill_year(table(spark, "flat_records", rebuilt), str(tmp_path), 2020)
+    assert years() == before
+    for _ in range(2):
+        backfill_year(table(spark, "flat_records", rebuilt), str(tmp_path), 2020)
+        assert years() == {"A": 2020, "B": 2019, "D": 2019, "E": 2021, "G": 2020}
+    months = catalog.months.parts()
+    assert all(months[month] == months_before[month] for month in ("2019-06", "2021-03"))
+
+    shown = catalog.read().collect()
+    catalog.fold_pending()
+    assert len(shown) == 5
+    assert_same_rows(catalog.read().collect(), shown)
+
+
+def test_a_repeated_export_loads_back_once_with_its_tiny_scores(spark, tmp_path):
+    dates = dict.fromkeys(["published_date", "lastmodified_date"], datetime(2020, 1, 1))
+    scores = [0.0, 1e-300, 1.25e-7, 0.0005, 10.0]
+    rows = [{"id": str(n), "description": "x", "base_score": n, **dates} for n in scores]
+    for _ in range(2):
+        export_catalog(table(spark, "cves", rows), str(tmp_path / "landing" / "export"))
+    combined = consolidate(spark, str(tmp_path / "landing"), str(tmp_path))
+    assert values(combined.records(), "basescore") == scores
+    assert values(load(combined.records(), str(tmp_path)).catalog.read(), "base_score") == scores
+
+
 def test_many_merges_in_any_order_equal_one_load(spark, awkward_dir, tmp_path, monkeypatch):
     monkeypatch.setattr(storage, "MAX_PENDING_SHARE", 1.5)
     flat = read_table(spark, str(awkward_dir), "flat_records")

@@ -5,10 +5,12 @@ import random
 
 import pytest
 
-from flawdex.operators.shards import concatenate
+from flawdex.operators.shards import concatenate, shard_records
 from flawdex.plans.consolidate import consolidate
 from flawdex.schemas import CSV_COLUMNS
 from flawdex.sources.csv_files import read_csv, write_csv
+from flawdex.sources.inputs import read_table
+from tests.comparing import assert_same_rows
 from tests.rows import frame, values
 
 
@@ -55,6 +57,25 @@ def test_a_rerun_replaces_the_output_and_does_not_read_it(spark, landing):
     assert values(again.records(), "id") == [None, "A", "A", "C", "D", "T", "V"]
 
 
+def test_files_that_are_no_shards_are_never_opened(spark, tmp_path):
+    (tmp_path / "odd [name] 100%.csv").write_text("id\nA\n")
+    # Made-up files that take no room, but are too long for Spark to read whole.
+    for name in ("cves.csv", "dump.bin"):
+        with (tmp_path / name).open("wb") as file:
+            file.truncate(2**31 + 1)
+    assert values(consolidate(spark, str(tmp_path), str(tmp_path / "out")).records(), "id") == ["A"]
+
+
+def test_shards_on_disk_read_like_shards_in_a_table(spark, data_root, awkward_dir, tmp_path):
+    sample = read_table(spark, str(data_root / "sf0.01"), "shard_files")
+    files = sample.union(read_table(spark, str(awkward_dir), "shard_files"))
+    for number, file in enumerate(files.collect()):
+        (tmp_path / str(number)).mkdir()
+        (tmp_path / str(number) / file.file_name).write_bytes((file.file_text or "").encode())
+    combined = consolidate(spark, str(tmp_path), str(tmp_path / "out"))
+    assert_same_rows(combined.records().collect(), shard_records(files).collect())
+
+
 def test_any_text_survives_a_trip_through_csv(spark, tmp_path):
     draw = random.Random(0)
     signs = 'a ,"\\\n\r\t#\0\N{BYTE ORDER MARK}🐞'

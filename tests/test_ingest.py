@@ -1,10 +1,14 @@
 """Decoding feed pages and ingesting download runs. The broken bodies are made up for the tests."""
 
+import csv
+
 import pytest
 
 from flawdex.operators.pages import decode_pages, page_status
 from flawdex.plans import chain
 from flawdex.plans.ingest import Ingest, ingest
+from flawdex.plans.refresh import refresh
+from flawdex.sources.folders import Folder
 from flawdex.sources.landing import read_page_files
 from tests.faults import Stopped, files_under, stopping_before
 from tests.rows import item, page_body, table, values
@@ -97,6 +101,64 @@ def test_a_run_whose_first_page_fails_yields_no_record(spark, landing, tmp_path)
     job = ingest(spark, str(landing), str(tmp_path / "out"), start_index=5, page_size=2)
     assert job.records().isEmpty()
     assert values(job.runs.read(), "outcome", "resume_index") == [("no_data", 5)]
+    assert not list((tmp_path / "out").rglob("*.csv"))
+
+
+def test_a_failed_first_page_leaves_the_earlier_shard_until_it_lands(spark, landing, tmp_path):
+    ingest(spark, str(landing), str(tmp_path / "out"), start_index=3, page_size=2)
+    shard = files_under(tmp_path / "out" / "shards")
+    (landing / "page-3-2.json").write_text(HTML)
+    job = ingest(spark, str(landing), str(tmp_path / "out"), start_index=3, page_size=2)
+    assert values(job.runs.read(), "outcome") == ["no_data"]
+    assert values(job.records(), "id") == ["A"]
+    assert files_under(tmp_path / "out" / "shards") == shard
+
+    (landing / "page-3-3.json").write_text(page_body(5, [item("A"), item("Z")]))
+    job.resume(read_page_files(spark, str(landing)))
+    assert values(job.records(), "id") == ["A", "Z"]
+
+
+def single_pages(spark, *ids):
+    """A run for each id, and its only page, which has failed where the id is None."""
+    runs = [{"run_id": n, "start_index": 0, "page_size": 5} for n in range(len(ids))]
+    bodies = [page_body(1, [item(cve_id)]) if cve_id else HTML for cve_id in ids]
+    fetches = [{**runs[n], "fetch_id": n, "body": body} for n, body in enumerate(bodies)]
+    return table(spark, "feed_runs", runs), table(spark, "feed_pages", fetches)
+
+
+def test_only_the_runs_that_get_a_first_page_are_replaced(spark, tmp_path):
+    job = Ingest(spark, str(tmp_path))
+    job.start(*single_pages(spark, "A", "B"))
+    job.start(*single_pages(spark, None, "C"))
+    assert values(job.records(), "id") == ["A", "C"]
+
+
+def test_a_refresh_leaves_only_current_files_for_any_csv_reader(spark, tmp_path, monkeypatch):
+    folders, rename = [tmp_path / "shards", tmp_path / "combined"], Folder.rename
+
+    def ids_after(*ids):
+        refresh(*single_pages(spark, *ids), *map(str, folders))
+        texts = [[file.read_text().splitlines() for file in one.rglob("*.csv")] for one in folders]
+        return [sorted(row["id"] for text in one for row in csv.DictReader(text)) for one in texts]
+
+    def rename_or_stop(folder, name, new_name):
+        if new_name == "shards":
+            raise Stopped(new_name)
+        rename(folder, name, new_name)
+
+    assert ids_after(None, None) == [[], []] and not folders[0].exists()
+    assert ids_after("A", "B") == [["A", "B"]] * 2
+    with monkeypatch.context() as patch, pytest.raises(Stopped):
+        patch.setattr(Folder, "rename", rename_or_stop)
+        ids_after(None, "C")
+    assert ids_after(None, "C") == [["A", "C"]] * 2
+
+
+def test_a_refresh_never_moves_a_folder_of_someone_else(spark, landing, tmp_path):
+    before = files_under(landing)
+    with pytest.raises(ValueError, match="not written by this job"):
+        refresh(*single_pages(spark, "A"), str(landing), str(tmp_path / "combined"))
+    assert files_under(landing) == before
 
 
 def test_the_chain_redoes_only_what_is_unfinished_or_outdated(spark, tmp_path, monkeypatch):

@@ -11,14 +11,18 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from flawdex.cli import STREAMS
+from flawdex.plans.consolidate import consolidate
+from flawdex.plans.ingest import Ingest, ingest
 from flawdex.queries import streams_sql as sql
 from flawdex.sources.inputs import read_table, stream_table
-from flawdex.sources.landing import read_page_files, read_shard_files
+from flawdex.sources.landing import list_files, read_page_files
+from flawdex.sources.stored import MAX_PARTS
 from flawdex.streaming.feed import PageIngest
-from flawdex.streaming.records import ShardConsolidation
-from tests.comparing import assert_same_rows, run_sql
-from tests.faults import stopping_before
-from tests.rows import item, page_body, values
+from flawdex.streaming.job import KeyedTable
+from flawdex.streaming.records import HomeLists, ShardConsolidation
+from tests.comparing import assert_same_rows, plan_of, run_sql
+from tests.faults import Stopped, stopping_before
+from tests.rows import flat_row, item, page_body, table, values
 
 
 class Case(NamedTuple):
@@ -94,6 +98,61 @@ def test_a_shard_stream_takes_old_files_but_not_its_own_output(spark, tmp_path):
         shard = tmp_path / f"{name}.csv"
         shard.write_text(f"id,baseSeverity\n{name},LOW\n")
         os.utime(shard, (time.time() - days_old * 86_400,) * 2)
-        job.catch_up(read_shard_files(spark, str(tmp_path), streaming=True))
+        job.catch_up(list_files(spark, str(tmp_path), streaming=True))
     assert values(job.combined.records(), "id") == ["a", "b"]
     assert values(job.combined.counts.read(), "field_value", "row_count") == [("LOW", 2)]
+
+
+def test_a_repeated_or_crashed_ingest_is_consolidated_once(spark, tmp_path):
+    landing, work, run = tmp_path / "landing", str(tmp_path / "work"), str(tmp_path / "work/run1")
+    landing.mkdir()
+    job = ShardConsolidation(spark, str(tmp_path / "streamed"))
+
+    def ingest_ids(ids):
+        (landing / "page-0-1.json").write_text(page_body(1, list(map(item, ids))))
+        ingest(spark, str(landing), run)
+
+    def assert_combined(ids):
+        job.catch_up(list_files(spark, work, streaming=True))
+        for combined in (job.combined, consolidate(spark, work, str(tmp_path / "at once"))):
+            assert values(combined.records(), "id") == list(ids)
+            assert values(combined.counts.read(), "row_count") == [len(ids)] * 2
+
+    ingest_ids("AB")
+    assert_combined("AB")
+    ingest_ids("ACD")
+    with stopping_before(Ingest(spark, run).shards), pytest.raises(Stopped):
+        ingest_ids("X")
+    assert_combined("ACD")
+
+
+def test_many_batches_leave_few_parts_and_read_only_their_buckets(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.maxMetadataStringLength", "2000")
+    stored = KeyedTable(session, str(tmp_path), ["id"])
+    for number in range(30):
+        batch = session.range(3 * number, 3 * number + 5, numPartitions=1)
+        stored.append_unseen(batch, f"batch-{number}")
+        assert len(stored.parts()) <= MAX_PARTS
+    assert values(stored.append_unseen(batch, "batch-29"), "id") == [89, 90, 91]
+    assert values(stored.read(), "id") == list(range(92))
+    plan = plan_of(stored.around(batch))
+    assert "In(key_bucket" in plan and "Exchange hashpartitioning" not in plan
+
+
+def test_home_lists_take_in_newcomers_and_refill_after_a_revision(spark, tmp_path):
+    job = HomeLists(spark, str(tmp_path))
+
+    def critical_after(first_row, scores):
+        rows = [
+            flat_row(row_id, cve_id, basescore=score, attackvector="LOCAL")
+            for row_id, (cve_id, score) in enumerate(scores.items(), first_row)
+        ]
+        job.apply(table(spark, "flat_records", rows), f"batch-{first_row}")
+        listed = values(job.lists.read().where("list_name = 'critical'"), "row_num", "id")
+        return "".join(cve_id for _, cve_id in listed)
+
+    assert critical_after(0, dict.fromkeys("ABCDEFGHIJKL", 5.0)) == "ABCDEFGHIJ"
+    assert critical_after(20, {"Z": 9.0, "L": 8.0, "Y": 1.0}) == "ZLABCDEFGH"
+    assert critical_after(30, {"Z": 1.0}) == "LABCDEFGHI"
