@@ -14,6 +14,7 @@ from flawdex.plans.catalog import CatalogStore, backfill_year, load, upsert
 from flawdex.plans.chain import build_catalog
 from flawdex.plans.consolidate import Combined, consolidate
 from flawdex.plans.ingest import FULL_PAGE, Ingest, ingest
+from flawdex.plans.refresh import refresh
 from flawdex.session import build_session
 from flawdex.sources.catalog import Catalog
 from flawdex.sources.inputs import read_table, stream_table
@@ -90,6 +91,12 @@ def _build(spark: SparkSession, args: Arguments) -> None:
     build_catalog(runs, fetches, args.destination)
 
 
+def _refresh(spark: SparkSession, args: Arguments) -> None:
+    """ingest and consolidate a data folder into two plain CSV folders, replacing their content"""
+    runs, fetches = (read_table(spark, args.source, name) for name in ("feed_runs", "feed_pages"))
+    refresh(runs, fetches, args.shards, args.combined)
+
+
 def _upsert(spark: SparkSession, args: Arguments) -> None:
     """merge a data folder's feed_items into the catalog"""
     upsert(read_table(spark, args.source, "feed_items"), args.destination, label=args.source)
@@ -111,7 +118,7 @@ def _search(spark: SparkSession, args: Arguments) -> DataFrame:
     """show one page of a search, with figures over all its hits"""
     criteria = search.Criteria(**{name: getattr(args, name) for name in CRITERIA})
     records = _catalog(spark, args.catalog).read(criteria.start_date, criteria.end_date)
-    return search.results_page(records, criteria, args.page, args.per_page)
+    return search.complete_page(records, criteria, args.page, args.per_page)
 
 
 def _home(spark: SparkSession, args: Arguments) -> DataFrame:
@@ -170,6 +177,7 @@ def _parser() -> argparse.ArgumentParser:
 
     add(_load, "source", "destination")
     add(_build, "source", "destination")
+    add(_refresh, "source", "shards", "combined")
     add(_upsert, "source", "destination")
 
     option = add(_backfill, "source", "destination")

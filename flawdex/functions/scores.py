@@ -5,6 +5,9 @@ from pyspark.sql import functions as F
 
 from flawdex.functions.columns import ColumnOrName, as_column, or_not_available, quotient
 
+# How a score has to be typed into a search.
+TYPED_SCORE = r"[0-9]+(?:\.[0-9]+)?"
+
 
 def nan_to_null(score: ColumnOrName) -> Column:
     """Null in place of NaN, which Spark would otherwise rank above every score."""

@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from flawdex.functions.columns import digest, or_not_available
@@ -32,9 +32,13 @@ def profile(rows: DataFrame) -> DataFrame:
 
 
 def value_counts(rows: DataFrame, column: str) -> DataFrame:
-    """The rows per non-null value, with ``row_num`` ranking the most frequent value first."""
+    """The rows per non-null label, with ``row_num`` ranking the most frequent first.
+
+    The counts are ranked in one task, so this is for columns with few distinct values.
+    """
     counts = rows.where(F.isnotnull(column)).groupBy(column).agg(F.count("*").alias("row_count"))
-    return number_rows(counts, [F.desc("row_count"), column])
+    place = F.row_number().over(Window.orderBy(F.desc("row_count"), column))
+    return counts.withColumn("row_num", place.cast("bigint"))
 
 
 def field_counts(rows: DataFrame, columns: Sequence[str]) -> DataFrame:

@@ -4,28 +4,36 @@ Forms hold the six criteria as typed. They are data throughout: nothing typed in
 query text, and a form with a malformed bound matches nothing instead of failing the job.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from flawdex.functions.columns import all_of, constant_array, empty_to_null, spelled_like
+from flawdex.functions.columns import all_of, constant_array, empty_to_null, quotient, spelled_like
 from flawdex.functions.keywords import Keyword, literal_parts, wildcard_stretches
-from flawdex.functions.times import day_start, month_of
+from flawdex.functions.scores import TYPED_SCORE
+from flawdex.functions.times import day_of, day_start
 from flawdex.operators.skew import salted_join
 
 CRITERIA = ("cve_id", "keyword", "start_date", "end_date", "start_score", "end_score")
 
-# Up to this many forms are broadcast. More than that are joined to the records by a shuffle.
-MAX_BROADCAST_FORMS = 500
+# So many distinct keywords are looked for directly. Any others are found by a few of their letters.
+MAX_DIRECT_KEYWORDS = 500
+
+# Forms of up to this size are broadcast. Beyond it they are joined to the records by a shuffle.
+MAX_BROADCAST_BYTES = 32 << 20
 
+_BYTES_PER_ROUTE = 128
 _GRAM = 5
-_SCORE = r"[0-9]+(?:\.[0-9]+)?"
+_GRAM_FILTER_WORDS = 16_384
+_DATE_SPANS, _SCORE_SPANS = 14, 10
 
 
 def parse_forms(forms: DataFrame) -> DataFrame:
     """Typed criteria, null where unset, with the keyword in lower case and ``is_valid``."""
 
     def score(name: str) -> Column:
-        return F.when(spelled_like(name, _SCORE), F.col(name).cast("double"))
+        return F.when(spelled_like(name, TYPED_SCORE), F.col(name).cast("double"))
 
     bounds = {
         "start_date": day_start("start_date"),
@@ -48,105 +56,104 @@ def parse_forms(forms: DataFrame) -> DataFrame:
 class SavedSearches:
     """A set of forms, ready to be matched against records.
 
-    Forms and records meet in an equi-join on something that every match must have, and only the
-    pairs it yields are tested in full. ``literal`` turns off the keywords' wildcards.
+    Forms and records meet in an equi-join on a route that every match must take, and only the pairs
+    it yields are tested in full. A form is routed by its id, else by its keyword, else by the cells
+    of a grid of dates and scores that its bounds overlap. ``literal`` turns off the wildcards.
     """
 
     def __init__(self, forms: DataFrame, literal: bool = False):
         self.forms = parse_forms(forms)
         phrase = F.col("keyword")
+        parts = F.array(phrase) if literal else literal_parts(phrase)
+        longest_first = F.array_sort(parts, lambda one, other: F.length(other) - F.length(one))
         prepared = self.forms.withColumns(
             {
                 "stretches": F.lit(None) if literal else wildcard_stretches(phrase),
-                "parts": F.array(phrase) if literal else literal_parts(phrase),
+                "parts": parts,
+                "gram": F.substring(F.get(longest_first, 0), 1, _GRAM),
             }
         )
         self._valid_forms = prepared.where("is_valid")
         self._keyword = Keyword(phrase, F.col("stretches"))
-        pattern = self._keyword.pattern().alias("pattern")
-        head = prepared.select("keyword", "parts", pattern).take(MAX_BROADCAST_FORMS + 1)
-        self._are_few = len(head) <= MAX_BROADCAST_FORMS
-        self._keywords = {form.keyword: form for form in head if form.keyword}
-
-    def matches(self, records: DataFrame, key: str = "id") -> DataFrame:
-        """Each form's ``search_id`` beside every record it matches, with the ``tiers`` met.
-
-        ``key`` names a column that is unique among the records.
-        """
-        texts = records.withColumn("text", F.lower("description"))
-        if self._are_few:
-            pairs = self._pair_by_broadcast(texts)
-        else:
-            pairs = self._pair_by_shuffle(texts, key)
-        tiers = self._keyword.tiers(F.col("text")).alias("tiers")
-        return pairs.where(_meets_id_and_bounds()).select("search_id", tiers, *records.columns)
+        self._overall, *by_keyword = self._overview(prepared)
+        self._direct = [row.sought for row in by_keyword[:MAX_DIRECT_KEYWORDS]]
+        self._has_others = len(by_keyword) > MAX_DIRECT_KEYWORDS
+        self._are_small = self._overall.size <= MAX_BROADCAST_BYTES
+
+    def matches(self, records: DataFrame) -> DataFrame:
+        """Each form's ``search_id`` beside every record it matches, with the ``tiers`` met."""
+        text = F.col("text")
+        direct = constant_array((form.keyword for form in self._direct), "string")
+        is_direct = F.isnull("cve_id") & F.array_contains(direct, F.col("keyword"))
+        forms = self._valid_forms.withColumn("is_direct", is_direct)
+        form_routes = (
+            F.when(F.isnotnull("cve_id"), F.array(_route("id", F.col("cve_id"))))
+            .when(F.col("is_direct"), F.array(_route("keyword", F.col("keyword"))))
+            .when(F.isnotnull("gram"), F.array(_route("gram", F.col("gram"))))
+            .otherwise(self._cells_of_form())
+        )
+        cell = _route("cell", self._date_span("published_date", 0), _score_span("base_score", 0))
+        routes = F.array(_route("id", F.col("id")), cell, *map(_keyword_route, self._direct))
+        if self._has_others:
+            others = forms.where(F.isnull("cve_id") & ~F.col("is_direct"))
+            routes = F.concat(routes, *_gram_routes(others.select("gram").dropna()))
+
+        routed = forms.withColumn("route", F.explode(form_routes))
+        # Both sides are plain shuffles at worst, in which adaptive execution splits a busy route.
+        pairs = (
+            records.withColumn("text", F.lower("description"))
+            .withColumn("route", F.explode(routes))
+            .join(F.broadcast(routed) if self._are_small else routed, "route")
+        )
+        has_keyword = F.isnull("keyword") | F.col("is_direct") | self._keyword.occurs_in(text)
+        matched = pairs.where(_meets_id_and_bounds() & has_keyword)
+        tiers = self._keyword.tiers(text).alias("tiers")
+        return matched.select("search_id", tiers, *records.columns)
 
     def attach(self, rows: DataFrame, per_form: DataFrame, spread_by: str) -> DataFrame:
         """Join one row per form to rows that may nearly all belong to the same form."""
-        if self._are_few:
+        if self._are_small:
             return rows.join(F.broadcast(per_form), "search_id")
         return salted_join(rows, per_form, ["search_id"], spread_by=spread_by)
 
-    def _pair_by_broadcast(self, records: DataFrame) -> DataFrame:
-        """Pair a record with the forms that have no keyword, or one that the record contains.
+    def _overview(self, prepared: DataFrame) -> list[Row]:
+        """A row on all forms, then the keywords ``sought``, the hardest to find by grams first."""
+        by_text = F.col("is_valid") & F.isnull("cve_id")
+        pattern = self._keyword.pattern().alias("pattern")
+        keyword = F.struct(F.length("gram"), "keyword", "parts", pattern)
+        cells = F.when(by_text & F.isnull("gram"), (_DATE_SPANS + 2) * (_SCORE_SPANS + 2))
+        typed = F.octet_length(F.concat_ws("", "cve_id", "keyword", "stretches"))
+        days = [F.unix_date(day_of(bound)) for bound in ("start_date", "end_date")]
+        rows = (
+            prepared.withColumn("sought", F.when(by_text & F.isnotnull("keyword"), keyword))
+            .rollup("sought")
+            .agg(
+                F.grouping("sought").alias("is_overall"),
+                F.sum((typed + _BYTES_PER_ROUTE) * cells.otherwise(1)).alias("size"),
+                F.zeroifnull(F.min(F.least(*days))).alias("first_day"),
+                F.zeroifnull(F.max(F.greatest(*days))).alias("last_day"),
+            )
+            .where((F.col("is_overall") == 1) | F.isnotnull("sought"))
+            .orderBy(F.asc_nulls_first("sought"))
+            .take(MAX_DIRECT_KEYWORDS + 2)
+        )
+        return rows or [Row(size=0, first_day=0, last_day=0)]
 
-        Each distinct keyword is looked for once per record. Its pattern is a constant, compiled
-        once per task, and runs only on texts that have all its literal parts.
-        """
-        text = F.col("text")
+    def _cells_of_form(self) -> Column:
+        last_date, last_score = _DATE_SPANS + 1, _SCORE_SPANS + 1
+        dates = F.sequence(self._date_span("start_date", 0), self._date_span("end_date", last_date))
+        scores = F.sequence(_score_span("start_score", 0), _score_span("end_score", last_score))
 
-        def has_keyword(form: Row) -> Column:
-            if form.pattern is None:
-                return text.contains(form.keyword)
-            return all_of([*map(text.contains, form.parts), text.rlike(form.pattern)])
-
-        tests = [F.lit(True), *map(has_keyword, self._keywords.values())]
-        slots = F.posexplode(F.array(*tests)).alias("slot", "is_met")
-        keywords = constant_array(self._keywords, "string")
-        keyword_slot = F.nullifzero(F.array_position(keywords, F.col("keyword")))
-        form_slot = F.when(F.isnull("keyword"), 0).otherwise(keyword_slot)
-        return (
-            records.select("*", slots)
-            .where("is_met")
-            .join(F.broadcast(self._valid_forms.withColumn("slot", form_slot)), "slot")
-        )
+        def cells_at(date: Column) -> Column:
+            return F.transform(scores, lambda score: _route("cell", date, score))
 
-    def _pair_by_shuffle(self, records: DataFrame, key: str) -> DataFrame:
-        """Route a form by its id, else by a few letters of its keyword, else by its months.
-
-        A record takes every route that could lead to it. Only its key travels along; the text is
-        fetched once the pairs are known.
-        """
-        month = month_of("published_date")
-        first_month, last_month = records.agg(F.min(month), F.max(month)).first()
-        longest_first = F.array_sort("parts", lambda one, other: F.length(other) - F.length(one))
-        gram = F.substring(F.get(longest_first, 0), 1, _GRAM)
-        lengths = self._valid_forms.agg(F.collect_set(F.length(gram))).first()[0]
-
-        start = F.greatest(month_of("start_date"), F.lit(first_month))
-        end = F.least(month_of("end_date"), F.lit(last_month))
-        monthly = F.sequence(start, end, F.expr("INTERVAL 1 MONTH"))
-        months = F.when(start <= end, monthly).otherwise(F.array())
-        has_no_dates = F.isnull("start_date") & F.isnull("end_date")
-        months = F.when(has_no_dates, F.concat(months, F.lit([None]))).otherwise(months)
-        form_routes = (
-            F.when(F.isnotnull("cve_id"), _routes("id", F.array("cve_id")))
-            .when(gram.isNotNull(), _routes("text", F.array(gram)))
-            .otherwise(_routes("month", months))
-        )
-        record_routes = F.concat(
-            _routes("id", F.array("id")),
-            _routes("month", F.array(month)),
-            *(_routes("text", _distinct_grams(F.col("text"), length)) for length in lengths),
-        )
-        routed = salted_join(
-            records.select(key, F.explode(record_routes).alias("route")),
-            self._valid_forms.withColumn("route", F.explode(form_routes)),
-            ["route"],
-            spread_by=key,
-        )
-        has_keyword = F.isnull("keyword") | self._keyword.occurs_in(F.col("text"))
-        return routed.join(records, key).where(has_keyword)
+        return F.flatten(F.transform(dates, cells_at))
+
+    def _date_span(self, name: str, if_missing: int) -> Column:
+        """The spans divide the days between the forms' bounds, with one more at either end."""
+        first, end = F.lit(self._overall.first_day), F.lit(self._overall.last_day + 1)
+        span = F.width_bucket(F.unix_date(day_of(name)), first, end, _DATE_SPANS)
+        return F.coalesce(span, F.lit(if_missing))
 
 
 def _meets_id_and_bounds() -> Column:
@@ -161,10 +168,54 @@ def _meets_id_and_bounds() -> Column:
     return all_of(F.isnull(criterion) | test for criterion, test in tests.items())
 
 
-def _routes(kind: str, values: Column) -> Column:
-    return F.transform(values, lambda value: F.concat_ws(":", F.lit(kind), value.cast("string")))
+def _route(kind: str, *values: Column) -> Column:
+    return F.concat_ws(":", F.lit(kind), *values)
+
+
+def _score_span(name: str, if_missing: int) -> Column:
+    return F.coalesce(F.width_bucket(name, F.lit(0), F.lit(10), _SCORE_SPANS), F.lit(if_missing))
 
 
-def _distinct_grams(text: Column, length: int) -> Column:
-    at_every_place = F.lit(f"(?s)(?=(.{{{length}}})).")
-    return F.array_distinct(F.regexp_extract_all(F.coalesce(text, F.lit("")), at_every_place, 1))
+def _keyword_route(form: Row) -> Column:
+    """A keyword's route, if the text has it.
+
+    Its pattern is a constant, compiled once per task, and runs only on texts that have all its
+    literal parts.
+    """
+    text = F.col("text")
+    if form.pattern is None:
+        is_found = text.contains(form.keyword)
+    else:
+        is_found = all_of([*map(text.contains, form.parts), text.rlike(form.pattern)])
+    return F.when(is_found, f"keyword:{form.keyword}")
+
+
+def _gram_routes(grams: DataFrame) -> list[Column]:
+    """Per length in use, the routes of those runs of the text's letters that a form may want."""
+    is_wanted = _gram_filter(grams)
+    routes = []
+    for length in grams.agg(F.collect_set(F.length("gram"))).first()[0]:
+        at_every_place = F.lit(f"(?s)(?=(.{{{length}}})).")
+        found = F.regexp_extract_all(F.coalesce("text", F.lit("")), at_every_place, 1)
+        wanted = F.array_distinct(F.filter(found, is_wanted))
+        routes.append(F.transform(wanted, lambda gram: _route("gram", gram)))
+    return routes
+
+
+def _gram_filter(grams: DataFrame) -> Callable[[Column], Column]:
+    """A bitmap of a fixed size that lets all these grams pass, and few others."""
+
+    def word_and_bit(gram: Column) -> tuple[Column, Column]:
+        place = F.pmod(F.hash(gram), 64 * _GRAM_FILTER_WORDS)
+        return quotient(place, 64).cast("int"), place % 64
+
+    word, bit = word_and_bit(F.col("gram"))
+    mask = F.call_function("shiftleft", F.lit(1).cast("bigint"), bit)
+    masks = dict(grams.groupBy(word).agg(F.bit_or(mask)).collect())
+    bitmap = constant_array((masks.get(word, 0) for word in range(_GRAM_FILTER_WORDS)), "bigint")
+
+    def passes(gram: Column) -> Column:
+        word, bit = word_and_bit(gram)
+        return F.bit_get(F.get(bitmap, word), bit) == 1
+
+    return passes

@@ -5,6 +5,8 @@ a description that starts with the keyword is listed near the top and again amon
 Counts and statistics are over hits.
 """
 
+import math
+import re
 from dataclasses import dataclass
 from datetime import timedelta
 from functools import reduce
@@ -16,7 +18,7 @@ from pyspark.sql import functions as F
 
 from flawdex.functions.columns import all_of, quotient
 from flawdex.functions.keywords import AT_START, Keyword, wildcard_stretches
-from flawdex.functions.scores import list_score_label, rounded, score_statistics
+from flawdex.functions.scores import TYPED_SCORE, list_score_label, rounded, score_statistics
 from flawdex.functions.times import Moment, day_of, moment
 from flawdex.operators.ordering import first_rows, number_rows
 
@@ -54,9 +56,9 @@ class Criteria:
         if self.end_date:
             tests.append(published <= moment(self.end_date))
         if self.start_score not in (None, ""):
-            tests.append((score >= float(self.start_score)) & ~F.isnan(score))
+            tests.append((score >= _score_bound(self.start_score)) & ~F.isnan(score))
         if self.end_score not in (None, ""):
-            tests.append(score <= float(self.end_score))
+            tests.append(score <= _score_bound(self.end_score))
         if self.keyword:
             tests.append(self._keyword().occurs_in(F.lower("description")))
         return all_of(tests)
@@ -110,6 +112,23 @@ def results_page(
     return filled.unionByName(empty.withColumn("row_num", F.lit(0)), allowMissingColumns=True)
 
 
+def complete_page(
+    catalog: DataFrame, criteria: Criteria, page: int = 1, per_page: int = PER_PAGE
+) -> DataFrame:
+    """`results_page` ready for display: with score labels, the page count and the row range."""
+    figures = page_figures(F.col("total"), F.lit(page), F.lit(per_page))
+    return results_page(catalog, criteria, page, per_page).select("*", *figures).select(displayed())
+
+
+def displayed() -> list[Column | str]:
+    """What a complete page shows of each hit, and of all of them."""
+    label = F.when(F.col("row_num") > 0, list_score_label("base_score", "base_severity"))
+    return [
+        *("row_num", "tier", "id", "description", "published_date", label.alias("score_label")),
+        *("total", "page_count", "first_row", "last_row", "avg_score", "min_score", "max_score"),
+    ]
+
+
 def hits(catalog: DataFrame, criteria: Criteria) -> DataFrame:
     """All hits with the columns of a result list, from one scan for all three tiers."""
     return catalog.where(criteria.condition()).select(
@@ -186,6 +205,13 @@ def browse(catalog: DataFrame, percent: int, per_page: int = PER_PAGE) -> DataFr
     )
 
 
+def _score_bound(bound: float | str) -> float:
+    is_sound = re.fullmatch(TYPED_SCORE, bound) if isinstance(bound, str) else math.isfinite(bound)
+    if not is_sound:
+        raise ValueError(f"{bound!r} is not a score such as 7 or 9.8")
+    return float(bound)
+
+
 def _stretches_on_page(found: DataFrame, skip: int, per_page: int) -> list[Row]:
     """Per tier, so in three rows at most: the days on the page and the hits ``passed`` before."""
     in_order = Window.orderBy("tier", F.desc_nulls_last("day"))

@@ -1,16 +1,17 @@
 """Reports over all saved searches, and answers to a log of requests for their result pages."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from flawdex.functions.columns import or_not_available, quotient
 from flawdex.functions.scores import nan_to_null, rounded, score_statistics
-from flawdex.functions.times import month_of
+from flawdex.functions.times import day_of, month_of
+from flawdex.operators.lookups import narrowing
 from flawdex.operators.ordering import explode_range, number_rows
 from flawdex.operators.saved_searches import CRITERIA, SavedSearches
-from flawdex.operators.search import PER_PAGE, hit_order, page_figures
+from flawdex.operators.search import PER_PAGE, displayed, hit_order, page_figures
 from flawdex.operators.skew import find_hot_keys, salted_join
-from flawdex.sources.workspace import cached
+from flawdex.sources.workspace import cached, checkpoint
 
 FACETS = ["base_severity", "attack_vector", "attack_complexity"]
 
@@ -19,6 +20,10 @@ PAGE_PART_ROWS = 100_000
 
 _PAGE_KEY = ["search_id", "page", "per_page"]
 _PART_KEY = [*_PAGE_KEY, "part"]
+_DAY_KEY = ["search_id", "tier", "day"]
+_SHOWN = ["id", "published_date", "base_score", "base_severity"]
+_BLOCK_ROWS = 256
+_UNDATED = -(2**31)
 
 
 def summaries(forms: DataFrame, catalog: DataFrame) -> DataFrame:
@@ -103,38 +108,94 @@ def paging_figures(requests: DataFrame, forms: DataFrame, catalog: DataFrame) ->
 
 
 def requested_pages(requests: DataFrame, forms: DataFrame, catalog: DataFrame) -> DataFrame:
-    """The hits on the page that each sound request asks for.
+    """The hits on the page that each sound request asks for."""
+    asked = _sound_requests(requests)
+    _, rows = _distinct_pages(asked, forms, catalog)
+    rows = rows.withColumn("base_score", rounded("base_score"))
+    return _per_request(asked, rows).select("request_id", "row_num", "tier", *_SHOWN)
 
-    The hits of all forms are numbered in one run, and each distinct page looks its rows up by
-    number. A deep page therefore costs no more than the first, and a popular one is built once.
-    """
-    searches = SavedSearches(forms)
-    shown = ["id", "published_date", "base_score", "base_severity"]
-    found = searches.matches(catalog).select("search_id", F.explode("tiers").alias("tier"), *shown)
-    # A range sort reads its input twice, and matching costs more than keeping the hits.
-    with cached(found):
-        numbered = number_rows(found, ["search_id", *hit_order()])
-    placed = numbered.withColumnRenamed("row_num", "place")
-    extents = placed.groupBy("search_id").agg(
-        (F.min("place") - 1).alias("offset"), F.count("*").alias("total")
-    )
 
+def complete_pages(requests: DataFrame, forms: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Each sound request's page, ready for display. An empty page is one row, numbered 0."""
     asked = _sound_requests(requests)
-    pages = searches.attach(asked.select(*_PAGE_KEY).distinct(), extents, spread_by="page").select(
-        *_PAGE_KEY, "offset", *page_figures(F.col("total"), F.col("page"), F.col("per_page"))
-    )
-    page_rows = (
-        explode_range(pages, F.col("first_row"), F.col("last_row"), "row_num")
-        .withColumn("place", F.col("offset") + F.col("row_num"))
-        .join(placed.drop("search_id"), "place")
-        .withColumn("base_score", rounded("base_score"))
-        .withColumn("part", quotient(F.col("row_num") - F.col("first_row"), PAGE_PART_ROWS))
+    pages, rows = _distinct_pages(asked, forms, catalog, "description")
+    empty = pages.where(F.isnull("first_row")).withColumn("row_num", F.lit(0))
+    answers = _per_request(asked, rows.unionByName(empty, allowMissingColumns=True))
+    return answers.select("request_id", *displayed())
+
+
+def _distinct_pages(
+    asked: DataFrame, forms: DataFrame, catalog: DataFrame, *texts: str
+) -> tuple[DataFrame, DataFrame]:
+    """The figures of each distinct page that is asked for, and the same beside each of its hits.
+
+    Only the forms asked for are matched. Their hits are counted per tier and day, and only the days
+    that a page touches are sorted. So a deep page costs no more than the first.
+    """
+    pages = checkpoint(asked.select(*_PAGE_KEY).distinct())
+    searches = SavedSearches(checkpoint(forms.join(pages, "search_id", "left_semi")))
+    day = F.coalesce(F.unix_date(day_of("published_date")), F.lit(_UNDATED)).alias("day")
+    tier = F.explode("tiers").alias("tier")
+    with cached(searches.matches(catalog).select("search_id", tier, day, *_SHOWN)) as found:
+        statistics = F.count("*").alias("total"), *score_statistics("base_score")
+        figures = checkpoint(found.groupBy("search_id").agg(*statistics))
+        days = checkpoint(_days_on_pages(found, pages))
+        nearby = narrowing(days, *_DAY_KEY)(found).join(days, _DAY_KEY)
+        placed = number_rows(nearby, ["search_id", *hit_order()])
+
+    # Within a form, the sorted hits follow each other. Those of the other days count as skipped.
+    starts = placed.groupBy("search_id").agg(F.min("row_num").alias("start"))
+    row_num = F.col("row_num") - F.col("start") + F.col("skipped") + 1
+    hits = searches.attach(placed, starts, spread_by="row_num").withColumn("row_num", row_num)
+    if texts:
+        hits = hits.join(narrowing(placed, "id")(catalog.select("id", *texts)), "id")
+
+    per_form = searches.forms.select("search_id").join(figures, "search_id", "left")
+    pages = searches.attach(pages, per_form.fillna(0, ["total"]), spread_by="page")
+    pages = pages.select("*", *page_figures(F.col("total"), F.col("page"), F.col("per_page")))
+    wanted = explode_range(pages, F.col("first_row"), F.col("last_row"), "row_num")
+    return pages, wanted.join(hits, ["search_id", "row_num"])
+
+
+def _days_on_pages(found: DataFrame, pages: DataFrame) -> DataFrame:
+    """The days whose hits lie on some page, with the hits ``skipped`` on other days before them.
+
+    Days and pages are both ranges of row numbers, and meet in the blocks of numbers they cover.
+    """
+
+    def hits_before() -> Column:
+        in_order = Window.partitionBy("search_id").orderBy("tier", F.desc("day"))
+        return F.sum("count").over(in_order) - F.col("count")
+
+    def block_of(place: Column) -> Column:
+        return quotient(place, _BLOCK_ROWS)
+
+    days = checkpoint(found.groupBy(*_DAY_KEY).count().withColumn("passed", hits_before()))
+    totals = days.groupBy("search_id").agg(F.sum("count").alias("total"))
+    end = F.col("page").cast("bigint") * F.col("per_page")
+    ends = {"low": end - F.col("per_page"), "high": F.least(end, "total") - 1}
+    ranges = pages.join(totals, "search_id").withColumns(ends).where("low <= high")
+    low, high, passed = F.col("low"), F.col("high"), F.col("passed")
+    last = passed + F.col("count") - 1
+    of_pages = explode_range(ranges, block_of(low), block_of(high), "block")
+    return (
+        explode_range(days, block_of(passed), block_of(last), "block")
+        .join(of_pages, ["search_id", "block"])
+        .where((low <= last) & (passed <= high))
+        .select(*days.columns)
+        .distinct()
+        .select(*_DAY_KEY, (passed - hits_before()).alias("skipped"))
     )
+
+
+def _per_request(asked: DataFrame, rows: DataFrame) -> DataFrame:
+    """Hand the rows of each distinct page to all its requests, so a popular one is built once."""
+    part = F.zeroifnull(quotient(F.col("row_num") - F.col("first_row"), PAGE_PART_ROWS))
     parts = F.sequence(F.lit(0), quotient(F.col("per_page") - 1, PAGE_PART_ROWS))
     hot = find_hot_keys(asked.withColumn("part", F.explode(parts)), *_PART_KEY)
     wanted = asked.distinct().withColumn("part", F.explode(parts))
-    answers = salted_join(wanted, page_rows, _PART_KEY, spread_by="request_id", hot=hot)
-    return answers.select("request_id", "row_num", "tier", *shown)
+    rows = rows.withColumn("part", part)
+    return salted_join(wanted, rows, _PART_KEY, spread_by="request_id", hot=hot)
 
 
 def _sound_requests(requests: DataFrame) -> DataFrame:

@@ -62,6 +62,12 @@ def search_batch_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     return search_reports.requested_pages(requests, *_forms_and_catalog(spark, data_dir))
 
 
+def search_complete_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every requested result page in full: hits, score labels, row range and statistics."""
+    requests = read_table(spark, data_dir, "page_requests")
+    return search_reports.complete_pages(requests, *_forms_and_catalog(spark, data_dir))
+
+
 def search_term_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every term of a freshly stored word index, with its counts and its newest record."""
     index = TermIndex(spark, fresh_folder(spark, "terms"))

@@ -103,17 +103,38 @@ SELECT request_id, search_id, total, ceil(total / page_size)::BIGINT AS page_cou
 FROM requests JOIN totals USING (search_id)
 """
 
-SEARCH_BATCH_PAGES = f"""
-WITH {_FORMS}, {_REQUESTS},
+_NUMBERED = f"""
 numbered AS (
     SELECT *, row_number() OVER (PARTITION BY search_id ORDER BY tier, {_BY_RECENCY}) AS row_num
     FROM hits
-)
+)"""
+
+SEARCH_BATCH_PAGES = f"""
+WITH {_FORMS}, {_REQUESTS}, {_NUMBERED}
 SELECT request_id, row_num, tier, id, published_date, {_SCORE} AS base_score, base_severity
 FROM requests JOIN numbered USING (search_id)
 WHERE row_num > (page_number - 1) * page_size AND row_num <= page_number * page_size
 """
 
+SEARCH_COMPLETE_PAGES = f"""
+WITH {_FORMS}, {_REQUESTS}, {_NUMBERED},
+figures AS (
+    SELECT search_id, count(id) AS total, {statistics("base_score")}
+    FROM forms LEFT JOIN hits USING (search_id) GROUP BY search_id
+)
+SELECT request_id, coalesce(hit.row_num, 0) AS row_num, tier, id, description, published_date,
+       CASE WHEN id IS NULL THEN NULL
+            WHEN base_severity IS NULL OR base_score IS NULL THEN 'N/A'
+            ELSE {half_up("base_score")}::VARCHAR END AS score_label,
+       total, ceil(total / page_size)::BIGINT AS page_count,
+       min(hit.row_num) OVER (PARTITION BY request_id) AS first_row,
+       max(hit.row_num) OVER (PARTITION BY request_id) AS last_row,
+       avg_score, min_score, max_score
+FROM requests JOIN figures USING (search_id)
+LEFT JOIN numbered hit ON hit.search_id = requests.search_id
+ AND hit.row_num > (page_number - 1) * page_size AND hit.row_num <= page_number * page_size
+"""
+
 SEARCH_TERM_INDEX = f"""
 SELECT lower(word) AS term, count(DISTINCT id) AS record_count, count(*) AS occurrence_count,
        first(id ORDER BY {_BY_RECENCY}) AS newest_id

@@ -3,7 +3,7 @@ from pathlib import Path
 
 import pytest
 
-from flawdex.operators import ordering, saved_searches, search, skew
+from flawdex.operators import lookups, ordering, saved_searches, search, skew
 from flawdex.session import build_session
 from tests.awkward_tables import write_awkward_tables, write_empty_tables
 
@@ -31,6 +31,8 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def data_root() -> Path:
     """The folder that holds the sample tables, in sf0.001, sf0.01 and sf0.1."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder of the sample tables", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -58,5 +60,7 @@ def large_scale_paths():
         patch.setattr(skew, "MAX_HOT_KEYS", 8)
         patch.setattr(ordering, "RANGE_BLOCK", 3)
         patch.setattr(search, "SHALLOW_ROWS", 10)
-        patch.setattr(saved_searches, "MAX_BROADCAST_FORMS", 3)
+        patch.setattr(saved_searches, "MAX_DIRECT_KEYWORDS", 1)
+        patch.setattr(saved_searches, "MAX_BROADCAST_BYTES", 100)
+        patch.setattr(lookups, "MAX_BROADCAST_BYTES", 100)
         yield

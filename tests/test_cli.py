@@ -15,7 +15,7 @@ def run(spark, capsys):
     return printed
 
 
-def test_from_page_files_to_a_search(run, tmp_path):
+def test_from_page_files_to_a_search(spark, run, tmp_path):
     landing, shards, combined, store = (tmp_path / name for name in "abcd")
     landing.mkdir()
     (landing / "page-0-1.json").write_text(page_body(2, [item("CVE-1")]))
@@ -27,6 +27,11 @@ def test_from_page_files_to_a_search(run, tmp_path):
 
     found = run("search", store, "--keyword", "LEAK", "--start-date", "2021-03-01")
     assert "CVE-2" in found and "CVE-1" not in found
+    run("--save", tmp_path / "page", "search", store, "--page", 2, "--per-page", 1)
+    shown = ("id", "score_label", "page_count", "first_row", "last_row")
+    assert values(spark.read.parquet(str(tmp_path / "page")), *shown) == [("CVE-2", "9.8", 2, 2, 2)]
+    with pytest.raises(SystemExit):
+        run("search", store, "--end-score", "nan")
     assert run("home", store).count("CVE-") == 4
     assert "https://a.example/1" in run("detail", store, "CVE-1")
     by_id = "SELECT * FROM cves WHERE id = :id"

@@ -4,8 +4,11 @@ import re
 
 import pytest
 
+from flawdex.operators.details import hourly_outcomes
 from flawdex.operators.search import Criteria, hits
+from flawdex.sources.catalog import Catalog, _changes
 from flawdex.sources.inputs import read_table
+from flawdex.sources.workspace import checkpoint
 from tests.comparing import QUERIES, plan_of
 
 
@@ -44,6 +47,24 @@ def test_a_page_is_parsed_once(plan, name):
     assert plan(name).count("from_json(") == 1
 
 
+def test_a_small_batch_never_has_the_catalog_shuffled(spark, data_root, tmp_path):
+    session, data_dir = spark.newSession(), str(data_root / "sf0.01")
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    records, catalog = read_table(session, data_dir, "cves"), Catalog(session, str(tmp_path))
+    catalog.replace(records)
+    batch = checkpoint(records.limit(5))
+    catalog.merge(batch.withColumn("id", batch.id.substr(1, 12)).dropDuplicates(["id"]))
+    requests = checkpoint(read_table(session, data_dir, "detail_requests").limit(5))
+    for rows in (_changes(catalog.around(batch), batch), hourly_outcomes(requests, records)):
+        steps = re.findall("Exchange hash|BroadcastHashJoin|FileScan", plan_of(rows))
+        above_scans = {above for above, step in zip(steps, steps[1:]) if step == "FileScan"}
+        assert above_scans == {"BroadcastHashJoin"}
+
+
+def test_labels_are_counted_and_ranked_in_one_plan(plan):
+    assert "FileScan" in plan("counts_by_severity")
+
+
 def test_nested_columns_are_pruned(plan):
     read_schema = re.search("ReadSchema: .*", plan("feed_metric_gaps")).group()
     assert "cve_data_meta" in read_schema and "description" not in read_schema

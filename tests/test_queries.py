@@ -12,14 +12,18 @@ SIZE_DEPENDENT = [
     "feed_coverage",
     "feed_ingest_resume",
     "feed_paging_drift",
+    "lookup_snapshot_drift",
     "mention_chain_roots",
     "related_record_groups",
     "search_batch_pages",
     "search_batch_summaries",
     "search_browse_deep_page",
+    "search_complete_pages",
     "search_literal_best_tier",
     "search_page_info",
     "severity_transitions",
+    "stream_catalog_upsert",
+    "stream_lookup_misses",
     "stream_run_progress",
     "stream_search_alerts",
     "unscored_backlog",

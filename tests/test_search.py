@@ -84,7 +84,12 @@ def test_paging_figures(catalog):
 
 @pytest.mark.parametrize(
     "arguments",
-    [(Criteria(start_date="2020-02-30"),), (Criteria(end_score="high"),), (Criteria(), 0)],
+    [
+        (Criteria(start_date="2020-02-30"),),
+        *((Criteria(end_score=bound),) for bound in ("high", "nan", "1e1", float("nan"))),
+        *((Criteria(start_score=bound),) for bound in ("inf", " 7", float("-inf"))),
+        (Criteria(), 0),
+    ],
 )
 def test_malformed_input_is_refused(catalog, arguments):
     with pytest.raises(ValueError):
@@ -119,6 +124,21 @@ def test_a_page_in_several_parts_is_answered_whole(spark, catalog, monkeypatch):
     assert values(answers, "request_id") == [1] * 5 + [2] * 3
 
 
+def test_only_the_days_on_requested_pages_are_sorted(spark, catalog, monkeypatch):
+    sorted_ids, number_rows = [], search_reports.number_rows
+
+    def noting(rows, order):
+        sorted_ids.extend(values(rows, "id"))
+        return number_rows(rows, order)
+
+    monkeypatch.setattr(search_reports, "number_rows", noting)
+    forms = table(spark, "search_forms", [{"search_id": 1}, {"search_id": 2}])
+    log = [{"request_id": page, "search_id": 1, "page": page, "per_page": 1} for page in (2, 6)]
+    answers = search_reports.requested_pages(table(spark, "page_requests", log), forms, catalog)
+    assert values(answers, "row_num", "id") == [(2, "E2"), (6, "E6")]
+    assert sorted_ids == ["E1", "E2", "E6"]
+
+
 def test_home_lists(catalog):
     assert listed(lists.most_recent(catalog, count=4)) == "E1 E2 E4 E5"
     assert listed(lists.most_critical(catalog)) == "E1 E5 E2"
