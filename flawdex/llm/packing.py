@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from flawdex.functions.columns import quotient
 from flawdex.llm.documents import hash_of_columns, spare_name, text_bytes
-from flawdex.llm.tasks import ship_package, with_computed
+from flawdex.llm.tasks import ship_package, with_computed_by_chunk
 from flawdex.llm.tokenizing import TextEncoder
 from flawdex.operators.ordering import number_rows
 from flawdex.sources.workspace import checkpoint
@@ -37,13 +37,15 @@ def cut_into_pieces(docs: DataFrame, encoder: TextEncoder, capacity: int = CAPAC
     """
     shared = docs.sparkSession.sparkContext.broadcast(encoder)
 
-    def cut(text: bytes) -> tuple:
-        ids = np.frombuffer(shared.value.encode(text), shared.value.typecode).astype("<u4")
+    def cut(encoded: bytes) -> tuple:
+        ids = np.frombuffer(encoded, shared.value.typecode).astype("<u4")
         pieces = {start: ids[start : start + capacity] for start in range(0, len(ids), capacity)}
         return len(ids), [(start, len(piece), piece.tobytes()) for start, piece in pieces.items()]
 
     schema = "doc_tokens bigint, pieces array<struct<start: bigint, length: bigint, ids: binary>>"
-    documents = with_computed(docs.select("doc_id", "text"), schema, cut, text_bytes())
+    documents = with_computed_by_chunk(
+        docs, schema, lambda texts: map(cut, shared.value.encode(texts)), text_bytes()
+    )
     return documents.select("doc_id", "doc_tokens", F.inline_outer("pieces"))
 
 
@@ -130,7 +132,7 @@ def differenced(sizes: np.ndarray, count: int) -> np.ndarray:
 
 @dataclass(order=True)
 class _Partition:
-    """The windows that hold something, as a heap of (load, members). The most uneven sorts first."""
+    """Its windows in use, as a heap of (load, members). The most uneven one sorts first."""
 
     evenness: int
     fullest: int

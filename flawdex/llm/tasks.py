@@ -6,6 +6,7 @@ import threading
 import zipfile
 from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator
+from functools import partial
 from pathlib import Path
 
 import numpy as np
@@ -58,6 +59,13 @@ def with_computed(
 
     Only the inputs go to Python. A column that is there already is replaced.
     """
+    return with_computed_by_chunk(rows, schema, partial(map, compute), *inputs)
+
+
+def with_computed_by_chunk(
+    rows: DataFrame, schema: str, compute: Callable[..., Iterable[tuple]], *inputs: Column
+) -> DataFrame:
+    """`with_computed` for a function that takes a list for each input, and yields each result."""
     ship_package(rows.sparkSession)
     fields = StructType.fromDDL(schema)
     result_type = to_arrow_type(fields)
@@ -65,7 +73,7 @@ def with_computed(
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for chunk in chunks(batches):
             columns = (column.to_pylist() for column in chunk.flatten())
-            yield pa.array(list(map(compute, *columns)), result_type)
+            yield pa.array(list(compute(*columns)), result_type)
 
     # Catalyst would copy a deterministic call into each later filter, and so run it twice.
     once = F.arrow_udf(run, fields).asNondeterministic()

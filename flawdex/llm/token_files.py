@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from flawdex.functions.columns import constant_array
 from flawdex.llm.documents import text_bytes
 from flawdex.llm.huffman import CanonicalCode, code_lengths
-from flawdex.llm.tasks import Batches, chunks, map_batches, tally, with_computed
+from flawdex.llm.tasks import Batches, chunks, map_batches, tally, with_computed_by_chunk
 from flawdex.llm.tokenizing import TextEncoder
 from flawdex.sources.folders import Folder
 from flawdex.sources.workspace import staging
@@ -64,10 +64,10 @@ class TokenFiles:
         context, typecode = self._spark.sparkContext, encoder.typecode
         shared = context.broadcast(encoder)
         ties = F.xxhash64("text").alias("tie"), F.monotonically_increasing_id().alias("copy")
-        tokenized = with_computed(
+        tokenized = with_computed_by_chunk(
             docs.select(F.col("doc_id").cast("bigint"), "text", *ties),
             "ids binary",
-            lambda text: (shared.value.encode(text),),
+            lambda texts: zip(shared.value.encode(texts)),
             text_bytes(),
         )
         order = [F.asc_nulls_last("doc_id"), "tie", "copy"]

@@ -5,14 +5,17 @@ from array import array
 from functools import cached_property
 from pathlib import Path
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from flawdex.llm.tasks import sections
-
 CACHED_WORDS = 500_000
 
 # Ids of this text that equal those of its words show a tokenizer that drops white space.
 _PROBE = " It's  a\ttest,\nof 12\r\nWords\x0b.\x0c! café \N{COMBINING ACUTE ACCENT}x of the end "
+# A word that texts hardly ever have, to tell the ids of new words apart.
+_SEPARATOR = b"\x07"
 
 
 class TextEncoder:
@@ -30,22 +33,40 @@ class TextEncoder:
         self.typecode = "H" if self.id_count <= 1 << 16 else "I"
         self._words: dict[bytes, bytes] = {}
 
-    def encode(self, text: bytes) -> bytes:
-        """The ids of a UTF-8 text, as unsigned integers of the array type `typecode`."""
-        if self._drops_white_space:
-            parts = [self._by_words(section.split()) for section in sections(text)]
-        else:
-            parts = self._each([text])
-        return b"".join([*parts, array(self.typecode, [self.end_id])])
+    def encode(self, texts: list[bytes]) -> list[bytes]:
+        """The ids of each UTF-8 text, as unsigned integers of the array type `typecode`."""
+        end = array(self.typecode, [self.end_id]).tobytes()
+        encoded = self._by_words(texts) if self._drops_white_space else self._each(texts)
+        return [ids + end for ids in encoded]
+
+    def _by_words(self, texts: list[bytes]) -> list[bytes]:
+        split = pc.ascii_split_whitespace(pa.array(texts, pa.binary()).view(pa.string()))
+        words = split.flatten().view(pa.binary()).dictionary_encode()
+        distinct = words.dictionary.to_numpy(zero_copy_only=False).tolist()
+        ids = pa.array(self._recalled(distinct), pa.binary()).take(words.indices)
+        return pc.binary_join(pa.ListArray.from_arrays(split.offsets, ids), b"").to_pylist()
 
-    def _by_words(self, words: list[bytes]) -> bytes:
+    def _recalled(self, words: list[bytes]) -> list[bytes]:
         # Common words tend to be met first, so it is the latest that make room.
         if len(self._words) > CACHED_WORDS:
-            while len(self._words) > CACHED_WORDS * 3 // 4:
+            for _ in range(len(self._words) - CACHED_WORDS * 9 // 10):
                 self._words.popitem()
-        unknown = list(set(words).difference(self._words))
-        self._words.update(zip(unknown, self._each(unknown)))
-        return b"".join(map(self._words.__getitem__, words))
+        found = list(map(self._words.get, words))
+        new = [place for place, ids in enumerate(found) if ids is None]
+        for place, ids in zip(new, self._together([words[place] for place in new])):
+            found[place] = self._words[words[place]] = ids
+        return found
+
+    def _together(self, words: list[bytes]) -> list[bytes]:
+        """`_each` for words, as one text. If the separator's id is in a word too, one by one."""
+        joined = b"".join(b"%b %b " % (word, _SEPARATOR) for word in words)
+        separator, ids = self._each([_SEPARATOR, joined])
+        marks = np.frombuffer(separator, self.typecode)
+        ends = np.flatnonzero(np.isin(np.frombuffer(ids, self.typecode), marks)) * marks.itemsize
+        if len(marks) != 1 or len(ends) != len(words):
+            return self._each(words)
+        starts = [0, *(ends + marks.itemsize).tolist()]
+        return [ids[start:end] for start, end in zip(starts, ends.tolist())]
 
     def _each(self, texts: list[bytes]) -> list[bytes]:
         decoded = [text.decode(errors="replace") for text in texts]
