@@ -10,7 +10,7 @@ from functools import partial
 
 import numpy as np
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_digest
 
@@ -47,15 +47,14 @@ def with_benchmark_hits(
 
     A null or empty text or item has no words. Items that share an id are listed once, and one with
     a null id hits without being listed. A benchmark of more than ``max_broadcast_bytes`` of text is
-    dealt into shares of that size, with one saved pass over the documents for each.
+    dealt into shares within that size, with one saved pass over the documents for each.
     """
     context = docs.sparkSession.sparkContext
     items = benchmark.select(F.col("item_id").cast("string"), text_bytes().alias("text")).distinct()
-    size = items.agg(F.sum(F.length("text") + 1)).first()[0] or 1
-    shares = math.ceil(size / max_broadcast_bytes)
+    shares = _shares_needed(items, max_broadcast_bytes)
     docs = docs.withColumn(column, F.lit(None).cast(_HITS))
     for share in range(shares):
-        dealt = items.where(F.pmod(F.xxhash64("item_id", "text"), shares) == share)
+        dealt = items.where(_share_of_item(shares) == share)
         scan = partial(_scan, context.broadcast(_WindowSet(dealt.collect(), window_words)))
         earlier = checkpoint(docs) if share else docs
         docs = with_computed(earlier, f"{column} {_HITS}", scan, text_bytes(), F.col(column))
@@ -87,6 +86,21 @@ def cut_contaminated_spans(
     return marked.withColumn("text", rest).drop(hits)
 
 
+def _shares_needed(items: DataFrame, max_bytes: int) -> int:
+    """So many shares that none has more than ``max_bytes`` beside its longest item."""
+    shares, size = 1, F.length("text") + 1
+    while True:
+        loads = items.groupBy(_share_of_item(shares)).agg((F.sum(size) - F.max(size)).alias("load"))
+        heaviest = loads.agg(F.zeroifnull(F.max("load"))).first()[0]
+        if heaviest <= max_bytes:
+            return shares
+        shares = math.ceil(shares * heaviest / max_bytes)
+
+
+def _share_of_item(shares: int) -> Column:
+    return F.pmod(F.xxhash64("item_id", "text"), shares)
+
+
 class _WindowSet:
     """The windows of some items: their sorted hashes, and where each lies in its item's text."""
 

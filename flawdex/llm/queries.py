@@ -40,11 +40,15 @@ def word_encoder(end_id: int, tokenizer_dir: str | None = None) -> TextEncoder:
     return TextEncoder(os.path.join(folder, TOKENIZER_FILE), end_id)
 
 
+def training_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The labels to learn quality from. A quarter is held out, to judge the classifier by."""
+    return read_corpus_table(spark, data_dir, "labels").where(_fold(4) != 2)
+
+
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's quality, learned without the labels of a quarter that is held out."""
     docs = read_corpus_table(spark, data_dir, "documents")
-    labels = read_corpus_table(spark, data_dir, "labels").where(_fold(4) != 2)
-    scored = quality.QualityClassifier.fit(docs, labels).score(docs)
+    scored = quality.QualityClassifier.fit(docs, training_labels(spark, data_dir)).score(docs)
     return scored.select(
         "doc_id",
         _fold(4).eqNullSafe(2).alias("held_out"),

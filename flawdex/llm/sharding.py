@@ -85,12 +85,11 @@ class ShardLayout:
 
     def current(self) -> SlotMap | None:
         """The newest version, if there is one."""
-        versions = len(self._folder.names("slots-*.json"))
-        return self.version(versions) if versions else None
+        return next(map(self._read, self._folder.names_backwards("slots-*.json")), None)
 
     def version(self, number: int) -> SlotMap:
         """The version of that number, from 1."""
-        return SlotMap(**json.loads(self._folder.read_text(_file_of(number))))
+        return self._read(_file_of(number))
 
     def rebalance(self, docs: DataFrame, shards: int, tolerance: float = TOLERANCE) -> SlotMap:
         """Weigh the slots on all ``docs``, and store the next version of the map.
@@ -114,6 +113,9 @@ class ShardLayout:
         self._folder.create_text(_file_of(after.version), json.dumps(asdict(after)))
         return after
 
+    def _read(self, name: str) -> SlotMap:
+        return SlotMap(**json.loads(self._folder.read_text(name)))
+
 
 def _heavy_texts(sizes: DataFrame, shards: int) -> list[int]:
     """The texts whose copies outweigh half a shard; there are fewer than two for each shard."""

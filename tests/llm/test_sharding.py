@@ -2,7 +2,6 @@
 
 from collections import Counter, defaultdict
 
-import pytest
 from pyspark.sql import functions as F
 
 from flawdex.llm.sharding import VIRTUAL_SLOTS, ShardLayout, record_size
