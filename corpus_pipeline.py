@@ -14,7 +14,7 @@ from flawdex.llm.documents import spare_name
 from flawdex.llm.line_dedup import drop_repeated_lines
 from flawdex.llm.packing import cut_into_pieces, pack
 from flawdex.llm.quality import QualityClassifier
-from flawdex.llm.queries import PACKED_END_ID, read_corpus_table, word_encoder
+from flawdex.llm.queries import PACKED_END_ID, read_corpus_table, training_labels, word_encoder
 from flawdex.llm.simhash import drop_near_copies
 from flawdex.sources.workspace import fresh_folder, staging
 
@@ -24,8 +24,7 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
     Each row is judged by its text alone, so repeated rows share their fate.
     """
-    labels = read_corpus_table(spark, sf_dir, "labels")
-    return QualityClassifier.fit(docs, labels).keep_good(docs)
+    return QualityClassifier.fit(docs, training_labels(spark, sf_dir)).keep_good(docs)
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
