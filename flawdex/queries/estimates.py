@@ -1,4 +1,4 @@
-"""Queries whose answers are estimates: sketches, samples and models."""
+"""Queries whose answers are estimates: sketches, quick counts and models."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -23,7 +23,7 @@ def approx_update_lag_quantiles(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def approx_search_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """About how many records each saved search would match."""
+    """How many records each saved search matches, without ranking or statistics."""
     forms = read_table(spark, data_dir, "search_forms")
     return estimates.match_counts(forms, read_table(spark, data_dir, "cves"))
 
