@@ -72,7 +72,7 @@ class Topics:
 
 def discover_topics(
     catalog: DataFrame,
-    count: int = 24,
+    count: int = 40,
     seed_words: Collection[str] = (),
     tolerance: float = 1e-3,
     max_steps: int = 100,

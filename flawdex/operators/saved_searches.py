@@ -4,6 +4,7 @@ Forms hold the six criteria as typed. They are data throughout: nothing typed in
 query text, and a form with a malformed bound matches nothing instead of failing the job.
 """
 
+from collections import defaultdict
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, Row
@@ -102,7 +103,8 @@ class SavedSearches:
         # Both sides are plain shuffles at worst, in which adaptive execution splits a busy route.
         pairs = (
             records.withColumn("text", F.lower("description"))
-            .withColumn("route", F.explode(routes))
+            .withColumn("routes", routes)
+            .withColumn("route", F.explode_outer("routes"))
             .join(F.broadcast(routed) if self._are_small else routed, "route")
         )
         has_keyword = F.isnull("keyword") | F.col("is_direct") | self._keyword.occurs_in(text)
@@ -194,14 +196,32 @@ def _gram_routes(grams: DataFrame) -> list[Column]:
     """Per length in use, the routes of those runs of the text's letters that a form may want."""
     is_wanted = _gram_filter(grams)
     routes = []
-    for length in grams.agg(F.collect_set(F.length("gram"))).first()[0]:
-        at_every_place = F.lit(f"(?s)(?=(.{{{length}}})).")
+    for shape in _gram_shapes(grams):
+        at_every_place = F.lit(f"(?s)(?=({shape})).")
         found = F.regexp_extract_all(F.coalesce("text", F.lit("")), at_every_place, 1)
         wanted = F.array_distinct(F.filter(found, is_wanted))
         routes.append(F.transform(wanted, lambda gram: _route("gram", gram)))
     return routes
 
 
+def _gram_shapes(grams: DataFrame) -> list[str]:
+    """Per length, a pattern of the letters that the grams have at each place.
+
+    While there are few grams, it spares most places of a text the lookup in the filter.
+    """
+    letters = F.posexplode(F.regexp_extract_all("gram", F.lit("(?s)."), 0)).alias("place", "letter")
+    places = (
+        grams.select(F.length("gram").alias("length"), letters)
+        .groupBy("length", "place")
+        .agg(F.collect_set(F.least(F.ascii("letter"), F.lit(128))))
+    )
+    shapes = defaultdict(str)
+    for length, _, codes in sorted(places.collect()):
+        spelled = (rf"\x{code:02x}" if code < 128 else r"\P{ASCII}" for code in codes)
+        shapes[length] += f"[{''.join(spelled)}]"
+    return list(shapes.values())
+
+
 def _gram_filter(grams: DataFrame) -> Callable[[Column], Column]:
     """A bitmap of a fixed size that lets all these grams pass, and few others."""
 
