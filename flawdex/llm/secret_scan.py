@@ -17,7 +17,9 @@ from pyspark.sql import functions as F
 from flawdex.functions.columns import constant_array
 from flawdex.llm.documents import hash_of_columns, text_bytes
 from flawdex.llm.tasks import with_computed
-from flawdex.sources.stored import StoredTable
+from flawdex.operators.lookups import narrowing
+from flawdex.sources.inputs import no_rows
+from flawdex.sources.stored import MAX_PARTS, StoredTable
 from flawdex.sources.workspace import checkpoint, staging
 
 _FINDINGS = "findings array<struct<rule: bigint, start: bigint, end: bigint>>"
@@ -85,29 +87,31 @@ class SecretLedger:
         places = versions.drop("text", "blob", "spans")
         place = hash_of_columns(places).alias("place")
         addressed = checkpoint(versions.withColumn("blob", _blob()).drop("text", "spans"))
+        narrow = narrowing(addressed, "blob") if self.table.exists() else lambda entries: entries
         with staging(self._spark) as stage:
-            unseen = stage(self._unseen(addressed.select("blob", place)))
+            unseen = stage(self._unseen(addressed.select("blob", place), narrow(self.entries())))
             if not unseen.isEmpty():
                 texts = versions.select(_blob().alias("blob"), place, "text")
                 # With the place in the key, the copies of one blob do not meet in one task.
                 self._record(texts.join(unseen, ["place", "blob"]))
-        spans = F.coalesce("spans", F.array())
-        return addressed.join(self._spans(), "blob", "left").withColumn("spans", spans)
+        # Both sides are saved, so adaptive execution is free to split a blob with many copies.
+        found = addressed.join(self._spans(narrow(self.entries())), "blob", "left")
+        return found.withColumn("spans", F.coalesce("spans", F.array()))
 
     def entries(self) -> DataFrame:
         """A row for each scan of a ``blob``: the versions of the ``rules``, and ``findings``."""
         if self.table.exists():
             return self.table.read()
-        return self._spark.createDataFrame([], f"blob binary, rules array<bigint>, {_FINDINGS}")
+        return no_rows(self._spark, f"blob binary, rules array<bigint>, {_FINDINGS}")
 
-    def _unseen(self, addressed: DataFrame) -> DataFrame:
+    def _unseen(self, addressed: DataFrame, entries: DataFrame) -> DataFrame:
         """Each blob that lacks a scan, with one ``place`` that holds it and the ``rules`` due."""
         scanned = F.flatten(F.collect_list("rules")).alias("scanned")
         due = F.array_except(self._versions(), F.coalesce("scanned", F.array()))
         return (
             addressed.groupBy("blob")
             .agg(F.min("place").alias("place"))
-            .join(self.entries().groupBy("blob").agg(scanned), "blob", "left")
+            .join(entries.groupBy("blob").agg(scanned), "blob", "left")
             .select("blob", "place", due.alias("rules"))
             .where(F.array_size("rules") > 0)
         )
@@ -122,8 +126,9 @@ class SecretLedger:
         scanned = with_computed(texts, _FINDINGS, find, text_bytes(), F.col("rules"))
         entries = scanned.select("blob", "rules", "findings").dropDuplicates(["blob"])
         self.table.append(entries, label=f"scan-{self.table.version() + 1}")
+        self.table.compact(MAX_PARTS)
 
-    def _spans(self) -> DataFrame:
+    def _spans(self, entries: DataFrame) -> DataFrame:
         kinds = constant_array((rule.kind for rule in self._rules.values()), "string")
         rank = F.array_position(self._versions(), F.col("rule")).cast("int")
         in_order = F.sort_array(F.collect_list(F.struct("start", "rank", "end")))
@@ -133,8 +138,7 @@ class SecretLedger:
             return F.struct(kind, span["start"].alias("start"), span["end"].alias("end"))
 
         return checkpoint(
-            self.entries()
-            .select("blob", F.inline("findings"))
+            entries.select("blob", F.inline("findings"))
             .withColumn("rank", rank)
             .where(F.col("rank") > 0)
             .groupBy("blob")

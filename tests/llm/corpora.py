@@ -1,6 +1,7 @@
 """Small made-up corpora, and brute-force helpers to check the operators against."""
 
 import random
+import re
 from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -64,6 +65,16 @@ def assert_passes_through(result: DataFrame, *replaced: str) -> None:
     assert [name for name in CLASHING if row[name] != name] == sorted(replaced)
 
 
+def plain_secrets(text: str | None) -> list[tuple[str, int, int]]:
+    """The kind and bounds of each secret that the base rules should find."""
+    assign = r"""(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
+    text = text or ""
+    found = [("assign", m) for m in re.finditer(assign, text, re.I | re.A) if len(m[2]) >= 6]
+    found += [("access", m) for m in re.finditer("AKIA[A-Z0-9]+", text) if len(m[0]) >= 20]
+    found += [("hex", m) for m in re.finditer("[0-9a-f]+", text) if len(m[0]) >= 24]
+    return sorted(((kind, *match.span()) for kind, match in found), key=lambda span: span[1])
+
+
 def smallest_reachable(ids: list[int | None], are_linked: Callable[[int, int], bool]) -> list:
     """For each place, the smallest id that links lead to, from a test of every pair of places."""
     smallest, unseen = {}, set(range(len(ids)))
