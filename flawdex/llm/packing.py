@@ -8,7 +8,7 @@ imbalances cancel. Whenever a window ends up over capacity, k rises and the pool
 
 import heapq
 import math
-from dataclasses import dataclass, field
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -74,9 +74,12 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY, pool_pieces: int = POOL_PI
             {piece: pool["piece"].take(order), "sequence_id": first_id + windows, "offset": offsets}
         )
 
+    # The number of tasks is given, or adaptive execution would merge these small rows into a few.
+    tasks = int(pieces.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     places = (
         number_rows(lengths, ["lot", "length", "piece"])
         .withColumn("pool", quotient(F.col("row_num") - 1, pool_pieces))
+        .repartition(tasks, "pool")
         .groupBy("pool")
         .applyInArrow(pack_pool, f"{piece} bigint, sequence_id bigint, offset bigint")
     )
@@ -112,10 +115,11 @@ def fill_windows(sizes: np.ndarray, capacity: int) -> np.ndarray:
     count = math.ceil(sizes.sum() / capacity)
     while True:
         windows = differenced(sizes, count)
-        excess = np.maximum(np.bincount(windows, sizes) - capacity, 0).sum()
-        if not excess:
+        excess = np.maximum(np.bincount(windows, sizes) - capacity, 0)
+        if not excess.any():
             return windows
-        count += math.ceil(excess / capacity)
+        # The room of a new window is shared among all, so the overfull get only a part of it.
+        count += math.ceil(max(3 * excess.sum() / capacity, np.count_nonzero(excess) / 64))
 
 
 def differenced(sizes: np.ndarray, count: int) -> np.ndarray:
@@ -130,13 +134,12 @@ def differenced(sizes: np.ndarray, count: int) -> np.ndarray:
     return windows
 
 
-@dataclass(order=True)
-class _Partition:
+class _Partition(NamedTuple):
     """Its windows in use, as a heap of (load, members). The most uneven one sorts first."""
 
     evenness: int
     fullest: int
-    windows: list[tuple[int, list[int]]] = field(compare=False)
+    windows: list[tuple[int, list[int]]]
 
 
 def _merged(one: _Partition, other: _Partition, count: int) -> _Partition:
