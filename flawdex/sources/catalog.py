@@ -76,9 +76,10 @@ class Catalog:
             added, changes = stage(added), _latest(self._pending().read()).drop("replaced_month")
             changes = stage(changes.join(hidden, "id", "left"))
             # A record that had moved into this year has left a row in another, which stays hidden.
-            moved_in = changes.where(is_in_year).select("id", "replaced_month").dropna()
+            is_rebuilt = is_in_year | ~F.col("is_live")
+            moved_in = changes.where(is_rebuilt).select("id", "replaced_month").dropna()
             successors = moved_in.join(added.withColumn("is_live", F.lit(True)), "id", "left")
-            carried = changes.where(~is_in_year).unionByName(successors.fillna(False, ["is_live"]))
+            carried = changes.where(~is_rebuilt).unionByName(successors.fillna(False, ["is_live"]))
             StoredTable(self._spark, f"{self.path}/pending/{label}").replace(carried)
             self.months.replace_partitions(_laid_out(added), months, label)
 

@@ -142,6 +142,9 @@ def test_a_backfill_carries_the_pending_changes_of_other_years(spark, store, tmp
     for _ in range(2):
         backfill_year(table(spark, "flat_records", rebuilt), str(tmp_path), 2020)
         assert years() == {"A": 2020, "B": 2019, "D": 2019, "E": 2021, "G": 2020}
+    rebuilt[0]["id"] = "C"
+    backfill_year(table(spark, "flat_records", rebuilt), str(tmp_path), 2020)
+    assert years() == {"B": 2019, "C": 2020, "D": 2019, "E": 2021, "G": 2020}
     months = catalog.months.parts()
     assert all(months[month] == months_before[month] for month in ("2019-06", "2021-03"))
 
