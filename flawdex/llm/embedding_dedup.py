@@ -101,8 +101,9 @@ class _Search:
     def _tiles(self, codes: DataFrame, stage: Stage) -> DataFrame:
         """Each node in each of its cells; in a crowded cell, once for every block that it meets."""
         entries = codes.select("*", F.posexplode("cells").alias("band", "cell")).drop("cells")
-        needed = F.ceil(F.count("*") / (2 * self.cell_rows)).alias("blocks")
-        crowded = stage(entries.groupBy(*_CELL).agg(needed).where(F.col("blocks") > 1))
+        # Two blocks make a tile of the usual size. A cell of up to three is left whole.
+        needed = F.ceil(2 * F.count("*") / self.cell_rows).alias("blocks")
+        crowded = stage(entries.groupBy(*_CELL).agg(needed).where(F.col("blocks") > 3))
         blocks = F.coalesce("blocks", F.lit(1))
         return (
             entries.join(crowded, _CELL, "left")
