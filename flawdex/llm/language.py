@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from flawdex.llm.calibration import best_temperature, for_calibration, log_softmax
 from flawdex.llm.documents import text_bytes, whole_text
 from flawdex.llm.tasks import sections, tally, with_computed
-from flawdex.operators.ordering import first_rows_per_group
+from flawdex.sources.workspace import checkpoint
 
 UNDETERMINED = "und"
 EXAMPLES_PER_LANGUAGE = 1_000
@@ -92,8 +92,8 @@ class LanguageIdentifier:
         """Learn from the rows that have a ``lang`` and a ``text`` with a letter.
 
         Document frequencies are counted over all of them. The weights are fitted on distinct texts
-        drawn by their hash: ``examples_per_language`` of each language and ``max_examples`` in all,
-        at most. So a rare language counts as much as a common one.
+        drawn by their hash: about ``examples_per_language`` of each language, and at most
+        ``max_examples`` in all. So a rare language counts as much as a common one.
         """
         labelled = docs.select(F.col("lang").cast("string"), "text").where(
             F.isnotnull("lang") & whole_text().rlike(r"\p{L}")
@@ -138,9 +138,13 @@ class LanguageIdentifier:
 def _sample(labelled: DataFrame, per_language: int, in_all: int) -> pa.Table:
     """The n-gram counts of the examples, with the languages taking turns."""
     drawn = labelled.withColumn("lot", F.xxhash64("text"))
-    turns = ["row_num", "lot", "lang"]
-    ranked = first_rows_per_group(drawn.drop("text").distinct(), ["lang"], ["lot"], per_language)
-    chosen = F.broadcast(ranked.orderBy(*turns).limit(in_all))
+    lots = checkpoint(drawn.drop("text").distinct())
+    sizes = lots.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(in_all)
+    # Lots are spread evenly, so this tells a text's rank within its language without a sort.
+    turn = (F.col("lot") / 2.0**64 + 0.5) * F.col("count")
+    turns = ["turn", "lot", "lang"]
+    early = lots.join(F.broadcast(sizes), "lang").withColumn("turn", turn)
+    chosen = F.broadcast(early.where(F.col("turn") < per_language).orderBy(*turns).limit(in_all))
     examples = with_computed(
         drawn.join(chosen, ["lang", "lot"]).dropDuplicates(["lot", "lang"]),
         "grams binary",
