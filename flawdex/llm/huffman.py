@@ -37,18 +37,22 @@ class CanonicalCode:
     """
 
     def __init__(self, lengths: np.ndarray, block_ids: int):
-        self.lengths, self.block_ids = lengths, block_ids
+        self.lengths, self.block_ids = lengths.astype(np.uint8), block_ids
         self._longest = int(lengths.max(initial=1))
         self._ids = np.argsort(lengths, kind="stable")[np.count_nonzero(lengths == 0) :]
         self._widths = 1 << (self._longest - lengths[self._ids])
 
     def encode(self, ids: np.ndarray) -> tuple[bytes, np.ndarray]:
         """The bits of at least one id, and the offset of the first bit of each block."""
+        ids = ids.astype(np.intp)
         lengths = self.lengths.take(ids)
-        offsets = lengths.cumsum() - lengths
+        offsets = lengths.cumsum(dtype=np.int64)
+        offsets -= lengths
         # A code lies within the 32-bit word in which it starts and the next.
-        shifted = self._top_aligned.take(ids) >> (offsets & 31).view(np.uint64)
-        pairs = np.add.reduceat(shifted, np.flatnonzero(np.diff(offsets >> 5, prepend=-1)))
+        in_word, shifted = offsets.astype(np.uint8) & 31, self._top_aligned.take(ids)
+        shifted >>= in_word
+        is_first = np.concatenate([[True], in_word[1:] < in_word[:-1]])
+        pairs = np.add.reduceat(shifted, np.flatnonzero(is_first))
         words = np.zeros(len(pairs) + 1, np.uint32)
         words[:-1] = pairs >> 32
         words[1:] |= pairs.astype(np.uint32)
@@ -62,12 +66,13 @@ class CanonicalCode:
         words = np.frombuffer(bits + bytes(4 * self.block_ids + 4), ">u4").astype(np.int64)
         pairs = words[:-1] << 32 | words[1:]
         offsets, mask = checkpoints.astype(np.int64), (1 << self._longest) - 1
-        entries = np.empty((self.block_ids, len(offsets)), np.uint32)
-        for entry in entries:
+        ids = np.empty((self.block_ids, len(offsets)), "<u4")
+        for step in ids:
             ahead = pairs.take(offsets >> 5) >> (64 - self._longest - (offsets & 31)) & mask
-            entry[:] = self._table.take(ahead)
-            offsets += entry & 31
-        return (entries >> 5).T.ravel()
+            entries = self._table.take(ahead)
+            step[:] = entries >> 5
+            offsets += entries & 31
+        return ids.T.ravel()
 
     @cached_property
     def _top_aligned(self) -> np.ndarray:

@@ -23,16 +23,16 @@ from pyspark.sql import functions as F
 from flawdex.functions.columns import constant_array
 from flawdex.llm.documents import text_bytes
 from flawdex.llm.huffman import CanonicalCode, code_lengths
-from flawdex.llm.tasks import Batches, chunks, map_batches, tally, with_computed_by_chunk
+from flawdex.llm.tasks import Batches, chunks, map_batches, tally
 from flawdex.llm.tokenizing import TextEncoder
 from flawdex.sources.folders import Folder
 from flawdex.sources.workspace import staging
 
-MAX_CODE_BITS = 20
 BLOCK_IDS = 256
 FRAME_IDS = 1 << 18
 
 _HEADER = "header.json"
+_TOKENIZED = "doc_id bigint, tie bigint, copy bigint, ids binary, counts binary"
 _FRAME = (
     "part bigint, first bigint, end bigint, doc_ids array<bigint>, lengths array<bigint>, "
     "checkpoints array<bigint>, bits binary"
@@ -51,7 +51,7 @@ class TokenFiles:
         self,
         docs: DataFrame,
         encoder: TextEncoder,
-        max_code_bits: int = MAX_CODE_BITS,
+        max_code_bits: int | None = None,
         block_ids: int = BLOCK_IDS,
         frame_ids: int = FRAME_IDS,
     ) -> None:
@@ -60,21 +60,19 @@ class TokenFiles:
         A null or empty text is just the end id. Every row is written, repeated or not. Null ids
         come last, and rows that share an id are ordered by a hash of their texts. Other columns are
         ignored. Without rows, the stream is empty.
+
+        By default a code may be two bits longer than a plain id, which keeps its table small.
         """
         context, typecode = self._spark.sparkContext, encoder.typecode
-        shared = context.broadcast(encoder)
         ties = F.xxhash64("text").alias("tie"), F.monotonically_increasing_id().alias("copy")
-        tokenized = with_computed_by_chunk(
-            docs.select(F.col("doc_id").cast("bigint"), "text", *ties),
-            "ids binary",
-            lambda texts: zip(shared.value.encode(texts)),
-            text_bytes(),
-        )
+        texts = docs.select(F.col("doc_id").cast("bigint"), *ties, text_bytes().alias("text"))
+        tokenized = map_batches(texts, partial(_tokenize, context.broadcast(encoder)), _TOKENIZED)
         order = [F.asc_nulls_last("doc_id"), "tie", "copy"]
         with staging(self._spark, compression="zstd") as stage:
-            tokens = stage(tokenized.drop("text"))
-            counts = tally(tokens, F.col("ids"), encoder.id_count, partial(_count_ids, typecode))
-            lengths = code_lengths(counts, max_code_bits)
+            tokenized = stage(tokenized)
+            tokens, counted = (tokenized.where(F.isnotnull(name)) for name in ("ids", "counts"))
+            counts = tally(counted, F.col("counts"), encoder.id_count, _add_counts)
+            lengths = code_lengths(counts, max_code_bits or encoder.id_count.bit_length() + 2)
             code = context.broadcast(CanonicalCode(lengths, block_ids))
             in_order = tokens.repartitionByRange(*order).sortWithinPartitions(*order)
             to_frames = partial(_encode_frames, code, typecode, frame_ids)
@@ -123,8 +121,22 @@ def _in_stream(frames: DataFrame, part_starts: list[int]) -> DataFrame:
     return frames.withColumns({name: F.col(name) + before for name in ("first", "end")})
 
 
-def _count_ids(typecode: str, counts: np.ndarray, ids: bytes) -> None:
-    np.add.at(counts, np.frombuffer(ids, typecode), 1)
+def _tokenize(shared: Broadcast, batches: Batches) -> Batches:
+    """A row with the ``ids`` of each document, and a last one with the ``counts`` of them all."""
+    encoder, rows = shared.value, None
+    counts = np.zeros(encoder.id_count, np.int64)
+    for chunk in chunks(batches):
+        ids = encoder.encode(chunk["text"].to_pylist())
+        counts += np.bincount(np.frombuffer(b"".join(ids), encoder.typecode), None, len(counts))
+        rows = chunk.drop_columns("text").append_column("ids", pa.array(ids, pa.binary()))
+        yield (rows := rows.append_column("counts", pa.nulls(len(ids), pa.binary())))
+    if rows is not None:
+        last = {"tie": 0, "copy": 0, "counts": counts.tobytes()}
+        yield pa.RecordBatch.from_pylist([last], rows.schema)
+
+
+def _add_counts(totals: np.ndarray, counts: bytes) -> None:
+    totals += np.frombuffer(counts, np.int64)
 
 
 def _encode_frames(code: Broadcast, typecode: str, frame_ids: int, batches: Batches) -> Batches:
@@ -167,7 +179,7 @@ def _each_frame(batches: Batches) -> Iterator[dict]:
 
 def _decode_documents(code: Broadcast, batches: Batches) -> Batches:
     for frame in _each_frame(batches):
-        stream = code.value.decode(frame["bits"], np.array(frame["checkpoints"])).astype("<u4")
+        stream = code.value.decode(frame["bits"], np.array(frame["checkpoints"]))
         bounds = np.cumsum([0, *frame["lengths"]])
         yield pa.record_batch(
             {
@@ -184,4 +196,4 @@ def _decode_stretch(code: Broadcast, start: int, end: int, batches: Batches) ->
         low, high = max(start, first) - first, min(end, frame["end"]) - first
         blocks = np.array(frame["checkpoints"][low // size : (high - 1) // size + 1])
         ids = code.value.decode(frame["bits"], blocks)[low % size :][: high - low]
-        yield pa.record_batch({"start": [first + low], "ids": [ids.astype("<u4").tobytes()]})
+        yield pa.record_batch({"start": [first + low], "ids": [ids.tobytes()]})

@@ -1,28 +1,32 @@
 """Turning texts into token ids with a tokenizer file of the ``tokenizers`` library."""
 
 import os
+import string
 from array import array
+from collections.abc import Iterator, Sequence
 from functools import cached_property
+from itertools import batched
 from pathlib import Path
 
 import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import WhitespaceSplit
 
-CACHED_WORDS = 500_000
+from flawdex.llm.word_cache import WordCache
 
-# Ids of this text that equal those of its words show a tokenizer that drops white space.
-_PROBE = " It's  a\ttest,\nof 12\r\nWords\x0b.\x0c! café \N{COMBINING ACUTE ACCENT}x of the end "
-# A word that texts hardly ever have, to tell the ids of new words apart.
-_SEPARATOR = b"\x07"
+# Shows whether a tokenizer lowers case, drops white space and parts punctuation from letters.
+_PROBE = f" It's  a\ttest,\nof 12\r\nWords\x0b.\x0c! café. {'a'.join(string.printable)} end "
+# The first bytes of the combining accents, which may merge with a letter in one case only.
+_ACCENTS = (b"\xcc", b"\xcd")
+_WORDS_PER_CALL = 500
 
 
 class TextEncoder:
-    """Encodes a whole text and ends it with ``end_id``. Made on one machine, then broadcast.
+    """Encodes whole texts and ends each with ``end_id``. Made on one machine, then broadcast.
 
-    Where a tokenizer drops white space, a text's ids are those of its words. Words are then encoded
-    once and remembered, which is several times faster. Any other tokenizer gets each whole text.
+    Where a tokenizer marks the ends of words and ignores case and white space, a text's ids are
+    those of its words. Words are then encoded once and remembered, which is many times faster. Any
+    other tokenizer gets each whole text, and so do texts with special tokens or combining accents.
     """
 
     def __init__(self, tokenizer_file: str, end_id: int):
@@ -31,58 +35,78 @@ class TextEncoder:
         known = Tokenizer.from_str(self._definition).get_vocab().values()
         self.id_count = max(end_id, *known) + 1
         self.typecode = "H" if self.id_count <= 1 << 16 else "I"
-        self._words: dict[bytes, bytes] = {}
 
     def encode(self, texts: list[bytes]) -> list[bytes]:
         """The ids of each UTF-8 text, as unsigned integers of the array type `typecode`."""
-        end = array(self.typecode, [self.end_id]).tobytes()
-        encoded = self._by_words(texts) if self._drops_white_space else self._each(texts)
-        return [ids + end for ids in encoded]
-
-    def _by_words(self, texts: list[bytes]) -> list[bytes]:
-        split = pc.ascii_split_whitespace(pa.array(texts, pa.binary()).view(pa.string()))
-        words = split.flatten().view(pa.binary()).dictionary_encode()
-        distinct = words.dictionary.to_numpy(zero_copy_only=False).tolist()
-        ids = pa.array(self._recalled(distinct), pa.binary()).take(words.indices)
-        return pc.binary_join(pa.ListArray.from_arrays(split.offsets, ids), b"").to_pylist()
-
-    def _recalled(self, words: list[bytes]) -> list[bytes]:
-        # Common words tend to be met first, so it is the latest that make room.
-        if len(self._words) > CACHED_WORDS:
-            for _ in range(len(self._words) - CACHED_WORDS * 9 // 10):
-                self._words.popitem()
-        found = list(map(self._words.get, words))
-        new = [place for place, ids in enumerate(found) if ids is None]
-        for place, ids in zip(new, self._together([words[place] for place in new])):
-            found[place] = self._words[words[place]] = ids
-        return found
-
-    def _together(self, words: list[bytes]) -> list[bytes]:
-        """`_each` for words, as one text. If the separator's id is in a word too, one by one."""
-        joined = b"".join(b"%b %b " % (word, _SEPARATOR) for word in words)
-        separator, ids = self._each([_SEPARATOR, joined])
-        marks = np.frombuffer(separator, self.typecode)
-        ends = np.flatnonzero(np.isin(np.frombuffer(ids, self.typecode), marks)) * marks.itemsize
-        if len(marks) != 1 or len(ends) != len(words):
-            return self._each(words)
-        starts = [0, *(ends + marks.itemsize).tolist()]
-        return [ids[start:end] for start, end in zip(starts, ends.tolist())]
-
-    def _each(self, texts: list[bytes]) -> list[bytes]:
-        decoded = [text.decode(errors="replace") for text in texts]
-        encodings = self._tokenizer.encode_batch_fast(decoded, add_special_tokens=False)
-        return [array(self.typecode, encoding.ids).tobytes() for encoding in encodings]
+        plain = [self._library.lowered(text) if self._cache else None for text in texts]
+        by_words = iter(self._cache.encode(list(filter(None, plain))) if any(plain) else ())
+        encoded = (
+            next(by_words) if lowered else array(self.typecode, self._library.ids(text))
+            for text, lowered in zip(texts, plain)
+        )
+        return [b"".join([ids, array(self.typecode, [self.end_id])]) for ids in encoded]
 
     @cached_property
-    def _tokenizer(self) -> Tokenizer:
+    def _library(self) -> "_Library":
+        return _Library(self._definition)
+
+    @cached_property
+    def _cache(self) -> WordCache | None:
+        if not self._library.ends_word.any():
+            return None
+        cache, probe = WordCache(self._library.words, self.typecode), _PROBE.encode()
+        [by_words] = cache.encode([probe.lower()])
+        return cache if by_words.tolist() == self._library.ids(probe) else None
+
+
+class _Library:
+    """The calls into the tokenizers library."""
+
+    def __init__(self, definition: str):
         # Spark already runs a task on every core.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        tokenizer = Tokenizer.from_str(self._definition)
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
-        return tokenizer
+        self._whole = Tokenizer.from_str(definition)
+        self._whole.no_truncation()
+        self._whole.no_padding()
+        self._model_only = Tokenizer(self._whole.model)
+        self._model_only.pre_tokenizer = WhitespaceSplit()
+        added = self._whole.get_added_tokens_decoder().values()
+        self._delicate = [*_ACCENTS, *(token.content.encode().lower() for token in added)]
 
-    @cached_property
-    def _drops_white_space(self) -> bool:
-        whole, *words = self._each([_PROBE.encode(), *_PROBE.encode().split()])
-        return whole == b"".join(words)
+        vocabulary = self._whole.get_vocab()
+        self.ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+        if suffix := getattr(self._whole.model, "end_of_word_suffix", None):
+            for token, token_id in vocabulary.items():
+                self.ends_word[token_id] = token.endswith(suffix)
+
+    def ids(self, text: bytes) -> list[int]:
+        """The ids of a whole text."""
+        return _ids(self._whole, text)
+
+    def lowered(self, text: bytes) -> bytes | None:
+        """The text with A-Z in lower case, unless that or its splitting could change its ids."""
+        lowered = text.lower()
+        return None if any(mark in lowered for mark in self._delicate) else lowered
+
+    def words(self, words: set[bytes]) -> Iterator[tuple[bytes, list[int]]]:
+        """The ids of lowered words. Those of a-z alone need no normalising."""
+        simple = set(filter(bytes.isalpha, words))
+        others = words - simple
+        lettered = {word for word in others if word.decode(errors="replace").isalpha()}
+        for tokenizer, alike in ((self._model_only, simple), (self._whole, lettered)):
+            for group in batched(alike, _WORDS_PER_CALL):
+                yield from zip(group, self._together(tokenizer, group))
+        yield from ((word, self.ids(word)) for word in others - lettered)
+
+    def _together(self, tokenizer: Tokenizer, words: Sequence[bytes]) -> list[list[int]]:
+        """Encode words of letters as one text, and cut its ids after each that ends a word."""
+        ids = _ids(tokenizer, b" ".join(words))
+        ends = (np.flatnonzero(self.ends_word[ids]) + 1).tolist()
+        if len(ends) != len(words):
+            return list(map(self.ids, words))
+        return [ids[start:end] for start, end in zip([0, *ends], ends)]
+
+
+def _ids(tokenizer: Tokenizer, text: bytes) -> list[int]:
+    decoded = text.decode(errors="replace")
+    return tokenizer.encode_batch_fast([decoded], add_special_tokens=False)[0].ids

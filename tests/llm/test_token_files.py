@@ -9,7 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from flawdex.llm import tokenizing
+from flawdex.llm import tokenizing, word_cache
 from flawdex.llm.huffman import CanonicalCode, code_lengths
 from flawdex.llm.queries import word_encoder
 from flawdex.llm.token_files import TokenFiles
@@ -18,7 +18,8 @@ from tests.llm.corpora import ODD_DOCUMENTS, documents, prose
 from tests.rows import values
 
 repeatable = settings(deadline=None, derandomize=True, database=None)
-FRAGMENTS = [*"aB1\x07 \t\n\r\x0b\x1c\x85\xa0.'Σİé́가가🐞", "'s", "<|endoftext|>"]
+FRAGMENTS = [*"aBJ1\x00 \t\n\r\x0b\x1c\x85\xa0.!'Σİé\u0301\u030c가\u1100\u1161🐞", "'s", "'LL"]
+FRAGMENTS += ["<|endoftext|>", "<|ENDOFTEXT|>", "J\u030c", "abcdefgh", "x" * 23]
 
 
 def as_list(ids: bytes) -> list[int]:
@@ -35,12 +36,14 @@ def encoder():
 def test_remembered_words_give_the_ids_of_the_whole_text(encoder, library_ids, text):
     texts = [text, "", text[::-1]]
     found = [np.frombuffer(ids, "H").tolist() for ids in encoder.encode([*map(str.encode, texts)])]
-    assert found == [[*library_ids(text), 2] for text in texts]
+    assert found == [[*library_ids(text), 2] for text in texts] and encoder._cache
 
 
-def test_forgetting_words_changes_no_id(encoder, library_ids, monkeypatch):
-    monkeypatch.setattr(tokenizing, "CACHED_WORDS", 20)
-    for text in (prose(seed, 50) for seed in range(5)):
+def test_forgetting_words_changes_no_id(library_ids, monkeypatch):
+    monkeypatch.setattr(word_cache, "SLOT_BITS", 3)
+    monkeypatch.setattr(word_cache, "MAX_IDS", 300)
+    encoder = word_encoder(end_id=2)
+    for text in (prose(seed % 7, 50) for seed in range(20)):
         [ids] = encoder.encode([text.encode()])
         assert np.frombuffer(ids, "H").tolist() == [*library_ids(text), 2]
 
