@@ -78,8 +78,9 @@ def drop_near_copies(
     groups = _groups(docs, shingle_words, max_distance)
     kept = groups.where(F.col("key") == F.col("first")).select(F.col("key").alias(key)).distinct()
     among_repeats = Window.partitionBy(key).orderBy(hash_of_columns(docs.drop("text")))
+    # With keys of exactly one type, the window and the join share their shuffle.
     return (
-        docs.withColumn(key, row_key())
+        docs.withColumn(key, row_key().cast(kept.schema[key].dataType))
         .withColumn(place, F.row_number().over(among_repeats))
         .where(F.col(place) == 1)
         .join(kept, key)
