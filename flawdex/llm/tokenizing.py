@@ -12,6 +12,7 @@ import numpy as np
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import WhitespaceSplit
 
+from flawdex.llm.tasks import sections
 from flawdex.llm.word_cache import WordCache
 
 # Shows whether a tokenizer lowers case, drops white space and parts punctuation from letters.
@@ -25,8 +26,9 @@ class TextEncoder:
     """Encodes whole texts and ends each with ``end_id``. Made on one machine, then broadcast.
 
     Where a tokenizer marks the ends of words and ignores case and white space, a text's ids are
-    those of its words. Words are then encoded once and remembered, which is many times faster. Any
-    other tokenizer gets each whole text, and so do texts with special tokens or combining accents.
+    those of its words. Words are then encoded once and remembered, which is many times faster. A
+    text with special tokens or combining accents goes to the tokenizer section by section instead,
+    which bounds its memory. Any other tokenizer gets each text in one call.
     """
 
     def __init__(self, tokenizer_file: str, end_id: int):
@@ -41,11 +43,17 @@ class TextEncoder:
         plain = [self._library.lowered(text) if self._cache else None for text in texts]
         by_words = iter(self._cache.encode(list(filter(None, plain))) if any(plain) else ())
         encoded = (
-            next(by_words) if lowered else array(self.typecode, self._library.ids(text))
+            next(by_words) if lowered else self._without_cache(text)
             for text, lowered in zip(texts, plain)
         )
         return [b"".join([ids, array(self.typecode, [self.end_id])]) for ids in encoded]
 
+    def _without_cache(self, text: bytes) -> array:
+        ids = array(self.typecode)
+        for part in sections(text) if self._cache and not self._library.has_phrases else [text]:
+            ids.fromlist(self._library.ids(part))
+        return ids
+
     @cached_property
     def _library(self) -> "_Library":
         return _Library(self._definition)
@@ -72,6 +80,7 @@ class _Library:
         self._model_only.pre_tokenizer = WhitespaceSplit()
         added = self._whole.get_added_tokens_decoder().values()
         self._delicate = [*_ACCENTS, *(token.content.encode().lower() for token in added)]
+        self.has_phrases = any(token.content.split() != [token.content] for token in added)
 
         vocabulary = self._whole.get_vocab()
         self.ends_word = np.zeros(max(vocabulary.values()) + 1, bool)

@@ -9,7 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from flawdex.llm import tokenizing, word_cache
+from flawdex.llm import tasks, tokenizing, word_cache
 from flawdex.llm.huffman import CanonicalCode, code_lengths
 from flawdex.llm.queries import word_encoder
 from flawdex.llm.token_files import TokenFiles
@@ -39,6 +39,25 @@ def test_remembered_words_give_the_ids_of_the_whole_text(encoder, library_ids, t
     assert found == [[*library_ids(text), 2] for text in texts] and encoder._cache
 
 
+@repeatable
+@given(st.lists(st.sampled_from(FRAGMENTS) | st.text(max_size=3), max_size=30).map("".join))
+def test_sections_give_the_ids_of_the_whole_text(encoder, library_ids, text):
+    accented = f"e\u0301 {text}"
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(tasks, "CHUNK_BYTES", 1)
+        [ids] = encoder.encode([accented.encode()])
+    assert np.frombuffer(ids, "H").tolist() == [*library_ids(accented), 2]
+
+
+def test_a_long_text_with_accents_never_goes_to_the_tokenizer_whole(encoder, monkeypatch):
+    encoder.encode([b"warm"])
+    calls = []
+    monkeypatch.setattr(tokenizing, "_ids", lambda _, text: calls.append(len(text)) or [])
+    text = "cafe\u0301 ".encode() * tasks.CHUNK_BYTES
+    encoder.encode([text])
+    assert sum(calls) == len(text) and max(calls) < 2 * tasks.CHUNK_BYTES
+
+
 def test_forgetting_words_changes_no_id(library_ids, monkeypatch):
     monkeypatch.setattr(word_cache, "SLOT_BITS", 3)
     monkeypatch.setattr(word_cache, "MAX_IDS", 300)
