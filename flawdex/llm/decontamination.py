@@ -1,12 +1,13 @@
 """Finding and removing benchmark passages in training texts.
 
 The hashes of the benchmark's word windows are broadcast, each document's windows are looked up in
-them where the document lies, and every match is verified word by word. Texts are never shuffled.
+them where the document lies, and every match is verified word by word. Texts are not shuffled,
+unless the benchmark is too large for one broadcast.
 """
 
 import math
-from collections.abc import Collection, Iterator
-from functools import partial
+from collections.abc import Collection, Iterable, Iterator
+from functools import partial, reduce
 
 import numpy as np
 from pyspark import Broadcast
@@ -14,9 +15,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_digest
 
-from flawdex.llm.documents import spare_name, text_bytes
+from flawdex.llm.documents import spare_name, text_bytes, wide_hash
 from flawdex.llm.tasks import with_computed, word_runs
-from flawdex.sources.workspace import checkpoint
+from flawdex.sources.workspace import checkpoint, staging
 
 WINDOW_WORDS = 10
 MAX_BROADCAST_BYTES = 16 << 20
@@ -47,18 +48,23 @@ def with_benchmark_hits(
 
     A null or empty text or item has no words. Items that share an id are listed once, and one with
     a null id hits without being listed. A benchmark of more than ``max_broadcast_bytes`` of text is
-    dealt into shares within that size, with one saved pass over the documents for each.
+    dealt into shares within that size, with a pass over the documents for each. Only the hits are
+    saved in between, and they meet the texts in one join however many shares there are.
     """
     context = docs.sparkSession.sparkContext
     items = benchmark.select(F.col("item_id").cast("string"), text_bytes().alias("text")).distinct()
     shares = _shares_needed(items, max_broadcast_bytes)
-    docs = docs.withColumn(column, F.lit(None).cast(_HITS))
-    for share in range(shares):
+
+    def windows_of(share: int) -> Broadcast:
         dealt = items.where(_share_of_item(shares) == share)
-        scan = partial(_scan, context.broadcast(_WindowSet(dealt.collect(), window_words)))
-        earlier = checkpoint(docs) if share else docs
-        docs = with_computed(earlier, f"{column} {_HITS}", scan, text_bytes(), F.col(column))
-    return docs
+        return context.broadcast(_WindowSet(dealt.collect(), window_words))
+
+    if shares == 1:
+        docs = docs.withColumn(column, F.lit(None).cast(_HITS))
+    else:
+        docs = _with_saved_hits(docs, map(windows_of, range(1, shares)), column)
+    scan = partial(_scan, windows_of(0))
+    return with_computed(docs, f"{column} {_HITS}", scan, text_bytes(), F.col(column))
 
 
 def drop_contaminated(
@@ -86,6 +92,25 @@ def cut_contaminated_spans(
     return marked.withColumn("text", rest).drop(hits)
 
 
+def _with_saved_hits(docs: DataFrame, shares: Iterable[Broadcast], column: str) -> DataFrame:
+    """Add the ``items`` and ``spans`` that those shares hit in each row, or null if none."""
+    key, found = spare_name(docs, "key"), spare_name(docs, "found")
+    # With the id in the key, the copies of one text do not meet in one task.
+    keyed = docs.withColumn(key, wide_hash("doc_id", "text"))
+
+    def hits_of(windows: Broadcast) -> DataFrame:
+        scan = partial(_scan, windows, earlier=None)
+        scanned = with_computed(keyed.select(key, "text"), f"hits {_HITS}", scan, text_bytes())
+        return scanned.where("hits.n_hit > 0").select(key, "hits.items", "hits.spans")
+
+    with staging(docs.sparkSession) as stage:
+        passes = reduce(DataFrame.union, (stage(hits_of(windows)) for windows in shares))
+        merged = (F.flatten(F.collect_set(name)).alias(name) for name in ("items", "spans"))
+        saved = checkpoint(passes.groupBy(key).agg(F.struct(*merged).alias(found)))
+    joined = keyed.join(saved, key, "left").drop(key)
+    return joined if column == found else joined.withColumn(column, F.col(found)).drop(found)
+
+
 def _shares_needed(items: DataFrame, max_bytes: int) -> int:
     """So many shares that none has more than ``max_bytes`` beside its longest item."""
     shares, size = 1, F.length("text") + 1
@@ -126,15 +151,23 @@ class _WindowSet:
         self._occupied[self._hashes >> self._shift] = True
 
     def occurrences(self, words: list[bytes]) -> Iterator[tuple[int, int, str | None]]:
-        """The first word, the end and the item of each window that really occurs in the words."""
+        """The first word, the end and the item of each window that really occurs in the words.
+
+        Thousands of items may share a window, so a repeat of it names only one of them.
+        """
+        verified = {}
         for size, hashes in _window_hashes(words, self._sizes).items():
             firsts = np.flatnonzero(self._occupied[hashes >> self._shift])
             lows = self._hashes.searchsorted(hashes[firsts], "left")
             highs = self._hashes.searchsorted(hashes[firsts], "right")
             for first, low, high in np.array([firsts, lows, highs]).T[lows < highs].tolist():
                 window = b" ".join(words[first : first + size])
+                if window in verified:
+                    yield first, first + size, verified[window]
+                    continue
                 for item, start, end in self._places[low:high].tolist():
                     if self._texts[item][start:end] == window:
+                        verified[window] = self._ids[item]
                         yield first, first + size, self._ids[item]
 
 

@@ -13,6 +13,8 @@ from flawdex.llm.decontamination import (
     with_benchmark_hits,
 )
 from flawdex.llm.tasks import CHUNK_BYTES
+from flawdex.sources.folders import Folder
+from flawdex.sources.workspace import shared_folder
 from tests.comparing import assert_same_rows
 from tests.llm.corpora import LONG_TEXT, ODD_DOCUMENTS, assert_passes_through, documents, prose
 from tests.rows import frame, values
@@ -64,8 +66,13 @@ def benchmark(spark, items=ITEMS):
 
 @pytest.mark.parametrize(
     ("rows", "items", "max_bytes"),
-    [(ROWS, ITEMS, 10_000), (ROWS, ITEMS, 70), (ROWS, [], 10_000), ([], ITEMS, 10_000)],
-    ids=["one pass", "several passes", "no items", "no documents"],
+    [
+        pytest.param(ROWS, ITEMS, 10_000, id="one pass"),
+        pytest.param(ROWS, ITEMS, 70, id="several passes"),
+        pytest.param(2 * ROWS[-5:] + 2 * [(None, QUESTION)], ITEMS, 70, id="repeats in passes"),
+        pytest.param(ROWS, [], 10_000, id="no items"),
+        pytest.param([], ITEMS, 10_000, id="no documents"),
+    ],
 )
 def test_hits(spark, rows, items, max_bytes):
     marked = with_benchmark_hits(
@@ -75,6 +82,15 @@ def test_hits(spark, rows, items, max_bytes):
     assert_same_rows(found.collect(), plainly(rows, items))
 
 
+def test_several_passes_save_their_hits_but_not_the_texts(spark):
+    shared = Folder(spark, shared_folder(spark))
+    before = set(shared.names("*"))
+    marked = with_benchmark_hits(documents(spark, ROWS), benchmark(spark), max_broadcast_bytes=70)
+    saved = set(shared.names("rdd-*")) - before
+    assert 0 < sum(map(shared.size, saved)) < len(LONG_TEXT) / 100
+    assert_passes_through(marked, "hits")
+
+
 def test_only_contaminated_documents_are_dropped(spark):
     kept = drop_contaminated(documents(spark, ROWS), benchmark(spark))
     clean = [row for row in ROWS if row[0] not in (10, 20, 21, 24)]
@@ -95,3 +111,9 @@ def test_a_matching_hash_alone_is_no_hit(monkeypatch):
     monkeypatch.setattr(decontamination, "_MIXER", np.uint64(0))
     windows = decontamination._WindowSet([("1", b"blue whale")], 10)
     assert list(windows.occurrences(b"grey whale blue whale".split())) == [(2, 4, "1")]
+
+
+def test_the_items_of_a_common_window_are_listed_once_however_often_it_occurs():
+    windows = decontamination._WindowSet([(str(n), b"blue whale") for n in range(500)], 10)
+    firsts, _, items = zip(*windows.occurrences(b"blue whale".split() * 300))
+    assert set(firsts) == set(range(0, 600, 2)) and len(set(items)) == 500 and len(items) < 800
