@@ -3,11 +3,14 @@
 Documents are cut into pieces, and the pieces are drawn by lot into pools of a fixed size. Within a
 pool, every piece starts as a partition of its own into k windows. The two most uneven partitions
 are merged again and again, the fullest window of one with the emptiest of the other, so that their
-imbalances cancel. Whenever a window ends up over capacity, k rises and the pool is packed anew.
+imbalances cancel. k starts at the fewest windows that could hold the pool. A window that ends up
+over capacity is differenced again together with one that has room, and where that fails, k rises.
 """
 
 import heapq
 import math
+from bisect import bisect, insort
+from collections.abc import Iterable
 from typing import NamedTuple
 
 import numpy as np
@@ -25,12 +28,18 @@ from flawdex.sources.workspace import checkpoint
 CAPACITY = 2_048
 POOL_PIECES = 2_048
 
+# So many windows are tried in each way of relieving an overfull one, before another is opened.
+_PARTNERS = 32
+
+_Window = tuple[int, list[int]]
+
 
 def cut_into_pieces(docs: DataFrame, encoder: TextEncoder, capacity: int = CAPACITY) -> DataFrame:
     """Per piece: ``doc_id``, ``doc_tokens``, ``start``, ``length`` and ``ids``.
 
     A document is cut only where it has filled a whole sequence. Ids are little-endian unsigned
-    32-bit integers, and each lies in exactly one piece.
+    32-bit integers, and each lies in exactly one piece. If most documents fill just over a half or
+    a third of a sequence, give a quarter of its length as ``capacity``, so that they pack closely.
 
     A null or empty text is one piece, the end id. Each row is a document of its own, even if its id
     is null or repeated. Other columns are ignored.
@@ -112,26 +121,81 @@ def fill_windows(sizes: np.ndarray, capacity: int) -> np.ndarray:
     """A window from 0 for each size, such that the loads are near equal and within the capacity."""
     if not ((sizes > 0) & (sizes <= capacity)).all():
         raise ValueError(f"every length must be from 1 to {capacity}")
-    count = math.ceil(sizes.sum() / capacity)
-    while True:
-        windows = differenced(sizes, count)
-        excess = np.maximum(np.bincount(windows, sizes) - capacity, 0)
-        if not excess.any():
-            return windows
-        # The room of a new window is shared among all, so the overfull get only a part of it.
-        count += math.ceil(max(3 * excess.sum() / capacity, np.count_nonzero(excess) / 64))
+    lengths = sizes.tolist()
+    windows = _partitioned(range(len(lengths)), lengths, _fewest_windows(sizes, capacity))
+    while windows[-1][0] > capacity:
+        partner, successors = _relieved(windows.pop(), windows, lengths, capacity)
+        del windows[partner]
+        for window in successors:
+            insort(windows, window)
+    return _numbered(windows, len(lengths))
 
 
 def differenced(sizes: np.ndarray, count: int) -> np.ndarray:
     """One of ``count`` windows for each of at least one size, by largest differencing."""
-    queue = [_Partition(-size, size, [(size, [at])]) for at, size in enumerate(sizes.tolist())]
+    return _numbered(_partitioned(range(len(sizes)), sizes.tolist(), count), len(sizes))
+
+
+def _fewest_windows(sizes: np.ndarray, capacity: int) -> int:
+    """A lower bound: from the sum, and from how few of the n longest pieces fit into one window."""
+    for_longest = np.arange(1, len(sizes) + 1) / (capacity // np.sort(sizes)[::-1])
+    return math.ceil(max(sizes.sum() / capacity, for_longest.max()))
+
+
+def _relieved(
+    overfull: _Window, others: list[_Window], sizes: list[int], capacity: int
+) -> tuple[int, list[_Window]]:
+    """The place of a partner among ``others``, which rise in load, and what replaces the two.
+
+    Best is the fullest partner with which both fit, and next one that takes some of the excess.
+    Failing that, the two become three.
+    """
+    load, members = overfull
+    roomy = bisect(others, (2 * capacity - load + 1,))
+    for place in range(roomy - 1, -1, -max(1, math.ceil(roomy / _PARTNERS))):
+        lighter, heavier = _halved(members + others[place][1], sizes)
+        if heavier[0] <= capacity:
+            return place, [lighter, heavier]
+    for place, (_, more) in enumerate(others[:_PARTNERS]):
+        lighter, heavier = _halved(members + more, sizes)
+        if heavier[0] < load and lighter[0] <= capacity:
+            return place, [lighter, heavier]
+    return 0, _partitioned(members + others[0][1], sizes, 3)
+
+
+def _halved(members: list[int], sizes: list[int]) -> list[_Window]:
+    """Two windows by differencing, the lighter first.
+
+    Of an odd number of similar pieces, one would be left over whole. So it is also tried with the
+    two shortest as one piece.
+    """
+    singly = sorted((-sizes[at], [at], []) for at in members)
+    starts = [singly]
+    if len(members) % 2:
+        *longer, (one, first, _), (other, second, _) = singly
+        starts.append(sorted([*longer, (one + other, first + second, [])]))
+    for queue in starts:
+        while len(queue) > 1:
+            (lead, heavy, light), (less, big, small) = heapq.heappop(queue), heapq.heappop(queue)
+            heapq.heappush(queue, (lead - less, heavy + small, light + big))
+    _, heavy, light = max(queue[0] for queue in starts)
+    return [(sum(sizes[at] for at in side), side) for side in (light, heavy)]
+
+
+def _partitioned(members: Iterable[int], sizes: list[int], count: int) -> list[_Window]:
+    """The (load, members) of ``count`` windows by largest differencing, the emptiest first."""
+    queue = [_Partition(-sizes[at], sizes[at], [(sizes[at], [at])]) for at in members]
     heapq.heapify(queue)
     while len(queue) > 1:
         heapq.heappush(queue, _merged(heapq.heappop(queue), heapq.heappop(queue), count))
-    windows = np.zeros(len(sizes), np.int64)
-    for number, (_, members) in enumerate(queue[0].windows):
-        windows[members] = number
-    return windows
+    return sorted(queue[0].windows)
+
+
+def _numbered(windows: list[_Window], pieces: int) -> np.ndarray:
+    numbers = np.zeros(pieces, np.int64)
+    for number, (_, members) in enumerate(windows):
+        numbers[members] = number
+    return numbers
 
 
 class _Partition(NamedTuple):
@@ -139,7 +203,7 @@ class _Partition(NamedTuple):
 
     evenness: int
     fullest: int
-    windows: list[tuple[int, list[int]]]
+    windows: list[_Window]
 
 
 def _merged(one: _Partition, other: _Partition, count: int) -> _Partition:

@@ -4,6 +4,8 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from flawdex.llm.packing import assemble, cut_into_pieces, differenced, fill_windows, pack
 from flawdex.llm.queries import word_encoder
@@ -31,12 +33,28 @@ def test_differencing_gives_the_textbook_partitions():
 def test_the_window_count_rises_until_all_fit():
     sizes = np.array([8, 7, 6, 5, 4])
     assert loads(sizes, fill_windows(sizes, 16)) == [14, 16]
-    assert loads(sizes, fill_windows(sizes, 15)) == [8, 11, 11]
+    assert loads(sizes, fill_windows(sizes, 15)) == [15, 15]
+    assert loads(sizes, fill_windows(sizes, 14)) == [8, 11, 11]
+    awkward = np.array([7, 7, 4])
+    assert loads(awkward, fill_windows(awkward, 10)) == [4, 7, 7]
     assert len(set(fill_windows(np.full(500, 1_025), 2_048))) == 500
     with pytest.raises(ValueError):
         fill_windows(sizes, 7)
 
 
+@settings(deadline=None, derandomize=True, database=None)
+@given(st.lists(st.integers(1, 40), min_size=1, max_size=120).map(np.array))
+def test_no_window_is_empty_or_over_capacity(sizes):
+    found = loads(sizes, fill_windows(sizes, 40))
+    assert 0 < found[0] and found[-1] <= 40 and sum(found) == sizes.sum()
+
+
+def test_pieces_of_similar_length_leave_little_padding():
+    sizes = np.random.RandomState(0).randint(200, 500, 2_048)
+    sizes[::3] = 309
+    assert np.mean(loads(sizes, fill_windows(sizes, 2_048))) > 0.99 * 2_048
+
+
 def test_every_id_lies_in_one_piece_of_a_well_filled_sequence(spark, library_ids):
     pieces = cut_into_pieces(documents(spark, ROWS), word_encoder(end_id=1), CAPACITY)
     packed = pack(pieces, CAPACITY, pool_pieces=700)
@@ -65,8 +83,8 @@ def test_every_id_lies_in_one_piece_of_a_well_filled_sequence(spark, library_ids
 def test_the_packing_ignores_order_and_partitioning(spark):
     rows = [(n % 150, n % 150 % 37 + 1) for n in range(200)]
     results = [
-        pack(frame(spark, "doc_id INT, length INT", given).repartition(parts), 64, pool_pieces=30)
-        for given, parts in ((rows, 2), (rows[::-1], 7))
+        pack(frame(spark, "doc_id INT, length INT", order).repartition(parts), 64, pool_pieces=30)
+        for order, parts in ((rows, 2), (rows[::-1], 7))
     ]
     assert values(results[0], *results[0].columns) == values(results[1], *results[0].columns)
 
