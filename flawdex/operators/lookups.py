@@ -1,23 +1,53 @@
 """Looking a batch of keys up in a stored table, without shuffling the table."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from itertools import batched
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 MAX_BROADCAST_BYTES = 64 << 20
+MAX_PUSHED_BYTES = 16 << 10
 
 _BYTES_PER_ROW = 32
+# Of a longer list, Parquet's statistics are compared only with the lowest and the highest value.
+_KEYS_PER_LIST = 10
 
+Narrow = Callable[[DataFrame], DataFrame]
 
-def narrowing(batch: DataFrame, *keys: str) -> Callable[[DataFrame], DataFrame]:
+
+def narrowing(batch: DataFrame, *keys: str) -> Narrow:
     """A function that cuts a table down to the batch's keys, ahead of a join with the batch.
 
     The preserved side of an outer or anti join cannot be broadcast, so even a tiny batch would have
     the whole table shuffled. A batch whose keys are too large to broadcast leaves the table whole.
     """
+    return _by_broadcast(batch, keys, _key_bytes(batch, keys))
+
+
+def seeking(batch: DataFrame, key: str) -> Narrow:
+    """`narrowing` for a table whose files are sorted by a text key.
+
+    The keys of a batch of a few hundred rows also go to Parquet, which then skips every file and
+    page that cannot hold one.
+    """
+    size = _key_bytes(batch, [key])
+    narrow = _by_broadcast(batch, [key], size)
+    if size > MAX_PUSHED_BYTES:
+        return narrow
+    # In hexadecimal a key needs no quoting, and as text the filter reaches the JVM in one call.
+    spelled = sorted(batch.agg(F.collect_set(F.hex(key))).first()[0])
+    lists = batched((f"string(X'{digits}')" for digits in spelled), _KEYS_PER_LIST)
+    is_wanted = " OR ".join(f"`{key}` IN ({', '.join(listed)})" for listed in lists)
+    return lambda table: narrow(table.where(is_wanted or "false"))
+
+
+def _key_bytes(batch: DataFrame, keys: Sequence[str]) -> int:
     sizes = (F.zeroifnull(F.octet_length(F.col(key).cast("string"))) for key in keys)
-    size = batch.agg(F.zeroifnull(F.sum(sum(sizes) + _BYTES_PER_ROW))).first()[0]
+    return batch.agg(F.zeroifnull(F.sum(sum(sizes) + _BYTES_PER_ROW))).first()[0]
+
+
+def _by_broadcast(batch: DataFrame, keys: Sequence[str], size: int) -> Narrow:
     if size > MAX_BROADCAST_BYTES:
         return lambda table: table
     return lambda table: table.join(F.broadcast(batch.select(*keys)), list(keys), "left_semi")

@@ -1,13 +1,13 @@
 """The stored catalog: one row per id, in Parquet."""
 
 import uuid
-from collections.abc import Callable, Collection
+from collections.abc import Collection
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flawdex.functions.times import Moment, to_datetime
-from flawdex.operators.lookups import narrowing
+from flawdex.operators.lookups import Narrow, seeking
 from flawdex.operators.records import latest_by_id, without_nan
 from flawdex.schemas import CATALOG_COLUMNS, SOURCE_ROW
 from flawdex.sources.stored import MAX_PARTS, StoredTable
@@ -49,7 +49,7 @@ class Catalog:
 
     def around(self, batch: DataFrame) -> DataFrame:
         """The records with a small batch's ids, without a shuffle. For a large batch, all."""
-        return self._current(narrow=narrowing(batch, "id"))
+        return self._current(narrow=seeking(batch, "id"))
 
     def replace(self, records: DataFrame, label: str = "all") -> None:
         """Make the records, one per id, the whole catalog."""
@@ -122,9 +122,7 @@ class Catalog:
         self.months.replace_partitions(_laid_out(merged), months)
 
     def _current(
-        self,
-        months: Collection[str] | None = None,
-        narrow: Callable[[DataFrame], DataFrame] = lambda table: table,
+        self, months: Collection[str] | None = None, narrow: Narrow = lambda table: table
     ) -> DataFrame:
         """The stored records of those months, overlaid with all pending changes."""
         stored, pending = narrow(self._read_months(months)), self._pending()

@@ -3,6 +3,7 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from flawdex.operators.details import hourly_outcomes
 from flawdex.operators.search import Criteria, hits
@@ -61,6 +62,24 @@ def test_a_small_batch_never_has_the_catalog_shuffled(spark, data_root, tmp_path
         assert above_scans == {"BroadcastHashJoin"}
 
 
+def test_a_small_batch_reads_only_the_catalog_pages_with_its_ids(spark, data_root, tmp_path):
+    session, size = spark.newSession(), 400_000
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    # The ids are made up, and end in a quote, a backslash and a byte that is not UTF-8.
+    awkward = F.concat(F.format_string("%06d", "id"), F.lit(b"'\\\xff").cast("string"))
+    numbers = session.range(size)
+    record = read_table(session, str(data_root / "sf0.001"), "cves").limit(1).drop("id")
+    catalog = Catalog(session, str(tmp_path))
+    catalog.replace(numbers.select(awkward.alias("id")).join(record))
+    at_both_ends = numbers.where(~F.col("id").between(15, size - 16)).select(awkward.alias("id"))
+
+    found = catalog.around(at_both_ends).select("id")
+    assert len(found.collect()) == 30
+    scan = found._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert 30 <= scan.metrics().apply("numOutputRows").value() <= size / 10
+    assert catalog.around(at_both_ends.limit(0)).isEmpty()
+
+
 def test_labels_are_counted_and_ranked_in_one_plan(plan):
     assert "FileScan" in plan("counts_by_severity")
 
