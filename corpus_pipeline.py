@@ -6,6 +6,10 @@ stages but the last return the columns they were given, whatever their names, an
 gives an empty table.
 """
 
+import uuid
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,6 +20,7 @@ from flawdex.llm.packing import cut_into_pieces, pack
 from flawdex.llm.quality import QualityClassifier
 from flawdex.llm.queries import PACKED_END_ID, read_corpus_table, training_labels, word_encoder
 from flawdex.llm.simhash import drop_near_copies
+from flawdex.sources.folders import Folder
 from flawdex.sources.workspace import fresh_folder, staging
 
 
@@ -71,16 +76,33 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str, destination: str | None = None) -> DataFrame:
+def run(
+    spark: SparkSession, sf_dir: str, destination: str | None = None, stages_dir: str | None = None
+) -> DataFrame:
     """Apply the stages to ``documents``, and write the last result to a new folder.
 
     That is ``destination``, or else a folder under the session's checkpoint folder.
+
+    The results of the other stages last only for the run, unless ``stages_dir`` names a folder to
+    keep them in. A run that was stopped then goes on after the last stage that it finished there.
+    Such a folder serves one input: a finished stage is taken as it is.
     """
     destination = destination or fresh_folder(spark, "packed-corpus")
-    *cleaning, finish = (function for _, function in STAGES)
+    *cleaning, (_, finish) = STAGES
     docs = read_corpus_table(spark, sf_dir, "documents")
     with staging(spark) as stage:
-        for clean in cleaning:
-            docs = stage(clean(spark, docs, sf_dir))
+        for name, function in cleaning:
+            clean = partial(function, spark, docs, sf_dir)
+            docs = _kept(spark, stages_dir, name, clean) if stages_dir else stage(clean())
         finish(spark, docs, sf_dir).write.parquet(destination)
     return spark.read.parquet(destination)
+
+
+def _kept(spark: SparkSession, path: str, name: str, compute: Callable[[], DataFrame]) -> DataFrame:
+    """Each attempt at a stage has its own subfolder, and ``<name>.done`` names the finished one."""
+    folder, marker = Folder(spark, path), f"{name}.done"
+    if not folder.has(marker):
+        attempt = f"{name}-{uuid.uuid4().hex}"
+        compute().write.parquet(f"{folder.path}/{attempt}")
+        folder.create_text(marker, attempt)
+    return spark.read.parquet(f"{folder.path}/{folder.read_text(marker)}")
