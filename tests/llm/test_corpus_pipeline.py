@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from flawdex.sources.workspace import staging
+from tests.faults import Stopped
 from tests.llm.corpora import ODD_DOCUMENTS, assert_passes_through, documents
 from tests.rows import values
 
@@ -54,6 +55,28 @@ def test_each_stage_catches_its_case_and_leaves_the_clean_one(spark, data_dir):
     assert left[3] == {CLEAN: clean, QUOTING: second}
 
 
+def test_a_stopped_run_goes_on_after_its_last_stage(spark, data_dir, tmp_path, monkeypatch):
+    calls = []
+
+    def dropping(divisor):
+        def stage(spark, docs, sf_dir):
+            calls.append(divisor)
+            if calls == [2, 3]:
+                raise Stopped
+            return docs.where(docs.doc_id % divisor != 0)
+
+        return f"without_{divisor}", stage
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [dropping(2), dropping(3), dropping(5)])
+    arguments = spark, str(data_dir), str(tmp_path / "result"), str(tmp_path / "stages")
+    with pytest.raises(Stopped):
+        corpus_pipeline.run(*arguments)
+    kept = values(corpus_pipeline.run(*arguments), "doc_id")
+    ids = pd.read_parquet(data_dir / "documents.parquet").doc_id
+    assert sorted(kept) == sorted(n for n in ids if n % 2 and n % 3 and n % 5)
+    assert calls == [2, 3, 3, 5]
+
+
 def test_an_empty_table(spark, data_dir, tmp_path):
     for name in ("labels", "benchmark"):
         shutil.copy(data_dir / f"{name}.parquet", tmp_path)
