@@ -5,12 +5,15 @@ pool, every piece starts as a partition of its own into k windows. The two most
 are merged again and again, the fullest window of one with the emptiest of the other, so that their
 imbalances cancel. k starts at the fewest windows that could hold the pool. A window that ends up
 over capacity is differenced again together with one that has room, and where that fails, k rises.
+
+Documents stay whole as far as they can. They are cut finer only if their lengths rule out a close
+packing, as when nearly all fill just over half a sequence.
 """
 
 import heapq
 import math
 from bisect import bisect, insort
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from typing import NamedTuple
 
 import numpy as np
@@ -27,19 +30,41 @@ from flawdex.sources.workspace import checkpoint
 
 CAPACITY = 2_048
 POOL_PIECES = 2_048
+MAX_PADDING = 0.05
 
 # So many windows are tried in each way of relieving an overfull one, before another is opened.
 _PARTNERS = 32
 
+_PLACES = "piece bigint, sequence_id bigint, offset bigint"
+
 _Window = tuple[int, list[int]]
 
 
+def pack_documents(
+    docs: DataFrame,
+    encoder: TextEncoder,
+    capacity: int = CAPACITY,
+    max_padding: float = MAX_PADDING,
+    carry: Callable[[DataFrame], DataFrame] = lambda pieces: pieces,
+) -> DataFrame:
+    """`cut_into_pieces`, then `pack`, with a share of about ``max_padding`` left empty at most.
+
+    If the lengths of all pieces foretell more than that, the texts are encoded a second time and
+    cut shorter. ``carry`` may add or drop columns of the pieces, such as ``ids``, before they are
+    saved. Nulls, repeated rows and other columns fare as in `cut_into_pieces`.
+    """
+    lots = _Lots(carry(cut_into_pieces(docs, encoder, capacity)))
+    longest = longest_piece(lots.histogram(capacity), capacity, max_padding)
+    if longest < capacity:
+        lots = _Lots(carry(cut_into_pieces(docs, encoder, longest)))
+    return lots.packed(capacity, POOL_PIECES)
+
+
 def cut_into_pieces(docs: DataFrame, encoder: TextEncoder, capacity: int = CAPACITY) -> DataFrame:
     """Per piece: ``doc_id``, ``doc_tokens``, ``start``, ``length`` and ``ids``.
 
-    A document is cut only where it has filled a whole sequence. Ids are little-endian unsigned
-    32-bit integers, and each lies in exactly one piece. If most documents fill just over a half or
-    a third of a sequence, give a quarter of its length as ``capacity``, so that they pack closely.
+    A document is cut after every ``capacity`` ids. Ids are little-endian unsigned 32-bit integers,
+    and each lies in exactly one piece.
 
     A null or empty text is one piece, the end id. Each row is a document of its own, even if its id
     is null or repeated. Other columns are ignored.
@@ -65,34 +90,7 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY, pool_pieces: int = POOL_PI
     The lots are hashes of the rows, so the result does not depend on their order or partitioning.
     Only the lengths go to the packing tasks, ``pool_pieces`` at a time.
     """
-    ship_package(pieces.sparkSession)
-    pieces = pieces.drop("sequence_id", "offset")
-    piece, lot = spare_name(pieces, "piece"), spare_name(pieces, "lot")
-    marks = {piece: F.monotonically_increasing_id(), lot: hash_of_columns(pieces)}
-    saved = checkpoint(pieces.withColumns(marks))
-    lengths = checkpoint(saved.select(piece, lot, "length").toDF("piece", "lot", "length"))
-
-    def pack_pool(pool: pa.Table) -> pa.Table:
-        pool = pool.sort_by("row_num")
-        sizes, first_id = pool["length"].to_numpy(), pool["row_num"][0].as_py() - 1
-        windows = fill_windows(sizes, capacity)
-        order = np.argsort(windows, kind="stable")
-        windows, starts = windows[order], sizes[order].cumsum() - sizes[order]
-        offsets = starts - starts[windows.searchsorted(windows)]
-        return pa.table(
-            {piece: pool["piece"].take(order), "sequence_id": first_id + windows, "offset": offsets}
-        )
-
-    # The number of tasks is given, or adaptive execution would merge these small rows into a few.
-    tasks = int(pieces.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    places = (
-        number_rows(lengths, ["lot", "length", "piece"])
-        .withColumn("pool", quotient(F.col("row_num") - 1, pool_pieces))
-        .repartition(tasks, "pool")
-        .groupBy("pool")
-        .applyInArrow(pack_pool, f"{piece} bigint, sequence_id bigint, offset bigint")
-    )
-    return saved.join(places, piece).drop(piece, lot)
+    return _Lots(pieces).packed(capacity, pool_pieces)
 
 
 def assemble(packed: DataFrame, pad_id: int, capacity: int = CAPACITY) -> DataFrame:
@@ -117,6 +115,20 @@ def assemble(packed: DataFrame, pad_id: int, capacity: int = CAPACITY) -> DataFr
     )
 
 
+def longest_piece(histogram: np.ndarray, capacity: int, max_padding: float) -> int:
+    """The capacity, halved until a pool with these counts of each length packs well if so cut."""
+    longest, total = capacity, histogram.sum()
+    ranks = np.linspace(0, total, min(total, POOL_PIECES), endpoint=False)
+    typical = histogram.cumsum().searchsorted(ranks, "right").tolist()
+    while typical and longest > 1:
+        sizes = np.array([min(longest, n - at) for n in typical for at in range(0, n, longest)])
+        allowed = math.ceil(sizes.sum() / capacity / (1 - max_padding))
+        if fill_windows(sizes, capacity).max() < allowed:
+            break
+        longest //= 2
+    return longest
+
+
 def fill_windows(sizes: np.ndarray, capacity: int) -> np.ndarray:
     """A window from 0 for each size, such that the loads are near equal and within the capacity."""
     if not ((sizes > 0) & (sizes <= capacity)).all():
@@ -136,6 +148,50 @@ def differenced(sizes: np.ndarray, count: int) -> np.ndarray:
     return _numbered(_partitioned(range(len(sizes)), sizes.tolist(), count), len(sizes))
 
 
+class _Lots:
+    """Saved pieces, and apart from them the number, lot and length of each."""
+
+    def __init__(self, pieces: DataFrame):
+        pieces = pieces.drop("sequence_id", "offset")
+        self._piece, lot = spare_name(pieces, "piece"), spare_name(pieces, "lot")
+        marks = {self._piece: F.monotonically_increasing_id(), lot: hash_of_columns(pieces)}
+        saved = checkpoint(pieces.withColumns(marks))
+        self._lengths = checkpoint(saved.select(*marks, "length").toDF("piece", "lot", "length"))
+        self._pieces = saved.drop(lot)
+
+    def histogram(self, capacity: int) -> np.ndarray:
+        """How many pieces have each length from 0 to the capacity."""
+        counts = dict(self._lengths.groupBy("length").count().collect())
+        return np.array([counts.get(length, 0) for length in range(capacity + 1)])
+
+    def packed(self, capacity: int, pool_pieces: int) -> DataFrame:
+        """The pieces with their places."""
+        spark = self._pieces.sparkSession
+        ship_package(spark)
+        # The number of tasks is given, or adaptive execution would merge these small rows.
+        places = (
+            number_rows(self._lengths, ["lot", "length", "piece"])
+            .withColumn("pool", quotient(F.col("row_num") - 1, pool_pieces))
+            .repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "pool")
+            .groupBy("pool")
+            .applyInArrow(lambda pool: _places(pool, capacity), _PLACES)
+        )
+        named = places.withColumnRenamed("piece", self._piece)
+        return self._pieces.join(named, self._piece).drop(self._piece)
+
+
+def _places(pool: pa.Table, capacity: int) -> pa.Table:
+    pool = pool.sort_by("row_num")
+    sizes, first_id = pool["length"].to_numpy(), pool["row_num"][0].as_py() - 1
+    windows = fill_windows(sizes, capacity)
+    order = np.argsort(windows, kind="stable")
+    windows, starts = windows[order], sizes[order].cumsum() - sizes[order]
+    offsets = starts - starts[windows.searchsorted(windows)]
+    return pa.table(
+        {"piece": pool["piece"].take(order), "sequence_id": first_id + windows, "offset": offsets}
+    )
+
+
 def _fewest_windows(sizes: np.ndarray, capacity: int) -> int:
     """A lower bound: from the sum, and from how few of the n longest pieces fit into one window."""
     for_longest = np.arange(1, len(sizes) + 1) / (capacity // np.sort(sizes)[::-1])

@@ -15,7 +15,7 @@ from flawdex.llm.documents import text_bytes
 from flawdex.llm.embedding_dedup import near_copy_vectors
 from flawdex.llm.language import LanguageIdentifier
 from flawdex.llm.line_dedup import drop_repeated_lines
-from flawdex.llm.packing import cut_into_pieces, pack
+from flawdex.llm.packing import pack_documents
 from flawdex.llm.secret_scan import BASE_RULES, SecretLedger
 from flawdex.llm.sharding import ShardLayout, record_size
 from flawdex.llm.simhash import near_copy_groups
@@ -141,10 +141,13 @@ def huffman_token_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every piece of every document, with its place in a training sequence."""
+
+    def digested(pieces: DataFrame) -> DataFrame:
+        digest = F.crc32("ids").alias("ids_crc32")
+        return pieces.select("doc_id", "start", "length", digest, "doc_tokens")
+
     docs = read_corpus_table(spark, data_dir, "documents")
-    pieces = cut_into_pieces(docs, word_encoder(PACKED_END_ID))
-    digest = F.crc32("ids").alias("ids_crc32")
-    return pack(pieces.select("doc_id", "start", "length", digest, "doc_tokens"))
+    return pack_documents(docs, word_encoder(PACKED_END_ID), carry=digested)
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,15 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from flawdex.llm.packing import assemble, cut_into_pieces, differenced, fill_windows, pack
+from flawdex.llm.packing import (
+    assemble,
+    cut_into_pieces,
+    differenced,
+    fill_windows,
+    longest_piece,
+    pack,
+    pack_documents,
+)
 from flawdex.llm.queries import word_encoder
 from tests.llm.corpora import ODD_DOCUMENTS, assert_passes_through, documents, prose
 from tests.rows import frame, values
@@ -80,6 +88,28 @@ def test_every_id_lies_in_one_piece_of_a_well_filled_sequence(spark, library_ids
     assert not sequences
 
 
+@pytest.mark.parametrize(
+    ("lengths", "longest"),
+    [([], 2_048), ([5], 2_048), (range(1, 2_049), 2_048), (9_000 * [1_025], 1_024)],
+)
+def test_documents_are_cut_finer_only_where_they_must_be(lengths, longest):
+    assert longest_piece(np.bincount(np.array(lengths, int), None, 2_049), 2_048, 0.05) == longest
+
+
+@pytest.mark.parametrize("words", [1_024, 699])
+def test_documents_of_one_awkward_length_leave_little_padding(spark, library_ids, words):
+    rows = [(doc_id, f"{doc_id % 10} " + "the " * (words - 1)) for doc_id in range(200)]
+    packed = pack_documents(documents(spark, rows), word_encoder(end_id=1))
+    rebuilt, sequences = defaultdict(tuple), Counter()
+    for piece in packed.orderBy("start").collect():
+        assert piece.start == len(rebuilt[piece.doc_id])
+        rebuilt[piece.doc_id] += as_ids(piece.ids)
+        sequences[piece.sequence_id] += piece.length
+    assert rebuilt == {doc_id: (*library_ids(text), 1) for doc_id, text in rows}
+    assert max(sequences.values()) <= 2_048
+    assert sequences.total() > 0.95 * 2_048 * (len(sequences) - 1)
+
+
 def test_the_packing_ignores_order_and_partitioning(spark):
     rows = [(n % 150, n % 150 % 37 + 1) for n in range(200)]
     results = [
