@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from flawdex.llm.decontamination import drop_contaminated
 from flawdex.llm.documents import spare_name
 from flawdex.llm.line_dedup import drop_repeated_lines
-from flawdex.llm.packing import cut_into_pieces, pack
+from flawdex.llm.packing import pack_documents
 from flawdex.llm.quality import QualityClassifier
 from flawdex.llm.queries import PACKED_END_ID, read_corpus_table, training_labels, word_encoder
 from flawdex.llm.simhash import drop_near_copies
@@ -63,8 +63,7 @@ def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
     Every row is a document, whatever its id, and a null or empty text is just the end id.
     """
-    pieces = cut_into_pieces(docs, word_encoder(PACKED_END_ID))
-    return pack(pieces.withColumn("ids_crc32", F.crc32("ids")))
+    return pack_documents(docs, word_encoder(PACKED_END_ID)).withColumn("ids_crc32", F.crc32("ids"))
 
 
 STAGES = [
