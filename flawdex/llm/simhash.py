@@ -78,12 +78,13 @@ def drop_near_copies(
     groups = _groups(docs, shingle_words, max_distance)
     kept = groups.where(F.col("key") == F.col("first")).select(F.col("key").alias(key)).distinct()
     among_repeats = Window.partitionBy(key).orderBy(hash_of_columns(docs.drop("text")))
-    # With keys of exactly one type, the window and the join share their shuffle.
+    # With keys of exactly one type, the window and the join share their shuffle. A broadcast would
+    # save nothing, and could take texts that are only small on disk through the driver.
     return (
         docs.withColumn(key, row_key().cast(kept.schema[key].dataType))
         .withColumn(place, F.row_number().over(among_repeats))
         .where(F.col(place) == 1)
-        .join(kept, key)
+        .join(kept.hint("merge"), key)
         .drop(key, place)
     )
 
@@ -121,7 +122,9 @@ def _lookups(fingerprints: DataFrame, radius: int, stage: Stage) -> Iterator[Dat
         crowded = stage(sizes.where((F.col("count") > CELL_SIZE) & F.lit(bits > 1)).drop("count"))
         roomy = entries.join(crowded, "cell", "left_anti")
         table = stage(roomy.groupBy("cell").agg(F.collect_list("node").alias("members")))
-        yield probes.join(table, "cell").select("node", "members")
+        # The planner takes the probes to be as small as the fingerprints, though there are dozens
+        # for each, and would gather them all on the driver for a broadcast.
+        yield probes.join(table.hint("merge"), "cell").select("node", "members")
         if crowded.isEmpty():
             return
         entries = stage(entries.join(crowded, "cell", "left_semi"))

@@ -28,6 +28,14 @@ def spark(tmp_path_factory):
     session.stop()
 
 
+@pytest.fixture(scope="session")
+def small_driver(spark):
+    """A session that plans joins as by default, but fails on a broadcast of over 2 MB."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.maxBroadcastTableSize", "2m")
+    return session
+
+
 @pytest.fixture(scope="session")
 def data_root() -> Path:
     """The folder that holds the sample tables, in sf0.001, sf0.01 and sf0.1."""

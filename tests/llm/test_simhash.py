@@ -7,7 +7,7 @@ from xxhash import xxh64_intdigest
 
 from flawdex.llm import simhash
 from flawdex.sources.workspace import staging
-from tests.comparing import assert_same_rows
+from tests.comparing import assert_same_rows, plan_of
 from tests.llm.corpora import (
     ODD_DOCUMENTS,
     assert_passes_through,
@@ -36,6 +36,11 @@ def plain_fingerprint(text: str | None) -> int:
     return signed(sum((2 * bits[n::64].count("1") > len(starts)) << (63 - n) for n in range(64)))
 
 
+def twins(spark, pairs: int):
+    """Made-up texts, each under an even id and the next."""
+    return spark.range(2 * pairs).selectExpr("id AS doc_id", "concat('text ', id DIV 2) AS text")
+
+
 @pytest.fixture(scope="module")
 def expected():
     ids, prints = [doc_id for doc_id, _ in ROWS], [plain_fingerprint(text) for _, text in ROWS]
@@ -61,6 +66,17 @@ def test_an_empty_table(spark):
     assert simhash.drop_near_copies(documents(spark, [])).isEmpty()
 
 
+def test_lookups_do_not_pass_through_the_driver(small_driver):
+    kept = simhash.drop_near_copies(twins(small_driver, 5_000))
+    assert sorted(values(kept, "doc_id")) == list(range(0, 10_000, 2))
+
+
+def test_texts_that_are_small_on_disk_are_not_broadcast(spark):
+    with staging(spark) as stage:
+        docs = stage(twins(spark, 10).selectExpr("doc_id", "repeat(text, 1000) AS text"))
+        assert "Broadcast" not in plan_of(simhash.drop_near_copies(docs))
+
+
 @pytest.mark.parametrize(("max_distance", "cell_size"), [(3, 256), (3, 4), (1, 16), (4, 64)])
 def test_crowded_cells_lose_no_link(spark, monkeypatch, max_distance, cell_size):
     monkeypatch.setattr(simhash, "CELL_SIZE", cell_size)
