@@ -28,12 +28,12 @@ def with_first_of_component(members: DataFrame, links: DataFrame) -> DataFrame:
     """Add ``first``, the lowest ``key`` of all members that a member is connected to.
 
     Members are connected if they share a ``node``, or if links (``one``, ``other``) lead from the
-    node of one to that of the other.
+    node of one to that of the other. Every table here grows with the members, so none is broadcast.
     """
     with staging(members.sparkSession) as stage:
-        components = connected_components(links)
+        components = connected_components(links).hint("merge")
         joined = salted_join(members, components, ["node"], spread_by="key", how="left")
         labelled = stage(joined.withColumn("component", F.coalesce("component", "node")))
         firsts = stage(labelled.groupBy("component").agg(F.min("key").alias("first")))
-        named = salted_join(labelled, firsts, ["component"], spread_by="key")
+        named = salted_join(labelled, firsts.hint("merge"), ["component"], spread_by="key")
         return checkpoint(named.drop("component"))

@@ -13,6 +13,8 @@ from flawdex.operators.ordering import group_by_text
 from flawdex.operators.skew import HotKeys, find_hot_keys, salted_join
 from flawdex.sources.workspace import checkpoint, staging
 
+MAX_BROADCAST_EDGES = 50_000
+
 _ENDS = (("one", "other"), ("other", "one"))
 _JUMPS_PER_PASS = 3
 
@@ -29,8 +31,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
         while (size := edges.count()) or not passes:
             neighbours = _both_ways(edges)
             hubs = find_hot_keys(neighbours, "node", row_count=size)
-            labels = stage(_merge_neighbours(neighbours, hubs, seed=len(passes)))
-            passes.append((labels, find_hot_keys(labels, "label", row_count=size)))
+            labels = stage(_merge_neighbours(neighbours, hubs, size, seed=len(passes)))
+            hot = find_hot_keys(labels, "label", row_count=size)
+            labels = _shuffled_if_large(labels, size)
+            passes.append((labels, hot))
             edges = stage(_relabel(edges, labels, hubs))
 
         components = passes.pop()[0].withColumnRenamed("label", "component")
@@ -71,7 +75,15 @@ def _both_ways(edges: DataFrame) -> DataFrame:
     return edges.select(F.inline(F.array(*directions))).where(F.isnotnull("node"))
 
 
-def _merge_neighbours(neighbours: DataFrame, hubs: HotKeys, seed: int) -> DataFrame:
+def _shuffled_if_large(rows: DataFrame, size: int) -> DataFrame:
+    """Rule out a broadcast of either side in a join with these rows, if ``size`` edges are many.
+
+    The planner goes by the size of the saved edges, but the driver needs over ten times that.
+    """
+    return rows.hint("merge") if size > MAX_BROADCAST_EDGES else rows
+
+
+def _merge_neighbours(neighbours: DataFrame, hubs: HotKeys, size: int, seed: int) -> DataFrame:
     """Every node picks a neighbour by lot, and takes the lower of its pick and its pick's pick.
 
     Two nodes that pick each other get the same label, so every component shrinks. A star collapses
@@ -80,7 +92,7 @@ def _merge_neighbours(neighbours: DataFrame, hubs: HotKeys, seed: int) -> DataFr
     lot = F.struct(F.xxhash64("neighbour", F.lit(seed)), F.col("neighbour").alias("node"))
     picks = group_by_text(neighbours, "node").agg(F.min(lot).alias("pick")).select("node", "pick")
     onward = picks.select(F.col("node").alias("picked"), F.col("pick").alias("second_pick"))
-    choosers = picks.withColumn("picked", F.col("pick.node"))
+    choosers = _shuffled_if_large(picks, size).withColumn("picked", F.col("pick.node"))
     both = salted_join(choosers, onward, ["picked"], spread_by="node", hot=hubs)
     return both.select("node", F.least("pick", "second_pick")["node"].alias("label"))
 

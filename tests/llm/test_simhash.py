@@ -77,6 +77,11 @@ def test_texts_that_are_small_on_disk_are_not_broadcast(spark):
         assert "Broadcast" not in plan_of(simhash.drop_near_copies(docs))
 
 
+def test_groups_do_not_pass_through_the_driver(small_driver):
+    groups = simhash.near_copy_groups(twins(small_driver, 60_000))
+    assert groups.count() == groups.where("component_id = doc_id - doc_id % 2").count() == 120_000
+
+
 @pytest.mark.parametrize(("max_distance", "cell_size"), [(3, 256), (3, 4), (1, 16), (4, 64)])
 def test_crowded_cells_lose_no_link(spark, monkeypatch, max_distance, cell_size):
     monkeypatch.setattr(simhash, "CELL_SIZE", cell_size)

@@ -73,6 +73,12 @@ def test_a_path_that_takes_many_passes_is_one_component(spark):
     assert values(connected_components(path).groupBy("component").count(), "count") == [300_001]
 
 
+def test_a_large_graph_does_not_pass_through_the_driver(small_driver):
+    stars = small_driver.range(80_000).selectExpr("id AS one", "-1 - id DIV 2 AS other")
+    sizes = connected_components(stars).groupBy("component").agg(F.count("*").alias("nodes"))
+    assert values(sizes.groupBy("nodes").count(), "nodes", "count") == [(3, 40_000)]
+
+
 def test_frequent_addresses_are_exact_among_many_rare_ones(spark):
     cited = {"a://third": 1000, "a://just-enough": 60, "a://just-short": 59}
     urls = [url for url, count in cited.items() for _ in range(count)]
